@@ -1,0 +1,153 @@
+"""Reports on what is sold and by whom. A repeated item row counts; a repeated order does not."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from orderloom.columns import MONTH, PERSON, PURCHASED_AT, SEGMENT
+from orderloom.distributed.joins import hot_keys, spread_join
+from orderloom.distributed.ranking import top_rows
+from orderloom.functions.dates import year_month
+from orderloom.functions.numbers import money_as_double, ratio, share
+from orderloom.functions.parsing import amount_or_zero, parse_time
+from orderloom.operators.customers import churn_status, identified
+from orderloom.operators.orders import one_row_per_order
+from orderloom.plans.mart import Mart
+from orderloom.settings import DEFAULTS, Settings
+from orderloom.sources.staging import stage
+
+LOCAL_NAME = "product_category_name"
+HANDED_OVER_AT = "order_delivered_carrier_date"
+
+
+def categorized_lines(mart: Mart, orders: DataFrame) -> DataFrame:
+    """The item rows of ``orders``, with read amounts and a ``category``.
+
+    The category is the English name, else the local name, else the label for unknown values.
+    """
+    items = mart.exports["order_items"]
+    products = spread_join(
+        mart.exports["products"],
+        mart.exports["category_translation"],
+        LOCAL_NAME,
+        "left",
+        scatter_by="product_id",
+    ).select("product_id", F.coalesce(f"{LOCAL_NAME}_english", LOCAL_NAME).alias("category"))
+    amounts = items.withColumns({name: amount_or_zero(name) for name in ("price", "freight_value")})
+    lines = spread_join(amounts, products, "product_id", "left", scatter_by="order_id")
+    return spread_join(
+        lines.fillna(mart.settings.unknown_label, ["category"]),
+        orders,
+        "order_id",
+        hot_left=hot_keys(items, "order_id"),
+        scatter_by="price",
+    )
+
+
+def sales_by_category(mart: Mart) -> DataFrame:
+    """Lines, orders, item sales and freight per category and month, with the month's share."""
+    cells = (
+        categorized_lines(mart, one_row_per_order(mart.valid_orders, PURCHASED_AT))
+        .groupBy("category", year_month(PURCHASED_AT).alias(MONTH))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct("order_id").alias("n_orders"),
+            F.sum("price").alias("item_sales"),
+            F.sum("freight_value").alias("freight"),
+        )
+    )
+    of_month = F.sum("item_sales").over(Window.partitionBy(MONTH))
+    return money_as_double(cells.withColumn("month_share", ratio("item_sales", of_month)))
+
+
+def category_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Monthly sales by product category."""
+    return sales_by_category(Mart.open(spark, data_dir, settings))
+
+
+def favourite_categories(mart: Mart, k: int) -> DataFrame:
+    """Each segment's ``k`` categories by item sales. A line counts for each buyer of its order."""
+    buyers = spread_join(
+        identified(mart.stage_sales().sales).select("order_id", PERSON),
+        mart.customers.select(PERSON, SEGMENT),
+        PERSON,
+        scatter_by="order_id",
+    )
+    cells = (
+        categorized_lines(mart, buyers.distinct())
+        .groupBy(SEGMENT, "category")
+        .agg(F.sum("price").alias("item_sales"), F.count_distinct(PERSON).alias("n_customers"))
+    )
+    best = top_rows(cells, k, [F.desc("item_sales"), "category"], SEGMENT)
+    return money_as_double(best.select(SEGMENT, "position", "category", "item_sales", "n_customers"))
+
+
+def segment_top_categories(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, k: int = 5
+) -> DataFrame:
+    """The categories on which each segment spends most."""
+    return favourite_categories(Mart.open(spark, data_dir, settings), k)
+
+
+def seller_scorecard(mart: Mart) -> DataFrame:
+    """Each seller's sales, share of late handovers, buyers and churned share of those buyers."""
+    shipments = stage(_shipments(mart))
+    trade = shipments.groupBy("seller_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.count("*").alias("n_orders"),
+        F.sum("item_sales").cast("double").alias("item_sales"),
+        ratio(F.sum("n_late"), F.sum("n_timed")).alias("late_handover_rate"),
+    )
+    return (
+        trade.join(_seller_buyers(mart, shipments), "seller_id", "left")
+        .join(mart.exports["sellers"], "seller_id", "left")
+        .fillna({"seller_state": mart.settings.unknown_label, "n_customers": 0})
+        .select("seller_id", "seller_state", *trade.columns[1:], "n_customers", "churn_rate")
+    )
+
+
+def _shipments(mart: Mart) -> DataFrame:
+    """One row per seller and sold order."""
+    lines = (
+        mart.exports["order_items"]
+        .where(F.col("seller_id").isNotNull())
+        .withColumns({"price": amount_or_zero("price"), "due": parse_time("shipping_limit_date")})
+    )
+    sold = one_row_per_order(mart.valid_orders, HANDED_OVER_AT)
+    is_late = F.col(HANDED_OVER_AT) > F.col("due")
+    return (
+        spread_join(lines, sold, "order_id", scatter_by="price")
+        .groupBy("order_id", "seller_id")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum("price").alias("item_sales"),
+            F.count(is_late).alias("n_timed"),
+            F.count_if(is_late).alias("n_late"),
+        )
+    )
+
+
+def _seller_buyers(mart: Mart, shipments: DataFrame) -> DataFrame:
+    """Each seller's distinct buyers and their churned share."""
+    purchases = stage(identified(mart.purchases).select("order_id", PERSON, PURCHASED_AT))
+    status = churn_status(purchases, mart.snapshot, mart.settings).select(PERSON, "is_churned")
+    buyers = spread_join(purchases, status, PERSON, scatter_by="order_id")
+    served = spread_join(
+        shipments,
+        buyers,
+        "order_id",
+        hot_right=hot_keys(purchases, "order_id"),
+        scatter_by="seller_id",
+    )
+    return (
+        served.select("seller_id", PERSON, "is_churned")
+        .distinct()
+        .groupBy("seller_id")
+        .agg(F.count("*").alias("n_customers"), share("is_churned").alias("churn_rate"))
+    )
+
+
+def seller_performance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A scorecard for every seller that has sold something."""
+    return seller_scorecard(Mart.open(spark, data_dir, settings))
