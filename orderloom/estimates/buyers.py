@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.columns import MONTH, PERSON, PURCHASED_AT, STATE
@@ -46,7 +46,8 @@ def active_buyers(purchases: DataFrame, snapshot: Column, windows: Sequence[int]
     daily = purchases.groupBy(day_number(PURCHASED_AT).alias("day")).agg(
         F.count_distinct("order_id").alias("n_orders"), _buyer_sketch()
     )
-    days = fill_gaps(daily, [], "day", last=day_number(snapshot), zero=["n_orders"], blank=["buyers"])
+    last_day = day_number(snapshot)
+    days = fill_gaps(daily, [], "day", last=last_day, zero=["n_orders"], blank=["buyers"])
     for length in windows:
         days = _with_trailing_buyers(days, length)
     return days.select(F.date_from_unix_date("day").alias("as_of_date"), "*").drop("day", "buyers")
@@ -60,14 +61,16 @@ def _with_trailing_buyers(days: DataFrame, length: int) -> DataFrame:
     """
     block = Window.partitionBy(F.floor(F.col("day") / length))
     running = days.withColumns(
-        {
-            "head": F.hll_union_agg("buyers").over(block.orderBy("day")),
-            "tail": F.hll_union_agg("buyers").over(block.orderBy(F.desc("day"))),
-        }
+        {"head": _union_over(block.orderBy("day")), "tail": _union_over(block.orderBy(F.desc("day")))}
     )
-    from_first_day = F.lag("tail", length - 1).over(Window.orderBy("day"))
-    buyers = F.hll_union("head", F.coalesce(from_first_day, "head"))
-    return running.withColumn(f"active_{length}d", F.hll_sketch_estimate(buyers)).drop("head", "tail")
+    head, tail = F.col("head"), F.lag("tail", length - 1).over(Window.orderBy("day"))
+    buyers = F.hll_sketch_estimate(F.coalesce(F.hll_union(head, tail), head, tail))
+    return running.select(*days.columns, F.coalesce(buyers, F.lit(0)).alias(f"active_{length}d"))
+
+
+def _union_over(window: WindowSpec) -> Column:
+    """Null without any sketch, where Spark would return an empty one of another precision."""
+    return F.when(F.count("buyers").over(window) > 0, F.hll_union_agg("buyers").over(window))
 
 
 def approx_active_customers(

@@ -3,17 +3,22 @@
 import logging
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.columns import PERSON
 from orderloom.functions.numbers import ratio, share
-from orderloom.models.features import FEATURES, log_amount, past_buyers, standardized, with_features
+from orderloom.models.features import (
+    FEATURES,
+    as_vector,
+    linear_score,
+    log_amount,
+    past_buyers,
+    standardized,
+    with_features,
+)
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.filesystem import exists
@@ -32,7 +37,7 @@ def churn_examples(mart: Mart) -> DataFrame:
     return stage(buyers.select(PERSON, label, "is_holdout", *FEATURES))
 
 
-def train_churn_model(examples: DataFrame, path: str) -> PipelineModel | None:
+def train_churn_model(examples: DataFrame, path: str) -> LogisticRegressionModel | None:
     """Fit a logistic regression without the held-out buyers, test it on them, and save it.
 
     Returns ``None`` if the history is too short to leave anyone to learn from.
@@ -41,22 +46,17 @@ def train_churn_model(examples: DataFrame, path: str) -> PipelineModel | None:
     if training.isEmpty():
         log.warning("No buyer is old enough to learn churn from")
         return None
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.001, maxIter=30, tol=1e-5),
-    ]
-    model = Pipeline(stages=stages).fit(training)
+    regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-5)
+    model = regression.fit(training.withColumn("features", as_vector(FEATURES)))
     log.info("Held-out quality: %s", churn_quality(with_risk(examples.where("is_holdout"), model)))
     model.write().overwrite().save(path)
     return model
 
 
-def with_risk(buyers: DataFrame, model: PipelineModel | None) -> DataFrame:
+def with_risk(buyers: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """Add ``churn_probability`` to rows of features. Without a model, the odds are even."""
-    if model is None:
-        return buyers.withColumn("churn_probability", F.lit(0.5))
-    risk = vector_to_array("probability")[1].alias("churn_probability")
-    return model.transform(buyers).select(*buyers.columns, risk)
+    log_odds = F.lit(0.0) if model is None else linear_score(model)
+    return buyers.withColumn("churn_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def churn_quality(scored: DataFrame) -> dict[str, float | None]:
@@ -103,7 +103,7 @@ def churn_risk_scoring(
     mart = Mart.open(spark, data_dir, settings)
     path = output_path(spark, output_dir, MODEL_FOLDER)
     is_saved = exists(spark, path) or train_churn_model(churn_examples(mart.stage_sales()), path)
-    model = PipelineModel.load(path) if is_saved else None
+    model = LogisticRegressionModel.load(path) if is_saved else None
     active = with_features(mart.customer_values.where("NOT is_churned"))
     at_risk = (F.col("churn_probability") * F.col("CLV_projected")).alias("value_at_risk")
     return with_risk(active, model).select(
@@ -130,9 +130,8 @@ def churn_odds(buyers: DataFrame) -> DataFrame:
 
     odds = {"intercept": None, **{name: None if name in varying else 1.0 for name in inputs}}
     if 0 < n_churned < n_buyers and varying:
-        assembler = VectorAssembler(inputCols=list(varying), outputCol="features")
         regression = GeneralizedLinearRegression(family="binomial", tol=1e-9)
-        model = regression.fit(assembler.transform(examples.withColumns(varying)))
+        model = regression.fit(examples.withColumn("features", as_vector(varying.values())))
         weights = zip(["intercept", *varying], [model.intercept, *model.coefficients], strict=True)
         odds |= {term: math.exp(min(weight, 700)) for term, weight in weights}
     elif 0 < n_churned < n_buyers:

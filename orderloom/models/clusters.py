@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.columns import PERSON, SEGMENT
 from orderloom.functions.rfm import SEGMENTS
-from orderloom.models.features import log_amount, standardized
+from orderloom.models.features import as_vector, log_amount, standardized
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.literals import literal
@@ -39,7 +39,7 @@ def cluster_buyers(customers: DataFrame, k: int) -> DataFrame:
     else:
         k_means = KMeans(k=k, weightCol="buyers", predictionCol="cluster", tol=0.01, seed=1)
         model = k_means.fit(cells.withColumn("features", array_to_vector("point")))
-        assigned = model.transform(points.withColumn("features", array_to_vector(F.array(*AXES))))
+        assigned = model.transform(points.withColumn("features", as_vector(AXES)))
 
     means = [None] * k
     for cluster, size, point in assigned.groupBy("cluster").agg(F.count("*"), mean_point).collect():

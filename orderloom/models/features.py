@@ -1,7 +1,10 @@
 """What the models know about a buyer, and how buyers are held out for testing."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +42,17 @@ def with_features(buyers: DataFrame) -> DataFrame:
     return buyers.withColumns(dict(zip(FEATURES, values, strict=True)))
 
 
+def as_vector(columns: Iterable[Column | str]) -> Column:
+    """Numeric columns as the input vector of an estimator."""
+    return array_to_vector(F.array(*columns))
+
+
+def linear_score(model: LogisticRegressionModel | GeneralizedLinearRegressionModel) -> Column:
+    """A model's weighted sum of the ``FEATURES``. Unlike ``transform``, it runs as generated code."""
+    weights = zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)
+    return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+
+
 def log_amount(column: str) -> Column:
     """The logarithm of 1 plus an amount, with net refunds as 0."""
     return F.log1p(F.greatest(F.col(column).cast("double"), F.lit(0.0)))

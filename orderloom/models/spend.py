@@ -2,15 +2,13 @@
 
 import logging
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import PERSON
 from orderloom.functions.numbers import ratio
-from orderloom.models.features import FEATURES, past_buyers, with_features
+from orderloom.models.features import FEATURES, as_vector, linear_score, past_buyers, with_features
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.staging import stage
@@ -29,21 +27,18 @@ def predict_spend(buyers: DataFrame) -> DataFrame:
         with_features(buyers).select(PERSON, actual, "is_holdout", "frequency", *FEATURES)
     )
     per_order = F.greatest("actual_spend", F.lit(0.0)) / F.col("frequency")
-    training = examples.where("NOT is_holdout").withColumn("label", per_order)
-    mean, highest = training.agg(F.avg("label"), F.max("label")).first()
+    training = examples.where("NOT is_holdout").withColumn("features", as_vector(FEATURES))
+    mean, highest = training.agg(F.avg(per_order), F.max(per_order)).first()
     if mean:
-        stages = [
-            VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-            GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-4),
-        ]
-        model = Pipeline(stages=stages).fit(training.withColumn("label", F.col("label") / mean))
+        regression = GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-4)
+        model = regression.fit(training.withColumn("label", per_order / mean))
         # Never extrapolate beyond what any buyer was seen to do.
-        predicted = F.least(F.col("prediction") * mean, F.lit(highest)) * F.col("frequency")
-        scored = model.transform(examples).withColumn("predicted_spend", predicted)
+        expected = F.least(F.exp(linear_score(model)) * mean, F.lit(highest))
     else:
         log.warning("No later spend to learn from")
-        scored = examples.withColumn("predicted_spend", F.lit(0.0))
-    return scored.select(PERSON, "actual_spend", "is_holdout", "predicted_spend")
+        expected = F.lit(0.0)
+    predicted = (expected * F.col("frequency")).alias("predicted_spend")
+    return examples.select(PERSON, "actual_spend", "is_holdout", predicted)
 
 
 def spend_quality(scored: DataFrame) -> dict[str, float | None]:

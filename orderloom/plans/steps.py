@@ -95,9 +95,9 @@ def cohort_assignment(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each sale with its buyer's cohort and month offset: the orders behind a retention cell."""
-    sales = Mart.open(spark, data_dir, settings).sales
-    rows = stage(sales.select("order_id", PERSON, MONTH, "order_revenue", PURCHASED_AT))
-    return money_as_double(assign_cohorts(rows).drop(PURCHASED_AT))
+    columns = ("order_id", PERSON, MONTH, "order_revenue")
+    sales = stage(Mart.open(spark, data_dir, settings).sales.select(*columns, PURCHASED_AT))
+    return money_as_double(assign_cohorts(sales).select(*columns, "cohort_month", "cohort_index"))
 
 
 def state_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,11 +1,11 @@
 -- uses: cohort_calendar
-WITH cells AS (
-    SELECT cohort_month, cohort_index, cohort_size, coalesce(sum(order_revenue), 0) AS amount
-    FROM cohort_calendar LEFT JOIN cohort_sales USING (cohort_month, cohort_index)
-    GROUP BY ALL
-)
-SELECT cohort_month, cohort_index, cohort_size, amount::DOUBLE AS revenue,
-    (sum(amount) OVER (PARTITION BY cohort_month ORDER BY cohort_index))::DOUBLE
+SELECT cohort_month, cohort_index, max(cohort_size) AS cohort_size, sum(amount)::DOUBLE AS revenue,
+    (sum(sum(amount)) OVER (PARTITION BY cohort_month ORDER BY cohort_index))::DOUBLE
         AS cumulative_revenue,
-    cumulative_revenue / cohort_size AS value_per_customer
-FROM cells
+    cumulative_revenue / max(cohort_size) AS value_per_customer
+FROM (
+    SELECT cohort_month, cohort_index, cohort_size, 0 AS amount FROM cohort_calendar
+    UNION ALL
+    SELECT cohort_month, cohort_index, NULL, order_revenue FROM cohort_sales
+)
+GROUP BY cohort_month, cohort_index
