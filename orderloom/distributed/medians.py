@@ -7,12 +7,12 @@ and counts are both combined before the shuffle, and both grow with the square r
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.distributed.joins import hot_keys, spread_join
+from orderloom.distributed.joins import spread_join
 from orderloom.distributed.sizing import is_small
 from orderloom.sources.staging import stage
 
@@ -31,12 +31,19 @@ def group_medians(
     Nulls are skipped and an even count gives the mean of the middle two. ``key`` must not be
     null. ``rows`` may be scanned more than once, so it should be cheap to read.
     """
+
+    def summarize(part: DataFrame, value: Callable[[str], Column]) -> DataFrame:
+        medians = [F.median(value(name)).alias(name) for name in columns]
+        return part.groupBy(key).agg(*medians, *aggregates)
+
     brackets = None if is_small(rows) else _brackets(rows, key, columns, large_group_rows)
     if brackets is None:
-        medians = [F.median(name).alias(name) for name in columns]
-        return rows.groupBy(key).agg(*medians, *aggregates)
-    medians = [F.median(_clamped(name)).alias(name) for name in columns]
-    return _join_groups(rows, brackets, key, "left").groupBy(key).agg(*medians, *aggregates)
+        return summarize(rows, F.col)
+    # Apart, the few large groups stay in a hash table; among many small ones they would be sorted.
+    large = _join_groups(rows, brackets, key, "inner")
+    marks = brackets.select(key, F.lit(True).alias("_is_large"))
+    small = _join_groups(rows, marks, key, "left").where(F.isnull("_is_large"))
+    return summarize(large, _clamped).unionByName(summarize(small, F.col))
 
 
 def _brackets(
@@ -64,7 +71,7 @@ def _brackets(
 def _join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str) -> DataFrame:
     if is_small(groups):
         return rows.join(F.broadcast(groups), key, how)
-    return spread_join(rows, groups, key, how, hot_left=hot_keys(rows, key))
+    return spread_join(rows, groups, key, how)
 
 
 def _clamped(name: str) -> Column:

@@ -24,8 +24,7 @@ def rank_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> D
     a heavily tied value over many slices. Groups must be few, such as measures or months, since
     one offset per group and slice is broadcast. ``rows`` is scanned more than once: stage it.
     """
-    sliced = _with_slice(rows, [*groups, *order])
-    return _ranked(sliced, _slice_offsets(sliced, groups), groups, order)
+    return _ranked(rows, groups, order, slices=F.lit(True))
 
 
 def rows_at_ranks(
@@ -40,12 +39,9 @@ def rows_at_ranks(
     them, from 0, a row answers. Otherwise as :func:`rank_rows`.
     """
     wanted = F.array(*ranks(F.col("group_size")))
-    sliced = _with_slice(rows, [*groups, *order])
-    offsets = _slice_offsets(sliced, groups).where(
-        F.exists(wanted, lambda rank: (rank - F.col("_offset")).between(1, F.col("_rows")))
-    )
+    holding = F.exists(wanted, lambda rank: (rank - F.col("_offset")).between(1, F.col("_rows")))
     return (
-        _ranked(sliced, offsets, groups, order)
+        _ranked(rows, groups, order, slices=holding)
         .select("*", F.posexplode(wanted).alias("pick", "_wanted"))
         .where(F.col("rank") == F.col("_wanted"))
         .drop("_wanted")
@@ -62,11 +58,26 @@ def top_rows(rows: DataFrame, k: int, order: Sequence[Column | str], *groups: st
     return candidates.withColumn("position", position).where(F.col("position") <= k)
 
 
+def _ranked(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], slices: Column
+) -> DataFrame:
+    """Rank at least the rows of the slices that meet a condition; small input is one slice."""
+    if is_small(rows):
+        group = Window.partitionBy(*groups)
+        rank = F.row_number().over(group.orderBy(*order)).cast("long")
+        return rows.withColumns({"rank": rank, "group_size": F.count("*").over(group)})
+    sliced = _with_slice(rows, [*groups, *order])
+    offsets = _slice_offsets(sliced, groups).where(slices)
+    place = F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(*order))
+    return (
+        sliced.join(F.broadcast(offsets), [*groups, "_slice"])
+        .withColumn("rank", F.col("_offset") + place)
+        .drop("_slice", "_rows", "_offset")
+    )
+
+
 def _with_slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
     """Add ``_slice``, a number that never falls along the sort order."""
-    sliced = rows.withColumn("_slice", F.lit(0))
-    if is_small(rows):
-        return sliced
     n_rows = rows.count()
     bits = min(max((n_rows // ROWS_PER_SLICE).bit_length(), MIN_SLICE_BITS), MAX_SLICE_BITS)
     key = F.struct(*sort_columns)
@@ -79,7 +90,7 @@ def _with_slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
     starts = as_literal(sampled.select(evenly_spaced.alias("starts")))
 
     # A binary search with one projection per step, which keeps it in generated code.
-    sliced = sliced.withColumn("_key", key)
+    sliced = rows.withColumns({"_key": key, "_slice": F.lit(0)})
     for bit in reversed(range(bits)):
         beyond = F.col("_key") >= F.get(starts, F.col("_slice") + 2**bit)
         sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(beyond, 2**bit).otherwise(0))
@@ -96,14 +107,3 @@ def _slice_offsets(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
             "group_size": F.sum("_rows").over(group),
         }
     )
-
-
-def _ranked(
-    sliced: DataFrame, offsets: DataFrame, groups: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(*order))
-    return (
-        sliced.join(F.broadcast(offsets), [*groups, "_slice"])
-        .withColumn("rank", F.col("_offset") + place)
-        .drop("_slice", "_rows", "_offset")
-    )

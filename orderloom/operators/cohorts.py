@@ -9,6 +9,14 @@ from orderloom.functions.dates import month_label, month_number
 from orderloom.functions.numbers import ratio, round_half_even
 from orderloom.operators.customers import identified
 
+COHORT_COLUMNS = {
+    "cohort_month": "string",
+    "cohort_index": "int",
+    "n_customers": "bigint",
+    "cohort_size": "bigint",
+    "retention_rate": "double",
+}
+
 
 def active_months(purchases: DataFrame) -> DataFrame:
     """Each buyer's distinct ``months`` with a sale. The calendar bounds the array."""

@@ -4,6 +4,8 @@ Everything here is an aggregate that combines before the shuffle, so a buyer wit
 orders reaches the final task as one row per input partition.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,17 +48,18 @@ def earliest_sale(*columns: Column | str) -> Column:
     return F.min(F.struct(PURCHASED_AT, "order_id", *columns))
 
 
-def customer_totals(sales: DataFrame) -> DataFrame:
-    """First and last purchase, distinct orders, spend, and the place of the earliest sale."""
-    totals = identified(sales).groupBy(PERSON)
-    home = earliest_sale(STATE, CITY)
-    return totals.agg(
+def customer_totals(sales: DataFrame, home: Sequence[str] = (STATE, CITY)) -> DataFrame:
+    """First and last purchase, distinct orders, spend, and the ``home`` of the earliest sale.
+
+    Picking text makes Spark sort where it would hash, so leave ``home`` empty if it is not needed.
+    """
+    buyers = identified(sales).groupBy(PERSON)
+    return buyers.agg(
         F.min(PURCHASED_AT).alias("first_purchase_date"),
         F.max(PURCHASED_AT).alias("last_purchase_date"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("order_revenue").alias("monetary"),
-        home[STATE].alias(STATE),
-        home[CITY].alias(CITY),
+        *(earliest_sale(*home)[name].alias(name) for name in home),
     )
 
 

@@ -5,9 +5,20 @@ from pyspark.sql import functions as F
 
 from orderloom.columns import PERSON, STATE
 from orderloom.distributed.medians import group_medians
-from orderloom.functions.numbers import ratio, round_half_even, share, total, total_cents
+from orderloom.functions.numbers import TOTAL, ratio, round_half_even, share, total, total_cents
 from orderloom.settings import DEFAULTS, Settings
 
+STATE_COLUMNS = {
+    STATE: "string",
+    "total_sales": TOTAL,
+    "total_orders": "bigint",
+    "unique_customers": "bigint",
+    "avg_lat": "double",
+    "avg_lng": "double",
+    "avg_order_value": "double",
+    "churn_rate": "double",
+}
+KPI_COLUMNS = {"metric": "string", "value": "double"}
 KPI_METRICS = (
     "total_sales",
     "total_orders",

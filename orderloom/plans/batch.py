@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.mart import TABLE_NAMES, Mart
+from orderloom.distributed.jobs import run_together
+from orderloom.plans.mart import REPORTING_TABLES, Mart
 from orderloom.settings import DEFAULTS, Settings
+from orderloom.sources.csv_files import read_csv
 from orderloom.sources.exports import ExportFolder, batch_inputs
 from orderloom.sources.literals import literal_table
 from orderloom.sources.sinks import write_table
@@ -37,11 +39,6 @@ class BatchResult:
         spark = self.tables["fact_orders"].sparkSession
         return literal_table(spark, rows, "table_name string, n_rows bigint, n_columns int")
 
-    def create_views(self) -> None:
-        """Make the tables available to ``spark.sql`` under their names."""
-        for name, table in self.tables.items():
-            table.createOrReplaceTempView(name)
-
 
 def run_batch(
     spark: SparkSession,
@@ -64,18 +61,35 @@ def run_batch(
     """
     exports = ExportFolder(spark, data_dir, file_names)
     exports.check_required()
-    rows_loaded = {name: table.count() for name, table in batch_inputs(exports).items()}
+    rows_loaded = run_together(spark, lambda name: exports[name].count(), batch_inputs(exports))
     log.info("Loaded rows: %s", rows_loaded)
 
-    mart = Mart(exports, settings).stage_fact()
-    tables = {name: mart.table(name) for name in TABLE_NAMES}
-    rows_written = {
-        name: write_table(table, f"{output_dir}/{name}", file_format)
-        for name, table in tables.items()
-    }
+    mart = Mart(exports, settings).stage_fact().stage_buyers()
+    tables = {name: mart.table(name) for name in REPORTING_TABLES}
+    rows_written = run_together(
+        spark, lambda name: write_table(tables[name], f"{output_dir}/{name}", file_format), tables
+    )
     return BatchResult(tables, rows_loaded, mart.profile.n_undated, rows_written)
 
 
+def read_tables(
+    spark: SparkSession, output_dir: str, file_format: str = "csv"
+) -> dict[str, DataFrame]:
+    """The five tables that an earlier run wrote, with their types, for reports and SQL."""
+    if file_format == "parquet":
+        return {name: spark.read.parquet(f"{output_dir}/{name}") for name in REPORTING_TABLES}
+    return {
+        name: read_csv(spark, f"{output_dir}/{name}", columns, missing_tokens=())
+        for name, columns in REPORTING_TABLES.items()
+    }
+
+
+def create_views(tables: Mapping[str, DataFrame]) -> None:
+    """Make tables available to ``spark.sql`` under their names."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+
+
 def custom_settings_run(
     spark: SparkSession,
     data_dir: str,

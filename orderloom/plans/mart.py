@@ -13,22 +13,35 @@ from pyspark.sql import functions as F
 from orderloom.columns import CITY, MONTH, PERSON, PURCHASED_AT, STATE
 from orderloom.distributed.joins import hot_keys, narrow_lookup
 from orderloom.functions.dates import wall_clock
-from orderloom.operators.cohorts import cohort_table
+from orderloom.operators.cohorts import COHORT_COLUMNS, cohort_table
 from orderloom.operators.customers import CUSTOMER_COLUMNS, customer_totals, with_values
 from orderloom.operators.fact import FACT_COLUMNS, with_customers, with_revenue
 from orderloom.operators.locations import address_points, locate_customers, median_positions
 from orderloom.operators.orders import OrderProfile, label_orders, parse_orders, profile_orders
 from orderloom.operators.revenue import reconcile_revenue
 from orderloom.operators.scoring import with_scores
-from orderloom.operators.summaries import KPI_METRICS, kpi_table, state_table
+from orderloom.operators.summaries import (
+    KPI_COLUMNS,
+    KPI_METRICS,
+    STATE_COLUMNS,
+    kpi_table,
+    state_table,
+)
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.staging import stage
 
 log = logging.getLogger(__name__)
 
-TABLE_NAMES = ("fact_orders", "dim_customers_rfm", "cohort_table", "geo_sales", "kpi_summary")
-_SALE_COLUMNS = ("order_id", PERSON, PURCHASED_AT, MONTH, "order_revenue", STATE, CITY)
+REPORTING_TABLES = {
+    "fact_orders": FACT_COLUMNS,
+    "dim_customers_rfm": CUSTOMER_COLUMNS,
+    "cohort_table": COHORT_COLUMNS,
+    "geo_sales": STATE_COLUMNS,
+    "kpi_summary": KPI_COLUMNS,
+}
+_DATE_PARTS = (MONTH, "order_year", "order_month")
+_SALE_COLUMNS = ("order_id", PERSON, PURCHASED_AT, *_DATE_PARTS, "order_revenue", STATE, CITY)
 
 
 class Mart:
@@ -52,15 +65,20 @@ class Mart:
         self.settings = settings
         self._stored_fact: DataFrame | None = None
         self._stored_sales: DataFrame | None = None
+        self._stored_totals: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Self:
         """The mart of the Parquet or CSV exports in a folder."""
         return cls(ExportFolder(spark, data_dir), settings)
 
-    def stage_sales(self) -> Self:
-        """Compute the sales once, for all later uses."""
-        if self._stored_sales is None:
+    def stage_sales(self, located: bool = False) -> Self:
+        """Compute the sales once for all later uses; if ``located``, with ``lat`` and ``lng``."""
+        stored = self._stored_sales
+        if located and (stored is None or "lat" not in stored.columns):
+            sales = self.fact.where("is_valid_sale")
+            self._stored_sales = stage(sales.select(*_SALE_COLUMNS, "lat", "lng"))
+        elif stored is None:
             self._stored_sales = stage(self.sales.select(*_SALE_COLUMNS))
         return self
 
@@ -68,6 +86,12 @@ class Mart:
         """Compute the fact once, for all later uses of it and of the sales."""
         return self.use_fact(stage(self.fact)) if self._stored_fact is None else self
 
+    def stage_buyers(self) -> Self:
+        """Total the sales by buyer once, for all later uses of the customer tables."""
+        if self._stored_totals is None:
+            self._stored_totals = stage(customer_totals(self.sales))
+        return self
+
     def stage_revenue(self) -> Self:
         """Reconcile the revenue once, for many calls of :meth:`for_orders`."""
         self.revenue = stage(self.revenue)
@@ -140,17 +164,24 @@ class Mart:
         joined = self._with_revenue(self._with_customers(self.orders, customers))
         return joined.select(*FACT_COLUMNS)
 
-    @cached_property
+    @property
     def customer_values(self) -> DataFrame:
         """Each buyer's metrics, churn flag and lifetime values: all that needs no ranking."""
-        return with_values(customer_totals(self.sales), self.snapshot, self.settings)
+        totals = customer_totals(self.sales) if self._stored_totals is None else self._stored_totals
+        return with_values(totals, self.snapshot, self.settings)
 
     @cached_property
     def customers(self) -> DataFrame:
         """The full customer table, with scores and segments. It is cheap to read repeatedly."""
-        totals = stage(customer_totals(self.sales))
-        scored = with_scores(with_values(totals, self.snapshot, self.settings))
-        return scored.select(*CUSTOMER_COLUMNS)
+        return with_scores(self.stage_buyers().customer_values).select(*CUSTOMER_COLUMNS)
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        """The customer table without the home place, which is a good deal cheaper to build."""
+        if self._stored_totals is not None:
+            return self.customers.drop(STATE, CITY)
+        totals = stage(customer_totals(self.sales, home=()))
+        return with_scores(with_values(totals, self.snapshot, self.settings))
 
     @property
     def cohorts(self) -> DataFrame:
@@ -160,7 +191,7 @@ class Mart:
     @cached_property
     def states(self) -> DataFrame:
         """The state table."""
-        return state_table(self.stage_fact().sales, self.customer_values)
+        return state_table(self.stage_sales(located=True).sales, self.customer_values)
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -168,7 +199,7 @@ class Mart:
         return kpi_table(self.stage_sales().sales, self.customer_values, self.settings)
 
     def table(self, name: str) -> DataFrame:
-        """One of ``TABLE_NAMES``, with its rows in the order in which they are published."""
+        """One of ``REPORTING_TABLES``, with its rows in the order in which they are published."""
         match name:
             case "fact_orders":
                 return self.fact

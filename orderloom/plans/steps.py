@@ -70,7 +70,7 @@ def rfm_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def rfm_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each buyer's score code and segment, as a list for campaign tools."""
-    return Mart.open(spark, data_dir, settings).customers.select(PERSON, "RFM_score", SEGMENT)
+    return Mart.open(spark, data_dir, settings).segments.select(PERSON, "RFM_score", SEGMENT)
 
 
 def churn_flag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -102,7 +102,7 @@ def cohort_assignment(
 
 def state_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales side of the state table, by the state each order went to."""
-    mart = Mart.open(spark, data_dir, settings).stage_fact()
+    mart = Mart.open(spark, data_dir, settings).stage_sales(located=True)
     return money_as_double(sales_by_state(mart.sales))
 
 

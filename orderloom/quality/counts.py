@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import PURCHASED_AT
+from orderloom.distributed.jobs import run_together
 from orderloom.functions.numbers import total
 from orderloom.functions.parsing import parse_time
 from orderloom.plans.mart import Mart
@@ -40,7 +41,7 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each column of the batch job's exports holds. A missing required export is an error."""
     exports = ExportFolder(spark, data_dir, stage_csv=False)
     exports.check_required()
-    return profile_columns(batch_inputs(exports))
+    return profile_columns(run_together(spark, exports.get, batch_inputs(exports)))
 
 
 def audit_rows(mart: Mart) -> DataFrame:
@@ -49,7 +50,7 @@ def audit_rows(mart: Mart) -> DataFrame:
     Each figure is counted on its own, so it is a real check that the order rows loaded, less the
     dropped and plus the multiplied, equal the fact rows built.
     """
-    exports = batch_inputs(mart.exports)
+    exports = mart.exports
     undated = exports["shop_orders"].where(parse_time(PURCHASED_AT).isNull())
     matches = key_counts(
         mart.orders.select("customer_id"), exports["shop_customers"].select("customer_id")
@@ -63,7 +64,7 @@ def audit_rows(mart: Mart) -> DataFrame:
         "kpi_summary": mart.kpis,
     }
     lines = [
-        *(_line("loaded", name, table, F.count("*")) for name, table in exports.items()),
+        *(_line("loaded", name, exports[name], F.count("*")) for name in batch_inputs(exports)),
         _line("dropped", "shop_orders", undated, F.count("*")),
         _line("multiplied", "shop_orders", matches, extra_rows),
         *(_line("built", name, table, F.count("*")) for name, table in built.items()),

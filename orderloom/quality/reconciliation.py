@@ -63,5 +63,5 @@ def metric_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Where dashboard tiles would disagree with the headline metrics."""
-    mart = Mart.open(spark, data_dir, settings).stage_fact()
+    mart = Mart.open(spark, data_dir, settings).stage_sales(located=True).stage_buyers()
     return reconcile(mart.kpis, mart.customer_values, mart.cohorts, mart.states)

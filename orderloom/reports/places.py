@@ -35,7 +35,7 @@ def map_points(located_sales: DataFrame) -> DataFrame:
 
 def state_sales_map(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The points of the sales map."""
-    return map_points(Mart.open(spark, data_dir, settings).stage_fact().sales)
+    return map_points(Mart.open(spark, data_dir, settings).stage_sales(located=True).sales)
 
 
 def sales_by_place(sales: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def favourite_categories(mart: Mart, k: int) -> DataFrame:
     """Each segment's ``k`` categories by item sales. A line counts for each buyer of its order."""
     buyers = spread_join(
         identified(mart.stage_sales().sales).select("order_id", PERSON),
-        mart.customers.select(PERSON, SEGMENT),
+        mart.segments.select(PERSON, SEGMENT),
         PERSON,
         scatter_by="order_id",
     )

@@ -121,7 +121,7 @@ def segment_monthly_sales(
 ) -> DataFrame:
     """Monthly sales by today's segment."""
     mart = Mart.open(spark, data_dir, settings).stage_sales()
-    return sales_by_month_and_segment(mart.sales, mart.customers)
+    return sales_by_month_and_segment(mart.sales, mart.segments)
 
 
 def sales_by_buyer_type(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

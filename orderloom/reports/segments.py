@@ -32,7 +32,7 @@ def count_segments(customers: DataFrame) -> DataFrame:
 
 def segment_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many buyers each segment has."""
-    return count_segments(Mart.open(spark, data_dir, settings).customers)
+    return count_segments(Mart.open(spark, data_dir, settings).segments)
 
 
 def scatter_points(customers: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def recency_frequency(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The points of the recency against frequency chart."""
-    return scatter_points(Mart.open(spark, data_dir, settings).customers)
+    return scatter_points(Mart.open(spark, data_dir, settings).segments)
 
 
 def value_by_segment(customers: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def value_by_segment(customers: DataFrame) -> DataFrame:
 
 def segment_clv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each segment is worth, in all and per buyer."""
-    return value_by_segment(Mart.open(spark, data_dir, settings).customers)
+    return value_by_segment(Mart.open(spark, data_dir, settings).segments)
 
 
 def value_by_segment_and_state(customers: DataFrame) -> DataFrame:

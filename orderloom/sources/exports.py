@@ -87,7 +87,6 @@ class ExportFolder(Mapping[str, DataFrame]):
         return stage(table) if self._stage_csv else table
 
 
-def batch_inputs(exports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def batch_inputs(exports: Mapping[str, DataFrame]) -> list[str]:
     """The required exports of the batch job, and those of its optional ones that are present."""
-    optional = [name for name in OPTIONAL_EXPORTS if name in exports]
-    return {name: exports[name] for name in (*REQUIRED_EXPORTS, *optional)}
+    return [*REQUIRED_EXPORTS, *(name for name in OPTIONAL_EXPORTS if name in exports)]

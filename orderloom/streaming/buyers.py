@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from orderloom.columns import PERSON, PURCHASED_AT, STATE
 from orderloom.functions.dates import day_number, plus_days, wall_clock
 from orderloom.functions.numbers import TOTAL, money_as_double, total
-from orderloom.operators.cohorts import active_months, cohort_cells, with_retention
+from orderloom.operators.cohorts import COHORT_COLUMNS, active_months, cohort_cells, with_retention
 from orderloom.operators.customers import earliest_sale, identified, with_recency
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.schemas import as_ddl
 from orderloom.streaming.job import StreamJob
 
 
@@ -174,9 +175,7 @@ class CohortStream(StreamJob):
     @cached_property
     def cohorts(self) -> KeyedTable:
         """The cohort table."""
-        schema = """cohort_month string, cohort_index int, n_customers bigint, cohort_size bigint,
-            retention_rate double"""
-        return self.table("cohorts", schema, ["cohort_month", "cohort_index"])
+        return self.table("cohorts", as_ddl(COHORT_COLUMNS), ["cohort_month", "cohort_index"])
 
     def source(self) -> DataFrame:
         return self.follow_valid_orders()
