@@ -69,11 +69,8 @@ def _ranked(
     sliced = _with_slice(rows, [*groups, *order])
     offsets = _slice_offsets(sliced, groups).where(slices)
     place = F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(*order))
-    return (
-        sliced.join(F.broadcast(offsets), [*groups, "_slice"])
-        .withColumn("rank", F.col("_offset") + place)
-        .drop("_slice", "_rows", "_offset")
-    )
+    placed = sliced.join(F.broadcast(offsets), [*groups, "_slice"])
+    return placed.select(*rows.columns, (F.col("_offset") + place).alias("rank"), "group_size")
 
 
 def _with_slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:

@@ -13,10 +13,21 @@ def is_small(table: DataFrame) -> bool:
     sizes and runs no job. Inputs of unknown size are never small, and a threshold of -1 sends
     everything down the paths built for scale.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _input_bytes(table) <= _sql_options(table).autoBroadcastJoinThreshold()
+
+
+def fits_one_task(table: DataFrame) -> bool:
+    """Whether all that ``table`` reads is no more than Spark gives to one scanning task."""
+    return _input_bytes(table) <= _sql_options(table).filesMaxPartitionBytes()
+
+
+def _sql_options(table: DataFrame):
+    return table.sparkSession._jsparkSession.sessionState().conf()
+
+
+def _input_bytes(table: DataFrame) -> int:
     inputs = table._jdf.queryExecution().withCachedData().collectLeaves()
-    size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return size <= limit
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
 
 
 def sample_about(table: DataFrame, wanted: int, n_rows: int) -> DataFrame:

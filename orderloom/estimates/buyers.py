@@ -59,9 +59,11 @@ def _with_trailing_buyers(days: DataFrame, length: int) -> DataFrame:
     The calendar is cut into blocks of ``length`` days. Every window is then the tail of one block
     and the head of the next, and both are running unions.
     """
-    block = Window.partitionBy(F.floor(F.col("day") / length))
-    running = days.withColumns(
-        {"head": _union_over(block.orderBy("day")), "tail": _union_over(block.orderBy(F.desc("day")))}
+    block = Window.partitionBy("block")
+    running = (
+        days.withColumn("block", F.ceil(F.row_number().over(Window.orderBy("day")) / length))
+        .withColumn("head", _union_over(block.orderBy("day")))
+        .withColumn("tail", _union_over(block.orderBy(F.desc("day"))))
     )
     head, tail = F.col("head"), F.lag("tail", length - 1).over(Window.orderBy("day"))
     buyers = F.hll_sketch_estimate(F.coalesce(F.hll_union(head, tail), head, tail))

@@ -37,7 +37,9 @@ def cluster_buyers(customers: DataFrame, k: int) -> DataFrame:
     if cells.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        k_means = KMeans(k=k, weightCol="buyers", predictionCol="cluster", tol=0.01, seed=1)
+        k_means = KMeans(
+            k=k, weightCol="buyers", predictionCol="cluster", solver="row", tol=0.01, seed=1
+        )
         model = k_means.fit(cells.withColumn("features", array_to_vector("point")))
         assigned = model.transform(points.withColumn("features", as_vector(AXES)))
 

@@ -1,11 +1,17 @@
 """CSV in the dialect of spreadsheets and dashboard tools: quotes are doubled, nothing is trimmed."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField
 
+from orderloom.distributed.sizing import fits_one_task
+from orderloom.sources.csv_records import join_records, read_lines
+
+log = logging.getLogger(__name__)
+
 # Spellings of "no value" that export tools leave in a field.
 MISSING_TOKENS = (
     "NA",
@@ -48,11 +54,8 @@ def read_csv(
     Columns are found by header name, since Spark would bind a schema by position. Empty fields,
     ``missing_tokens`` and values that do not fit their type become null; no row is dropped. The
     files of a folder must share one header, or the read fails.
-
-    Quoted fields may hold line breaks, so Spark cannot split a file: deliver a large export as a
-    folder of parts.
     """
-    text = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
+    text = _read_fields(spark, path)
     absent = [name for name in columns if name not in text.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
@@ -65,6 +68,26 @@ def read_csv(
     )
 
 
+def _read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text. Spark gives each file one task; a single large file is split here."""
+    lines = read_lines(spark, path)
+    # Unless it is told how lines end, the parser also rewrites the line ends inside of fields.
+    header = lines.select("value").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    by_file = spark.read.csv(path, multiLine=True, lineSep=line_end, enforceSchema=False, **_DIALECT)
+    if fits_one_task(lines) or len(lines.inputFiles()) > 1:
+        return by_file
+    if lines.where("toggle = 1").isEmpty():
+        return spark.read.csv(path, lineSep=line_end, **_DIALECT)
+    records = join_records(lines)
+    if records is None:
+        log.warning("%s has a quote outside of a quoted field and is read in one piece", path)
+        return by_file
+    options = {name: str(value) for name, value in _DIALECT.items()}
+    fields = F.from_csv("record", by_file.schema.toDDL(), options)
+    return records.select(fields.alias("fields")).select("fields.*")
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of CSV parts, each with a header, in place of whatever the folder held."""
     fields = table.select([_as_text(field).alias(field.name) for field in table.schema])

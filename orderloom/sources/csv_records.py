@@ -1,0 +1,61 @@
+"""Cutting one large CSV file into records in parallel, although fields may hold line breaks.
+
+A task that starts in the middle of the file cannot tell whether it is inside a quoted field. But
+quotes come in pairs, so only a line with an odd number of them can open or close a field that
+spans lines, and counting such lines per block tells every task where it stands.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from orderloom.sources.staging import stage
+
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:"{_QUOTED_TEXT}"|[^",]*+),)*+"{_QUOTED_TEXT}\z'
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A file's lines with their place in it. ``toggle`` is 1 for an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        (quotes % 2).alias("toggle"),
+        "value",
+    )
+
+
+def join_records(lines: DataFrame) -> DataFrame | None:
+    """The text of each ``record`` after the header; ``None`` if a stray quote spoils the count."""
+    lines = stage(lines)
+    toggles = _with_toggles_so_far(lines.where("toggle = 1"))
+    is_inside = F.col("toggles_so_far") % 2 == 1
+    is_stray = is_inside & ~F.col("value").rlike(_ENDS_IN_OPEN_FIELD)
+    n_toggles, n_strays = toggles.agg(F.count("*"), F.count_if(is_stray)).first()
+    if n_strays or n_toggles % 2:
+        return None
+
+    header_line = lines.where("block = 0").agg(F.min("line")).first()[0]
+    body = _with_toggles_so_far(lines.where(F.col("line") != header_line))
+    is_piece = is_inside | (F.col("toggle") == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
+    spanning = body.where(is_piece).groupBy(F.ceil(F.col("toggles_so_far") / 2))
+    records = (
+        spanning.agg(F.array_join(pieces, "\n").alias("value"))
+        .select("value")
+        .unionByName(body.where(~is_piece).select("value"))
+    )
+    without_line_end = F.regexp_replace("value", r"\r\z", "")
+    return records.select(without_line_end.alias("record")).where(F.col("record") != "")
+
+
+def _with_toggles_so_far(lines: DataFrame) -> DataFrame:
+    """Add the running count of toggles through the file, from one total per block."""
+    earlier_blocks = F.sum("toggle").over(Window.orderBy("block")) - F.col("toggle")
+    blocks = lines.groupBy("block").agg(F.sum("toggle").alias("toggle"))
+    own_block = F.sum("toggle").over(Window.partitionBy("block").orderBy("line"))
+    return (
+        lines.join(blocks.select("block", earlier_blocks.alias("earlier")), "block")
+        .withColumn("toggles_so_far", F.col("earlier") + own_block)
+        .drop("earlier")
+    )

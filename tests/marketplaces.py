@@ -119,7 +119,7 @@ def corner_shop_rows() -> dict[str, Rows]:
 SNAPSHOT = datetime(2024, 6, 20, 12)
 ZIPS = ["1210", "01210", "01210", "012100", "1210.0", "20010", "30020", "", None]
 STATES = ["XQ", "XQ", "XQ", "XB", "xq", "XM", "unknown", None]
-CITIES = ["são", "são", " são ", "N/A", "", 'ring, "twice"\\\nthen wait', None]
+CITIES = ["são", "sa\N{COMBINING TILDE}o", " são ", "N/A", "", 'ring, "twice"\\\nthen wait', None]
 STATUSES = [*["delivered"] * 8, "shipped", "approved", "canceled", "unavailable", "Delivered", None]
 ODD_TIMES = [None, "N/A", "2023-02-30 10:00:00", "0000-00-00 00:00:00", "05/07/2023 11:39", "2023"]
 ODD_AMOUNTS = [None, "12,50", "NaN", "¤ 5", " 7.5\t", "1e2", "-30.005", "0", ".5", "1e16", "+3."]
