@@ -17,7 +17,7 @@ from orderloom.sources.staging import stage
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Map each linked ``node`` to ``root``, the lowest id it is connected to.
 
-    Roots themselves, and ids that are linked to nothing else, have no row.
+    A root maps to itself. Ids that are linked to nothing else have no row.
     """
     edges = stage(
         links.where(F.col(a) != F.col(b))
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     while not _forms_stars(edges):
         hubs = hot_keys(_both_ways(edges), "node")
         edges = stage(_small_star(_large_star(edges, hubs), hubs))
-    return edges
+    return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

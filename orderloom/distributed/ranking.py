@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from orderloom.distributed.sizing import as_literal, is_small, sample_about
+from orderloom.distributed.sizing import is_small, sample_about
 
-ROWS_PER_SLICE = 100_000
-MIN_SLICE_BITS = 4
-MAX_SLICE_BITS = 14
-SAMPLE_ROWS_PER_SLICE = 20
+ROWS_PER_SLICE = 10_000
+MIN_SLICES = 64
+MAX_SLICES = 16_384
+SAMPLE_ROWS_PER_SLICE = 10
 
 
 def rank_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -74,28 +75,38 @@ def _ranked(
 
 
 def _with_slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, a number that never falls along the sort order."""
-    n_rows = rows.count()
-    bits = min(max((n_rows // ROWS_PER_SLICE).bit_length(), MIN_SLICE_BITS), MAX_SLICE_BITS)
-    key = F.struct(*sort_columns)
-    sample = sample_about(rows, SAMPLE_ROWS_PER_SLICE * 2**bits, n_rows)
-    sampled = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(0), F.lit(2**bits - 1)),
-        lambda number: F.get("keys", (number / 2**bits * F.size("keys")).cast("int")),
-    )
-    starts = as_literal(sampled.select(evenly_spaced.alias("starts")))
+    """Add ``_slice``, a number that never falls along the sort order.
 
-    # A binary search with one projection per step, which keeps it in generated code.
-    sliced = rows.withColumns({"_key": key, "_slice": F.lit(0)})
-    for bit in reversed(range(bits)):
-        beyond = F.col("_key") >= F.get(starts, F.col("_slice") + 2**bit)
-        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(beyond, 2**bit).otherwise(0))
+    It is a binary search with one projection per step, which keeps it in generated code.
+    """
+    sliced = rows.withColumns({"_key": F.struct(*sort_columns), "_slice": F.lit(0)})
+    starts = _slice_starts(sliced.select("_key"))
+    keys = ArrayType(sliced.schema["_key"].dataType)
+    stride = len(starts)
+    while stride > 1:
+        middles = F.from_json(F.lit(f"[{','.join(starts[stride // 2 :: stride])}]"), keys)
+        is_beyond = F.col("_key") >= F.get(middles, "_slice")
+        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + F.when(is_beyond, 1).otherwise(0))
+        stride //= 2
     return sliced.drop("_key")
 
 
+def _slice_starts(keys: DataFrame) -> list[str]:
+    """A power of two of evenly spaced sample keys, in order and as JSON; none for no rows."""
+    n_rows = keys.count()
+    n_slices = min(max(2 ** (n_rows // ROWS_PER_SLICE).bit_length(), MIN_SLICES), MAX_SLICES)
+    sample = sample_about(keys, SAMPLE_ROWS_PER_SLICE * n_slices, n_rows)
+    in_order = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    evenly_spaced = F.transform(
+        F.sequence(F.lit(0), F.lit(n_slices - 1)),
+        lambda number: F.to_json(F.get("keys", (number / n_slices * F.size("keys")).cast("int"))),
+    )
+    (row,) = in_order.select(F.array_compact(evenly_spaced)).collect()
+    return row[0]
+
+
 def _slice_offsets(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """One row per group and slice: at most the number of groups plus ``2**MAX_SLICE_BITS``."""
+    """One row per group and slice: at most the number of groups plus ``MAX_SLICES``."""
     group = Window.partitionBy(*groups)
     sizes = sliced.groupBy(*groups, "_slice").agg(F.count("*").alias("_rows"))
     return sizes.withColumns(

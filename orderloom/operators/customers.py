@@ -51,10 +51,10 @@ def earliest_sale(*columns: Column | str) -> Column:
 def customer_totals(sales: DataFrame, home: Sequence[str] = (STATE, CITY)) -> DataFrame:
     """First and last purchase, distinct orders, spend, and the ``home`` of the earliest sale.
 
-    Picking text makes Spark sort where it would hash, so leave ``home`` empty if it is not needed.
+    All sales without a person share one row, so that the totals add up to all sales. Picking text
+    makes Spark sort where it would hash, so leave ``home`` empty if it is not needed.
     """
-    buyers = identified(sales).groupBy(PERSON)
-    return buyers.agg(
+    return sales.groupBy(PERSON).agg(
         F.min(PURCHASED_AT).alias("first_purchase_date"),
         F.max(PURCHASED_AT).alias("last_purchase_date"),
         F.count_distinct("order_id").alias("frequency"),

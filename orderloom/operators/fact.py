@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.columns import CITY, STATE
+from orderloom.columns import CITY, PURCHASED_AT, STATE
 from orderloom.distributed.joins import spread_join
 from orderloom.functions.numbers import TOTAL
 from orderloom.settings import DEFAULTS, Settings
@@ -54,7 +54,7 @@ def with_customers(
         "left",
         hot_left=busy_customers,
         hot_right=repeated_customers,
-        scatter_by="order_id",
+        scatter_by=PURCHASED_AT,
     )
     return joined.fillna(settings.unknown_label, [CITY, STATE])
 

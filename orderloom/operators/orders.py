@@ -32,8 +32,9 @@ def is_valid_sale(settings: Settings) -> Column:
 
 
 def parse_orders(raw_orders: DataFrame) -> DataFrame:
-    """Parse the five order times, and drop the rows that have no readable purchase time."""
-    parsed = raw_orders.withColumns({name: parse_time(name) for name in ORDER_TIME_COLUMNS})
+    """Parse the order times, and drop the rows that have no readable purchase time."""
+    times = [name for name in ORDER_TIME_COLUMNS if name in raw_orders.columns]
+    parsed = raw_orders.withColumns({name: parse_time(name) for name in times})
     return parsed.where(F.col(PURCHASED_AT).isNotNull())
 
 

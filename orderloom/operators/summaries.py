@@ -64,25 +64,35 @@ def state_table(located_sales: DataFrame, customers: DataFrame) -> DataFrame:
     return sales_by_state(located_sales).join(churn_by_state(customers), STATE, "left")
 
 
-def kpi_table(sales: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ``KPI_METRICS`` as rows. With nothing to count, totals are 0 and ratios are null."""
-    of_sales = sales.agg(*sales_measures()).withColumn(
-        "average_order_value", round_half_even(ratio("total_sales", "total_orders"), 2)
-    )
-    of_customers = customers.agg(
-        round_half_even(share("is_churned"), 4).alias("churn_rate"),
-        _mean_in_cents("CLV_historical").alias("avg_clv_historical"),
-        _mean_in_cents("CLV_projected").alias("avg_clv_projected"),
+def kpi_table(orders: DataFrame, totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``KPI_METRICS`` as rows. With nothing to count, totals are 0 and ratios are null.
+
+    Args:
+        orders: Rows with the ``order_id`` of every sale.
+        totals: Buyer totals with their values, including the row of the sales without a person.
+    """
+    buyer = F.col(PERSON).isNotNull()
+    n_buyers = F.count(PERSON)
+
+    def mean_in_cents(column: str) -> Column:
+        return round_half_even(ratio(total_cents(F.when(buyer, F.col(column))), n_buyers), 2)
+
+    of_orders = orders.agg(F.count_distinct("order_id").alias("total_orders"))
+    of_totals = totals.agg(
+        total("monetary").alias("total_sales"),
+        n_buyers.alias("unique_customers"),
+        round_half_even(share(F.when(buyer, F.col("is_churned"))), 4).alias("churn_rate"),
+        mean_in_cents("CLV_historical").alias("avg_clv_historical"),
+        mean_in_cents("CLV_projected").alias("avg_clv_projected"),
         F.lit(settings.churn_window_days).alias("churn_window_days"),
     )
-    return as_metric_rows(of_sales).unionByName(as_metric_rows(of_customers))
+    halves = of_orders.unionByName(of_totals, allowMissingColumns=True)
+    figures = halves.agg(*(F.max(name).alias(name) for name in halves.columns))
+    order_value = round_half_even(ratio("total_sales", "total_orders"), 2)
+    return as_metric_rows(figures.withColumn("average_order_value", order_value).select(*KPI_METRICS))
 
 
 def as_metric_rows(figures: DataFrame) -> DataFrame:
     """Turn one row of figures into rows of ``metric`` and ``value``."""
     doubles = [F.col(name).cast("double").alias(name) for name in figures.columns]
     return figures.select(doubles).unpivot([], figures.columns, "metric", "value")
-
-
-def _mean_in_cents(column: str) -> Column:
-    return round_half_even(ratio(total_cents(column), F.count("*")), 2)

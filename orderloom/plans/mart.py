@@ -14,19 +14,13 @@ from orderloom.columns import CITY, MONTH, PERSON, PURCHASED_AT, STATE
 from orderloom.distributed.joins import hot_keys, narrow_lookup
 from orderloom.functions.dates import wall_clock
 from orderloom.operators.cohorts import COHORT_COLUMNS, cohort_table
-from orderloom.operators.customers import CUSTOMER_COLUMNS, customer_totals, with_values
+from orderloom.operators.customers import CUSTOMER_COLUMNS, customer_totals, identified, with_values
 from orderloom.operators.fact import FACT_COLUMNS, with_customers, with_revenue
 from orderloom.operators.locations import address_points, locate_customers, median_positions
 from orderloom.operators.orders import OrderProfile, label_orders, parse_orders, profile_orders
 from orderloom.operators.revenue import reconcile_revenue
 from orderloom.operators.scoring import with_scores
-from orderloom.operators.summaries import (
-    KPI_COLUMNS,
-    KPI_METRICS,
-    STATE_COLUMNS,
-    kpi_table,
-    state_table,
-)
+from orderloom.operators.summaries import KPI_COLUMNS, STATE_COLUMNS, kpi_table, state_table
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.staging import stage
@@ -167,8 +161,7 @@ class Mart:
     @property
     def customer_values(self) -> DataFrame:
         """Each buyer's metrics, churn flag and lifetime values: all that needs no ranking."""
-        totals = customer_totals(self.sales) if self._stored_totals is None else self._stored_totals
-        return with_values(totals, self.snapshot, self.settings)
+        return identified(self._valued_totals())
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -180,7 +173,7 @@ class Mart:
         """The customer table without the home place, which is a good deal cheaper to build."""
         if self._stored_totals is not None:
             return self.customers.drop(STATE, CITY)
-        totals = stage(customer_totals(self.sales, home=()))
+        totals = stage(customer_totals(identified(self.sales), home=()))
         return with_scores(with_values(totals, self.snapshot, self.settings))
 
     @property
@@ -196,7 +189,8 @@ class Mart:
     @cached_property
     def kpis(self) -> DataFrame:
         """The headline metrics."""
-        return kpi_table(self.stage_sales().sales, self.customer_values, self.settings)
+        orders = self.valid_orders if self._stored_sales is None else self._stored_sales
+        return kpi_table(orders, self._valued_totals(), self.settings)
 
     def table(self, name: str) -> DataFrame:
         """One of ``REPORTING_TABLES``, with its rows in the order in which they are published."""
@@ -210,8 +204,7 @@ class Mart:
             case "geo_sales":
                 return self.states.orderBy(F.desc("total_sales"), STATE)
             case "kpi_summary":
-                listed_at = F.array_position(F.lit(list(KPI_METRICS)), F.col("metric"))
-                return self.kpis.orderBy(listed_at)
+                return self.kpis
         raise KeyError(name)
 
     @cached_property
@@ -226,6 +219,10 @@ class Mart:
     def _repeated_orders(self) -> list:
         return hot_keys(self.exports["shop_orders"], "order_id")
 
+    def _valued_totals(self) -> DataFrame:
+        totals = customer_totals(self.sales) if self._stored_totals is None else self._stored_totals
+        return with_values(totals, self.snapshot, self.settings)
+
     def _with_customers(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
         return with_customers(
             orders,

@@ -90,16 +90,16 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     shared = spread_join(holders, records.where("is_shared"), "customer_id", scatter_by=PERSON)
     roots = connected_components(shared, PERSON, "owner").withColumnRenamed("node", PERSON)
     owned = records.groupBy(F.col("owner").alias(PERSON)).agg(F.count("*").alias("n_owned"))
-    members = stage(
-        owned.join(roots, PERSON, "full").select(
-            PERSON, F.coalesce("root", PERSON).alias("group_id"), "n_owned"
-        )
-    )
-    groups = members.groupBy("group_id").agg(
+    members = stage(owned.join(roots, PERSON, "full"))
+    linked = members.where("root IS NOT NULL")
+    groups = linked.groupBy("root").agg(
         F.count("*").alias("n_persons"), F.sum("n_owned").alias("n_records")
     )
-    sized = spread_join(members, groups, "group_id", scatter_by=PERSON)
-    return sized.select(PERSON, "group_id", "n_persons", "n_records")
+    in_groups = spread_join(linked, groups, "root", scatter_by=PERSON).select(
+        PERSON, F.col("root").alias("group_id"), "n_persons", "n_records"
+    )
+    alone = members.where("root IS NULL").select(PERSON, PERSON, F.lit(1), "n_owned")
+    return in_groups.union(alone)
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from orderloom.distributed.joins import hot_keys, spread_join
 from orderloom.functions.numbers import money_as_double
 from orderloom.functions.parsing import parse_time
 from orderloom.operators.fact import with_revenue
-from orderloom.operators.orders import parse_orders
+from orderloom.operators.orders import one_row_per_order, parse_orders
 from orderloom.operators.revenue import reconcile_revenue
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.sinks import publish
@@ -25,32 +25,28 @@ def judge_orders(exports: Mapping[str, DataFrame]) -> DataFrame:
     Exact copies of a row count once in every export.
     """
     raw_orders = exports["shop_orders"]
-    records = (
-        exports["shop_customers"]
-        .distinct()
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("n_records"), F.max(PERSON).alias(PERSON))
+    customers = exports["shop_customers"]
+    record = F.struct(*customers.columns)
+    records = customers.groupBy("customer_id").agg(
+        (F.min(record) != F.max(record)).alias("is_conflicting"), F.min(record)[PERSON].alias(PERSON)
     )
-    linked = spread_join(
-        raw_orders.distinct(),
-        records,
-        "customer_id",
-        "left",
-        hot_left=hot_keys(raw_orders, "customer_id"),
-        scatter_by="order_id",
+    values = [name for name in raw_orders.columns if name != "order_id"]
+    items, payments = exports["order_items"].distinct(), exports["order_payments"].distinct()
+    priced = with_revenue(
+        one_row_per_order(raw_orders, *values), reconcile_revenue(items, payments), repeated_orders=()
     )
+    busy = hot_keys(raw_orders, "customer_id")
+    linked = spread_join(priced, records, "customer_id", "left", hot_left=busy, scatter_by="order_id")
     verdict = (
         F.when(parse_time(PURCHASED_AT).isNull(), "bad_time")
-        .when(F.isnull("n_records"), "no_customer")
-        .when(F.col("n_records") > 1, "conflicting_customer")
+        .when(F.isnull("is_conflicting"), "no_customer")
+        .when(F.col("is_conflicting"), "conflicting_customer")
         .when(F.isnull(PERSON), "no_person")
         .otherwise(ACCEPTED)
     )
-    judged = linked.select(*raw_orders.columns, verdict.alias("verdict"), PERSON).withColumn(
-        PERSON, F.when(F.col("verdict") == ACCEPTED, F.col(PERSON))
-    )
-    items, payments = exports["order_items"].distinct(), exports["order_payments"].distinct()
-    return with_revenue(judged, reconcile_revenue(items, payments), repeated_orders=())
+    person = F.when(verdict == ACCEPTED, F.col(PERSON)).alias(PERSON)
+    figures = ("order_revenue", "n_items")
+    return linked.select(*raw_orders.columns, verdict.alias("verdict"), person, *figures)
 
 
 def validated_orders(

@@ -1,5 +1,7 @@
 """Reports on what is sold and by whom. A repeated item row counts; a repeated order does not."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,11 @@ LOCAL_NAME = "product_category_name"
 HANDED_OVER_AT = "order_delivered_carrier_date"
 
 
-def categorized_lines(mart: Mart, orders: DataFrame) -> DataFrame:
+def categorized_lines(mart: Mart, orders: DataFrame, repeated_orders: Sequence = ()) -> DataFrame:
     """The item rows of ``orders``, with read amounts and a ``category``.
 
     The category is the English name, else the local name, else the label for unknown values.
+    ``repeated_orders`` are the ids with very many rows in ``orders``.
     """
     items = mart.exports["order_items"]
     products = spread_join(
@@ -39,6 +42,7 @@ def categorized_lines(mart: Mart, orders: DataFrame) -> DataFrame:
         orders,
         "order_id",
         hot_left=hot_keys(items, "order_id"),
+        hot_right=repeated_orders,
         scatter_by="price",
     )
 
@@ -73,7 +77,7 @@ def favourite_categories(mart: Mart, k: int) -> DataFrame:
         scatter_by="order_id",
     )
     cells = (
-        categorized_lines(mart, buyers.distinct())
+        categorized_lines(mart, buyers.distinct(), hot_keys(mart.sales, "order_id"))
         .groupBy(SEGMENT, "category")
         .agg(F.sum("price").alias("item_sales"), F.count_distinct(PERSON).alias("n_customers"))
     )
@@ -128,7 +132,7 @@ def _shipments(mart: Mart) -> DataFrame:
 
 def _seller_buyers(mart: Mart, shipments: DataFrame) -> DataFrame:
     """Each seller's distinct buyers and their churned share."""
-    purchases = stage(identified(mart.purchases).select("order_id", PERSON, PURCHASED_AT))
+    purchases = stage(identified(mart.purchases).select("order_id", PERSON, PURCHASED_AT).distinct())
     status = churn_status(purchases, mart.snapshot, mart.settings).select(PERSON, "is_churned")
     buyers = spread_join(purchases, status, PERSON, scatter_by="order_id")
     served = spread_join(

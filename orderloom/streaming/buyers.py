@@ -17,7 +17,7 @@ from orderloom.operators.customers import earliest_sale, identified, with_recenc
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.schemas import as_ddl
-from orderloom.streaming.job import StreamJob
+from orderloom.streaming.job import StreamJob, first_arrivals
 
 
 def _snapshot(rows: DataFrame, time: str, settings: Settings) -> Column:
@@ -41,7 +41,7 @@ class CustomerTotalsStream(StreamJob):
         """Every row once to add its revenue, and the first copy of an order again to be counted."""
         self.mart.stage_revenue()
         orders = self.follow_valid_orders()
-        first_copies = orders.dropDuplicates(["order_id"]).withColumn("is_count", F.lit(True))
+        first_copies = first_arrivals(orders).withColumn("is_count", F.lit(True))
         return orders.withColumn("is_count", F.lit(False)).unionByName(first_copies)
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -132,7 +132,7 @@ class ActivitySpellStream(StreamJob):
         return self.table("spells", f"{PERSON} string, {times}, n_orders bigint", [PERSON])
 
     def source(self) -> DataFrame:
-        return self.follow_valid_orders().dropDuplicates(["order_id"])
+        return first_arrivals(self.follow_valid_orders())
 
     def apply(self, batch: DataFrame, number: int) -> None:
         purchases = self.mart.for_orders(self.hold("orders", batch)).purchases

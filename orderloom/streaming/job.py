@@ -5,8 +5,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.columns import PURCHASED_AT
 from orderloom.operators.orders import is_valid_sale
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
@@ -39,7 +41,6 @@ class StreamJob(ABC):
     """
 
     name: str
-    output_mode = "append"
 
     def __init__(
         self,
@@ -72,7 +73,7 @@ class StreamJob(ABC):
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
         writer = (
             self.source()
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply)
         )
@@ -89,8 +90,9 @@ class StreamJob(ABC):
         return self._exports.stream(export, self._source_options)
 
     def follow_valid_orders(self) -> DataFrame:
-        """The stream of raw order rows whose status counts as a sale."""
-        return self.follow("shop_orders").where(is_valid_sale(self.settings))
+        """The stream of raw order rows whose status counts as a sale, without delivery times."""
+        orders = self.follow("shop_orders").where(is_valid_sale(self.settings))
+        return orders.select("order_id", "customer_id", "order_status", PURCHASED_AT)
 
     def table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         """One of the job's stored tables."""
@@ -106,6 +108,18 @@ class StreamJob(ABC):
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first arrives.
+
+    ``dropDuplicates`` would send every copy of a row to one task, while an aggregate combines them
+    before the shuffle. A row is new if all batches that it was seen in have the same start time,
+    which the checkpoint keeps for a replay.
+    """
+    rows = stream.withColumn("batch_start", F.current_timestamp()).groupBy(stream.columns)
+    seen = rows.agg(F.min("batch_start").alias("first_seen"), F.max("batch_start").alias("last_seen"))
+    return seen.where("first_seen = last_seen").select(stream.columns)
+
+
 @contextmanager
 def _default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set the options that the session lacks, just while a query copies its configuration."""

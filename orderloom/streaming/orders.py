@@ -16,7 +16,7 @@ from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.schemas import as_ddl
 from orderloom.sources.sinks import append_batch, read_batches
-from orderloom.streaming.job import StreamJob
+from orderloom.streaming.job import StreamJob, first_arrivals
 
 
 class FactStream(StreamJob):
@@ -47,7 +47,6 @@ class RevenueStream(StreamJob):
     """Keeps running sums per order, so items and payments may come in any order, or never."""
 
     name = "live_order_revenue"
-    output_mode = "update"
 
     @cached_property
     def orders(self) -> KeyedTable:
@@ -77,7 +76,6 @@ class StatusStream(StreamJob):
     """Keeps each order's newest update. An older one that arrives later is only counted."""
 
     name = "live_order_status"
-    output_mode = "update"
 
     @cached_property
     def orders(self) -> KeyedTable:
@@ -95,12 +93,15 @@ class StatusStream(StreamJob):
             "order_status",
             parse_time(PURCHASED_AT).alias(PURCHASED_AT),
         )
-        distinct = updates.dropDuplicates(["update_id"])
-        latest = latest_versions(distinct, F.count("*").alias("n_updates"))
-        return latest.withColumn("is_valid_sale", is_valid_sale(self.settings))
+        return first_arrivals(updates)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.orders.merge(self.hold("orders", batch), number)
+        added = self.hold("updates", batch).withColumns(
+            {"is_valid_sale": is_valid_sale(self.settings), "n_updates": F.lit(1)}
+        )
+        candidates = self.orders.lookup(added, before=number).unionByName(added)
+        latest = latest_versions(candidates, F.sum("n_updates").alias("n_in_all"))
+        self.orders.merge(latest.withColumn("n_updates", F.col("n_in_all")), number)
 
     def result(self) -> DataFrame:
         return self.orders.read()

@@ -10,7 +10,7 @@ from orderloom.functions.numbers import TOTAL, money_as_double
 from orderloom.reports.sales import daily_totals
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.streaming.job import StreamJob
+from orderloom.streaming.job import StreamJob, first_arrivals
 
 
 class DailySalesStream(StreamJob):
@@ -26,7 +26,7 @@ class DailySalesStream(StreamJob):
 
     def source(self) -> DataFrame:
         self.mart.stage_revenue()
-        return self.follow_valid_orders().dropDuplicates(["order_id"])
+        return first_arrivals(self.follow_valid_orders())
 
     def apply(self, batch: DataFrame, number: int) -> None:
         sales = self.mart.for_orders(self.hold("orders", batch)).sales

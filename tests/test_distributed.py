@@ -148,7 +148,7 @@ def test_components_equal_a_graph_search(spark, either_scale):
             roots |= dict.fromkeys(frontier, start)
             frontier = {other for node in frontier for other in neighbours[node]} - roots.keys()
     found = connected_components(table(spark, links, "a int, b int"), "a", "b")
-    assert_same_rows(found.collect(), [pair for pair in roots.items() if pair[0] != pair[1]])
+    assert_same_rows(found.collect(), roots.items() - {(9_000, 9_000)})
 
 
 def test_concurrent_jobs_return_by_key_and_pass_failures_on(spark):
