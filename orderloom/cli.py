@@ -12,6 +12,7 @@ from orderloom.plans.batch import create_views, read_tables, run_batch
 from orderloom.registry import QUERIES, STREAMS
 from orderloom.session import build_session
 from orderloom.settings import Settings
+from orderloom.sources.filesystem import exists
 from orderloom.sources.sinks import FORMATS, write_table
 
 log = logging.getLogger(__name__)
@@ -81,17 +82,23 @@ def _given_settings(options: argparse.Namespace) -> dict:
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
-    if options.save:
-        write_table(result, options.save, options.format)
-    else:
+    if not options.save:
         result.show(options.show, truncate=False)
+    elif exists(result.sparkSession, options.save):
+        raise ValueError(f"{options.save} exists already")
+    else:
+        write_table(result, options.save, options.format)
+
+
+def _comma_separated(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
 
 
 def _parser() -> argparse.ArgumentParser:
     exports = argparse.ArgumentParser(add_help=False)
     exports.add_argument("--data-dir", required=True, help="folder of the raw exports")
     exports.add_argument("--churn-window-days", type=int, metavar="DAYS")
-    exports.add_argument("--valid-statuses", type=lambda text: tuple(text.split(",")), metavar="A,B")
+    exports.add_argument("--valid-statuses", type=_comma_separated, metavar="A,B")
     exports.add_argument("--snapshot", type=datetime.fromisoformat, metavar="TIME")
     exports.add_argument("--lifespan-years", type=float, metavar="YEARS")
     tables = argparse.ArgumentParser(add_help=False)
@@ -99,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     formats = argparse.ArgumentParser(add_help=False)
     formats.add_argument("--format", choices=FORMATS, default="csv")
     result = argparse.ArgumentParser(add_help=False, parents=[formats])
-    result.add_argument("--save", metavar="PATH", help="write the whole result to this folder")
+    result.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
     result.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
 
     parser = argparse.ArgumentParser(prog="orderloom")

@@ -85,8 +85,8 @@ def _with_slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
     stride = len(starts)
     while stride > 1:
         middles = F.from_json(F.lit(f"[{','.join(starts[stride // 2 :: stride])}]"), keys)
-        is_beyond = F.col("_key") >= F.get(middles, "_slice")
-        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + F.when(is_beyond, 1).otherwise(0))
+        upper_half = F.when(F.col("_key") >= F.get(middles, "_slice"), 1).otherwise(0)
+        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + upper_half)
         stride //= 2
     return sliced.drop("_key")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.columns import PERSON, SEGMENT, STATE, ZIP_PREFIX
+from orderloom.columns import PERSON, STATE, ZIP_PREFIX
 from orderloom.distributed.sizing import as_literal
 from orderloom.functions.numbers import money_as_double
 from orderloom.operators.locations import address_points
@@ -71,4 +71,4 @@ def approx_rfm_scores(
     """Scores and segments that differ from the exact ones only within 1% of a cut."""
     metrics = stage(Mart.open(spark, data_dir, settings).customer_values.select(PERSON, *MEASURES))
     scored = with_estimated_scores(metrics)
-    return money_as_double(scored.select(*metrics.columns, "R_score", "F_score", "M_score", SEGMENT))
+    return money_as_double(scored.drop("RFM_score"))

@@ -93,11 +93,13 @@ def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _change_report(differing: DataFrame) -> DataFrame:
-    before, after = ([F.col(side)[name].alias(name) for name in REPORTED] for side in ("old", "new"))
+    before, after = (
+        F.struct(*(F.col(side)[name].alias(name) for name in REPORTED)) for side in ("old", "new")
+    )
     change_type = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), "deleted")
-        .when(F.struct(*before) != F.struct(*after), "updated")
+        .when(before != after, "updated")
     )
     values = [
         F.col(side)[name].alias(f"{side}_{label}")

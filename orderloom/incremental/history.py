@@ -12,9 +12,16 @@ from orderloom.operators.scoring import apply_cuts, quintile_cuts
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.schemas import as_ddl
 from orderloom.sources.staging import output_path, stage
 
-_SCHEMA = f"{PERSON} string, from_month string, to_month string, {SEGMENT} string, is_churned boolean"
+HISTORY_COLUMNS = {
+    PERSON: "string",
+    "from_month": "string",
+    "to_month": "string",
+    SEGMENT: "string",
+    "is_churned": "boolean",
+}
 _KEY = [PERSON, "from_month"]
 _SECOND = timedelta(seconds=1)
 
@@ -28,7 +35,7 @@ class SegmentHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, _SCHEMA, _KEY)
+        self.table = KeyedTable(spark, path, as_ddl(HISTORY_COLUMNS), _KEY)
 
     @property
     def loaded_until(self) -> datetime | None:

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -21,7 +22,7 @@ from orderloom.models.features import (
 )
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
-from orderloom.sources.filesystem import exists
+from orderloom.sources.filesystem import matching_paths
 from orderloom.sources.literals import literal_table
 from orderloom.sources.staging import output_path, stage
 
@@ -40,6 +41,7 @@ def churn_examples(mart: Mart) -> DataFrame:
 def train_churn_model(examples: DataFrame, path: str) -> LogisticRegressionModel | None:
     """Fit a logistic regression without the held-out buyers, test it on them, and save it.
 
+    Each model gets its own folder under ``path``, so scoring can go on while another is trained.
     Returns ``None`` if the history is too short to leave anyone to learn from.
     """
     training = examples.where("NOT is_holdout").withColumn("label", F.col("is_churned").cast("int"))
@@ -49,10 +51,17 @@ def train_churn_model(examples: DataFrame, path: str) -> LogisticRegressionModel
     regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-5)
     model = regression.fit(training.withColumn("features", as_vector(FEATURES)))
     log.info("Held-out quality: %s", churn_quality(with_risk(examples.where("is_holdout"), model)))
-    model.write().overwrite().save(path)
+    model.save(f"{path}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}")
     return model
 
 
+def load_churn_model(spark: SparkSession, path: str) -> LogisticRegressionModel | None:
+    """The latest model that was completely saved under ``path``, if there is one."""
+    marker = "/data/_SUCCESS"
+    saved = matching_paths(spark, f"{path}/*{marker}")
+    return LogisticRegressionModel.load(saved[-1].removesuffix(marker)) if saved else None
+
+
 def with_risk(buyers: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """Add ``churn_probability`` to rows of features. Without a model, the odds are even."""
     log_odds = F.lit(0.0) if model is None else linear_score(model)
@@ -102,8 +111,10 @@ def churn_risk_scoring(
     """
     mart = Mart.open(spark, data_dir, settings)
     path = output_path(spark, output_dir, MODEL_FOLDER)
-    is_saved = exists(spark, path) or train_churn_model(churn_examples(mart.stage_sales()), path)
-    model = LogisticRegressionModel.load(path) if is_saved else None
+    model = load_churn_model(spark, path)
+    if model is None:
+        train_churn_model(churn_examples(mart.stage_sales()), path)
+        model = load_churn_model(spark, path)
     active = with_features(mart.customer_values.where("NOT is_churned"))
     at_risk = (F.col("churn_probability") * F.col("CLV_projected")).alias("value_at_risk")
     return with_risk(active, model).select(

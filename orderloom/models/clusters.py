@@ -1,10 +1,11 @@
 """Buyer groups learned from the data, to compare with the rule-based segments."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import PERSON, SEGMENT
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 
 AXES = ("recency_z", "frequency_z", "monetary_z")
 CELLS_PER_DEVIATION = 20
+# One far outlier can squeeze everyone else into a few cells; the grid is then left out.
+MIN_CELLS_PER_CLUSTER = 10
 
 
 def cluster_buyers(customers: DataFrame, k: int) -> DataFrame:
@@ -30,10 +33,9 @@ def cluster_buyers(customers: DataFrame, k: int) -> DataFrame:
     measures = [F.col("recency_days"), F.log("frequency"), log_amount("monetary")]
     scaled = standardized(customers, dict(zip(AXES, measures, strict=True)))
     points = customers.withColumns({axis: scaled.get(axis, F.lit(0.0)) for axis in AXES})
-    grid = [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in AXES]
-    mean_point = F.array(*(F.avg(axis) for axis in AXES)).alias("point")
-    cells = points.groupBy(*grid).agg(mean_point, F.count("*").alias("buyers"))
-    cells = stage(cells.select("point", "buyers"))
+    cells = _weighted_points(points, [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in AXES])
+    if cells.count() < MIN_CELLS_PER_CLUSTER * k:
+        cells = _weighted_points(points, AXES)
     if cells.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:
@@ -44,7 +46,8 @@ def cluster_buyers(customers: DataFrame, k: int) -> DataFrame:
         assigned = model.transform(points.withColumn("features", as_vector(AXES)))
 
     means = [None] * k
-    for cluster, size, point in assigned.groupBy("cluster").agg(F.count("*"), mean_point).collect():
+    clusters = assigned.groupBy("cluster").agg(F.count("*"), _mean_point())
+    for cluster, size, point in clusters.collect():
         log.info("Cluster %d has %d buyers around %s", cluster, size, dict(zip(AXES, point)))
         means[cluster] = point
     mean = literal(means, "array<array<double>>")[F.col("cluster")]
@@ -52,6 +55,15 @@ def cluster_buyers(customers: DataFrame, k: int) -> DataFrame:
     return assigned.select(PERSON, SEGMENT, "cluster", F.sqrt(sum(squares)).alias("distance"))
 
 
+def _mean_point() -> Column:
+    return F.array(*(F.avg(axis) for axis in AXES)).alias("point")
+
+
+def _weighted_points(points: DataFrame, cell: Sequence[Column | str]) -> DataFrame:
+    cells = points.groupBy(*cell).agg(_mean_point(), F.count("*").alias("buyers"))
+    return stage(cells.select("point", "buyers"))
+
+
 def rfm_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, k: int = len(SEGMENTS)
 ) -> DataFrame:

@@ -48,7 +48,7 @@ def as_vector(columns: Iterable[Column | str]) -> Column:
 
 
 def linear_score(model: LogisticRegressionModel | GeneralizedLinearRegressionModel) -> Column:
-    """A model's weighted sum of the ``FEATURES``. Unlike ``transform``, it runs as generated code."""
+    """A model's weighted sum of the ``FEATURES``; plain arithmetic, unlike its ``transform``."""
     weights = zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)
     return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
 
@@ -59,7 +59,7 @@ def log_amount(column: str) -> Column:
 
 
 def standardized(rows: DataFrame, inputs: Mapping[str, Column]) -> dict[str, Column]:
-    """The inputs scaled to mean 0 and standard deviation 1 over ``rows``, less the constant ones."""
+    """The inputs that vary over ``rows``, scaled to mean 0 and standard deviation 1."""
     moments = rows.agg(
         *(
             F.when(F.min(value) < F.max(value), F.array(F.avg(value), F.stddev_pop(value)))

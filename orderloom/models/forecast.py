@@ -96,3 +96,12 @@ def state_sales_forecast(
     backtest = backtest_forecast(mart.sales, mart.snapshot, horizon)
     log.info("Absolute errors: %s", forecast_errors(backtest))
     return backtest
+
+
+def state_sales_outlook(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, horizon: int = 28
+) -> DataFrame:
+    """Each state's expected daily sales from the snapshot's day on, by the same model."""
+    mart = Mart.open(spark, data_dir, settings)
+    days = forecast_days(stage(daily_totals(mart.sales)), day_number(mart.snapshot), horizon)
+    return days.select(STATE, F.date_from_unix_date("day").alias("sale_date"), "forecast_sales")

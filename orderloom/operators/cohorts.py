@@ -26,7 +26,8 @@ def active_months(purchases: DataFrame) -> DataFrame:
 
 def cohort_cells(buyers: DataFrame) -> DataFrame:
     """Count the buyers of :func:`active_months` per cohort and month offset."""
-    visits = buyers.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    cohort = F.array_min("months").alias("cohort")
+    visits = buyers.select(cohort, F.explode("months").alias("month"))
     return (
         visits.groupBy("cohort", "month")
         .agg(F.count("*").alias("n_customers"))

@@ -89,7 +89,8 @@ def kpi_table(orders: DataFrame, totals: DataFrame, settings: Settings = DEFAULT
     halves = of_orders.unionByName(of_totals, allowMissingColumns=True)
     figures = halves.agg(*(F.max(name).alias(name) for name in halves.columns))
     order_value = round_half_even(ratio("total_sales", "total_orders"), 2)
-    return as_metric_rows(figures.withColumn("average_order_value", order_value).select(*KPI_METRICS))
+    metrics = figures.withColumn("average_order_value", order_value).select(*KPI_METRICS)
+    return as_metric_rows(metrics)
 
 
 def as_metric_rows(figures: DataFrame) -> DataFrame:

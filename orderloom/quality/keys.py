@@ -6,15 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.columns import PERSON, ZIP_PREFIX
-from orderloom.distributed.components import connected_components
-from orderloom.distributed.joins import spread_join
+from orderloom.columns import ZIP_PREFIX
 from orderloom.functions.numbers import total
 from orderloom.functions.parsing import pad_zip
-from orderloom.operators.customers import identified
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.exports import ExportFolder
-from orderloom.sources.staging import stage
 
 
 def key_counts(source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
@@ -35,7 +31,7 @@ def key_counts(source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
 
 
 def audit_links(exports: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
-    """For each link between exports, the source rows with a null key or no, one or many partners."""
+    """Per link between exports, the source rows with a null key or no, one or many partners."""
     customer_zip = pad_zip("customer_zip_code_prefix", settings.zip_width)
     links = [
         ("shop_orders", "customer_id", "shop_customers", "customer_id"),
@@ -73,35 +69,3 @@ def key_integrity_audit(
 ) -> DataFrame:
     """How well the keys of every join behind the order fact match."""
     return audit_links(ExportFolder(spark, data_dir), settings)
-
-
-def identity_groups(customers: DataFrame) -> DataFrame:
-    """Each person id with its group: all ids that share customer records, directly or in chains.
-
-    A record is credited to the lowest person on it, and its other persons link to that one, so a
-    record with many persons gives a star and never all pairs. Only linked ids enter the graph.
-    """
-    holders = identified(customers).select("customer_id", PERSON)
-    records = stage(
-        holders.groupBy("customer_id").agg(
-            F.min(PERSON).alias("owner"), (F.min(PERSON) != F.max(PERSON)).alias("is_shared")
-        )
-    )
-    shared = spread_join(holders, records.where("is_shared"), "customer_id", scatter_by=PERSON)
-    roots = connected_components(shared, PERSON, "owner").withColumnRenamed("node", PERSON)
-    owned = records.groupBy(F.col("owner").alias(PERSON)).agg(F.count("*").alias("n_owned"))
-    members = stage(owned.join(roots, PERSON, "full"))
-    linked = members.where("root IS NOT NULL")
-    groups = linked.groupBy("root").agg(
-        F.count("*").alias("n_persons"), F.sum("n_owned").alias("n_records")
-    )
-    in_groups = spread_join(linked, groups, "root", scatter_by=PERSON).select(
-        PERSON, F.col("root").alias("group_id"), "n_persons", "n_records"
-    )
-    alone = members.where("root IS NULL").select(PERSON, PERSON, F.lit(1), "n_owned")
-    return in_groups.union(alone)
-
-
-def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which person ids belong to one buyer because their accounts were merged."""
-    return identity_groups(ExportFolder(spark, data_dir)["shop_customers"])

@@ -28,15 +28,20 @@ def judge_orders(exports: Mapping[str, DataFrame]) -> DataFrame:
     customers = exports["shop_customers"]
     record = F.struct(*customers.columns)
     records = customers.groupBy("customer_id").agg(
-        (F.min(record) != F.max(record)).alias("is_conflicting"), F.min(record)[PERSON].alias(PERSON)
+        (F.min(record) != F.max(record)).alias("is_conflicting"),
+        F.min(record)[PERSON].alias(PERSON),
     )
     values = [name for name in raw_orders.columns if name != "order_id"]
     items, payments = exports["order_items"].distinct(), exports["order_payments"].distinct()
-    priced = with_revenue(
-        one_row_per_order(raw_orders, *values), reconcile_revenue(items, payments), repeated_orders=()
+    orders = one_row_per_order(raw_orders, *values)
+    linked = spread_join(
+        with_revenue(orders, reconcile_revenue(items, payments), repeated_orders=()),
+        records,
+        "customer_id",
+        "left",
+        hot_left=hot_keys(raw_orders, "customer_id"),
+        scatter_by="order_id",
     )
-    busy = hot_keys(raw_orders, "customer_id")
-    linked = spread_join(priced, records, "customer_id", "left", hot_left=busy, scatter_by="order_id")
     verdict = (
         F.when(parse_time(PURCHASED_AT).isNull(), "bad_time")
         .when(F.isnull("is_conflicting"), "no_customer")

@@ -111,7 +111,8 @@ def point_spread(points: DataFrame, centroids: DataFrame, stray_km: float) -> Da
         F.count_if(F.col("km") > stray_km).alias("n_stray"),
         F.max("km").alias("max_km"),
     )
-    return spread.select(ZIP_PREFIX, "n_points", "n_stray", F.col("km").alias("median_km"), "max_km")
+    median_km = F.col("km").alias("median_km")
+    return spread.select(ZIP_PREFIX, "n_points", "n_stray", median_km, "max_km")
 
 
 def zip_point_spread(

@@ -12,7 +12,7 @@ from orderloom.incremental.history import customer_segment_history
 from orderloom.models.alive import customer_alive_probability
 from orderloom.models.churn import churn_factors, churn_prediction, churn_risk_scoring
 from orderloom.models.clusters import rfm_clusters
-from orderloom.models.forecast import state_sales_forecast
+from orderloom.models.forecast import state_sales_forecast, state_sales_outlook
 from orderloom.models.spend import future_spend_prediction
 from orderloom.plans.batch import custom_settings_run
 from orderloom.plans.steps import (
@@ -42,7 +42,8 @@ from orderloom.plans.tables import (
     kpi_summary,
 )
 from orderloom.quality.counts import export_profile, row_count_audit
-from orderloom.quality.keys import customer_identity_groups, key_integrity_audit
+from orderloom.quality.identity import customer_identity_groups, merged_customers
+from orderloom.quality.keys import key_integrity_audit
 from orderloom.quality.reconciliation import metric_reconciliation
 from orderloom.quality.strict import validated_orders
 from orderloom.quality.values import rejected_values, revenue_mismatches, zip_point_spread
@@ -172,6 +173,7 @@ QUERIES = {
         row_count_audit,
         key_integrity_audit,
         customer_identity_groups,
+        merged_customers,
         rejected_values,
         revenue_mismatches,
         zip_point_spread,
@@ -199,6 +201,7 @@ QUERIES = {
         customer_alive_probability,
         rfm_clusters,
         state_sales_forecast,
+        state_sales_outlook,
     )
 }
 

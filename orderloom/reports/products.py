@@ -82,7 +82,8 @@ def favourite_categories(mart: Mart, k: int) -> DataFrame:
         .agg(F.sum("price").alias("item_sales"), F.count_distinct(PERSON).alias("n_customers"))
     )
     best = top_rows(cells, k, [F.desc("item_sales"), "category"], SEGMENT)
-    return money_as_double(best.select(SEGMENT, "position", "category", "item_sales", "n_customers"))
+    columns = (SEGMENT, "position", "category", "item_sales", "n_customers")
+    return money_as_double(best.select(*columns))
 
 
 def segment_top_categories(
@@ -132,7 +133,8 @@ def _shipments(mart: Mart) -> DataFrame:
 
 def _seller_buyers(mart: Mart, shipments: DataFrame) -> DataFrame:
     """Each seller's distinct buyers and their churned share."""
-    purchases = stage(identified(mart.purchases).select("order_id", PERSON, PURCHASED_AT).distinct())
+    bought = identified(mart.purchases).select("order_id", PERSON, PURCHASED_AT)
+    purchases = stage(bought.distinct())
     status = churn_status(purchases, mart.snapshot, mart.settings).select(PERSON, "is_churned")
     buyers = spread_join(purchases, status, PERSON, scatter_by="order_id")
     served = spread_join(

@@ -142,7 +142,8 @@ def second_purchase_curve(purchases: DataFrame, snapshot: Column) -> DataFrame:
     """
     next_day = F.lead("first_at").over(Window.partitionBy(PERSON).orderBy("day"))
     second_at = F.when(F.col("last_at") > F.col("first_at"), F.col("last_at")).otherwise(next_day)
-    buyers = purchase_days(purchases).withColumn("second_at", second_at).where("previous_at IS NULL")
+    days = purchase_days(purchases).withColumn("second_at", second_at)
+    buyers = days.where("previous_at IS NULL")
     duration = whole_days("first_at", F.coalesce("second_at", snapshot))
     durations = buyers.groupBy(duration.alias("duration_days")).agg(
         F.count("second_at").alias("n_repeated"),

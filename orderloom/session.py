@@ -11,7 +11,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ids are long random strings: hashing a measured, small partition beats sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # One run compiles more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,7 +1,7 @@
-"""CSV in the dialect of spreadsheets and dashboard tools: quotes are doubled, nothing is trimmed."""
+"""CSV as spreadsheets and dashboard tools know it: quotes are doubled, nothing is trimmed."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField
 
 from orderloom.distributed.sizing import fits_one_task
 from orderloom.sources.csv_records import join_records, read_lines
+from orderloom.sources.literals import literal
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +36,11 @@ MISSING_TOKENS = (
 )
 
 _DIALECT = {
-    "header": True,
+    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -47,25 +48,33 @@ def read_csv(
     spark: SparkSession,
     path: str,
     columns: Mapping[str, str],
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    missing_tokens: Collection[str] = MISSING_TOKENS,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, into the given column names and types.
 
-    Columns are found by header name, since Spark would bind a schema by position. Empty fields,
-    ``missing_tokens`` and values that do not fit their type become null; no row is dropped. The
-    files of a folder must share one header, or the read fails.
+    Columns are found by header name, since Spark would bind a schema by position. An absent column
+    is an error unless it is ``optional``. Empty fields, ``missing_tokens`` and values that do not
+    fit their type become null; no row is dropped. The files of a folder must share one header, or
+    the read fails.
     """
     text = _read_fields(spark, path)
     absent = [name for name in columns if name not in text.columns]
+    needed = [name for name in absent if name not in optional]
+    if needed:
+        raise ValueError(f"{path} lacks the columns {', '.join(needed)}")
     if absent:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    missing = ["", *missing_tokens]
-    return text.select(
-        [
-            F.when(~text[name].isin(missing), text[name]).try_cast(kind).alias(name)
-            for name, kind in columns.items()
-        ]
-    )
+        log.warning("%s lacks the columns %s, which are read as null", path, ", ".join(absent))
+        text = text.withColumns(dict.fromkeys(absent, F.lit("")))
+    return text.select([_typed(name, kind, missing_tokens) for name, kind in columns.items()])
+
+
+def _typed(name: str, kind: str, missing_tokens: Collection[str]) -> Column:
+    text = F.col(name)
+    is_missing = F.array_contains(literal(["", *missing_tokens], "array<string>"), text)
+    # Some tools write 3 as 3.0 in any column that has a gap.
+    value = F.regexp_replace(text, r"\.0+$", "") if kind in ("int", "bigint") else text
+    return F.when(~is_missing, value).try_cast(kind).alias(name)
 
 
 def _read_fields(spark: SparkSession, path: str) -> DataFrame:
@@ -74,17 +83,17 @@ def _read_fields(spark: SparkSession, path: str) -> DataFrame:
     # Unless it is told how lines end, the parser also rewrites the line ends inside of fields.
     header = lines.select("value").first()
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    by_file = spark.read.csv(path, multiLine=True, lineSep=line_end, enforceSchema=False, **_DIALECT)
+    options = {**_DIALECT, "lineSep": line_end, "enforceSchema": "false"}
+    by_file = spark.read.csv(path, multiLine=True, **options)
     if fits_one_task(lines) or len(lines.inputFiles()) > 1:
         return by_file
     if lines.where("toggle = 1").isEmpty():
-        return spark.read.csv(path, lineSep=line_end, **_DIALECT)
+        return spark.read.csv(path, **options)
     records = join_records(lines)
     if records is None:
         log.warning("%s has a quote outside of a quoted field and is read in one piece", path)
         return by_file
-    options = {name: str(value) for name, value in _DIALECT.items()}
-    fields = F.from_csv("record", by_file.schema.toDDL(), options)
+    fields = F.from_csv("record", by_file.schema.toDDL(), _DIALECT)
     return records.select(fields.alias("fields")).select("fields.*")
 
 

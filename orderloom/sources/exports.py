@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.filesystem import exists
-from orderloom.sources.schemas import EXPORT_COLUMNS, OPTIONAL_EXPORTS, REQUIRED_EXPORTS, as_ddl
+from orderloom.sources.schemas import (
+    EXPORT_COLUMNS,
+    OPTIONAL_COLUMNS,
+    OPTIONAL_EXPORTS,
+    REQUIRED_EXPORTS,
+    as_ddl,
+)
 from orderloom.sources.staging import stage
 
 
@@ -83,7 +89,7 @@ class ExportFolder(Mapping[str, DataFrame]):
         columns, path = EXPORT_COLUMNS[name], self.path(name)
         if path.endswith(".parquet"):
             return self._spark.read.schema(as_ddl(columns)).parquet(path)
-        table = read_csv(self._spark, path, columns)
+        table = read_csv(self._spark, path, columns, optional=OPTIONAL_COLUMNS)
         return stage(table) if self._stage_csv else table
 
 

@@ -15,12 +15,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    filesystem, hadoop_path = _resolve(spark, folder)
-    if not filesystem.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    filesystem, hadoop_path = _resolve(spark, pattern)
+    return sorted(found.getPath().toString() for found in filesystem.globStatus(hadoop_path) or [])
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:

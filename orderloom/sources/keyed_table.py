@@ -1,39 +1,30 @@
 """A Parquet table that takes upserts by key, for clusters without a table format."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.sources.filesystem import child_names
 from orderloom.sources.literals import literal_table
-from orderloom.sources.sinks import commit, is_committed
+from orderloom.sources.versions import Version, list_versions, write_version
 
-_VERSION_FOLDER = re.compile(r"(\d+)-(full|changes)")
-
-
-class _Version(NamedTuple):
-    number: int
-    is_full: bool
-    path: str
+# A full copy sorts after the change set of the same number, which it includes.
+_CHANGES, _FULL = "changes", "full"
 
 
 class KeyedTable:
-    """Numbered folders: a full copy of the rows, followed by sets of changed keys.
+    """A full copy of the rows, followed by numbered sets of changed keys.
 
-    A merge writes only the changed keys, and a reader lays them over the last full copy. No
-    committed file is ever modified, and a version counts only once Spark has marked its folder
-    complete. So a writer can stop at any point, and writing a version again is a no-op: number
-    versions by micro-batch for exactly-once output. There must be one writer at a time.
+    A merge writes only the changed keys, and a reader lays them over the last full copy. Writing a
+    version again is a no-op, so numbering versions by micro-batch gives exactly-once output. There
+    must be one writer at a time.
 
     Args:
         schema: The columns in DDL form.
         key: The columns that rows are replaced by. A key may be null, and may have many rows.
-        max_change_sets: Once this many have piled up, the next merge writes a full copy.
+        max_change_sets: Once more than this many have piled up, a new full copy is written.
     """
 
     def __init__(
@@ -52,13 +43,25 @@ class KeyedTable:
 
     @property
     def version(self) -> int | None:
-        """The latest committed version; ``None`` for a table that was never written."""
+        """The latest version; ``None`` for a table that was never written."""
         versions = self._live_versions()
         return versions[-1].number if versions else None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
-        return self._combine(self._live_versions(before))
+        versions = self._live_versions(before)
+        if not versions:
+            return literal_table(self._spark, [], self._schema)
+        full, *change_sets = versions
+        rows = self._spark.read.schema(self._schema).parquet(full.path)
+        if not change_sets:
+            return rows
+        changes = reduce(DataFrame.unionByName, map(self._read_changes, change_sets))
+        unchanged = self._match(rows, changes, "left_anti")
+        if len(change_sets) > 1:
+            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
+            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return unchanged.unionByName(changes.where(~F.col("_deleted")).select(rows.columns))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` whose key occurs in ``keys``."""
@@ -66,78 +69,52 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows`` as the whole table, under ``version`` or else the next number."""
-        number = self._claim(self._live_versions(), version)
+        number = self._claim(version)
         if number is not None:
-            self._write(self._conform(rows), number, "full")
+            write_version(self._conform(rows), self._path, number, _FULL)
 
     def merge(
         self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None
     ) -> None:
         """Commit ``rows`` in place of all rows with their keys, and drop the ``deleted`` keys."""
-        versions = self._live_versions()
-        number = self._claim(versions, version)
-        if number is None:
+        if self.version is None:
+            self.replace(rows, version)
             return
-        if not versions:
-            self._write(self._conform(rows), number, "full")
+        number = self._claim(version)
+        if number is None:
             return
         changes = self._conform(rows).withColumn("_deleted", F.lit(False))
         if deleted is not None:
             tombstones = deleted.select(*self._key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write(changes, number, "changes")
-        if len(versions) > self._max_change_sets:
-            self._write(self.read(), number, "full")
+        write_version(changes, self._path, number, _CHANGES)
+        if len(self._live_versions()) - 1 > self._max_change_sets:
+            write_version(self.read(), self._path, number, _FULL)
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither the current nor the previous version needs, for a retention job."""
         needed = self._live_versions(self.version) or self._live_versions()
-        return [old.path for old in self._folders() if needed and old < needed[0]]
-
-    def _folders(self) -> list[_Version]:
-        matches = map(_VERSION_FOLDER.fullmatch, child_names(self._spark, self._path))
-        return sorted(
-            _Version(int(match[1]), match[2] == "full", f"{self._path}/{match[0]}")
-            for match in matches
-            if match
-        )
-
-    def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """The last committed full copy and the committed change sets after it."""
-        live: list[_Version] = []
-        for version in reversed(self._folders()):
-            in_range = before is None or version.number < before
-            if in_range and is_committed(self._spark, version.path):
-                live.insert(0, version)
-                if version.is_full:
-                    break
-        if live and not live[0].is_full:
+        return [old.path for old in list_versions(self._spark, self._path) if old < needed[0]]
+
+    def _live_versions(self, before: int | None = None) -> list[Version]:
+        """The last full copy and the change sets after it."""
+        live: list[Version] = []
+        for version in list_versions(self._spark, self._path):
+            if before is None or version.number < before:
+                live = [version] if version.kind == _FULL else [*live, version]
+        if live and live[0].kind != _FULL:
             raise FileNotFoundError(f"The full copy that {live[0].path} builds on is missing")
         return live
 
-    @staticmethod
-    def _claim(versions: Sequence[_Version], wanted: int | None) -> int | None:
-        """The number to write under, or ``None`` if ``wanted`` is already committed."""
-        following = versions[-1].number + 1 if versions else 0
+    def _claim(self, wanted: int | None) -> int | None:
+        """The number to write under, or ``None`` if the table is already past ``wanted``."""
+        latest = self.version
+        following = 0 if latest is None else latest + 1
         if wanted is None:
             return following
         return wanted if wanted >= following else None
 
-    def _combine(self, versions: Sequence[_Version]) -> DataFrame:
-        if not versions:
-            return literal_table(self._spark, [], self._schema)
-        full, *change_sets = versions
-        rows = self._spark.read.schema(self._schema).parquet(full.path)
-        if not change_sets:
-            return rows
-        changes = reduce(DataFrame.unionByName, map(self._read_changes, change_sets))
-        unchanged = self._match(rows, changes, "left_anti")
-        if len(change_sets) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return unchanged.unionByName(changes.where(~F.col("_deleted")).select(rows.columns))
-
-    def _read_changes(self, version: _Version) -> DataFrame:
+    def _read_changes(self, version: Version) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _deleted boolean")
         return reader.parquet(version.path).withColumn("_version", F.lit(version.number))
 
@@ -148,6 +125,3 @@ class KeyedTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self._schema))
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        commit(rows, f"{self._path}/{number:010d}-{kind}")

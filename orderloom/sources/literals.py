@@ -15,5 +15,8 @@ def literal(values: list, kind: ArrayType | str) -> Column:
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """Like ``createDataFrame``, but of a size Spark knows and without starting Python workers."""
-    values = literal(list(rows), ArrayType(StructType.fromDDL(schema)))
-    return spark.range(1, numPartitions=1).select(F.inline(values))
+    records = list(rows)
+    values = literal(records, ArrayType(StructType.fromDDL(schema)))
+    table = spark.range(1, numPartitions=1).select(F.inline(values))
+    # Told that a table is empty, the optimizer drops the joins against it.
+    return table if records else table.where(F.lit(False))

@@ -74,6 +74,18 @@ EXPORT_COLUMNS = {
     },
 }
 
+# Columns that the five reporting tables do not use. A CSV export may lack them.
+OPTIONAL_COLUMNS = frozenset(
+    (
+        *ORDER_TIME_COLUMNS[1:],
+        *("seller_id", "shipping_limit_date"),
+        *("payment_sequential", "payment_type", "payment_installments"),
+        *("geolocation_city", "geolocation_state"),
+        *EXPORT_COLUMNS["products"],
+        *EXPORT_COLUMNS["category_translation"],
+    )
+)
+
 # What the batch job loads. It cannot run without the required exports.
 REQUIRED_EXPORTS = ("shop_orders", "shop_customers", "order_items", "order_payments", "geolocation")
 OPTIONAL_EXPORTS = ("products", "category_translation")

@@ -2,13 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderloom.sources.csv_files import write_csv
-from orderloom.sources.filesystem import child_names, exists
-from orderloom.sources.literals import literal_table
 from orderloom.sources.staging import output_path
 
 log = logging.getLogger(__name__)
@@ -40,30 +37,3 @@ def publish(table: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     path = output_path(spark, output_dir, name)
     write_table(table, path, "parquet")
     return spark.read.schema(table.schema).parquet(path)
-
-
-def commit(rows: DataFrame, path: str) -> None:
-    """Write a Parquet folder over any unfinished attempt, and mark it complete at the end."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="overwrite")
-
-
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether :func:`commit` ran to its end for this folder."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
-def append_batch(rows: DataFrame, path: str, schema: str, number: int) -> None:
-    """Add a numbered batch to an append-only table, unless the table already has it."""
-    folder = f"{path}/batch={number}"
-    if not is_committed(rows.sparkSession, folder):
-        commit(rows.to(StructType.fromDDL(schema)), folder)
-
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all complete batches of an append-only table."""
-    folders = [f"{path}/{name}" for name in child_names(spark, path)]
-    complete = [folder for folder in folders if is_committed(spark, folder)]
-    if not complete:
-        return literal_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(*complete)

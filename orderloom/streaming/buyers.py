@@ -28,6 +28,7 @@ class CustomerTotalsStream(StreamJob):
     """Keeps each buyer's totals. Recency and churn are read off them, so they never go stale."""
 
     name = "live_customer_totals"
+    joins_revenue = True
 
     @cached_property
     def buyers(self) -> KeyedTable:
@@ -39,13 +40,12 @@ class CustomerTotalsStream(StreamJob):
 
     def source(self) -> DataFrame:
         """Every row once to add its revenue, and the first copy of an order again to be counted."""
-        self.mart.stage_revenue()
         orders = self.follow_valid_orders()
         first_copies = first_arrivals(orders).withColumn("is_count", F.lit(True))
         return orders.withColumn("is_count", F.lit(False)).unionByName(first_copies)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        sales = self.mart.for_orders(self.hold("orders", batch)).sales
+        sales = self.mart.for_orders(batch).sales
         is_count = F.col("is_count")
         added = self.hold(
             "added",
@@ -91,7 +91,7 @@ def stream_customer_totals(
 
 
 def merge_spells(spans: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Join each buyer's spans of purchases wherever the silence between them is too short for churn.
+    """Join each buyer's spans of purchases wherever the gap between them is too short for churn.
 
     Spans that start in the same block of ``days_to_churn`` days always belong together. Merging
     those first leaves a few rows per buyer for the window, however many orders they placed.
@@ -135,7 +135,7 @@ class ActivitySpellStream(StreamJob):
         return first_arrivals(self.follow_valid_orders())
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        purchases = self.mart.for_orders(self.hold("orders", batch)).purchases
+        purchases = self.mart.for_orders(batch).purchases
         days = purchases.groupBy(PERSON, day_number(PURCHASED_AT).alias("day")).agg(
             F.min(PURCHASED_AT).alias("spell_start"),
             F.max(PURCHASED_AT).alias("spell_end"),
@@ -181,7 +181,7 @@ class CohortStream(StreamJob):
         return self.follow_valid_orders()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        purchases = self.mart.for_orders(self.hold("orders", batch)).purchases
+        purchases = self.mart.for_orders(batch).purchases
         added = self.hold("added", active_months(purchases))
         known = self.buyers.lookup(added, before=number).withColumnRenamed("months", "known")
         changed = self.hold(

@@ -14,7 +14,7 @@ from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.staging import output_path
+from orderloom.sources.staging import output_path, work_path
 
 SOURCE_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30)}
 
@@ -32,7 +32,8 @@ class StreamJob(ABC):
 
     No job sets a watermark: orders come months late and must still count. Each micro-batch
     commits its tables under its own batch number and reads them as they stood before that number,
-    so a batch that is replayed after a stop changes nothing twice.
+    so a batch that is replayed after a stop changes nothing twice. Exports that are not followed
+    are read as they stand when the job starts.
 
     Args:
         output_dir: The job keeps its checkpoint and tables in a folder of its ``name`` here, and
@@ -41,6 +42,7 @@ class StreamJob(ABC):
     """
 
     name: str
+    joins_revenue = False
 
     def __init__(
         self,
@@ -55,6 +57,7 @@ class StreamJob(ABC):
         self._exports = ExportFolder(spark, data_dir)
         self.mart = Mart(self._exports, settings)
         self.folder = output_path(spark, output_dir, self.name)
+        self._scratch = work_path(spark, "micro-batch")
         self._source_options = source_options
 
     @abstractmethod
@@ -71,11 +74,13 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
+        if self.joins_revenue:
+            self.mart.stage_revenue()
         writer = (
             self.source()
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(lambda batch, number: self.apply(self.hold("batch", batch), number))
         )
         with _default_options(self.spark, STATE_STORE):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -103,7 +108,7 @@ class StreamJob(ABC):
 
         The rows come back in the main session, where adaptive execution is not switched off.
         """
-        path = f"{self.folder}/scratch/{name}"
+        path = f"{self._scratch}/{name}"
         rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -116,8 +121,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     which the checkpoint keeps for a replay.
     """
     rows = stream.withColumn("batch_start", F.current_timestamp()).groupBy(stream.columns)
-    seen = rows.agg(F.min("batch_start").alias("first_seen"), F.max("batch_start").alias("last_seen"))
-    return seen.where("first_seen = last_seen").select(stream.columns)
+    seen = rows.agg(F.min("batch_start").alias("first"), F.max("batch_start").alias("last"))
+    return seen.where(F.col("first") == F.col("last")).select(stream.columns)
 
 
 @contextmanager

@@ -15,25 +15,29 @@ from orderloom.operators.revenue import reconcile_revenue
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.schemas import as_ddl
-from orderloom.sources.sinks import append_batch, read_batches
+from orderloom.sources.versions import AppendOnlyTable
 from orderloom.streaming.job import StreamJob, first_arrivals
 
 
 class FactStream(StreamJob):
-    """Appends the fact rows of arriving orders. The other exports are read as they are at start."""
+    """Appends the fact rows of arriving orders."""
 
     name = "live_fact_orders"
+    joins_revenue = True
+
+    @cached_property
+    def fact(self) -> AppendOnlyTable:
+        """The fact rows of all batches so far."""
+        return AppendOnlyTable(self.spark, f"{self.folder}/fact", as_ddl(FACT_COLUMNS))
 
     def source(self) -> DataFrame:
-        self.mart.stage_revenue()
         return self.follow("shop_orders")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        fact = self.mart.for_orders(self.hold("orders", batch)).fact
-        append_batch(fact, f"{self.folder}/fact", as_ddl(FACT_COLUMNS), number)
+        self.fact.append(self.mart.for_orders(batch).fact, number)
 
     def result(self) -> DataFrame:
-        return money_as_double(read_batches(self.spark, f"{self.folder}/fact", as_ddl(FACT_COLUMNS)))
+        return money_as_double(self.fact.read())
 
 
 def stream_fact_orders(
@@ -59,7 +63,7 @@ class RevenueStream(StreamJob):
         return reconcile_revenue(self.follow("order_items"), self.follow("order_payments"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.orders.merge(self.hold("orders", batch), number)
+        self.orders.merge(batch, number)
 
     def result(self) -> DataFrame:
         return money_as_double(self.orders.read())
@@ -96,7 +100,7 @@ class StatusStream(StreamJob):
         return first_arrivals(updates)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        added = self.hold("updates", batch).withColumns(
+        added = batch.withColumns(
             {"is_valid_sale": is_valid_sale(self.settings), "n_updates": F.lit(1)}
         )
         candidates = self.orders.lookup(added, before=number).unionByName(added)

@@ -17,6 +17,7 @@ class DailySalesStream(StreamJob):
     """Lets each order through once, so that a batch's totals can be added to the stored ones."""
 
     name = "live_daily_sales"
+    joins_revenue = True
 
     @cached_property
     def days(self) -> KeyedTable:
@@ -25,11 +26,10 @@ class DailySalesStream(StreamJob):
         return self.table("days", schema, ["sale_date", STATE])
 
     def source(self) -> DataFrame:
-        self.mart.stage_revenue()
         return first_arrivals(self.follow_valid_orders())
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        sales = self.mart.for_orders(self.hold("orders", batch)).sales
+        sales = self.mart.for_orders(batch).sales
         added = daily_totals(sales).withColumn("sale_date", F.date_from_unix_date("day"))
         totals = (
             self.days.read(before=number)

@@ -24,7 +24,8 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         result = database.execute(statement)
         kinds = [(name, str(kind)) for name, kind, *_ in result.description]
-        return [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind in kinds], result.fetchall()
+        columns = [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind in kinds]
+        return columns, result.fetchall()
 
 
 def defined_frame(data_dir: str, definition: str) -> pd.DataFrame:

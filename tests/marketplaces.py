@@ -198,7 +198,9 @@ def _unruly_orders(draw: random.Random, customer_ids: Sequence) -> list[tuple]:
     ]
 
 
-def _unruly_updates(draw: random.Random, order_ids: Sequence, customer_ids: Sequence) -> list[tuple]:
+def _unruly_updates(
+    draw: random.Random, order_ids: Sequence, customer_ids: Sequence
+) -> list[tuple]:
     changed = [*draw.sample(order_ids, 70), "resent", "bulk", *(f"new{n}" for n in range(10))]
     return [
         (

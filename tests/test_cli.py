@@ -26,9 +26,10 @@ def test_a_missing_export_gives_a_failure_status(tmp_path, caplog):
 
 
 def test_a_query_is_saved_under_the_given_settings(corner_shop, tmp_path):
-    options = ["--data-dir", corner_shop, "--churn-window-days", "0", "--save", str(tmp_path)]
+    options = ["--data-dir", corner_shop, "--churn-window-days", "0", "--save", f"{tmp_path}/new"]
     assert main(["query", "churn_check", *options]) == 0
-    (part,) = tmp_path.glob("*.csv")
+    assert main(["query", "churn_flag", *options]) == 1
+    (part,) = tmp_path.glob("new/*.csv")
     assert part.read_text().splitlines()[1].startswith("6,1,7,")
 
 

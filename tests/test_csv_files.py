@@ -67,16 +67,18 @@ def test_awkward_text_is_written_unchanged(spark, tmp_path):
 
 
 def test_values_are_written_in_plain_form(spark, tmp_path, either_session):
-    row = (True, False, datetime(2024, 3, 30, 23, 30), Decimal("0.00"), 15738592.37, 2e-4, 1e7, None)
+    in_gap = datetime(2024, 3, 30, 23, 30)
+    row = (True, False, in_gap, Decimal("0.00"), 12345678.91, 2e-4, 1e7, None)
     kinds = "a boolean, b boolean, c timestamp_ntz, d decimal(38,2), e double, f double, g double"
     write_csv(spark.createDataFrame([row], f"{kinds}, h boolean"), str(tmp_path))
     assert written_rows(tmp_path) == [
-        ("True", "False", "2024-03-30 23:30:00", "0.00", "15738592.37", "0.0002", "10000000.0", "")
+        ("True", "False", "2024-03-30 23:30:00", "0.00", "12345678.91", "0.0002", "10000000.0", "")
     ]
 
 
 def test_columns_are_found_by_name_and_tokens_become_null(spark, tmp_path, either_split):
-    lines = ["\N{BYTE ORDER MARK}n,extra,text", "1,x,007", "oops,x, NA", ",,", '2,x,""', "3,x,Null"]
+    header = "\N{BYTE ORDER MARK}n,extra,text"
+    lines = [header, "1,x,007", "oops,x, NA", ",,", '2,x,""', "3.0,x,Null"]
     lines += [f"4,x,{token}" for token in MISSING_TOKENS]
     (tmp_path / "t.csv").write_text("\n".join(lines), encoding="utf-8")
     expected = [("007", 1), (" NA", None), (None, None), (None, 2), ("Null", 3)]
@@ -84,10 +86,11 @@ def test_columns_are_found_by_name_and_tokens_become_null(spark, tmp_path, eithe
     assert_same_rows(loaded.collect(), expected + [(None, 4)] * len(MISSING_TOKENS))
 
 
-def test_a_missing_column_is_named(spark, tmp_path):
+def test_a_missing_column_is_an_error_unless_optional(spark, tmp_path):
     (tmp_path / "t.csv").write_text("text\nabc\n")
     with pytest.raises(ValueError, match="lacks the columns n"):
         read_csv(spark, f"{tmp_path}/t.csv", COLUMNS)
+    assert read_csv(spark, f"{tmp_path}/t.csv", COLUMNS, optional=["n"]).first() == ("abc", None)
 
 
 def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):

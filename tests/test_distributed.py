@@ -114,11 +114,10 @@ def test_medians_of_large_groups_are_exact(spark, broadcast_limit):
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         medians = group_medians(staged, "key", ["value"], F.count("*"), large_group_rows=100)
         actual = medians.collect()
-    known = {key: [value for value in values if value is not None] for key, values in groups.items()}
-    expected = [
-        (key, statistics.median(known[key]) if known[key] else None, len(groups[key]))
-        for key in groups
-    ]
+    expected = []
+    for key, values in groups.items():
+        known = [value for value in values if value is not None]
+        expected.append((key, statistics.median(known) if known else None, len(values)))
     assert sorted(map(tuple, actual)) == sorted(expected)
 
 

@@ -75,8 +75,8 @@ def test_scores_from_a_panel_cut_within_one_percent(spark):
     )
     scores = with_estimated_scores(metrics).withColumn("R_score", 6 - F.col("R_score"))
     ranks = scores.unpivot("monetary", ["R_score", "F_score", "M_score"], "measure", "fifth")
-    fifths = ranks.groupBy("measure", "fifth").agg(F.min("monetary"), F.max("monetary"), F.count("*"))
-    rows = fifths.collect()
+    fifths = ranks.groupBy("measure", "fifth")
+    rows = fifths.agg(F.min("monetary"), F.max("monetary"), F.count("*")).collect()
     assert len(rows) == 15
     for _, fifth, lowest, highest, count in rows:
         assert highest - lowest + 1 == count

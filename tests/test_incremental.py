@@ -48,7 +48,7 @@ def test_an_older_update_does_not_revive_a_removed_order(spark, tmp_path):
 
 def test_a_stopped_merge_is_finished_by_the_next_run(spark, unruly_shop, tmp_path):
     fact_orders_upsert(spark, unruly_shop, output_dir=str(tmp_path))
-    (marker,) = tmp_path.glob("*/*-changes/_SUCCESS")
+    (marker,) = tmp_path.glob("*/*-changes-*/_SUCCESS")
     marker.unlink()
     merged = fact_orders_upsert(spark, unruly_shop, output_dir=str(tmp_path))
     assert_matches_definition(merged, unruly_shop, "fact_orders_upsert")
@@ -74,14 +74,16 @@ def test_a_few_changed_customers_are_merged_not_rewritten(spark, tmp_path):
     customers.initialize(mart)
     changes = customers.refresh(mart, mart.exports["order_updates"])
     assert {row[:2] for row in changes.collect()} == {("u7", "deleted"), ("u8", "inserted")}
-    assert (tmp_path / "table" / "0000000001-changes").exists()
-    assert_matches_definition(money_as_double(customers.table.read()), data_dir, "current_customers")
+    assert any(tmp_path.glob("table/*1-changes-*"))
+    stored = money_as_double(customers.table.read())
+    assert_matches_definition(stored, data_dir, "current_customers")
 
 
 def test_history_loaded_in_steps_equals_a_backfill(spark, mart, unruly_shop, tmp_path):
     history, sales = SegmentHistory(spark, str(tmp_path)), mart.stage_sales().sales
     year_end = datetime(2023, 12, 31, 23, 59, 59)
-    for until in (datetime(2023, 5, 9), year_end, year_end, datetime(2024, 6, 2), SNAPSHOT, year_end):
+    in_may, in_june = datetime(2023, 5, 9), datetime(2024, 6, 2)
+    for until in (in_may, year_end, year_end, in_june, SNAPSHOT, year_end):
         history.extend(sales, until)
     assert history.loaded_until == SNAPSHOT
     assert len(list(tmp_path.iterdir())) == 4

@@ -21,7 +21,7 @@ from orderloom.models.churn import (
 )
 from orderloom.models.clusters import rfm_clusters
 from orderloom.models.features import FEATURES, past_buyers, with_features
-from orderloom.models.forecast import backtest_forecast, state_sales_forecast
+from orderloom.models.forecast import backtest_forecast, state_sales_forecast, state_sales_outlook
 from orderloom.models.spend import future_spend_prediction
 from orderloom.reports.segments import segment_forecast
 from orderloom.sources.literals import literal_table
@@ -182,6 +182,19 @@ def test_forecast_beats_repeating_the_last_week(spark, large_shop):
     assert errors.forecast_sales.sum() < errors.naive_sales.sum()
 
 
+def test_outlook_continues_a_steady_weekly_rhythm(spark, tmp_path):
+    days = [SNAPSHOT - timedelta(days=back) for back in range(71)]
+    orders = [
+        (f"{day}/{n}", "c1", "shipped", str(day)) for day in days for n in range(day.isoweekday())
+    ]
+    payments = [(order[0], 1, "voucher", 1, "10") for order in orders]
+    tables = corner_shop_rows() | {"shop_orders": orders, "order_payments": payments}
+    outlook = sorted(state_sales_outlook(spark, write_exports(tmp_path, tables)).collect())
+    assert [row.sale_date for row in outlook] == list(pd.date_range(SNAPSHOT, periods=28).date)
+    for row in outlook:
+        assert row.forecast_sales == pytest.approx(10 * row.sale_date.isoweekday(), abs=1)
+
+
 def test_forecast_does_not_see_the_test_days(spark, unruly_shop):
     mart = Mart.open(spark, unruly_shop).stage_sales()
     first_day = SNAPSHOT.replace(hour=0) - timedelta(days=28)
@@ -198,11 +211,12 @@ def test_forecast_does_not_see_the_test_days(spark, unruly_shop):
 def test_segment_forecast_follows_the_moves_step_by_step(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     moves = defined_frame(data_dir, "segment_migration")
-    buyers = {label: float(moves.n_customers[moves.to_segment == label].sum()) for label in SEGMENTS}
+    today = moves.groupby("to_segment").n_customers.sum()
+    buyers = {label: float(today.get(label, 0)) for label in SEGMENTS}
     expected = []
     for step in range(9):
         expected += [(step, label, count) for label, count in buyers.items()]
-        following = {label: 0.0 if label in set(moves.from_segment) else buyers[label] for label in buyers}
+        following = buyers | dict.fromkeys(buyers.keys() & set(moves.from_segment), 0.0)
         for move in moves.itertuples():
             following[move.to_segment] += buyers.get(move.from_segment, 0) * move.share
         buyers = following
@@ -227,4 +241,5 @@ def test_models_cope_with_next_to_no_history(spark, tmp_path, query, n_rows):
         tables["shop_orders"] = tables["shop_orders"][:n_orders]
         rows = query(spark, write_exports(tmp_path / str(n_orders), tables)).collect()
         assert len(rows) == expected
-        assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+        numbers = [value for row in rows for value in row if isinstance(value, float)]
+        assert all(map(math.isfinite, numbers))

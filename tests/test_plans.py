@@ -46,7 +46,7 @@ def test_revenue_is_one_shuffle_and_no_join(spark, small_shop, plan_of):
 def test_scans_read_only_the_needed_columns_and_statuses(spark, small_shop, plan_of):
     plan = plan_of(QUERIES["churn_check"](spark, small_shop))
     assert re.findall(r"ReadSchema: struct<(.*)>", plan.replace(":string", "")) == [
-        "order_id,customer_id,order_status,order_purchase_timestamp",
+        "customer_id,order_status,order_purchase_timestamp",
         "customer_id,customer_unique_id",
     ]
     assert "In(order_status" in plan

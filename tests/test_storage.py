@@ -8,8 +8,8 @@ import pytest
 
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.literals import literal_table
-from orderloom.sources.sinks import append_batch, read_batches
 from orderloom.sources.staging import shared_folder, stage
+from orderloom.sources.versions import AppendOnlyTable
 from tests.comparing import assert_same_rows
 
 SCHEMA = "key string, value int"
@@ -51,7 +51,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     previous = table.read(before=table.version).collect()
     assert table.superseded_paths()
     for path in table.superseded_paths():
-        shutil.rmtree(path)
+        shutil.rmtree(path.removeprefix("file:"))
     assert_same_rows(table.read().collect(), expected)
     assert_same_rows(table.read(before=table.version).collect(), previous)
 
@@ -60,7 +60,7 @@ def test_a_version_counts_once_and_only_when_complete(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(rows_of(spark, ("a", 1)), 0)
     table.merge(rows_of(spark, ("a", 2), ("half-written", 2)), 1)
-    (tmp_path / "0000000001-changes" / "_SUCCESS").unlink()
+    next(tmp_path.glob("*1-changes-*/_SUCCESS")).unlink()
     assert_same_rows(table.read().collect(), [("a", 1)])
 
     table.merge(rows_of(spark, ("a", 3)), 1)
@@ -70,11 +70,11 @@ def test_a_version_counts_once_and_only_when_complete(spark, tmp_path):
 
 
 def test_a_batch_is_appended_once_and_only_when_complete(spark, tmp_path):
-    path = str(tmp_path)
-    assert read_batches(spark, path, SCHEMA).isEmpty()
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA)
+    assert table.read().isEmpty()
     for number in (0, 0, 1):
-        append_batch(rows_of(spark, ("a", number)), path, SCHEMA, number)
-    (tmp_path / "batch=1" / "_SUCCESS").unlink()
-    assert_same_rows(read_batches(spark, path, SCHEMA).collect(), [("a", 0)])
-    append_batch(rows_of(spark, ("a", 1)), path, SCHEMA, 1)
-    assert_same_rows(read_batches(spark, path, SCHEMA).collect(), [("a", 0), ("a", 1)])
+        table.append(rows_of(spark, ("a", number)), number)
+    next(tmp_path.glob("*1-batch-*/_SUCCESS")).unlink()
+    assert_same_rows(table.read().collect(), [("a", 0)])
+    table.append(rows_of(spark, ("a", 1)), 1)
+    assert_same_rows(table.read().collect(), [("a", 0), ("a", 1)])
