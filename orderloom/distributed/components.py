@@ -5,12 +5,10 @@ grows with the logarithm of a chain's length, the number of edges never grows, a
 ever gathered in one place. Every edge points from a ``node`` to a lower ``root``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.distributed.joins import hot_keys, spread_join
+from orderloom.distributed.joins import HotKeys, hot_keys, spread_join
 from orderloom.sources.staging import stage
 
 
@@ -41,7 +39,7 @@ def _forms_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def _large_star(edges: DataFrame, hubs: Sequence) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point each node's higher neighbours at the lowest id around it."""
     neighbours = _both_ways(edges)
     lowest = neighbours.groupBy("node").agg(F.least(F.min("other"), "node").alias("lowest"))
@@ -53,7 +51,7 @@ def _large_star(edges: DataFrame, hubs: Sequence) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, hubs: Sequence) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point each node and all its roots at the lowest of those roots."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))

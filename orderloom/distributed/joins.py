@@ -1,35 +1,43 @@
 """Joins that keep a dominant key, such as a trade account, out of a single task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Hashable, Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.distributed.sizing import is_small, sample_about
-
-SAMPLE_ROWS = 100_000
-# No more than 1 / MIN_HOT_SHARE keys can be hot, which bounds what is collected.
-MIN_HOT_SHARE = 0.001
-SALTS_PER_PARTITION = 4
+from orderloom.distributed.sizing import is_small, sample_about, will_be_broadcast
 
+# Each hot value of a key, with the number of salts that its rows should be spread over.
+HotKeys = Mapping[Hashable, int]
+NO_HOT_KEYS: HotKeys = MappingProxyType({})
 
-def _shuffle_partitions(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# No more than 1 / MIN_HOT_SHARE keys can be hot, which bounds what is collected.
+MIN_HOT_SHARE = 0.0001
+SAMPLE_ROWS_PER_HOT_KEY = 200
+SALTS_PER_PARTITION = 16
 
 
-def hot_keys(table: DataFrame, key: str) -> list:
+def hot_keys(table: DataFrame, key: str) -> HotKeys:
     """The values of ``key``, null included, that would fill half a shuffle partition alone.
 
+    Salts are handed out by share, so their total grows with the partitions and not with the keys.
     It scans one column, so give it a stored table and not the output of a long plan. The answer
     comes from a sample; it only steers how a join is balanced, never what the join returns.
     """
     if is_small(table):
-        return []
+        return NO_HOT_KEYS
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_share = max(0.5 / partitions, MIN_HOT_SHARE)
     n_rows = table.count()
-    hot_share = max(0.5 / _shuffle_partitions(table), MIN_HOT_SHARE)
-    counts = sample_about(table.select(key), SAMPLE_ROWS, n_rows).groupBy(key).count()
-    hot = counts.where(F.col("count") > max(hot_share * min(n_rows, SAMPLE_ROWS), 1))
-    return [row[key] for row in hot.collect()]
+    n_sampled = min(n_rows, math.ceil(SAMPLE_ROWS_PER_HOT_KEY / hot_share))
+    counts = sample_about(table.select(key), n_sampled, n_rows).groupBy(key).count()
+    hot = counts.where(F.col("count") > max(hot_share * n_sampled, 1)).collect()
+    return {
+        value: math.ceil(SALTS_PER_PARTITION * partitions * count / n_sampled)
+        for value, count in sorted(hot, key=lambda row: -row["count"])
+    }
 
 
 def spread_join(
@@ -38,19 +46,20 @@ def spread_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    hot_left: Sequence | None = None,
-    hot_right: Sequence = (),
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys = NO_HOT_KEYS,
     scatter_by: str | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join that spreads each hot key over all tasks.
+    """An inner or left equi-join that spreads each hot key over many tasks.
 
-    Rows of a hot key are scattered over many salts, and their partners on the other side are
+    Rows of a hot key are scattered over its salts, and their partners on the other side are
     repeated once per salt. Other rows are untouched, and without hot keys it is a plain join.
     Adaptive execution cannot do this when a side is an aggregate, or the right of a left join.
 
     Args:
         on: The join columns. Hot keys are values of the first one.
-        hot_left: Keys with many rows on the left. By default ``left`` is scanned for them.
+        hot_left: Keys with many rows on the left. By default ``left`` is scanned for them, unless
+            ``right`` is so small that nothing will be shuffled.
         hot_right: Keys with many rows on the right, each of which must occur there. Only for
             joins on one column.
         scatter_by: A left column that varies within a hot key, for a more even spread.
@@ -59,18 +68,20 @@ def spread_join(
     if how not in ("inner", "left") or (hot_right and len(keys) > 1):
         raise ValueError("spread_join takes inner or left joins, and hot_right on one column only")
     if hot_left is None:
-        hot_left = hot_keys(left, keys[0])
-    hot_right = [value for value in hot_right if value is not None and value not in hot_left]
-    if not hot_left and not hot_right:
+        needless = is_small(left) or will_be_broadcast(right)
+        hot_left = NO_HOT_KEYS if needless else hot_keys(left, keys[0])
+    only_right = {value: n for value, n in hot_right.items() if value not in (None, *hot_left)}
+    if not hot_left and not only_right:
         return left.join(right, keys, how)
 
     key = F.col(keys[0])
-    heavy_left, heavy_right = _is_among(key, hot_left), _is_among(key, hot_right)
-    salted_left = _salted(left, heavy_left | key.isNull(), heavy_right, scatter_by)
-    salted_right = _salted(right, heavy_right, heavy_left, None).withColumn("_found", F.lit(True))
+    left_salts, right_salts = _salt_count(key, hot_left), _salt_count(key, only_right)
+    with_nulls = F.when(key.isNull(), hot_left.get(None, 1)).otherwise(left_salts)
+    salted_left = _salted(left, with_nulls, right_salts, scatter_by)
+    salted_right = _salted(right, right_salts, left_salts, None).withColumn("_found", F.lit(True))
     joined = salted_left.join(salted_right, [*keys, "_salt"], how)
     # A repeated left row has a partner under some salt, so its other repeats are not misses.
-    return joined.where(F.col("_found").isNotNull() | ~heavy_right).drop("_salt", "_found")
+    return joined.where(F.col("_found").isNotNull() | (right_salts == 1)).drop("_salt", "_found")
 
 
 def narrow_lookup(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -83,16 +94,20 @@ def narrow_lookup(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return lookup.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
 
 
-def _is_among(key: Column, values: Sequence) -> Column:
-    known = [value for value in values if value is not None]
-    return key.isNotNull() & key.isin(known) if known else F.lit(False)
+def _salt_count(key: Column, hot: HotKeys) -> Column:
+    """The number of salts of a hot key; 1 for any other key and for null."""
+    counts = {value: n for value, n in hot.items() if value is not None}
+    if not counts:
+        return F.lit(1)
+    by_value = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+    return F.when(key.isin(*counts), by_value[key]).otherwise(1)
 
 
 def _salted(table: DataFrame, scatter: Column, repeat: Column, scatter_by: str | None) -> DataFrame:
-    n_salts = SALTS_PER_PARTITION * _shuffle_partitions(table)
+    """Give each row one of ``scatter`` salts, or else all of ``repeat`` salts."""
     # The input partition separates even identical rows. Unlike a random number, it is the same
     # when a lost task runs again.
     origin = [F.spark_partition_id(), *([scatter_by] if scatter_by else [])]
-    salt = F.when(scatter, F.pmod(F.hash(*origin), F.lit(n_salts))).otherwise(0)
-    salts = F.when(repeat, F.sequence(F.lit(0), F.lit(n_salts - 1))).otherwise(F.array(salt))
+    own = F.array(F.pmod(F.hash(*origin), scatter))
+    salts = F.when(repeat > 1, F.sequence(F.lit(0), repeat - 1)).otherwise(own)
     return table.withColumn("_salt", F.explode(salts))

@@ -40,9 +40,9 @@ def group_medians(
     if brackets is None:
         return summarize(rows, F.col)
     # Apart, the few large groups stay in a hash table; among many small ones they would be sorted.
-    large = _join_groups(rows, brackets, key, "inner")
+    large = spread_join(rows, brackets, key)
     marks = brackets.select(key, F.lit(True).alias("_is_large"))
-    small = _join_groups(rows, marks, key, "left").where(F.isnull("_is_large"))
+    small = spread_join(rows, marks, key, "left").where(F.isnull("_is_large"))
     return summarize(large, _clamped).unionByName(summarize(small, F.col))
 
 
@@ -65,13 +65,7 @@ def _brackets(
         ).alias(f"_{name}_bracket")
         for name in columns
     ]
-    return stage(_join_groups(rows, large.select(key), key, "inner").groupBy(key).agg(*bounds))
-
-
-def _join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str) -> DataFrame:
-    if is_small(groups):
-        return rows.join(F.broadcast(groups), key, how)
-    return spread_join(rows, groups, key, how)
+    return stage(spread_join(rows, large.select(key), key).groupBy(key).agg(*bounds))
 
 
 def _clamped(name: str) -> Column:

@@ -16,6 +16,12 @@ def is_small(table: DataFrame) -> bool:
     return _input_bytes(table) <= _sql_options(table).autoBroadcastJoinThreshold()
 
 
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size estimate makes it broadcast ``table`` in a join."""
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _sql_options(table).autoBroadcastJoinThreshold()
+
+
 def fits_one_task(table: DataFrame) -> bool:
     """Whether all that ``table`` reads is no more than Spark gives to one scanning task."""
     return _input_bytes(table) <= _sql_options(table).filesMaxPartitionBytes()

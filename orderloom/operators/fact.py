@@ -4,13 +4,11 @@ No join loses an order, and none removes repeats: an order that was exported twi
 customer record exists twice, has two rows. The ``quality`` package measures that effect.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.columns import CITY, PURCHASED_AT, STATE
-from orderloom.distributed.joins import spread_join
+from orderloom.distributed.joins import NO_HOT_KEYS, HotKeys, spread_join
 from orderloom.functions.numbers import TOTAL
 from orderloom.settings import DEFAULTS, Settings
 
@@ -38,8 +36,8 @@ def with_customers(
     customers: DataFrame,
     settings: Settings = DEFAULTS,
     *,
-    busy_customers: Sequence | None = None,
-    repeated_customers: Sequence = (),
+    busy_customers: HotKeys | None = None,
+    repeated_customers: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Add each order's person and place. Without a customer, the person is null.
 
@@ -60,7 +58,7 @@ def with_customers(
 
 
 def with_revenue(
-    orders: DataFrame, revenue: DataFrame, *, repeated_orders: Sequence | None = None
+    orders: DataFrame, revenue: DataFrame, *, repeated_orders: HotKeys | None = None
 ) -> DataFrame:
     """Add ``order_revenue`` and ``n_items``; 0 for an order without items and payments.
 

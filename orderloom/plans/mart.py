@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import CITY, MONTH, PERSON, PURCHASED_AT, STATE
-from orderloom.distributed.joins import hot_keys, narrow_lookup
+from orderloom.distributed.joins import HotKeys, hot_keys, narrow_lookup
 from orderloom.functions.dates import wall_clock
 from orderloom.operators.cohorts import COHORT_COLUMNS, cohort_table
 from orderloom.operators.customers import CUSTOMER_COLUMNS, customer_totals, identified, with_values
@@ -66,8 +66,22 @@ class Mart:
         """The mart of the Parquet or CSV exports in a folder."""
         return cls(ExportFolder(spark, data_dir), settings)
 
+    @classmethod
+    def from_fact(cls, fact: DataFrame, settings: Settings = DEFAULTS) -> Self:
+        """The mart of a stored order fact, for reports and what-ifs that skip all joins.
+
+        The fact is judged afresh by ``settings``. It holds no delivery times and no items.
+        """
+        mart = cls({"shop_orders": fact}, settings)
+        mart._store_fact(label_orders(fact, settings))
+        mart.purchases = mart.sales
+        return mart
+
     def stage_sales(self, located: bool = False) -> Self:
-        """Compute the sales once for all later uses; if ``located``, with ``lat`` and ``lng``."""
+        """Compute the sales once for later uses, keeping order, person, time, revenue and place.
+
+        If ``located``, they also get ``lat`` and ``lng``.
+        """
         stored = self._stored_sales
         if located and (stored is None or "lat" not in stored.columns):
             sales = self.fact.where("is_valid_sale")
@@ -78,7 +92,9 @@ class Mart:
 
     def stage_fact(self) -> Self:
         """Compute the fact once, for all later uses of it and of the sales."""
-        return self.use_fact(stage(self.fact)) if self._stored_fact is None else self
+        if self._stored_fact is None:
+            self._store_fact(stage(self.fact))
+        return self
 
     def stage_buyers(self) -> Self:
         """Total the sales by buyer once, for all later uses of the customer tables."""
@@ -91,11 +107,6 @@ class Mart:
         self.revenue = stage(self.revenue)
         return self
 
-    def use_fact(self, fact: DataFrame) -> Self:
-        """Take the fact and the sales from a table that an earlier run stored."""
-        self._stored_fact, self._stored_sales = fact, fact.where("is_valid_sale")
-        return self
-
     def for_orders(self, raw_orders: DataFrame) -> "Mart":
         """The mart of other order rows, such as a micro-batch, with this mart's lookups."""
         return _OrderBatch(self, raw_orders)
@@ -146,7 +157,7 @@ class Mart:
     def sales(self) -> DataFrame:
         """Valid orders with their person, place and revenue."""
         if self._stored_sales is None:
-            return self._with_revenue(self.purchases)
+            return self._with_lookups(self.valid_orders, self.exports["shop_customers"])
         return self._stored_sales
 
     @property
@@ -155,8 +166,7 @@ class Mart:
         if self._stored_fact is not None:
             return self._stored_fact
         customers = locate_customers(self.exports["shop_customers"], self.centroids, self.settings)
-        joined = self._with_revenue(self._with_customers(self.orders, customers))
-        return joined.select(*FACT_COLUMNS)
+        return self._with_lookups(self.orders, customers).select(*FACT_COLUMNS)
 
     @property
     def customer_values(self) -> DataFrame:
@@ -208,17 +218,20 @@ class Mart:
         raise KeyError(name)
 
     @cached_property
-    def _repeated_customers(self) -> list:
+    def _repeated_customers(self) -> HotKeys:
         return hot_keys(self.exports["shop_customers"], "customer_id")
 
     @cached_property
-    def _busy_customers(self) -> list:
+    def _busy_customers(self) -> HotKeys:
         return hot_keys(self.exports["shop_orders"], "customer_id")
 
     @cached_property
-    def _repeated_orders(self) -> list:
+    def _repeated_orders(self) -> HotKeys:
         return hot_keys(self.exports["shop_orders"], "order_id")
 
+    def _store_fact(self, fact: DataFrame) -> None:
+        self._stored_fact, self._stored_sales = fact, fact.where("is_valid_sale")
+
     def _valued_totals(self) -> DataFrame:
         totals = customer_totals(self.sales) if self._stored_totals is None else self._stored_totals
         return with_values(totals, self.snapshot, self.settings)
@@ -233,9 +246,17 @@ class Mart:
         )
 
     def _with_revenue(self, orders: DataFrame) -> DataFrame:
-        # Joined last, so the rows stay partitioned by order and counting orders needs no shuffle.
         return with_revenue(orders, self.revenue, repeated_orders=self._repeated_orders)
 
+    def _with_lookups(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
+        """Join revenue last, so rows stay partitioned by order and counting orders is free.
+
+        But an id with very many records would turn its orders into hot keys of that join.
+        """
+        if self._repeated_customers:
+            return self._with_customers(self._with_revenue(orders), customers)
+        return self._with_revenue(self._with_customers(orders, customers))
+
 
 class _OrderBatch(Mart):
     """Some order rows against the lookups of a whole mart, cut down to the keys they need."""
@@ -255,5 +276,5 @@ class _OrderBatch(Mart):
         return self._whole.centroids
 
     @cached_property
-    def _repeated_customers(self) -> list:
+    def _repeated_customers(self) -> HotKeys:
         return self._whole._repeated_customers

@@ -1,14 +1,19 @@
 WITH RECURSIVE holders AS (
-    SELECT DISTINCT customer_id, customer_unique_id
+    SELECT DISTINCT customer_id, customer_unique_id,
+        min(customer_unique_id) OVER (PARTITION BY customer_id) AS lowest
     FROM shop_customers
     WHERE customer_unique_id IS NOT NULL
+), links (customer_unique_id, other) AS (
+    SELECT customer_unique_id, lowest FROM holders
+    UNION
+    SELECT lowest, customer_unique_id FROM holders
 ), reachable (customer_unique_id, origin) AS (
-    SELECT customer_unique_id, customer_unique_id FROM holders
+    SELECT customer_unique_id, min(other) AS origin
+    FROM links
+    GROUP BY customer_unique_id
+    HAVING origin = customer_unique_id
     UNION
-    SELECT other.customer_unique_id, origin
-    FROM reachable
-    JOIN holders own USING (customer_unique_id)
-    JOIN holders other ON other.customer_id = own.customer_id AND other.customer_unique_id > origin
+    SELECT other, origin FROM reachable JOIN links USING (customer_unique_id) WHERE other > origin
 ), members AS (
     SELECT customer_unique_id, min(origin) AS group_id FROM reachable GROUP BY ALL
 ), sizes AS (

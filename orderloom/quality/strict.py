@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import PERSON, PURCHASED_AT
-from orderloom.distributed.joins import hot_keys, spread_join
+from orderloom.distributed.joins import NO_HOT_KEYS, hot_keys, spread_join
 from orderloom.functions.numbers import money_as_double
 from orderloom.functions.parsing import parse_time
 from orderloom.operators.fact import with_revenue
@@ -35,7 +35,7 @@ def judge_orders(exports: Mapping[str, DataFrame]) -> DataFrame:
     items, payments = exports["order_items"].distinct(), exports["order_payments"].distinct()
     orders = one_row_per_order(raw_orders, *values)
     linked = spread_join(
-        with_revenue(orders, reconcile_revenue(items, payments), repeated_orders=()),
+        with_revenue(orders, reconcile_revenue(items, payments), repeated_orders=NO_HOT_KEYS),
         records,
         "customer_id",
         "left",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import MONTH, PERSON, PURCHASED_AT, STATE
-from orderloom.distributed.joins import spread_join
+from orderloom.distributed.joins import NO_HOT_KEYS, spread_join
 from orderloom.functions.dates import day_number, whole_days, year_month
 from orderloom.functions.numbers import money_as_double, ratio, share, total
 from orderloom.functions.parsing import amount_or_zero
@@ -42,7 +42,7 @@ def funnel_by_month(orders: DataFrame, revenue: DataFrame) -> DataFrame:
     flagged = one_row_per_order(orders.withColumns(steps), PURCHASED_AT, *steps)
     lost = F.when(F.col("n_canceled") | F.col("n_unavailable"), F.col("order_revenue"))
     return (
-        with_revenue(flagged, revenue, repeated_orders=())
+        with_revenue(flagged, revenue, repeated_orders=NO_HOT_KEYS)
         .groupBy(year_month(PURCHASED_AT).alias(MONTH))
         .agg(
             F.count("*").alias("n_placed"),

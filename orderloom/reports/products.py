@@ -1,12 +1,10 @@
 """Reports on what is sold and by whom. A repeated item row counts; a repeated order does not."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.columns import MONTH, PERSON, PURCHASED_AT, SEGMENT
-from orderloom.distributed.joins import hot_keys, spread_join
+from orderloom.distributed.joins import NO_HOT_KEYS, HotKeys, hot_keys, spread_join
 from orderloom.distributed.ranking import top_rows
 from orderloom.functions.dates import year_month
 from orderloom.functions.numbers import money_as_double, ratio, share
@@ -21,7 +19,9 @@ LOCAL_NAME = "product_category_name"
 HANDED_OVER_AT = "order_delivered_carrier_date"
 
 
-def categorized_lines(mart: Mart, orders: DataFrame, repeated_orders: Sequence = ()) -> DataFrame:
+def categorized_lines(
+    mart: Mart, orders: DataFrame, repeated_orders: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """The item rows of ``orders``, with read amounts and a ``category``.
 
     The category is the English name, else the local name, else the label for unknown values.

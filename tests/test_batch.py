@@ -127,9 +127,11 @@ def test_returned_tables_answer_sql(spark, result):
     assert churned_sales.first()[0] == 207.75
 
 
-def test_a_stored_fact_serves_other_settings(spark, result, csv_shop):
-    settings = Settings(churn_window_days=15, lifespan_years=3)
-    mart = Mart.open(spark, csv_shop, settings).use_fact(result.tables["fact_orders"])
+def test_a_stored_fact_serves_other_settings(result):
+    fact = result.tables["fact_orders"]
+    shipped = Mart.from_fact(fact, Settings(valid_statuses=("shipped",)))
+    assert dict(shipped.kpis.collect())["total_sales"] == 150
+    mart = Mart.from_fact(fact, Settings(churn_window_days=15, lifespan_years=3))
     active = mart.customers.where("NOT is_churned").select("customer_unique_id", "CLV_projected")
     assert dict(active.collect()) == {"u1": 568.73, "u7": 60.0}
 

@@ -60,7 +60,8 @@ def test_a_spread_join_balances_its_tasks(spark, skewed, at_scale):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize(
-    ("hot_left", "hot_right"), [([1, None], []), ([], [2, None]), ([1, 3], [1, 2, 4])]
+    ("hot_left", "hot_right"),
+    [({1: 9, None: 5}, {}), ({}, {2: 40, None: 3}), ({1: 30, 3: 2}, {1: 4, 2: 7, 4: 1})],
 )
 def test_a_spread_join_returns_what_a_plain_join_does(spark, at_scale, how, hot_left, hot_right):
     left = table(spark, enumerate([1] * 30 + [2, 2, 3, 3, 5, None, None]), "a int, key int")
