@@ -41,11 +41,14 @@ def approx_unique_customers(
     return combine_summaries(publish(summaries, "buyer_summaries", output_dir))
 
 
-def active_buyers(purchases: DataFrame, snapshot: Column, windows: Sequence[int]) -> DataFrame:
+def active_buyers(
+    valid_orders: DataFrame, purchases: DataFrame, snapshot: Column, windows: Sequence[int]
+) -> DataFrame:
     """Each day's exact orders, and its estimated buyers over each trailing window of days."""
-    daily = purchases.groupBy(day_number(PURCHASED_AT).alias("day")).agg(
-        F.count_distinct("order_id").alias("n_orders"), _buyer_sketch()
-    )
+    day = day_number(PURCHASED_AT).alias("day")
+    # In one aggregate with a distinct count, Spark would build a sketch for every order.
+    orders = valid_orders.groupBy(day).agg(F.count_distinct("order_id").alias("n_orders"))
+    daily = orders.join(purchases.groupBy(day).agg(_buyer_sketch()), "day")
     last_day = day_number(snapshot)
     days = fill_gaps(daily, [], "day", last=last_day, zero=["n_orders"], blank=["buyers"])
     for length in windows:
@@ -83,4 +86,4 @@ def approx_active_customers(
 ) -> DataFrame:
     """For every day, about how many buyers were active in the days before it."""
     mart = Mart.open(spark, data_dir, settings)
-    return active_buyers(mart.purchases, mart.snapshot, windows)
+    return active_buyers(mart.valid_orders, mart.purchases, mart.snapshot, windows)

@@ -25,6 +25,10 @@ class OrderProfile:
     earliest_sale: datetime | None
     latest_sale: datetime | None
 
+    def report_dropped(self) -> None:
+        """Log how many rows cleaning drops for lack of a purchase time."""
+        log.info("Dropped %d of %d order rows as undated", self.n_undated, self.n_rows)
+
 
 def is_valid_sale(settings: Settings) -> Column:
     """Whether ``order_status`` counts as a sale; false for a missing status."""
@@ -61,12 +65,10 @@ def one_row_per_order(orders: DataFrame, *columns: str) -> DataFrame:
 
 
 def profile_orders(raw_orders: DataFrame, settings: Settings = DEFAULTS) -> OrderProfile:
-    """Count and report the rows that cleaning drops, and find the span of the sales."""
+    """Count the rows that cleaning drops, and find the span of the sales."""
     times = raw_orders.select("order_status", parse_time(PURCHASED_AT).alias(PURCHASED_AT))
     sold_at = F.when(is_valid_sale(settings), F.col(PURCHASED_AT))
     (row,) = times.agg(
         F.count("*"), F.count_if(F.isnull(PURCHASED_AT)), F.min(sold_at), F.max(sold_at)
     ).collect()
-    profile = OrderProfile(*row)
-    log.info("Dropped %d of %d order rows as undated", profile.n_undated, profile.n_rows)
-    return profile
+    return OrderProfile(*row)

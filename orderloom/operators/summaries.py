@@ -40,18 +40,22 @@ def sales_measures() -> list[Column]:
     ]
 
 
-def sales_by_state(located_sales: DataFrame) -> DataFrame:
-    """Sales by each sale's own state. ``avg_lat`` and ``avg_lng`` are medians over the sales."""
-    states = group_medians(located_sales, STATE, ["lat", "lng"], *sales_measures())
-    return states.select(
-        STATE,
-        "total_sales",
-        "total_orders",
-        "unique_customers",
-        F.col("lat").alias("avg_lat"),
-        F.col("lng").alias("avg_lng"),
-        round_half_even(ratio("total_sales", "total_orders"), 2).alias("avg_order_value"),
-    )
+def sales_by_state(sales: DataFrame) -> DataFrame:
+    """Sales, orders, buyers and average order value by each sale's own state."""
+    order_value = round_half_even(ratio("total_sales", "total_orders"), 2)
+    return sales.groupBy(STATE).agg(*sales_measures()).withColumn("avg_order_value", order_value)
+
+
+def state_positions(located_sales: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each state's ``avg_lat`` and ``avg_lng``, which are medians over its staged sales."""
+    positions = group_medians(located_sales, STATE, ["lat", "lng"], *aggregates)
+    return positions.withColumnsRenamed({"lat": "avg_lat", "lng": "avg_lng"})
+
+
+def located_sales_by_state(located_sales: DataFrame) -> DataFrame:
+    """The state table without its churn rate."""
+    states = sales_by_state(located_sales).join(state_positions(located_sales), STATE)
+    return states.select([name for name in STATE_COLUMNS if name in states.columns])
 
 
 def churn_by_state(customers: DataFrame) -> DataFrame:
@@ -59,9 +63,9 @@ def churn_by_state(customers: DataFrame) -> DataFrame:
     return customers.groupBy(STATE).agg(round_half_even(share("is_churned"), 4).alias("churn_rate"))
 
 
-def state_table(located_sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales, position and churn per state. Churn is null where no buyer has their home."""
-    return sales_by_state(located_sales).join(churn_by_state(customers), STATE, "left")
+def with_state_churn(states: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add each state's ``churn_rate``; null where no buyer has their home."""
+    return states.join(churn_by_state(customers), STATE, "left")
 
 
 def kpi_table(orders: DataFrame, totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -65,6 +65,7 @@ def run_batch(
     log.info("Loaded rows: %s", rows_loaded)
 
     mart = Mart(exports, settings).stage_fact().stage_buyers()
+    mart.profile.report_dropped()
     tables = {name: mart.table(name) for name in REPORTING_TABLES}
     rows_written = run_together(
         spark, lambda name: write_table(tables[name], f"{output_dir}/{name}", file_format), tables

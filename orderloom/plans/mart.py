@@ -20,7 +20,13 @@ from orderloom.operators.locations import address_points, locate_customers, medi
 from orderloom.operators.orders import OrderProfile, label_orders, parse_orders, profile_orders
 from orderloom.operators.revenue import reconcile_revenue
 from orderloom.operators.scoring import with_scores
-from orderloom.operators.summaries import KPI_COLUMNS, STATE_COLUMNS, kpi_table, state_table
+from orderloom.operators.summaries import (
+    KPI_COLUMNS,
+    STATE_COLUMNS,
+    kpi_table,
+    located_sales_by_state,
+    with_state_churn,
+)
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.staging import stage
@@ -194,7 +200,8 @@ class Mart:
     @cached_property
     def states(self) -> DataFrame:
         """The state table."""
-        return state_table(self.stage_sales(located=True).sales, self.customer_values)
+        states = located_sales_by_state(self.stage_sales(located=True).sales)
+        return with_state_churn(states, self.customer_values)
 
     @cached_property
     def kpis(self) -> DataFrame:

@@ -14,7 +14,7 @@ from orderloom.operators.locations import address_points, median_positions
 from orderloom.operators.orders import parse_orders, profile_orders
 from orderloom.operators.revenue import REVENUE_COLUMNS
 from orderloom.operators.scoring import MEASURES, RANK_COLUMNS, rank_customers
-from orderloom.operators.summaries import churn_by_state, sales_by_state
+from orderloom.operators.summaries import churn_by_state, located_sales_by_state
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.exports import ExportFolder
@@ -23,10 +23,10 @@ from orderloom.sources.staging import stage
 YEAR_END = datetime(2023, 12, 31, 23, 59, 59)
 
 
-def clean_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows that have a readable purchase time, with all five times parsed."""
     raw_orders = ExportFolder(spark, data_dir)["shop_orders"]
-    profile_orders(raw_orders, settings)
+    profile_orders(raw_orders).report_dropped()
     return parse_orders(raw_orders)
 
 
@@ -35,9 +35,24 @@ def zip_centroids(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return median_positions(address_points(ExportFolder(spark, data_dir)["geolocation"], settings))
 
 
-def order_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was billed for each order that has items: price, freight and their sum."""
+    billed = Mart.open(spark, data_dir).revenue.where(F.col("n_item_rows") > 0)
+    item_revenue = (F.col("items_total") + F.col("freight_total")).alias("item_revenue")
+    return money_as_double(
+        billed.select("order_id", "items_total", "freight_total", "n_items", item_revenue)
+    )
+
+
+def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was paid for each order that has payments, net of refunds."""
+    paid = Mart.open(spark, data_dir).revenue.where(F.col("n_payment_rows") > 0)
+    return money_as_double(paid.select("order_id", "payment_revenue"))
+
+
+def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's item, freight and payment totals, and the revenue reconciled from them."""
-    return money_as_double(Mart.open(spark, data_dir, settings).revenue.select(*REVENUE_COLUMNS))
+    return money_as_double(Mart.open(spark, data_dir).revenue.select(*REVENUE_COLUMNS))
 
 
 def valid_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,24 +118,9 @@ def cohort_assignment(
 def state_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales side of the state table, by the state each order went to."""
     mart = Mart.open(spark, data_dir, settings).stage_sales(located=True)
-    return money_as_double(sales_by_state(mart.sales))
+    return money_as_double(located_sales_by_state(mart.sales))
 
 
 def state_churn(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The churn side of the state table, by each buyer's home state."""
     return churn_by_state(Mart.open(spark, data_dir, settings).customer_values)
-
-
-def item_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """What was billed for each order that has items: price, freight and their sum."""
-    billed = Mart.open(spark, data_dir, settings).revenue.where(F.col("n_item_rows") > 0)
-    item_revenue = (F.col("items_total") + F.col("freight_total")).alias("item_revenue")
-    return money_as_double(
-        billed.select("order_id", "items_total", "freight_total", "n_items", item_revenue)
-    )
-
-
-def payment_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """What was paid for each order that has payments, net of refunds."""
-    paid = Mart.open(spark, data_dir, settings).revenue.where(F.col("n_payment_rows") > 0)
-    return money_as_double(paid.select("order_id", "payment_revenue"))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.columns import PURCHASED_AT
 from orderloom.functions.numbers import money_as_double
 from orderloom.operators.fact import FACT_COLUMNS
-from orderloom.operators.orders import profile_orders
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.csv_files import read_csv
@@ -22,7 +21,7 @@ def fact_orders(
 ) -> DataFrame:
     """Every dated order with its person, revenue, place, valid-sale flag and date parts."""
     mart = Mart.open(spark, data_dir, settings)
-    profile_orders(mart.exports["shop_orders"], settings)
+    mart.profile.report_dropped()
     return _publish(mart, "fact_orders", output_dir)
 
 

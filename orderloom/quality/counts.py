@@ -22,15 +22,14 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table_name: str, table: DataFrame) -> DataFrame:
+    not_text = F.lit(None).cast("long")
     columns = [
         F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull(name)).alias("n_null"),
-            (total(F.length(name)) if kind == "string" else F.lit(None).cast("long")).alias(
-                "n_chars"
-            ),
+            (total(F.length(name)) if kind == "string" else not_text).alias("n_chars"),
         )
         for name, kind in table.dtypes
     ]
@@ -52,10 +51,9 @@ def audit_rows(mart: Mart) -> DataFrame:
     """
     exports = mart.exports
     undated = exports["shop_orders"].where(parse_time(PURCHASED_AT).isNull())
-    matches = key_counts(
-        mart.orders.select("customer_id"), exports["shop_customers"].select("customer_id")
-    ).where("n_target > 1")
-    extra_rows = total(F.col("n_source") * (F.col("n_target") - 1))
+    sides = {"orders": mart.orders, "records": exports["shop_customers"]}
+    matches = key_counts(sides, dict.fromkeys(sides, "customer_id")).where("records > 1")
+    extra_rows = total(F.col("orders") * (F.col("records") - 1))
     built = {
         "fact_orders": mart.stage_fact().fact,
         "dim_customers_rfm": mart.customer_values,

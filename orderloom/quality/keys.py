@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import ZIP_PREFIX
@@ -12,55 +12,61 @@ from orderloom.functions.parsing import pad_zip
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.exports import ExportFolder
 
+# Pairs of a table and the table in which its rows should find a partner.
+LINKS = (
+    ("shop_orders", "shop_customers"),
+    ("shop_orders", "order_items"),
+    ("shop_orders", "order_payments"),
+    ("order_items", "shop_orders"),
+    ("order_payments", "shop_orders"),
+    ("shop_customers", "geolocation"),
+)
 
-def key_counts(source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
-    """How often each ``key`` occurs in two one-column tables, as ``n_source`` and ``n_target``.
 
-    Counting both sides in one aggregate shows what a join would do without producing its rows.
+def key_counts(tables: Mapping[str, DataFrame], keys: Mapping[str, Column | str]) -> DataFrame:
+    """One row per ``key``, with its number of rows in each table under that table's name.
+
+    Counting all sides in one aggregate shows what their joins would do without producing the rows.
     """
-    source = source_keys.toDF("key").withColumn("is_source", F.lit(True))
-    target = target_keys.toDF("key").dropna().withColumn("is_source", F.lit(False))
-    return (
-        source.unionByName(target)
-        .groupBy("key")
-        .agg(
-            F.count_if("is_source").alias("n_source"),
-            F.count_if(~F.col("is_source")).alias("n_target"),
-        )
+    sides = (
+        tables[name].select(key, F.lit(number)).toDF("key", "side")
+        for number, (name, key) in enumerate(keys.items())
     )
+    counts = (F.count_if(F.col("side") == number).alias(name) for number, name in enumerate(keys))
+    return reduce(DataFrame.unionByName, sides).groupBy("key").agg(*counts)
 
 
 def audit_links(exports: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
-    """Per link between exports, the source rows with a null key or no, one or many partners."""
-    customer_zip = pad_zip("customer_zip_code_prefix", settings.zip_width)
-    links = [
-        ("shop_orders", "customer_id", "shop_customers", "customer_id"),
-        ("shop_orders", "order_id", "order_items", "order_id"),
-        ("shop_orders", "order_id", "order_payments", "order_id"),
-        ("order_items", "order_id", "shop_orders", "order_id"),
-        ("order_payments", "order_id", "shop_orders", "order_id"),
-        ("shop_customers", customer_zip, "geolocation", pad_zip(ZIP_PREFIX, settings.zip_width)),
+    """For each of the ``LINKS``, the source rows with a null key or no, one or many partners."""
+    shared_keys = [
+        dict.fromkeys(("shop_orders", "shop_customers"), "customer_id"),
+        dict.fromkeys(("shop_orders", "order_items", "order_payments"), "order_id"),
+        {
+            "shop_customers": pad_zip("customer_zip_code_prefix", settings.zip_width),
+            "geolocation": pad_zip(ZIP_PREFIX, settings.zip_width),
+        },
     ]
-    audits = (
-        _audit_link(exports[source].select(source_key), exports[target].select(target_key)).select(
-            F.lit(source).alias("source_table"), F.lit(target).alias("target_table"), "*"
-        )
-        for source, source_key, target, target_key in links
-    )
+    audits = []
+    for keys in shared_keys:
+        links = [_link_figures(*link) for link in LINKS if keys.keys() >= set(link)]
+        figures = key_counts(exports, keys).agg(F.array(*links).alias("links"))
+        audits.append(figures.select(F.inline("links")))
     return reduce(DataFrame.unionByName, audits)
 
 
-def _audit_link(source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
-    partners = F.when(F.col("key").isNotNull(), F.col("n_target"))
+def _link_figures(source: str, target: str) -> Column:
+    partners = F.when(F.col("key").isNotNull(), F.col(target))
     cases = {
-        "n_rows": F.lit(True),
         "n_null_key": partners.isNull(),
         "n_unmatched": partners == 0,
         "n_single": partners == 1,
         "n_multiple": partners > 1,
     }
-    return key_counts(source_keys, target_keys).agg(
-        *(total(F.when(case, F.col("n_source"))).alias(name) for name, case in cases.items())
+    return F.struct(
+        F.lit(source).alias("source_table"),
+        F.lit(target).alias("target_table"),
+        total(source).alias("n_rows"),
+        *(total(F.when(case, F.col(source))).alias(name) for name, case in cases.items()),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import share, total
-from orderloom.operators.summaries import as_metric_rows
+from orderloom.operators.summaries import as_metric_rows, sales_by_state, with_state_churn
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 
@@ -63,5 +63,6 @@ def metric_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Where dashboard tiles would disagree with the headline metrics."""
-    mart = Mart.open(spark, data_dir, settings).stage_sales(located=True).stage_buyers()
-    return reconcile(mart.kpis, mart.customer_values, mart.cohorts, mart.states)
+    mart = Mart.open(spark, data_dir, settings).stage_sales().stage_buyers()
+    states = with_state_churn(sales_by_state(mart.sales), mart.customer_values)
+    return reconcile(mart.kpis, mart.customer_values, mart.cohorts, states)

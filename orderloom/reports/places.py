@@ -7,7 +7,7 @@ from orderloom.columns import CITY, STATE
 from orderloom.distributed.joins import spread_join
 from orderloom.distributed.ranking import top_rows
 from orderloom.functions.numbers import money_as_double, ratio
-from orderloom.operators.summaries import sales_by_state, sales_measures
+from orderloom.operators.summaries import sales_measures, state_positions
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.staging import stage
@@ -29,7 +29,7 @@ def top_states(
 
 def map_points(located_sales: DataFrame) -> DataFrame:
     """Each state's median position and sales. States without a position are left out."""
-    points = sales_by_state(located_sales).select(STATE, "avg_lat", "avg_lng", "total_sales")
+    points = state_positions(located_sales, F.sum("order_revenue").alias("total_sales"))
     return money_as_double(points.where("avg_lat IS NOT NULL AND avg_lng IS NOT NULL"))
 
 

@@ -76,7 +76,9 @@ class ExportFolder(Mapping[str, DataFrame]):
         folder, _, file_name = self.path(name).rpartition("/")
         if not file_name.endswith(".parquet"):
             raise ValueError(f"Only Parquet exports can be streamed, not {file_name}")
-        reader = self._spark.readStream.schema(as_ddl(EXPORT_COLUMNS[name])).options(**options)
+        reader = self._spark.readStream.schema(as_ddl(EXPORT_COLUMNS[name]))
+        # By default, a file is skipped if its time stamp is a week behind the newest one.
+        reader = reader.option("maxFileAge", "36500d").options(**options)
         # The file source takes a single file only in the form of a pattern.
         return reader.parquet(f"{folder}/{{{file_name}}}")
 

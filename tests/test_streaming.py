@@ -1,5 +1,7 @@
 """Streams reach the batch result across batches, crashes and restarts."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +12,7 @@ from tests.comparing import assert_matches_definition
 from tests.marketplaces import corner_shop_rows, unruly_rows, write_exports, write_part
 
 ONE_FILE_PER_BATCH = {"maxFilesPerTrigger": "1"}
+YEARS_AGO = 1_000_000_000
 
 # The exports that each job follows, and the definition of its final result.
 EXPECTED = {
@@ -48,6 +51,7 @@ def test_a_crashed_stream_resumes_without_losing_or_doubling(spark, tmp_path, na
 
     for table in followed:
         write_part(data_dir, table, tables[table][2::3], 2)
+        os.utime(data_dir / f"{table}.parquet" / "part-2.parquet", (YEARS_AGO, YEARS_AGO))
     result = STREAMS[name](spark, str(data_dir), **options).catch_up()
     assert_matches_definition(result, str(data_dir), definition)
     assert all(spark.conf.get(key, None) is None for key in STATE_STORE)
