@@ -32,18 +32,17 @@ def group_medians(
     null. ``rows`` may be scanned more than once, so it should be cheap to read.
     """
 
-    def summarize(part: DataFrame, value: Callable[[str], Column]) -> DataFrame:
-        medians = [F.median(value(name)).alias(name) for name in columns]
-        return part.groupBy(key).agg(*medians, *aggregates)
+    def summarize(part: DataFrame, median: Callable[[str], Column]) -> DataFrame:
+        return part.groupBy(key).agg(*(median(name).alias(name) for name in columns), *aggregates)
 
     brackets = None if is_small(rows) else _brackets(rows, key, columns, large_group_rows)
     if brackets is None:
-        return summarize(rows, F.col)
+        return summarize(rows, F.median)
     # Apart, the few large groups stay in a hash table; among many small ones they would be sorted.
     large = spread_join(rows, brackets, key)
     marks = brackets.select(key, F.lit(True).alias("_is_large"))
     small = spread_join(rows, marks, key, "left").where(F.isnull("_is_large"))
-    return summarize(large, _clamped).unionByName(summarize(small, F.col))
+    return summarize(large, _bracketed_median).unionByName(summarize(small, F.median))
 
 
 def _brackets(
@@ -68,7 +67,12 @@ def _brackets(
     return stage(spread_join(rows, large.select(key), key).groupBy(key).agg(*bounds))
 
 
-def _clamped(name: str) -> Column:
+def _bracketed_median(name: str) -> Column:
+    """Aggregate: the median of the clamped values, with proof that no middle value was moved."""
     value, bracket = F.col(name), F.col(f"_{name}_bracket")
-    low, high = bracket[0], bracket[1]
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    below, above = value < bracket[0], value > bracket[1]
+    clamped = F.when(below, bracket[0]).when(above, bracket[1]).otherwise(value)
+    moved = F.greatest(F.count_if(below), F.count_if(above))
+    is_exact = (moved == 0) | (2 * moved < F.count(value))
+    missed = F.raise_error(f"The sketch of {name} missed the median")
+    return F.when(is_exact, F.median(clamped)).otherwise(missed)

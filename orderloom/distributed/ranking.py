@@ -25,7 +25,7 @@ def rank_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> D
     a heavily tied value over many slices. Groups must be few, such as measures or months, since
     one offset per group and slice is broadcast. ``rows`` is scanned more than once: stage it.
     """
-    return _ranked(rows, groups, order, slices=F.lit(True))
+    return _rank_slices(rows, groups, order, which=F.lit(True))
 
 
 def rows_at_ranks(
@@ -40,10 +40,13 @@ def rows_at_ranks(
     them, from 0, a row answers. Otherwise as :func:`rank_rows`.
     """
     wanted = F.array(*ranks(F.col("group_size")))
-    holding = F.exists(wanted, lambda rank: (rank - F.col("_offset")).between(1, F.col("_rows")))
+    if is_small(rows):
+        ranked = _rank_whole_groups(rows, groups, order)
+    else:
+        holds = F.exists(wanted, lambda rank: (rank - F.col("_offset")).between(1, F.col("_rows")))
+        ranked = _rank_slices(rows, groups, order, which=holds)
     return (
-        _ranked(rows, groups, order, slices=holding)
-        .select("*", F.posexplode(wanted).alias("pick", "_wanted"))
+        ranked.select("*", F.posexplode(wanted).alias("pick", "_wanted"))
         .where(F.col("rank") == F.col("_wanted"))
         .drop("_wanted")
     )
@@ -59,16 +62,19 @@ def top_rows(rows: DataFrame, k: int, order: Sequence[Column | str], *groups: st
     return candidates.withColumn("position", position).where(F.col("position") <= k)
 
 
-def _ranked(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], slices: Column
+def _rank_whole_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A plain window, only for input that was checked to be small."""
+    group = Window.partitionBy(*groups)
+    rank = F.row_number().over(group.orderBy(*order)).cast("long")
+    return rows.withColumns({"rank": rank, "group_size": F.count("*").over(group)})
+
+
+def _rank_slices(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], which: Column
 ) -> DataFrame:
-    """Rank at least the rows of the slices that meet a condition; small input is one slice."""
-    if is_small(rows):
-        group = Window.partitionBy(*groups)
-        rank = F.row_number().over(group.orderBy(*order)).cast("long")
-        return rows.withColumns({"rank": rank, "group_size": F.count("*").over(group)})
+    """Rank the rows of the slices whose offsets meet the condition ``which``."""
     sliced = _with_slice(rows, [*groups, *order])
-    offsets = _slice_offsets(sliced, groups).where(slices)
+    offsets = _slice_offsets(sliced, groups).where(which)
     place = F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(*order))
     placed = sliced.join(F.broadcast(offsets), [*groups, "_slice"])
     return placed.select(*rows.columns, (F.col("_offset") + place).alias("rank"), "group_size")

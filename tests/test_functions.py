@@ -1,9 +1,10 @@
 """Column expressions against hand-worked values, NumPy and pandas."""
 
 import itertools
+import random
 from collections import Counter
 from datetime import UTC, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,34 @@ def test_amounts_are_read_as_cents_with_halves_away_from_zero(spark, either_sess
     assert_maps(spark, parse_amount("text"), expected | dict.fromkeys(unreadable))
 
 
+def amount_in_python(text):
+    try:
+        value = Decimal(text.strip())
+    except InvalidOperation:
+        return None
+    return value.quantize(Decimal("0.01"), ROUND_HALF_UP) if value.copy_abs() < 10**16 else None
+
+
+def test_random_amount_texts_are_read_like_python_decimals(spark, either_session):
+    draw = random.Random(4)
+    texts = {"".join(draw.choices("0015599..eE+- ,", k=draw.randrange(9))) for _ in range(20_000)}
+    assert_maps(spark, parse_amount("text"), {text: amount_in_python(text) for text in texts})
+
+
+def time_in_python(text):
+    try:
+        return datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def test_only_real_dates_and_times_are_read(spark, either_session):
+    days = itertools.product((1, 1582, 1900, 2000, 9999), (0, 2, 10, 13), (0, 10, 29, 31))
+    clocks = ("00:00:00", "23:59:59", "25:00:00", "12:60:00", "12:00:60")
+    texts = [f"{y:04}-{m:02}-{d:02} {clock}" for y, m, d in days for clock in clocks]
+    assert_maps(spark, parse_time("text"), {text: time_in_python(text) for text in texts})
+
+
 def test_zips_are_padded_but_never_cut_or_trimmed(spark):
     expected = {"1210": "01210", "012100": "012100", " 12": "00 12", "": "00000", None: None}
     assert_maps(spark, pad_zip("text", 5), expected)
