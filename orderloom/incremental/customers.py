@@ -18,7 +18,7 @@ from orderloom.operators.scoring import with_scores
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.schemas import as_ddl
+from orderloom.sources.schemas import SALE_FIELDS, as_ddl
 from orderloom.sources.staging import output_path, stage
 
 # The columns whose change is worth reporting, with their names in the report.
@@ -48,12 +48,12 @@ class StoredCustomers:
         one order can move the snapshot and the quintile cuts.
         """
         latest = stage(latest_versions(updates))
-        orders = current_orders(mart.exports["shop_orders"], latest)
         touched = stage(_touched_buyers(mart, updates, latest))
         old = self.table.read()
         kept = old.join(touched, PERSON, "left_anti").select(*TOTAL_COLUMNS)
-        totals = stage(kept.unionByName(_totals_of(touched, mart, orders)))
-        new = with_scores(with_values(totals, mart.for_orders(orders).snapshot, mart.settings))
+        totals = stage(kept.unionByName(_current_totals(touched, mart, latest)))
+        snapshot = mart.for_orders(current_orders(mart.exports["shop_orders"], latest)).snapshot
+        new = with_scores(with_values(totals, snapshot, mart.settings))
 
         differing = stage(_differing(old, new))
         n_differing = differing.count()
@@ -78,10 +78,11 @@ def _touched_buyers(mart: Mart, updates: DataFrame, latest: DataFrame) -> DataFr
     return identified(records).select(PERSON).distinct()
 
 
-def _totals_of(buyers: DataFrame, mart: Mart, orders: DataFrame) -> DataFrame:
-    """The totals of some buyers over all of their ``orders``."""
+def _current_totals(buyers: DataFrame, mart: Mart, latest: DataFrame) -> DataFrame:
+    """The totals of some buyers, over their exported orders with the ``latest`` ones laid over."""
     records = _rows_with(mart.exports["shop_customers"], buyers, PERSON)
-    their_orders = stage(_rows_with(orders, records, "customer_id"))
+    exported = _rows_with(mart.exports["shop_orders"], records, "customer_id")
+    their_orders = stage(current_orders(exported, latest).select(*SALE_FIELDS))
     return customer_totals(mart.for_orders(their_orders).sales).join(buyers, PERSON, "left_semi")
 
 

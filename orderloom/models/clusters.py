@@ -68,4 +68,4 @@ def rfm_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, k: int = len(SEGMENTS)
 ) -> DataFrame:
     """Each buyer's learned group beside their segment."""
-    return cluster_buyers(Mart.open(spark, data_dir, settings).customers, k)
+    return cluster_buyers(Mart.open(spark, data_dir, settings).segments, k)

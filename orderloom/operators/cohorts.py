@@ -9,6 +9,7 @@ from orderloom.functions.dates import month_label, month_number
 from orderloom.functions.numbers import ratio, round_half_even
 from orderloom.operators.customers import identified
 
+# The columns of the cohort table.
 COHORT_COLUMNS = {
     "cohort_month": "string",
     "cohort_index": "int",

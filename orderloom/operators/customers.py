@@ -15,6 +15,7 @@ from orderloom.functions.numbers import TOTAL, ratio, round_half_even, total
 from orderloom.functions.rfm import is_churned, value_if_active
 from orderloom.settings import DEFAULTS, Settings
 
+# The columns of the customer table, grouped by the step that adds them.
 TOTAL_COLUMNS = {
     PERSON: "string",
     "first_purchase_date": "timestamp_ntz",

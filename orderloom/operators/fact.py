@@ -12,6 +12,7 @@ from orderloom.distributed.joins import NO_HOT_KEYS, HotKeys, spread_join
 from orderloom.functions.numbers import TOTAL
 from orderloom.settings import DEFAULTS, Settings
 
+# The columns of the order fact, in the order in which they are published.
 FACT_COLUMNS = {
     "order_id": "string",
     "customer_id": "string",

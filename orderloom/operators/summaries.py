@@ -8,6 +8,7 @@ from orderloom.distributed.medians import group_medians
 from orderloom.functions.numbers import TOTAL, ratio, round_half_even, share, total, total_cents
 from orderloom.settings import DEFAULTS, Settings
 
+# The columns of the state table and of the headline table.
 STATE_COLUMNS = {
     STATE: "string",
     "total_sales": TOTAL,
@@ -19,6 +20,8 @@ STATE_COLUMNS = {
     "churn_rate": "double",
 }
 KPI_COLUMNS = {"metric": "string", "value": "double"}
+
+# The names of the headline metrics, in the order in which they are published.
 KPI_METRICS = (
     "total_sales",
     "total_orders",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import CITY, MONTH, PERSON, PURCHASED_AT, SEGMENT, STATE
+from orderloom.functions.dates import wall_clock
 from orderloom.functions.numbers import money_as_double
 from orderloom.operators.cohorts import assign_cohorts
 from orderloom.operators.customers import METRIC_COLUMNS, SCORE_COLUMNS, VALUE_COLUMNS, churn_status
@@ -64,8 +65,8 @@ def valid_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def snapshot_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The moment that recency and churn are measured to."""
-    snapshot = Mart.open(spark, data_dir, settings).snapshot
-    return spark.range(1, numPartitions=1).select(snapshot.alias("snapshot"))
+    snapshot = F.coalesce(wall_clock(settings.snapshot), F.max(PURCHASED_AT))
+    return Mart.open(spark, data_dir, settings).valid_orders.agg(snapshot.alias("snapshot"))
 
 
 def customer_metrics(

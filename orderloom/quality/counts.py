@@ -1,46 +1,17 @@
-"""Accounting for the rows and columns of a run."""
+"""Accounting for the rows of a run."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import PURCHASED_AT
-from orderloom.distributed.jobs import run_together
 from orderloom.functions.numbers import total
 from orderloom.functions.parsing import parse_time
 from orderloom.plans.mart import Mart
 from orderloom.quality.keys import key_counts
 from orderloom.settings import DEFAULTS, Settings
-from orderloom.sources.exports import ExportFolder, batch_inputs
-
-
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and, for text, characters of every column. Each table is scanned once."""
-    return reduce(DataFrame.unionByName, (_profile(name, table) for name, table in tables.items()))
-
-
-def _profile(table_name: str, table: DataFrame) -> DataFrame:
-    not_text = F.lit(None).cast("long")
-    columns = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(name)).alias("n_null"),
-            (total(F.length(name)) if kind == "string" else not_text).alias("n_chars"),
-        )
-        for name, kind in table.dtypes
-    ]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
-def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each column of the batch job's exports holds. A missing required export is an error."""
-    exports = ExportFolder(spark, data_dir, stage_csv=False)
-    exports.check_required()
-    return profile_columns(run_together(spark, exports.get, batch_inputs(exports)))
+from orderloom.sources.exports import batch_inputs
 
 
 def audit_rows(mart: Mart) -> DataFrame:

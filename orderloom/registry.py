@@ -41,7 +41,7 @@ from orderloom.plans.tables import (
     geo_sales,
     kpi_summary,
 )
-from orderloom.quality.counts import export_profile, row_count_audit
+from orderloom.quality.counts import row_count_audit
 from orderloom.quality.identity import customer_identity_groups, merged_customers
 from orderloom.quality.keys import key_integrity_audit
 from orderloom.quality.reconciliation import metric_reconciliation
@@ -90,6 +90,7 @@ from orderloom.reports.value import (
     top_customers,
     winback_targets,
 )
+from orderloom.sources.profile import export_profile
 from orderloom.streaming.buyers import (
     ActivitySpellStream,
     CohortStream,
@@ -111,6 +112,7 @@ from orderloom.streaming.sales import DailySalesStream, stream_daily_sales
 QUERIES = {
     query.__name__: query
     for query in (
+        export_profile,
         custom_settings_run,
         fact_orders,
         dim_customers_rfm,
@@ -169,7 +171,6 @@ QUERIES = {
         category_sales,
         segment_top_categories,
         seller_performance,
-        export_profile,
         row_count_audit,
         key_integrity_audit,
         customer_identity_groups,

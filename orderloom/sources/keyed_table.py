@@ -49,23 +49,11 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
-        versions = self._live_versions(before)
-        if not versions:
-            return literal_table(self._spark, [], self._schema)
-        full, *change_sets = versions
-        rows = self._spark.read.schema(self._schema).parquet(full.path)
-        if not change_sets:
-            return rows
-        changes = reduce(DataFrame.unionByName, map(self._read_changes, change_sets))
-        unchanged = self._match(rows, changes, "left_anti")
-        if len(change_sets) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return unchanged.unionByName(changes.where(~F.col("_deleted")).select(rows.columns))
+        return self._overlay(self._live_versions(before), keys=None)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` whose key occurs in ``keys``."""
-        return self._match(self.read(before), keys, "left_semi")
+        return self._overlay(self._live_versions(before), keys)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows`` as the whole table, under ``version`` or else the next number."""
@@ -114,6 +102,25 @@ class KeyedTable:
             return following
         return wanted if wanted >= following else None
 
+    def _overlay(self, versions: Sequence[Version], keys: DataFrame | None) -> DataFrame:
+        """Lay the change sets over the full copy, after cutting both down to any ``keys``."""
+        if not versions:
+            return literal_table(self._spark, [], self._schema)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else self._match(rows, keys, "left_semi")
+
+        full, *change_sets = versions
+        rows = wanted(self._spark.read.schema(self._schema).parquet(full.path))
+        if not change_sets:
+            return rows
+        changes = wanted(reduce(DataFrame.unionByName, map(self._read_changes, change_sets)))
+        unchanged = self._match(rows, changes, "left_anti")
+        if len(change_sets) > 1:
+            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
+            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return unchanged.unionByName(changes.where(~F.col("_deleted")).select(rows.columns))
+
     def _read_changes(self, version: Version) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _deleted boolean")
         return reader.parquet(version.path).withColumn("_version", F.lit(version.number))

@@ -5,6 +5,7 @@ Times, amounts and zips are text: they arrive dirty, and reading them is a step
 
 from collections.abc import Mapping
 
+# When an order was bought, approved, handed to the carrier, delivered, and promised for.
 ORDER_TIME_COLUMNS = (
     "order_purchase_timestamp",
     "order_approved_at",
@@ -13,6 +14,9 @@ ORDER_TIME_COLUMNS = (
     "order_estimated_delivery_date",
 )
 
+# The part of an order row that decides whose sale it is, and when.
+SALE_FIELDS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
+
 _ORDER = {
     "order_id": "string",
     "customer_id": "string",
@@ -78,9 +82,13 @@ EXPORT_COLUMNS = {
 OPTIONAL_COLUMNS = frozenset(
     (
         *ORDER_TIME_COLUMNS[1:],
-        *("seller_id", "shipping_limit_date"),
-        *("payment_sequential", "payment_type", "payment_installments"),
-        *("geolocation_city", "geolocation_state"),
+        "seller_id",
+        "shipping_limit_date",
+        "payment_sequential",
+        "payment_type",
+        "payment_installments",
+        "geolocation_city",
+        "geolocation_state",
         *EXPORT_COLUMNS["products"],
         *EXPORT_COLUMNS["category_translation"],
     )

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.columns import PURCHASED_AT
 from orderloom.operators.orders import is_valid_sale
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.schemas import SALE_FIELDS
 from orderloom.sources.staging import output_path, work_path
 
 SOURCE_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30)}
@@ -96,8 +96,7 @@ class StreamJob(ABC):
 
     def follow_valid_orders(self) -> DataFrame:
         """The stream of raw order rows whose status counts as a sale, without delivery times."""
-        orders = self.follow("shop_orders").where(is_valid_sale(self.settings))
-        return orders.select("order_id", "customer_id", "order_status", PURCHASED_AT)
+        return self.follow("shop_orders").where(is_valid_sale(self.settings)).select(*SALE_FIELDS)
 
     def table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         """One of the job's stored tables."""

@@ -7,8 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.quality.counts import export_profile
 from orderloom.sources.csv_files import MISSING_TOKENS, read_csv, write_csv
+from orderloom.sources.profile import export_profile
 from orderloom.sources.schemas import EXPORT_COLUMNS
 from tests.comparing import assert_same_rows
 from tests.conftest import session_options
