@@ -83,9 +83,11 @@ def _read_fields(spark: SparkSession, path: str) -> DataFrame:
     # Unless it is told how lines end, the parser also rewrites the line ends inside of fields.
     header = lines.select("value").first()
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    options = {**_DIALECT, "lineSep": line_end, "enforceSchema": "false"}
-    by_file = spark.read.csv(path, multiLine=True, **options)
-    if fits_one_task(lines) or len(lines.inputFiles()) > 1:
+    options = {**_DIALECT, "lineSep": line_end}
+    has_parts = len(lines.inputFiles()) > 1
+    # Without enforceSchema, Spark compares the header of every part with that of the first.
+    by_file = spark.read.csv(path, multiLine=True, enforceSchema=not has_parts, **options)
+    if has_parts or fits_one_task(lines):
         return by_file
     if lines.where("toggle = 1").isEmpty():
         return spark.read.csv(path, **options)

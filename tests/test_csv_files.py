@@ -86,6 +86,11 @@ def test_columns_are_found_by_name_and_tokens_become_null(spark, tmp_path, eithe
     assert_same_rows(loaded.collect(), expected + [(None, 4)] * len(MISSING_TOKENS))
 
 
+def test_unnamed_and_repeated_extra_columns_are_ignored(spark, tmp_path, either_split):
+    (tmp_path / "t.csv").write_text(",a b,a b,text,n\n" + '0,x,y,"two\nlines",1\n' * 9)
+    assert read_csv(spark, f"{tmp_path}/t.csv", COLUMNS).collect() == [("two\nlines", 1)] * 9
+
+
 def test_a_missing_column_is_an_error_unless_optional(spark, tmp_path):
     (tmp_path / "t.csv").write_text("text\nabc\n")
     with pytest.raises(ValueError, match="lacks the columns n"):
