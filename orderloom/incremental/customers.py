@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import PERSON, SEGMENT
-from orderloom.distributed.joins import spread_join
+from orderloom.distributed.joins import HotKeys, spread_join
 from orderloom.functions.numbers import money_as_double
 from orderloom.incremental.updates import current_orders, latest_versions
 from orderloom.operators.customers import (
@@ -52,8 +52,8 @@ class StoredCustomers:
         old = self.table.read()
         kept = old.join(touched, PERSON, "left_anti").select(*TOTAL_COLUMNS)
         totals = stage(kept.unionByName(_current_totals(touched, mart, latest)))
-        snapshot = mart.for_orders(current_orders(mart.exports["shop_orders"], latest)).snapshot
-        new = with_scores(with_values(totals, snapshot, mart.settings))
+        orders = current_orders(mart.exports["shop_orders"], latest, mart.repeated_orders)
+        new = with_scores(with_values(totals, mart.for_orders(orders).snapshot, mart.settings))
 
         differing = stage(_differing(old, new))
         n_differing = differing.count()
@@ -65,14 +65,15 @@ class StoredCustomers:
         return _change_report(differing)
 
 
-def _rows_with(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def _rows_with(rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``."""
-    return spread_join(rows, keys.select(key).distinct(), key, scatter_by=rows.columns[0])
+    wanted = keys.select(key).distinct()
+    return spread_join(rows, wanted, key, hot_left=hot, scatter_by=rows.columns[0])
 
 
 def _touched_buyers(mart: Mart, updates: DataFrame, latest: DataFrame) -> DataFrame:
     """The persons who own, or ever owned, a changed order."""
-    exported = _rows_with(mart.exports["shop_orders"], latest, "order_id")
+    exported = _rows_with(mart.exports["shop_orders"], latest, "order_id", mart.repeated_orders)
     owners = exported.select("customer_id").unionByName(updates.select("customer_id"))
     records = _rows_with(mart.exports["shop_customers"], owners, "customer_id")
     return identified(records).select(PERSON).distinct()
@@ -81,9 +82,9 @@ def _touched_buyers(mart: Mart, updates: DataFrame, latest: DataFrame) -> DataFr
 def _current_totals(buyers: DataFrame, mart: Mart, latest: DataFrame) -> DataFrame:
     """The totals of some buyers, over their exported orders with the ``latest`` ones laid over."""
     records = _rows_with(mart.exports["shop_customers"], buyers, PERSON)
-    exported = _rows_with(mart.exports["shop_orders"], records, "customer_id")
-    their_orders = stage(current_orders(exported, latest).select(*SALE_FIELDS))
-    return customer_totals(mart.for_orders(their_orders).sales).join(buyers, PERSON, "left_semi")
+    exported = _rows_with(mart.exports["shop_orders"], records, "customer_id", mart.busy_customers)
+    orders = stage(current_orders(exported, latest, mart.repeated_orders).select(*SALE_FIELDS))
+    return customer_totals(mart.for_orders(orders).sales).join(buyers, PERSON, "left_semi")
 
 
 def _differing(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.distributed.joins import spread_join
+from orderloom.distributed.joins import HotKeys, spread_join
 
 # The later change is the newer one; the log number only breaks ties.
 VERSION_COLUMNS = ("changed_at", "update_id")
@@ -17,8 +17,15 @@ def latest_versions(updates: DataFrame, *aggregates: Column) -> DataFrame:
     return orders.select("*", "newest.*").drop("newest")
 
 
-def current_orders(raw_orders: DataFrame, latest: DataFrame) -> DataFrame:
-    """The order export with all rows of each changed order replaced by its latest version."""
+def current_orders(
+    raw_orders: DataFrame, latest: DataFrame, repeated_orders: HotKeys | None = None
+) -> DataFrame:
+    """The order rows with all rows of each changed order replaced by its latest version.
+
+    Args:
+        repeated_orders: Ids with very many rows, if they are already known.
+    """
     changed = latest.select("order_id", F.lit(True).alias("is_changed"))
-    unchanged = spread_join(raw_orders, changed, "order_id", "left").where("is_changed IS NULL")
+    marked = spread_join(raw_orders, changed, "order_id", "left", hot_left=repeated_orders)
+    unchanged = marked.where("is_changed IS NULL")
     return unchanged.select(raw_orders.columns).unionByName(latest.select(raw_orders.columns))

@@ -225,15 +225,18 @@ class Mart:
         raise KeyError(name)
 
     @cached_property
-    def _repeated_customers(self) -> HotKeys:
+    def repeated_customers(self) -> HotKeys:
+        """The customer ids that have very many records."""
         return hot_keys(self.exports["shop_customers"], "customer_id")
 
     @cached_property
-    def _busy_customers(self) -> HotKeys:
+    def busy_customers(self) -> HotKeys:
+        """The customer ids that have very many orders."""
         return hot_keys(self.exports["shop_orders"], "customer_id")
 
     @cached_property
-    def _repeated_orders(self) -> HotKeys:
+    def repeated_orders(self) -> HotKeys:
+        """The order ids that have very many copies."""
         return hot_keys(self.exports["shop_orders"], "order_id")
 
     def _store_fact(self, fact: DataFrame) -> None:
@@ -248,19 +251,19 @@ class Mart:
             orders,
             customers,
             self.settings,
-            busy_customers=self._busy_customers,
-            repeated_customers=self._repeated_customers,
+            busy_customers=self.busy_customers,
+            repeated_customers=self.repeated_customers,
         )
 
     def _with_revenue(self, orders: DataFrame) -> DataFrame:
-        return with_revenue(orders, self.revenue, repeated_orders=self._repeated_orders)
+        return with_revenue(orders, self.revenue, repeated_orders=self.repeated_orders)
 
     def _with_lookups(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
         """Join revenue last, so rows stay partitioned by order and counting orders is free.
 
         But an id with very many records would turn its orders into hot keys of that join.
         """
-        if self._repeated_customers:
+        if self.repeated_customers:
             return self._with_customers(self._with_revenue(orders), customers)
         return self._with_revenue(self._with_customers(orders, customers))
 
@@ -283,5 +286,5 @@ class _OrderBatch(Mart):
         return self._whole.centroids
 
     @cached_property
-    def _repeated_customers(self) -> HotKeys:
-        return self._whole._repeated_customers
+    def repeated_customers(self) -> HotKeys:
+        return self._whole.repeated_customers

@@ -1,5 +1,6 @@
 """What all streaming jobs share: file sources, checkpoints and exactly-once output."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -82,7 +84,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, number: self.apply(self.hold("batch", batch), number))
         )
-        with _default_options(self.spark, STATE_STORE):
+        with _STARTING, _default_options(self.spark, STATE_STORE):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
