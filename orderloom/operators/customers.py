@@ -41,26 +41,32 @@ def identified(sales: DataFrame) -> DataFrame:
     return sales.where(F.col(PERSON).isNotNull())
 
 
-def earliest_sale(*columns: Column | str) -> Column:
-    """Aggregate: a struct of the earliest sale's time, order id and ``columns``.
+def earliest_sale(*columns: Column | str, by: str = PURCHASED_AT) -> Column:
+    """Aggregate: a struct of ``by``, the order id and ``columns`` of the sale that comes first.
 
     Rows have no order in Spark, so ties go to the lowest order id and then the lowest values.
     """
-    return F.min(F.struct(PURCHASED_AT, "order_id", *columns))
+    return F.min(F.struct(by, "order_id", *columns))
 
 
-def customer_totals(sales: DataFrame, home: Sequence[str] = (STATE, CITY)) -> DataFrame:
-    """First and last purchase, distinct orders, spend, and the ``home`` of the earliest sale.
+def customer_totals(
+    sales: DataFrame, home: Sequence[str] = (STATE, CITY), home_by: str = PURCHASED_AT
+) -> DataFrame:
+    """First and last purchase, distinct orders, spend and home place of each buyer.
+
+    All sales without a person share one row, so that the totals add up to all sales.
 
-    All sales without a person share one row, so that the totals add up to all sales. Picking text
-    makes Spark sort where it would hash, so leave ``home`` empty if it is not needed.
+    Args:
+        home: The columns to take from the first sale. Picking text makes Spark sort where it would
+            hash, so leave this empty if they are not needed.
+        home_by: The column that decides which sale is first, such as a source's sequence number.
     """
     return sales.groupBy(PERSON).agg(
         F.min(PURCHASED_AT).alias("first_purchase_date"),
         F.max(PURCHASED_AT).alias("last_purchase_date"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("order_revenue").alias("monetary"),
-        *(earliest_sale(*home)[name].alias(name) for name in home),
+        *(earliest_sale(*home, by=home_by)[name].alias(name) for name in home),
     )
 
 

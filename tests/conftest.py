@@ -53,12 +53,6 @@ def either_scale(spark, request) -> Iterator[None]:
         yield
 
 
-@pytest.fixture
-def foreign_session(spark) -> Iterator[None]:
-    with session_options(spark, FOREIGN_SESSION):
-        yield
-
-
 @pytest.fixture(params=[{}, FOREIGN_SESSION], ids=["ansi_utc", "lenient_zoned"])
 def either_session(spark, request) -> Iterator[None]:
     with session_options(spark, request.param):
