@@ -98,7 +98,10 @@ def _with_slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
 
 
 def _slice_starts(keys: DataFrame) -> list[str]:
-    """A power of two of evenly spaced sample keys, in order and as JSON; none for no rows."""
+    """A power of two of evenly spaced keys, in order and as JSON; none for no rows.
+
+    The sample that they come from is bounded by ``MAX_SLICES``, however many rows there are.
+    """
     n_rows = keys.count()
     n_slices = min(max(2 ** (n_rows // ROWS_PER_SLICE).bit_length(), MIN_SLICES), MAX_SLICES)
     sample = sample_about(keys, SAMPLE_ROWS_PER_SLICE * n_slices, n_rows)

@@ -7,16 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.distributed.jobs import run_together
-from orderloom.plans.mart import REPORTING_TABLES, Mart
+from orderloom.plans.mart import REPORTING_TABLES, Mart, in_publishing_order
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.exports import ExportFolder, batch_inputs
 from orderloom.sources.literals import literal_table
 from orderloom.sources.sinks import write_table
-from orderloom.sources.staging import work_path
+from orderloom.sources.staging import stage, work_path
 
 log = logging.getLogger(__name__)
 
+# Staged like the two large tables, so that counting and querying them computes nothing again.
+_SUMMARIES = ("cohort_table", "geo_sales", "kpi_summary")
+
 # A shorter churn window, and only orders that have left the warehouse.
 STRICT_SETTINGS = Settings(churn_window_days=90, valid_statuses=("delivered", "shipped"))
 
@@ -67,9 +70,14 @@ def run_batch(
     mart = Mart(exports, settings).stage_fact().stage_buyers()
     mart.profile.report_dropped()
     tables = {name: mart.table(name) for name in REPORTING_TABLES}
-    rows_written = run_together(
-        spark, lambda name: write_table(tables[name], f"{output_dir}/{name}", file_format), tables
-    )
+    tables |= run_together(spark, lambda name: stage(tables[name]), _SUMMARIES)
+
+    def write(name: str) -> int:
+        write_table(in_publishing_order(name, tables[name]), f"{output_dir}/{name}", file_format)
+        return tables[name].count()
+
+    rows_written = run_together(spark, write, tables)
+    log.info("Written rows: %s", rows_written)
     return BatchResult(tables, rows_loaded, mart.profile.n_undated, rows_written)
 
 

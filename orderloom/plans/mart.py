@@ -44,6 +44,15 @@ _DATE_PARTS = (MONTH, "order_year", "order_month")
 _SALE_COLUMNS = ("order_id", PERSON, PURCHASED_AT, *_DATE_PARTS, "order_revenue", STATE, CITY)
 
 
+def in_publishing_order(name: str, table: DataFrame) -> DataFrame:
+    """Sort the reporting tables that people read from top to bottom."""
+    if name == "cohort_table":
+        return table.orderBy("cohort_month", "cohort_index")
+    if name == "geo_sales":
+        return table.orderBy(F.desc("total_sales"), STATE)
+    return table
+
+
 class Mart:
     """Builds each table when it is first asked for, and opens only the exports behind it.
 
@@ -210,16 +219,16 @@ class Mart:
         return kpi_table(orders, self._valued_totals(), self.settings)
 
     def table(self, name: str) -> DataFrame:
-        """One of ``REPORTING_TABLES``, with its rows in the order in which they are published."""
+        """One of the ``REPORTING_TABLES``."""
         match name:
             case "fact_orders":
                 return self.fact
             case "dim_customers_rfm":
                 return self.customers
             case "cohort_table":
-                return self.cohorts.orderBy("cohort_month", "cohort_index")
+                return self.cohorts
             case "geo_sales":
-                return self.states.orderBy(F.desc("total_sales"), STATE)
+                return self.states
             case "kpi_summary":
                 return self.kpis
         raise KeyError(name)

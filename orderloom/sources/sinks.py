@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.staging import output_path
@@ -13,19 +12,14 @@ log = logging.getLogger(__name__)
 FORMATS = ("csv", "parquet")
 
 
-def write_table(table: DataFrame, path: str, file_format: str) -> int:
-    """Write ``table`` in place of whatever ``path`` held, and return the rows written."""
-    if file_format not in FORMATS:
-        raise ValueError(f"Unknown format {file_format!r}: use one of {', '.join(FORMATS)}")
-    written = Observation()
-    counted = table.observe(written, F.count("*").alias("n_rows"))
+def write_table(table: DataFrame, path: str, file_format: str) -> None:
+    """Write ``table`` as a folder, creating its parents and replacing earlier output."""
     if file_format == "csv":
-        write_csv(counted, path)
+        write_csv(table, path)
+    elif file_format == "parquet":
+        table.write.parquet(path, mode="overwrite")
     else:
-        counted.write.parquet(path, mode="overwrite")
-    n_rows = written.get["n_rows"]
-    log.info("Wrote %d rows of %d columns to %s", n_rows, len(table.columns), path)
-    return n_rows
+        raise ValueError(f"Unknown format {file_format!r}: use one of {', '.join(FORMATS)}")
 
 
 def publish(table: DataFrame, name: str, output_dir: str | None) -> DataFrame:
@@ -36,4 +30,5 @@ def publish(table: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     spark = table.sparkSession
     path = output_path(spark, output_dir, name)
     write_table(table, path, "parquet")
+    log.info("Stored %s", path)
     return spark.read.schema(table.schema).parquet(path)
