@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.distributed.joins import HotKeys, hot_keys, spread_join
-from orderloom.sources.staging import stage
+from orderloom.sources.staging import release, stage
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     )
     while not _forms_stars(edges):
         hubs = hot_keys(_both_ways(edges), "node")
-        edges = stage(_small_star(_large_star(edges, hubs), hubs))
+        spent, edges = edges, stage(_small_star(_large_star(edges, hubs), hubs))
+        release(spent)
     return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
 
 

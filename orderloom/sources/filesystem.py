@@ -28,3 +28,9 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     filesystem.mkdirs(hadoop_path)
     filesystem.deleteOnExit(hadoop_path)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a work folder that this application made."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    filesystem.delete(hadoop_path, True)

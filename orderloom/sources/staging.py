@@ -4,13 +4,19 @@ A result that several steps read is written once as Parquet. Unlike a cache it o
 executor, and Spark knows its true size and reads only the columns that a step needs.
 """
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.filesystem import make_temporary_folder
+from orderloom.sources.filesystem import make_temporary_folder, remove_folder
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_STAGED_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stage(table: DataFrame) -> DataFrame:
@@ -18,7 +24,34 @@ def stage(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = work_path(spark, "stage")
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    staged = spark.read.schema(table.schema).parquet(path)
+    _STAGED_PATHS[staged] = path
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that :func:`stage` returned and that nothing will read again.
+
+    Any other table is left alone.
+    """
+    for table in tables:
+        if path := _STAGED_PATHS.pop(table, None):
+            remove_folder(table.sparkSession, path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files as soon as the query ends.
+
+    A job that stages each step never reads them again, so its disk use is that of its largest step
+    and not the sum of all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -32,15 +65,12 @@ def work_path(spark: SparkSession, label: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, where it has none, its warehouse."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 @cache
