@@ -49,6 +49,24 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1. A row of zeros stays as it is."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def lowest_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node, the lowest node that the links from ``left`` to ``right`` lead to."""
+    roots = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Rows of different lengths: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -68,6 +86,12 @@ class Ragged:
         """As a list column."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """As a column of raw bytes, which Spark moves without looking at each value."""
+        offsets = (self.bounds * self.values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values.tobytes())]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

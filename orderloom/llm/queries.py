@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.decontamination import find_benchmark_leaks
+from orderloom.llm.embeddings import group_similar_vectors
 from orderloom.llm.language import fit_language_model
+from orderloom.llm.minhash import group_near_duplicates
 from orderloom.llm.mixing import plan_mix, weights_in_turn
 from orderloom.llm.quality import fit_quality_model
 from orderloom.llm.secret_scan import PATTERN_KINDS, fit_secret_scanner, samples_from_corpus
+from orderloom.llm.substrings import remove_repeated_passages
 from orderloom.llm.toxicity import fit_toxicity_model
 from orderloom.llm.urls import judge_urls
 from orderloom.sources.literals import literal_table
@@ -21,6 +25,8 @@ SITE_RULES = {
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 SOURCE_WEIGHTS = (1, 2, 3)
 MIN_QUALITY = 0.3
+# Any gap between words other than a single space.
+UNEVEN_GAP = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,6 +89,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every embedding, by links of cosine 0.93 or more within a label."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected severity, the grade and the toxic flag of every document."""
     docs = read_table(spark, data_dir, "documents")
@@ -90,5 +101,31 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", model.assess("text").alias("found")).select("doc_id", "found.*")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, by links of 80% or more of shared word pairs."""
+    docs = read_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, shingle_words=2, min_percent=80)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, how many, and its greatest overlap with one."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("overlap").alias("most"))
+    return docs.join(found, docs.doc_id == found.doc_id, "left").select(
+        docs.doc_id,
+        found.n.isNotNull().alias("contaminated"),
+        F.coalesce(found.n, F.lit(0)).alias("n_items"),
+        F.coalesce(found.most, F.lit(0.0)).alias("overlap"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words that earlier ones have."""
+    left = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=13)
+    kept = F.trim(F.regexp_replace("text", UNEVEN_GAP, " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
