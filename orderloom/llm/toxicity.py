@@ -5,6 +5,7 @@ stems that a text holds, and differ in their ordered thresholds. Weights are nev
 abuse cannot be hidden by padding it with harmless text.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Ragged, distinct_buckets, sigmoid
+from orderloom.llm.arrays import Ragged, distinct_buckets, mix, sigmoid, top_bits
 from orderloom.llm.batches import Columns, per_text
 from orderloom.llm.training import ClassSample, count_by_class
 from orderloom.llm.words import Words
 
-FEATURE_BITS = 20
+# A term is counted in two tables of 2 ** TABLE_BITS buckets and must stand out in both. With one,
+# some harmless word of a long text would often share its bucket with an insult.
+TABLE_BITS = 20
 STEM_BYTES = (4, 6)
 # A term is a feature if the log-likelihood ratio of its lean to the higher grades reaches
 # MIN_EVIDENCE, and if it is MIN_LIFT times as frequent there.
@@ -70,7 +73,7 @@ def fit_toxicity_model(
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     harmful = labels.withColumn("label", F.col("label") > 0)
-    terms = _telling_terms(count_by_class(docs, harmful, _terms, 1 << FEATURE_BITS), max_terms)
+    terms = _telling_terms(count_by_class(docs, harmful, _buckets, 2 << TABLE_BITS), max_terms)
     sample = ClassSample.draw(labels, max_examples)
     examples = sample.collect(
         docs, lambda texts: {"terms": _known_terms(texts, terms).to_arrow()}, "terms array<int>"
@@ -111,20 +114,33 @@ def fit_cumulative_link(
     return weights, thresholds
 
 
-def _terms(texts: pa.Array) -> Ragged:
+def _hashed_terms(texts: pa.Array) -> Iterator[tuple[Ragged, Ragged]]:
+    """For words and each length of stem, the hashes for the first table and for the second."""
     words = Words.plain(texts)
-    return distinct_buckets([words.hashes(), *map(words.stems, STEM_BYTES)], FEATURE_BITS)
+    for terms in (words.hashes(), *map(words.stems, STEM_BYTES)):
+        first, second = terms.values >> np.uint64(1), mix(terms.values) | np.uint64(1 << 63)
+        yield terms.holding(first), terms.holding(second)
+
+
+def _buckets(texts: pa.Array) -> Ragged:
+    return distinct_buckets([part for pair in _hashed_terms(texts) for part in pair], TABLE_BITS + 1)
 
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> Ragged:
-    """The positions in the sorted ``terms`` of those that each text holds."""
-    found = _terms(texts)
-    found = found.where(np.isin(found.values, terms, kind="table"))
+    """For each term whose two buckets are among the sorted ``terms``, the position of the first."""
+    is_known = np.zeros(2 << TABLE_BITS, bool)
+    is_known[terms] = True
+
+    def known(hashes: Ragged) -> np.ndarray:
+        return is_known[top_bits(hashes.values, TABLE_BITS + 1)]
+
+    parts = [first.where(known(first) & known(second)) for first, second in _hashed_terms(texts)]
+    found = distinct_buckets(parts, TABLE_BITS + 1)
     return found.holding(np.searchsorted(terms, found.values).astype(np.int32))
 
 
 def _telling_terms(counts: np.ndarray, max_terms: int) -> np.ndarray:
-    """The sorted terms that lean most clearly to harmful documents."""
+    """The sorted buckets that lean most clearly to harmful documents."""
     totals = counts.sum(axis=1, keepdims=True) + 1
     (terms,) = np.nonzero(counts[1] / totals[1] > MIN_LIFT * counts[0] / totals[0])
     seen = counts[:, terms]
