@@ -55,7 +55,7 @@ DATE_STAMPS = ("%Y-%m-%dT%H-%M-%S", "%Y/%m/%d/%H", "%Y_%m_%d_%H%M%S")
 BACKOFF = 10.0
 # The share of each prediction that comes from character classes alone. It keeps words of a
 # vocabulary that the samples lack from looking random.
-CLASS_SHARE = 0.4
+CLASS_SHARE = 0.5
 
 
 @dataclass(frozen=True)
