@@ -1,22 +1,28 @@
 """Exact medians per group, also for groups whose values do not fit in one task.
 
 Spark's ``median`` counts every distinct value of a group in memory. For a large group, a quantile
-sketch first yields a narrow bracket that is certain to hold the middle values. Clamping all values
-to that bracket leaves the median unchanged, and leaves only a few distinct values to count. Sketch
-and counts are both combined before the shuffle, and both grow with the square root of the group.
+sketch of fixed accuracy yields a bracket that is certain to hold the middle values. Values outside
+it are counted as lying at its ends, which leaves the median unchanged. Only the few percent inside
+are kept, and narrowed again until few enough are left. So what a task shuffles for a group is one
+small sketch and a few counts, however large the group is.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.distributed.joins import spread_join
 from orderloom.distributed.sizing import is_small
-from orderloom.sources.staging import stage
+from orderloom.sources.staging import release, stage
 
+# The session option that says from how many rows a group is large, and its default.
+LARGE_GROUP_OPTION = "spark.orderloom.largeGroupRows"
 LARGE_GROUP_ROWS = 50_000
+# A sketch marks this many equal steps, each off by at most a quarter of a step.
+STEPS = 128
+ACCURACY = 4 * STEPS
 
 
 def group_medians(
@@ -24,55 +30,87 @@ def group_medians(
     key: str,
     columns: Sequence[str],
     *aggregates: Column,
-    large_group_rows: int = LARGE_GROUP_ROWS,
+    large_group_rows: int | None = None,
 ) -> DataFrame:
     """One row per ``key`` with the median of each column, under its name, and any ``aggregates``.
 
     Nulls are skipped and an even count gives the mean of the middle two. ``key`` must not be
-    null. ``rows`` may be scanned more than once, so it should be cheap to read.
+    null. ``rows`` is scanned up to three times, so it should be narrow and cheap to read.
     """
 
-    def summarize(part: DataFrame, median: Callable[[str], Column]) -> DataFrame:
-        return part.groupBy(key).agg(*(median(name).alias(name) for name in columns), *aggregates)
-
-    brackets = None if is_small(rows) else _brackets(rows, key, columns, large_group_rows)
-    if brackets is None:
-        return summarize(rows, F.median)
-    # Apart, the few large groups stay in a hash table; among many small ones they would be sorted.
-    large = spread_join(rows, brackets, key)
-    marks = brackets.select(key, F.lit(True).alias("_is_large"))
-    small = spread_join(rows, marks, key, "left").where(F.isnull("_is_large"))
-    return summarize(large, _bracketed_median).unionByName(summarize(small, F.median))
-
-
-def _brackets(
-    rows: DataFrame, key: str, columns: Sequence[str], large_group_rows: int
-) -> DataFrame | None:
-    """For each large group and column, a value at or below the middle and one at or above it."""
-    large = stage(rows.groupBy(key).count().where(F.col("count") > large_group_rows))
-    largest = large.agg(F.max("count")).first()[0]
-    if largest is None:
-        return None
-    accuracy = max(math.isqrt(largest), 8)
-    # The sketch is off by at most 1 / accuracy. The rest of the margin spans both middle values,
-    # provided that the column has at least ``accuracy`` values.
-    margin = 3 / accuracy
-    bounds = [
-        F.when(
-            F.count(name) >= accuracy,
-            F.percentile_approx(name, [0.5 - margin, 0.5 + margin], accuracy),
-        ).alias(f"_{name}_bracket")
-        for name in columns
-    ]
-    return stage(spread_join(rows, large.select(key), key).groupBy(key).agg(*bounds))
-
-
-def _bracketed_median(name: str) -> Column:
-    """Aggregate: the median of the clamped values, with proof that no middle value was moved."""
-    value, bracket = F.col(name), F.col(f"_{name}_bracket")
-    below, above = value < bracket[0], value > bracket[1]
-    clamped = F.when(below, bracket[0]).when(above, bracket[1]).otherwise(value)
-    moved = F.greatest(F.count_if(below), F.count_if(above))
-    is_exact = (moved == 0) | (2 * moved < F.count(value))
-    missed = F.raise_error(f"The sketch of {name} missed the median")
-    return F.when(is_exact, F.median(clamped)).otherwise(missed)
+    def summarize(part: DataFrame) -> DataFrame:
+        return part.groupBy(key).agg(*(F.median(name).alias(name) for name in columns), *aggregates)
+
+    if is_small(rows):
+        return summarize(rows)
+    options = rows.sparkSession.conf
+    limit = large_group_rows or int(options.get(LARGE_GROUP_OPTION, str(LARGE_GROUP_ROWS)))
+    large = stage(rows.groupBy(key).agg(F.count("*").alias("_size")).where(F.col("_size") > limit))
+    if large.isEmpty():
+        return summarize(rows)
+    sized = spread_join(rows, large, key, "left")
+    of_small = summarize(sized.where(F.isnull("_size")))
+    crowded = stage(sized.where(F.isnotnull("_size")))
+
+    values = crowded.unpivot(key, list(columns), "column", "value").where("value IS NOT NULL")
+    medians = _narrowed(values, key, limit).groupBy(key).agg(*map(_weighted_median, columns))
+    others = crowded.groupBy(key).agg(F.max("_size").alias("_size"), *aggregates).drop("_size")
+    return of_small.unionByName(others.join(medians, key, "left"))
+
+
+def _weighted_median(name: str) -> Column:
+    value = F.when(F.col("column") == name, F.col("value"))
+    return F.percentile(value, 0.5, F.col("weight")).alias(name)
+
+
+def _narrowed(values: DataFrame, key: str, limit: int) -> DataFrame:
+    """Few rows per key and ``column`` whose ``value`` by ``weight`` has the same median."""
+    group, value = [key, "column"], F.col("value")
+    is_low, is_inside = value <= F.col("low"), (value > F.col("low")) & (value < F.col("high"))
+    ends, middles, n_inside = [], None, limit + 1
+    while n_inside > limit:
+        placed = spread_join(values, _brackets(values, group, middles), group, scatter_by="value")
+        counts = stage(
+            placed.groupBy(*group, "low", "high", "middle").agg(
+                F.when(_holds_middle(), F.count_if(is_low))
+                .otherwise(F.raise_error("A sketch missed the median"))
+                .alias("n_low"),
+                F.count_if(is_inside).alias("n_inside"),
+                F.count_if(~is_low & ~is_inside).alias("n_high"),
+            )
+        )
+        both_ends = F.stack(F.lit(2), "low", "n_low", "high", "n_high").alias("value", "weight")
+        ends.append(counts.select(*group, both_ends))
+        middles = counts.select(*group, (F.col("middle") - F.col("n_low")).alias("middle"))
+        spent, values = values, stage(placed.where(is_inside).select(values.columns))
+        release(spent)
+        n_inside = counts.agg(F.max("n_inside")).first()[0] or 0
+    return reduce(DataFrame.unionByName, ends, values.withColumn("weight", F.lit(1)))
+
+
+def _brackets(values: DataFrame, group: Sequence[str], middles: DataFrame | None) -> DataFrame:
+    """Each group's ``middle``, the median's place among ``values`` from 0, and values around it."""
+    fractions = F.expr(f"array({', '.join(f'{step / STEPS}D' for step in range(STEPS + 1))})")
+    sketches = values.groupBy(*group).agg(
+        F.count("*").alias("n"), F.percentile_approx("value", fractions, ACCURACY).alias("marks")
+    )
+    if middles is None:
+        sketches = sketches.withColumn("middle", (F.col("n") - 1) / 2)
+    else:
+        sketches = sketches.join(middles, list(group))
+
+    def mark(step: Column) -> Column:
+        return F.get("marks", F.least(F.greatest(step, F.lit(0)), F.lit(STEPS)).cast("int"))
+
+    low = mark(F.floor(F.floor("middle") / F.col("n") * STEPS) - 1)
+    high = mark(F.ceil((F.ceil("middle") + 1) / F.col("n") * STEPS) + 1)
+    return stage(sketches.select(*group, "middle", low.alias("low"), high.alias("high")))
+
+
+def _holds_middle() -> Column:
+    """Aggregate: the proof, from exact counts, that no middle value lies outside the bracket."""
+    value, none = F.col("value"), F.lit(0)
+    room_below = F.greatest(F.floor("middle"), none)
+    room_above = F.greatest(F.count("*") - 1 - F.ceil("middle"), none)
+    n_below, n_above = F.count_if(value < F.col("low")), F.count_if(value > F.col("high"))
+    return (n_below <= room_below) & (n_above <= room_above)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.columns import PERSON, STATE
-from orderloom.distributed.medians import group_medians
 from orderloom.functions.numbers import TOTAL, ratio, round_half_even, share, total, total_cents
 from orderloom.settings import DEFAULTS, Settings
 
@@ -32,6 +31,7 @@ KPI_METRICS = (
     "avg_clv_projected",
     "churn_window_days",
 )
+_AXES = ("lat", "lng")
 
 
 def sales_measures() -> list[Column]:
@@ -49,10 +49,16 @@ def sales_by_state(sales: DataFrame) -> DataFrame:
     return sales.groupBy(STATE).agg(*sales_measures()).withColumn("avg_order_value", order_value)
 
 
-def state_positions(located_sales: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each state's ``avg_lat`` and ``avg_lng``, which are medians over its staged sales."""
-    positions = group_medians(located_sales, STATE, ["lat", "lng"], *aggregates)
-    return positions.withColumnsRenamed({"lat": "avg_lat", "lng": "avg_lng"})
+def state_positions(located_sales: DataFrame, *summed: str) -> DataFrame:
+    """Each state's ``avg_lat`` and ``avg_lng``, the medians over its sales, and any ``summed``.
+
+    Sales lie at the positions of zip prefixes, so they are counted by position first, and a
+    state's median sees one weighted row per prefix however many sales it has.
+    """
+    sums = [F.sum(name).alias(name) for name in summed]
+    places = located_sales.groupBy(STATE, *_AXES).agg(F.count("*").alias("n_sales"), *sums)
+    medians = (F.percentile(axis, 0.5, F.col("n_sales")).alias(f"avg_{axis}") for axis in _AXES)
+    return places.groupBy(STATE).agg(*medians, *sums)
 
 
 def located_sales_by_state(located_sales: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def top_states(
 
 def map_points(located_sales: DataFrame) -> DataFrame:
     """Each state's median position and sales. States without a position are left out."""
-    points = state_positions(located_sales, F.sum("order_revenue").alias("total_sales"))
+    sales = located_sales.withColumnRenamed("order_revenue", "total_sales")
+    points = state_positions(sales, "total_sales")
     return money_as_double(points.where("avg_lat IS NOT NULL AND avg_lng IS NOT NULL"))
 
 

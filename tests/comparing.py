@@ -9,7 +9,6 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from orderloom.sources.schemas import EXPORT_COLUMNS
 from orderloom.sql_definitions import sql_definition
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -18,10 +17,9 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a statement over a folder."""
     with duckdb.connect() as database:
-        for name in EXPORT_COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = database.execute(statement)
         kinds = [(name, str(kind)) for name, kind, *_ in result.description]
         columns = [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind in kinds]

@@ -4,19 +4,21 @@ import random
 import statistics
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.distributed.components import connected_components
 from orderloom.distributed.jobs import run_together
 from orderloom.distributed.joins import hot_keys, narrow_lookup, spread_join
-from orderloom.distributed.medians import group_medians
+from orderloom.distributed.medians import LARGE_GROUP_OPTION, group_medians
 from orderloom.distributed.ranking import rank_rows, rows_at_ranks
 from orderloom.distributed.series import fill_gaps
 from orderloom.distributed.sizing import is_small
+from orderloom.registry import QUERIES
 from orderloom.sources.literals import literal_table
 from orderloom.sources.staging import stage
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_definition, assert_same_rows, defined_frame
 from tests.conftest import session_options
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
@@ -122,6 +124,22 @@ def test_medians_of_large_groups_are_exact(spark, broadcast_limit):
     assert sorted(map(tuple, actual)) == sorted(expected)
 
 
+def test_queries_are_exact_when_their_groups_count_as_large(spark, unruly_shop, at_scale):
+    def medians(rows, key):
+        groups = rows.dropna(subset=["lat", "lng"], how="all").groupby(key)
+        return [(name, *np.nanmedian(own[["lat", "lng"]], axis=0)) for name, own in groups]
+
+    names = ["zip_centroids", "geo_sales", "zip_point_spread"]
+    with session_options(spark, {LARGE_GROUP_OPTION: "20"}):
+        results = run_together(spark, lambda name: QUERIES[name](spark, unruly_shop), names)
+    zips = medians(defined_frame(unruly_shop, "address_points"), "geolocation_zip_code_prefix")
+    assert_same_rows(results["zip_centroids"].dropna().collect(), zips)
+    states = results["geo_sales"].select("customer_state", "avg_lat", "avg_lng").dropna()
+    sales = defined_frame(unruly_shop, "fact_orders").query("is_valid_sale")
+    assert_same_rows(states.collect(), medians(sales, "customer_state"))
+    assert_matches_definition(results["zip_point_spread"], unruly_shop, "zip_point_spread")
+
+
 def test_gaps_are_filled_within_each_group(spark):
     series = table(spark, [("a", 2, 5), ("a", 4, 7), ("b", 5, 1)], "name string, day int, n int")
     filled = fill_gaps(series, ["name"], "day", first=F.lit(1), last=F.lit(5), zero=["n"])
