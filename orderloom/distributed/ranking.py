@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderloom.distributed.sizing import is_small, sample_about
+from orderloom.sources.staging import stage
 
 ROWS_PER_SLICE = 10_000
 MIN_SLICES = 64
 MAX_SLICES = 16_384
+FINE_SLICES = 1_024
 SAMPLE_ROWS_PER_SLICE = 10
 
 
@@ -25,7 +27,8 @@ def rank_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> D
     a heavily tied value over many slices. Groups must be few, such as measures or months, since
     one offset per group and slice is broadcast. ``rows`` is scanned more than once: stage it.
     """
-    return _rank_slices(rows, groups, order, which=F.lit(True))
+    sliced = _with_slice(rows, [*groups, *order])
+    return _rank_slices(sliced, _slice_offsets(sliced, groups), groups, order)
 
 
 def rows_at_ranks(
@@ -43,8 +46,9 @@ def rows_at_ranks(
     if is_small(rows):
         ranked = _rank_whole_groups(rows, groups, order)
     else:
-        holds = F.exists(wanted, lambda rank: (rank - F.col("_offset")).between(1, F.col("_rows")))
-        ranked = _rank_slices(rows, groups, order, which=holds)
+        sliced = _with_slice(rows, [*groups, *order])
+        offsets = _slice_offsets(sliced, groups).where(F.exists(wanted, _slice_holds))
+        ranked = _rank_slices(sliced, offsets, groups, order)
     return (
         ranked.select("*", F.posexplode(wanted).alias("pick", "_wanted"))
         .where(F.col("rank") == F.col("_wanted"))
@@ -52,6 +56,39 @@ def rows_at_ranks(
     )
 
 
+def keys_near_ranks(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    ranks: Callable[[Column], Sequence[Column]],
+    tolerance: float,
+) -> DataFrame:
+    """As :func:`rows_at_ranks`, but a pick may lie a share ``tolerance`` of its group further on.
+
+    All rows are counted by slice. Where the counts prove a slice's last key near enough, that is
+    the pick and no row is shuffled; any other slice is ranked. Only ``groups``, ``order`` and
+    ``pick`` are returned.
+    """
+    sliced = _with_slice(rows, [*groups, *order], FINE_SLICES)
+    targets = stage(
+        _slice_offsets(sliced, groups)
+        .select("*", F.posexplode(F.array(*ranks(F.col("group_size")))).alias("pick", "rank"))
+        .where(_slice_holds(F.col("rank")))
+    )
+    is_near = F.col("_offset") + F.col("_rows") - F.col("rank") <= tolerance * F.col("group_size")
+    near = (
+        sliced.join(F.broadcast(targets.where(is_near)), [*groups, "_slice"])
+        .groupBy(*groups, "pick")
+        .agg(F.max(F.struct(*order)).alias("_last"))
+        .select(*groups, "_last.*", "pick")
+    )
+    far = targets.where(~is_near)
+    if far.isEmpty():
+        return near
+    ranked = _rank_slices(sliced, far.drop("pick", "rank").distinct(), groups, order)
+    return near.unionByName(ranked.join(F.broadcast(far), [*groups, "rank"]).select(near.columns))
+
+
 def top_rows(rows: DataFrame, k: int, order: Sequence[Column | str], *groups: str) -> DataFrame:
     """The first ``k`` rows overall or per group, numbered in ``position``.
 
@@ -70,23 +107,28 @@ def _rank_whole_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[s
 
 
 def _rank_slices(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], which: Column
+    sliced: DataFrame, offsets: DataFrame, groups: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Rank the rows of the slices whose offsets meet the condition ``which``."""
-    sliced = _with_slice(rows, [*groups, *order])
-    offsets = _slice_offsets(sliced, groups).where(which)
+    """Rank the rows of the slices that ``offsets`` lists."""
     place = F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy(*order))
     placed = sliced.join(F.broadcast(offsets), [*groups, "_slice"])
-    return placed.select(*rows.columns, (F.col("_offset") + place).alias("rank"), "group_size")
+    rank = (F.col("_offset") + place).alias("rank")
+    return placed.select(*sliced.columns, rank, "group_size").drop("_slice")
+
 
+def _slice_holds(rank: Column) -> Column:
+    return (rank - F.col("_offset")).between(1, F.col("_rows"))
 
-def _with_slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
+
+def _with_slice(
+    rows: DataFrame, sort_columns: Sequence[str], min_slices: int = MIN_SLICES
+) -> DataFrame:
     """Add ``_slice``, a number that never falls along the sort order.
 
     It is a binary search with one projection per step, which keeps it in generated code.
     """
     sliced = rows.withColumns({"_key": F.struct(*sort_columns), "_slice": F.lit(0)})
-    starts = _slice_starts(sliced.select("_key"))
+    starts = _slice_starts(sliced.select("_key"), min_slices)
     keys = ArrayType(sliced.schema["_key"].dataType)
     stride = len(starts)
     while stride > 1:
@@ -97,13 +139,13 @@ def _with_slice(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
     return sliced.drop("_key")
 
 
-def _slice_starts(keys: DataFrame) -> list[str]:
+def _slice_starts(keys: DataFrame, min_slices: int) -> list[str]:
     """A power of two of evenly spaced keys, in order and as JSON; none for no rows.
 
     The sample that they come from is bounded by ``MAX_SLICES``, however many rows there are.
     """
     n_rows = keys.count()
-    n_slices = min(max(2 ** (n_rows // ROWS_PER_SLICE).bit_length(), MIN_SLICES), MAX_SLICES)
+    n_slices = min(max(2 ** (n_rows // ROWS_PER_SLICE).bit_length(), min_slices), MAX_SLICES)
     sample = sample_about(keys, SAMPLE_ROWS_PER_SLICE * n_slices, n_rows)
     in_order = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
     evenly_spaced = F.transform(

@@ -10,14 +10,13 @@ from orderloom.operators.locations import address_points
 from orderloom.operators.scoring import MEASURES, apply_cuts, quintile_cuts
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
-from orderloom.sources.exports import ExportFolder
 from orderloom.sources.staging import stage
 
 # A sketch of accuracy A is off by at most 1 / A of the rows.
 POSITION_ACCURACY = 400
 ORDER_VALUE_ACCURACY = 2_000
-# Cuts from this many buyers have a standard error of 0.11% of the ranks; 1% is nine of those.
-PANEL_BUYERS = 200_000
+# The share of all buyers by which a cut between two scores may be off.
+RANK_TOLERANCE = 0.01
 
 
 def sketched_positions(points: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def approx_zip_centroids(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A near-median position per zip prefix, from a single scan."""
-    geolocation = ExportFolder(spark, data_dir)["geolocation"]
+    geolocation = Mart.open(spark, data_dir, settings).exports["geolocation"]
     return sketched_positions(address_points(geolocation, settings))
 
 
@@ -54,15 +53,13 @@ def approx_order_value_percentiles(
     return order_value_percentiles(Mart.open(spark, data_dir, settings).sales)
 
 
-def with_estimated_scores(metrics: DataFrame, panel_buyers: int = PANEL_BUYERS) -> DataFrame:
-    """Score every buyer of the staged metrics against the quintile cuts of a random panel.
+def with_estimated_scores(metrics: DataFrame, tolerance: float = RANK_TOLERANCE) -> DataFrame:
+    """Score the staged metrics against cuts that counts of all buyers prove within ``tolerance``.
 
     A cut is a value and a person id. A sketch of the values alone could not split the four in
-    five buyers who share a frequency of 1. The panel is drawn by hash, so runs agree.
+    five buyers who share a frequency of 1.
     """
-    fraction = panel_buyers / max(metrics.count(), 1)
-    panel = stage(metrics.where(F.abs(F.xxhash64(PERSON) / 2.0**63) <= fraction))
-    return apply_cuts(metrics, as_literal(quintile_cuts(panel)))
+    return apply_cuts(metrics, as_literal(quintile_cuts(metrics, tolerance=tolerance)))
 
 
 def approx_rfm_scores(

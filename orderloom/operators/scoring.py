@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.columns import PERSON, SEGMENT
-from orderloom.distributed.ranking import rank_rows, rows_at_ranks
+from orderloom.distributed.ranking import keys_near_ranks, rank_rows, rows_at_ranks
 from orderloom.distributed.sizing import as_literal
 from orderloom.functions.numbers import TOTAL
 from orderloom.functions.rfm import QUINTILES, quintile, quintile_ends, segment_label
@@ -27,11 +27,13 @@ def with_scores(metrics: DataFrame) -> DataFrame:
     return apply_cuts(metrics, as_literal(quintile_cuts(metrics)))
 
 
-def quintile_cuts(metrics: DataFrame, *groups: str) -> DataFrame:
-    """One row per group with ``cuts``: the value and person that end each fifth of each measure."""
-    ends = rows_at_ranks(
-        _by_measure(metrics, *groups), [*groups, "measure"], ["value", PERSON], quintile_ends
-    )
+def quintile_cuts(metrics: DataFrame, *groups: str, tolerance: float = 0.0) -> DataFrame:
+    """One row per group with ``cuts``: the value and person that end each fifth of each measure.
+
+    With a ``tolerance``, a cut may come up to that share of the buyers too late.
+    """
+    ranking = _by_measure(metrics, *groups), [*groups, "measure"], ["value", PERSON], quintile_ends
+    ends = keys_near_ranks(*ranking, tolerance) if tolerance else rows_at_ranks(*ranking)
     cut = F.struct("measure", "pick", F.struct("value", PERSON).alias("key"))
     return ends.groupBy(*groups).agg(F.sort_array(F.collect_list(cut))["key"].alias("cuts"))
 

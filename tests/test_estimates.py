@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from orderloom.columns import MONTH, PERSON, STATE, ZIP_PREFIX
 from orderloom.estimates.buyers import approx_active_customers, approx_unique_customers
 from orderloom.estimates.quantiles import (
-    PANEL_BUYERS,
     approx_order_value_percentiles,
     approx_rfm_scores,
     approx_zip_centroids,
@@ -59,28 +58,36 @@ def test_order_value_percentiles(spark, shop):
             assert_near_rank(estimate, groups[state].order_revenue, fraction, 0.002)
 
 
-def test_scores_are_exact_when_the_panel_holds_everyone(spark, shop):
-    scored = approx_rfm_scores(spark, shop)
-    expected = defined_frame(shop, "dim_customers_rfm")[scored.columns]
-    assert_same_rows(scored.collect(), expected.itertuples(index=False))
+def test_each_estimated_score_is_the_exact_score_of_a_nearby_rank(spark, shop):
+    exact = defined_frame(shop, "rfm_scores").set_index(PERSON)
+    estimated = approx_rfm_scores(spark, shop).toPandas().set_index(PERSON)
+    assert sorted(estimated.index) == sorted(exact.index)
+    places, reach = np.arange(len(exact)), len(exact) // 100
+    for score, measure in {"R_score": "recency", "F_score": "frequency", "M_score": "monetary"}.items():
+        ranking = exact.sort_values(f"{measure}_rank")[score]
+        own, earlier = ranking.to_numpy(), ranking.to_numpy()[np.maximum(places - reach, 0)]
+        given = estimated[score][ranking.index].to_numpy()
+        assert ((given == own) | (given == earlier)).all()
+        assert list(given) == sorted(given, reverse=score == "R_score")
 
 
-def test_scores_from_a_panel_cut_within_one_percent(spark):
-    n_buyers = 3 * PANEL_BUYERS
+@pytest.mark.parametrize("tolerance", [0.01, 0.001], ids=["slice_edges", "refined_slices"])
+def test_cuts_among_many_tied_buyers_keep_their_tolerance(spark, tolerance):
+    n_buyers = 600_000
     metrics = spark.range(n_buyers).select(
         F.format_string("%09d", "id").alias(PERSON),
         F.floor(F.col("id") / 1_000).alias("recency_days"),
         F.lit(1).alias("frequency"),
         F.col("id").alias("monetary"),
     )
-    scores = with_estimated_scores(metrics).withColumn("R_score", 6 - F.col("R_score"))
+    scores = with_estimated_scores(metrics, tolerance).withColumn("R_score", 6 - F.col("R_score"))
     ranks = scores.unpivot("monetary", ["R_score", "F_score", "M_score"], "measure", "fifth")
     fifths = ranks.groupBy("measure", "fifth")
     rows = fifths.agg(F.min("monetary"), F.max("monetary"), F.count("*")).collect()
     assert len(rows) == 15
     for _, fifth, lowest, highest, count in rows:
         assert highest - lowest + 1 == count
-        assert highest / n_buyers == pytest.approx(fifth / 5, abs=0.01)
+        assert highest / n_buyers == pytest.approx(fifth / 5, abs=tolerance)
 
 
 def test_distinct_buyers_for_every_mix(spark, shop, tmp_path):
