@@ -11,13 +11,21 @@ from pyspark.sql import DataFrame
 from orderloom.plans.batch import create_views, read_tables, run_batch
 from orderloom.registry import QUERIES, STREAMS
 from orderloom.session import build_session
-from orderloom.settings import Settings
+from orderloom.settings import HOME_RULES, Settings
 from orderloom.sources.filesystem import exists
 from orderloom.sources.sinks import FORMATS, write_table
 
 log = logging.getLogger(__name__)
 
-_SETTINGS = ("churn_window_days", "valid_statuses", "snapshot", "lifespan_years")
+_SETTINGS = (
+    "churn_window_days",
+    "valid_statuses",
+    "snapshot",
+    "lifespan_years",
+    "time_formats",
+    "home_rule",
+    "multiline_csv",
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -101,6 +109,13 @@ def _parser() -> argparse.ArgumentParser:
     exports.add_argument("--valid-statuses", type=_comma_separated, metavar="A,B")
     exports.add_argument("--snapshot", type=datetime.fromisoformat, metavar="TIME")
     exports.add_argument("--lifespan-years", type=float, metavar="YEARS")
+    exports.add_argument("--time-formats", type=_comma_separated, metavar="A,B")
+    exports.add_argument("--home-rule", choices=HOME_RULES)
+    exports.add_argument(
+        "--multiline-csv",
+        action=argparse.BooleanOptionalAction,
+        help="whether fields may hold line breaks; if not, large files are read in parallel",
+    )
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--output-dir", required=True, help="folder of the stored tables")
     formats = argparse.ArgumentParser(add_help=False)

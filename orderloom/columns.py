@@ -7,4 +7,6 @@ MONTH = "order_year_month"
 STATE = "customer_state"
 CITY = "customer_city"
 SEGMENT = "RFM_segment"
+# Where a row stands in its export: it sorts by file, and then by place in the file.
+SOURCE_POSITION = "source_position"
 ZIP_PREFIX = "geolocation_zip_code_prefix"

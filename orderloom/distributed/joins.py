@@ -1,7 +1,7 @@
 """Joins that keep a dominant key, such as a trade account, out of a single task."""
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
@@ -26,18 +26,30 @@ def hot_keys(table: DataFrame, key: str) -> HotKeys:
     It scans one column, so give it a stored table and not the output of a long plan. The answer
     comes from a sample; it only steers how a join is balanced, never what the join returns.
     """
+    return hot_keys_by_column(table, [key], table.count)[key]
+
+
+def hot_keys_by_column(
+    table: DataFrame, keys: Sequence[str], count_rows: Callable[[], int]
+) -> dict[str, HotKeys]:
+    """:func:`hot_keys` of several columns from one sample, for a caller that knows the row count."""
     if is_small(table):
-        return NO_HOT_KEYS
+        return dict.fromkeys(keys, NO_HOT_KEYS)
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_share = max(0.5 / partitions, MIN_HOT_SHARE)
-    n_rows = table.count()
+    n_rows = count_rows()
     n_sampled = min(n_rows, math.ceil(SAMPLE_ROWS_PER_HOT_KEY / hot_share))
-    counts = sample_about(table.select(key), n_sampled, n_rows).groupBy(key).count()
-    hot = counts.where(F.col("count") > max(hot_share * n_sampled, 1)).collect()
-    return {
-        value: math.ceil(SALTS_PER_PARTITION * partitions * count / n_sampled)
-        for value, count in sorted(hot, key=lambda row: -row["count"])
-    }
+    sample = sample_about(table.select(*keys), n_sampled, n_rows)
+    counts = sample.groupingSets([[key] for key in keys], *keys).agg(
+        F.array(*map(F.grouping, keys)).alias("_left_out"), F.count("*").alias("_count")
+    )
+    hot = counts.where(F.col("_count") > max(hot_share * n_sampled, 1)).collect()
+    salts = {key: {} for key in keys}
+    for *values, left_out, count in sorted(hot, key=lambda row: -row["_count"]):
+        place = left_out.index(0)
+        share = count / n_sampled
+        salts[keys[place]][values[place]] = math.ceil(SALTS_PER_PARTITION * partitions * share)
+    return salts
 
 
 def spread_join(

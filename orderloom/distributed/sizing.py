@@ -22,11 +22,6 @@ def will_be_broadcast(table: DataFrame) -> bool:
     return estimate <= _sql_options(table).autoBroadcastJoinThreshold()
 
 
-def fits_one_task(table: DataFrame) -> bool:
-    """Whether all that ``table`` reads is no more than Spark gives to one scanning task."""
-    return _input_bytes(table) <= _sql_options(table).filesMaxPartitionBytes()
-
-
 def _sql_options(table: DataFrame):
     return table.sparkSession._jsparkSession.sessionState().conf()
 

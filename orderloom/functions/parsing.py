@@ -1,28 +1,70 @@
 """Lenient readers for the times, amounts, zips and coordinates of the raw exports."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT = "decimal(18,2)"
+AMOUNT = "decimal(19,2)"
+AMOUNT_LIMIT = 10**16
 
 # Spark's casts accept more than the exports mean, such as a bare year or non-ASCII digits.
 _TIME_TEXT = r"\A\s*(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\s*\z"
+_TIME_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _PLAIN_AMOUNT_TEXT = rf"\A\s*{_NUMBER}\s*\z"
 _EXPONENT_AMOUNT_TEXT = rf"\A\s*{_NUMBER}[eE][+-]?\d+\s*\z"
 
 
-def parse_time(column: str) -> Column:
-    """Read a year-first date or time as wall-clock time in whole seconds; null if unreadable."""
+def parse_time(column: str, formats: Sequence[str] = ()) -> Column:
+    """Read wall-clock time in whole seconds; null if unreadable.
+
+    Text is read by the first of ``formats`` that fits, or without any as a year-first date or time.
+    A column that already has a time type needs no format.
+    """
     text = F.col(column).cast("string")
     whole_seconds = F.substring_index(text, ".", 1)
-    return F.when(text.rlike(_TIME_TEXT), whole_seconds.try_cast("timestamp_ntz"))
+    year_first = F.when(text.rlike(_TIME_TEXT), whole_seconds.try_cast("timestamp_ntz"))
+    if not formats:
+        return year_first
+    declared = F.coalesce(*(_read_as(text, form) for form in formats))
+    return F.when(F.typeof(column) == "string", declared).otherwise(year_first)
+
+
+def fitting_format(column: str, formats: Sequence[str]) -> Column:
+    """The number, from 1, of the first format that reads the text; null if none does."""
+    text = F.col(column).cast("string")
+    numbers = (F.when(_read_as(text, form).isNotNull(), n) for n, form in enumerate(formats, 1))
+    return F.coalesce(*numbers)
+
+
+def _read_as(text: Column, form: str) -> Column:
+    """Text of exactly this shape as a time. All but the ``_TIME_FIELDS`` stands for itself.
+
+    Spark's own patterns ignore case, and raise an error for text that an older parser accepted.
+    """
+    pieces = re.split(f"({'|'.join(_TIME_FIELDS)})", form.replace("'", ""))
+    fields = pieces[1::2]
+    if len(set(fields)) < len(fields) or not set(_TIME_FIELDS[:3]) <= set(fields):
+        raise ValueError(f"The time format {form!r} needs yyyy, MM and dd, and no field twice")
+    shape = "".join(rf"(\d{{{len(p)}}})" if p in fields else rf"\Q{p}\E" for p in pieces if p)
+    groups = [f"${fields.index(name) + 1}" if name in fields else "00" for name in _TIME_FIELDS]
+    pattern = rf"\A\s*{shape}\s*\z"
+    year_first = F.regexp_replace(text, pattern, "{}-{}-{} {}:{}:{}".format(*groups))
+    fits = text.rlike(pattern) & ~year_first.startswith("0000")
+    return F.when(fits, year_first.try_cast("timestamp_ntz"))
 
 
 def parse_amount(column: str) -> Column:
     """Read a decimal number as cents, halves away from zero; null if unreadable or too large."""
     text = F.col(column).cast("string")
-    cents = text.try_cast(AMOUNT)
+    rounded = text.try_cast(AMOUNT)
+    # Only nines round up to the limit from below it; any other text must fit one digit less.
+    may_round_up = text.contains("9" * 9) & text.rlike(r"\A[^1-9]*9")
+    cents = F.when(may_round_up & (F.abs(rounded) == AMOUNT_LIMIT), rounded).otherwise(
+        text.try_cast("decimal(18,2)")
+    )
     # Rescaling a value like 1e-999999999 as a decimal would stall the task.
     vanishing = F.abs(text.try_cast("double")) < 0.001
     return F.when(text.rlike(_PLAIN_AMOUNT_TEXT), cents).when(

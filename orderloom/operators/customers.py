@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.columns import CITY, PERSON, PURCHASED_AT, SEGMENT, STATE
+from orderloom.columns import CITY, PERSON, PURCHASED_AT, SEGMENT, SOURCE_POSITION, STATE
 from orderloom.functions.dates import day_number, whole_days
 from orderloom.functions.numbers import TOTAL, ratio, round_half_even, total
 from orderloom.functions.rfm import is_churned, value_if_active
-from orderloom.settings import DEFAULTS, Settings
+from orderloom.settings import DEFAULTS, SOURCE_ORDER, Settings
 
 # The columns of the customer table, grouped by the step that adds them.
 TOTAL_COLUMNS = {
@@ -49,6 +49,15 @@ def earliest_sale(*columns: Column | str, by: str = PURCHASED_AT) -> Column:
     return F.min(F.struct(by, "order_id", *columns))
 
 
+def home_order(sales: DataFrame, settings: Settings) -> str:
+    """The column whose lowest value marks a buyer's home sale under ``settings.home_rule``."""
+    if settings.home_rule != SOURCE_ORDER:
+        return PURCHASED_AT
+    if SOURCE_POSITION not in sales.columns:
+        raise ValueError("Only the files of an export have a source order; updates and streams do not")
+    return SOURCE_POSITION
+
+
 def customer_totals(
     sales: DataFrame, home: Sequence[str] = (STATE, CITY), home_by: str = PURCHASED_AT
 ) -> DataFrame:

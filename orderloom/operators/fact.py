@@ -7,7 +7,7 @@ customer record exists twice, has two rows. The ``quality`` package measures tha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.columns import CITY, PURCHASED_AT, STATE
+from orderloom.columns import CITY, PURCHASED_AT, SOURCE_POSITION, STATE
 from orderloom.distributed.joins import NO_HOT_KEYS, HotKeys, spread_join
 from orderloom.functions.numbers import TOTAL
 from orderloom.settings import DEFAULTS, Settings
@@ -42,20 +42,24 @@ def with_customers(
 ) -> DataFrame:
     """Add each order's person and place. Without a customer, the person is null.
 
+    If both sides have a ``SOURCE_POSITION``, the result's goes by the order and then the record.
+
     Args:
         busy_customers: Ids with very many orders, if they are already known.
         repeated_customers: Ids with very many customer records.
     """
     joined = spread_join(
         orders,
-        customers,
+        customers.withColumnRenamed(SOURCE_POSITION, "_record_position"),
         "customer_id",
         "left",
         hot_left=busy_customers,
         hot_right=repeated_customers,
         scatter_by=PURCHASED_AT,
     )
-    return joined.fillna(settings.unknown_label, [CITY, STATE])
+    if SOURCE_POSITION in orders.columns:
+        joined = joined.withColumn(SOURCE_POSITION, F.struct(SOURCE_POSITION, "_record_position"))
+    return joined.drop("_record_position").fillna(settings.unknown_label, [CITY, STATE])
 
 
 def with_revenue(

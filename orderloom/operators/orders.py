@@ -35,10 +35,10 @@ def is_valid_sale(settings: Settings) -> Column:
     return F.coalesce(F.col("order_status").isin(*settings.valid_statuses), F.lit(False))
 
 
-def parse_orders(raw_orders: DataFrame) -> DataFrame:
+def parse_orders(raw_orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Parse the order times, and drop the rows that have no readable purchase time."""
     times = [name for name in ORDER_TIME_COLUMNS if name in raw_orders.columns]
-    parsed = raw_orders.withColumns({name: parse_time(name) for name in times})
+    parsed = raw_orders.withColumns({name: parse_time(name, settings.time_formats) for name in times})
     return parsed.where(F.col(PURCHASED_AT).isNotNull())
 
 
@@ -66,7 +66,8 @@ def one_row_per_order(orders: DataFrame, *columns: str) -> DataFrame:
 
 def profile_orders(raw_orders: DataFrame, settings: Settings = DEFAULTS) -> OrderProfile:
     """Count the rows that cleaning drops, and find the span of the sales."""
-    times = raw_orders.select("order_status", parse_time(PURCHASED_AT).alias(PURCHASED_AT))
+    purchased_at = parse_time(PURCHASED_AT, settings.time_formats).alias(PURCHASED_AT)
+    times = raw_orders.select("order_status", purchased_at)
     sold_at = F.when(is_valid_sale(settings), F.col(PURCHASED_AT))
     (row,) = times.agg(
         F.count("*"), F.count_if(F.isnull(PURCHASED_AT)), F.min(sold_at), F.max(sold_at)

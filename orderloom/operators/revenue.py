@@ -1,6 +1,6 @@
 """One revenue figure per order, reconciled from its items and its payments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import total
@@ -16,6 +16,16 @@ REVENUE_COLUMNS = (
 )
 
 
+def total_items(items: DataFrame) -> DataFrame:
+    """``items_total``, ``freight_total`` and ``n_items`` of each order that has items."""
+    return _item_entries(items).groupBy("order_id").agg(*_item_sums())
+
+
+def total_payments(payments: DataFrame) -> DataFrame:
+    """``payment_revenue``, net of refunds, of each order that has payments."""
+    return _payment_entries(payments).groupBy("order_id").agg(_payment_sum())
+
+
 def reconcile_revenue(items: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order on either side: what was paid if that is positive, else price plus freight.
 
@@ -23,21 +33,38 @@ def reconcile_revenue(items: DataFrame, payments: DataFrame) -> DataFrame:
     rows and works on streams too. Besides ``REVENUE_COLUMNS`` the result has ``n_item_rows`` and
     ``n_payment_rows``.
     """
-    item_entries = items.select(
-        "order_id",
-        "order_item_id",
-        amount_or_zero("price").alias("price"),
-        amount_or_zero("freight_value").alias("freight"),
-    )
-    payment_entries = payments.select("order_id", amount_or_zero("payment_value").alias("paid"))
-    ledger = item_entries.unionByName(payment_entries, allowMissingColumns=True)
+    ledger = _item_entries(items).unionByName(_payment_entries(payments), allowMissingColumns=True)
     totals = ledger.groupBy("order_id").agg(
-        total("price").alias("items_total"),
-        total("freight").alias("freight_total"),
-        F.count("order_item_id").alias("n_items"),
-        total("paid").alias("payment_revenue"),
+        *_item_sums(),
+        _payment_sum(),
         F.count("price").alias("n_item_rows"),
         F.count("paid").alias("n_payment_rows"),
     )
+    return with_order_revenue(totals)
+
+
+def with_order_revenue(totals: DataFrame) -> DataFrame:
+    """Add ``order_revenue`` to each order's item, freight and payment totals."""
     paid, billed = F.col("payment_revenue"), F.col("items_total") + F.col("freight_total")
     return totals.withColumn("order_revenue", F.when(paid > 0, paid).otherwise(billed))
+
+
+def _item_entries(items: DataFrame) -> DataFrame:
+    price, freight = amount_or_zero("price"), amount_or_zero("freight_value")
+    return items.select("order_id", "order_item_id", price.alias("price"), freight.alias("freight"))
+
+
+def _payment_entries(payments: DataFrame) -> DataFrame:
+    return payments.select("order_id", amount_or_zero("payment_value").alias("paid"))
+
+
+def _item_sums() -> list[Column]:
+    return [
+        total("price").alias("items_total"),
+        total("freight").alias("freight_total"),
+        F.count("order_item_id").alias("n_items"),
+    ]
+
+
+def _payment_sum() -> Column:
+    return total("paid").alias("payment_revenue")

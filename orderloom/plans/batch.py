@@ -7,19 +7,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.distributed.jobs import run_together
-from orderloom.plans.mart import REPORTING_TABLES, Mart, in_publishing_order
+from orderloom.plans.mart import (
+    REPORTING_TABLES,
+    SUMMARY_TABLES,
+    Mart,
+    partition_columns,
+    publishing_order,
+)
 from orderloom.settings import DEFAULTS, Settings
-from orderloom.sources.csv_files import read_csv
+from orderloom.sources.csv_files import read_csv, write_csv_file
 from orderloom.sources.exports import ExportFolder, batch_inputs
 from orderloom.sources.literals import literal_table
+from orderloom.sources.schemas import REQUIRED_EXPORTS, as_ddl
 from orderloom.sources.sinks import write_table
 from orderloom.sources.staging import stage, work_path
 
 log = logging.getLogger(__name__)
 
-# Staged like the two large tables, so that counting and querying them computes nothing again.
-_SUMMARIES = ("cohort_table", "geo_sales", "kpi_summary")
-
 # A shorter churn window, and only orders that have left the warehouse.
 STRICT_SETTINGS = Settings(churn_window_days=90, valid_statuses=("delivered", "shipped"))
 
@@ -51,8 +55,10 @@ def run_batch(
     file_format: str = "csv",
     file_names: Mapping[str, str] | None = None,
 ) -> BatchResult:
-    """Build the five reporting tables and write each to its own folder under ``output_dir``.
+    """Build the five reporting tables and write each under its name in ``output_dir``.
 
+    A table is a folder of parts, but in CSV each of the three small ones is one file,
+    ``<name>.csv``, that a dashboard can stay bound to. The Parquet fact has a folder per month.
     Every table replaces its earlier output, so a stopped run is repaired by running it again.
 
     Args:
@@ -61,19 +67,25 @@ def run_batch(
 
     Raises:
         FileNotFoundError: A required export is missing. Nothing has been written then.
+        ValueError: An export lacks a needed column. Nothing has been written then either.
     """
-    exports = ExportFolder(spark, data_dir, file_names)
+    exports = ExportFolder(spark, data_dir, file_names, multiline_csv=settings.multiline_csv)
     exports.check_required()
-    rows_loaded = run_together(spark, lambda name: exports[name].count(), batch_inputs(exports))
+
+    def load(name: str) -> int:
+        return (exports[name] if name in REQUIRED_EXPORTS else exports.scan(name)).count()
+
+    rows_loaded = run_together(spark, load, batch_inputs(exports))
     log.info("Loaded rows: %s", rows_loaded)
 
     mart = Mart(exports, settings).stage_fact().stage_buyers()
     mart.profile.report_dropped()
     tables = {name: mart.table(name) for name in REPORTING_TABLES}
-    tables |= run_together(spark, lambda name: stage(tables[name]), _SUMMARIES)
+    # Staged like the two large tables, so that counting and querying them computes nothing again.
+    tables |= run_together(spark, lambda name: stage(tables[name]), SUMMARY_TABLES)
 
     def write(name: str) -> int:
-        write_table(in_publishing_order(name, tables[name]), f"{output_dir}/{name}", file_format)
+        write_reporting_table(name, tables[name], output_dir, file_format)
         return tables[name].count()
 
     rows_written = run_together(spark, write, tables)
@@ -81,16 +93,35 @@ def run_batch(
     return BatchResult(tables, rows_loaded, mart.profile.n_undated, rows_written)
 
 
+def table_path(output_dir: str, name: str, file_format: str) -> str:
+    """The file or folder of a reporting table."""
+    is_one_file = file_format == "csv" and name in SUMMARY_TABLES
+    return f"{output_dir}/{name}.csv" if is_one_file else f"{output_dir}/{name}"
+
+
+def write_reporting_table(name: str, table: DataFrame, output_dir: str, file_format: str) -> None:
+    """Write one of the five tables to its :func:`table_path`, in place of earlier output."""
+    path = table_path(output_dir, name, file_format)
+    if name not in SUMMARY_TABLES:
+        write_table(table, path, file_format, partition_columns(name))
+    elif file_format == "csv":
+        write_csv_file(table, path, publishing_order(name))
+    else:
+        write_table(table.orderBy(publishing_order(name)), path, file_format)
+
+
 def read_tables(
     spark: SparkSession, output_dir: str, file_format: str = "csv"
 ) -> dict[str, DataFrame]:
     """The five tables that an earlier run wrote, with their types, for reports and SQL."""
-    if file_format == "parquet":
-        return {name: spark.read.parquet(f"{output_dir}/{name}") for name in REPORTING_TABLES}
-    return {
-        name: read_csv(spark, f"{output_dir}/{name}", columns, missing_tokens=())
-        for name, columns in REPORTING_TABLES.items()
-    }
+
+    def read(name: str, columns: Mapping[str, str]) -> DataFrame:
+        path = table_path(output_dir, name, file_format)
+        if file_format == "parquet":
+            return spark.read.schema(as_ddl(columns)).parquet(path).select(*columns)
+        return read_csv(spark, path, columns, missing_tokens=())
+
+    return {name: read(name, columns) for name, columns in REPORTING_TABLES.items()}
 
 
 def create_views(tables: Mapping[str, DataFrame]) -> None:

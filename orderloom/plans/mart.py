@@ -10,11 +10,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.columns import CITY, MONTH, PERSON, PURCHASED_AT, STATE
-from orderloom.distributed.joins import HotKeys, hot_keys, narrow_lookup
+from orderloom.columns import CITY, MONTH, PERSON, PURCHASED_AT, SOURCE_POSITION, STATE
+from orderloom.distributed.joins import HotKeys, hot_keys, hot_keys_by_column, narrow_lookup
 from orderloom.functions.dates import wall_clock
 from orderloom.operators.cohorts import COHORT_COLUMNS, cohort_table
-from orderloom.operators.customers import CUSTOMER_COLUMNS, customer_totals, identified, with_values
+from orderloom.operators.customers import (
+    CUSTOMER_COLUMNS,
+    customer_totals,
+    home_order,
+    identified,
+    with_values,
+)
 from orderloom.operators.fact import FACT_COLUMNS, with_customers, with_revenue
 from orderloom.operators.locations import address_points, locate_customers, median_positions
 from orderloom.operators.orders import OrderProfile, label_orders, parse_orders, profile_orders
@@ -22,14 +28,15 @@ from orderloom.operators.revenue import reconcile_revenue
 from orderloom.operators.scoring import with_scores
 from orderloom.operators.summaries import (
     KPI_COLUMNS,
+    KPI_METRICS,
     STATE_COLUMNS,
     kpi_table,
     located_sales_by_state,
     with_state_churn,
 )
-from orderloom.settings import DEFAULTS, Settings
+from orderloom.settings import DEFAULTS, SOURCE_ORDER, Settings
 from orderloom.sources.exports import ExportFolder
-from orderloom.sources.staging import stage
+from orderloom.sources.staging import release, stage
 
 log = logging.getLogger(__name__)
 
@@ -40,17 +47,32 @@ REPORTING_TABLES = {
     "geo_sales": STATE_COLUMNS,
     "kpi_summary": KPI_COLUMNS,
 }
+# The tables whose size the calendar or the number of states bounds.
+SUMMARY_TABLES = ("cohort_table", "geo_sales", "kpi_summary")
 _DATE_PARTS = (MONTH, "order_year", "order_month")
 _SALE_COLUMNS = ("order_id", PERSON, PURCHASED_AT, *_DATE_PARTS, "order_revenue", STATE, CITY)
 
 
-def in_publishing_order(name: str, table: DataFrame) -> DataFrame:
-    """Sort the reporting tables that people read from top to bottom."""
-    if name == "cohort_table":
-        return table.orderBy("cohort_month", "cohort_index")
-    if name == "geo_sales":
-        return table.orderBy(F.desc("total_sales"), STATE)
-    return table
+def publishing_order(name: str) -> list[Column]:
+    """The order of the rows in one of the ``SUMMARY_TABLES``, which people read top to bottom."""
+    match name:
+        case "cohort_table":
+            return [F.col("cohort_month"), F.col("cohort_index")]
+        case "geo_sales":
+            return [F.desc("total_sales"), F.col(STATE)]
+        case "kpi_summary":
+            return [F.array_position(F.lit(list(KPI_METRICS)), F.col("metric"))]
+    raise KeyError(name)
+
+
+def partition_columns(name: str) -> tuple[str, ...]:
+    """What a reporting table is stored by in Parquet: the fact by month, to be read one at a time."""
+    return (MONTH,) if name == "fact_orders" else ()
+
+
+def _stage_columns(rows: DataFrame, *names: str) -> DataFrame:
+    """Stage some columns of order rows, and their source position if they have one."""
+    return stage(rows.select(*names, *{SOURCE_POSITION}.intersection(rows.columns)))
 
 
 class Mart:
@@ -79,7 +101,7 @@ class Mart:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Self:
         """The mart of the Parquet or CSV exports in a folder."""
-        return cls(ExportFolder(spark, data_dir), settings)
+        return cls(ExportFolder(spark, data_dir, multiline_csv=settings.multiline_csv), settings)
 
     @classmethod
     def from_fact(cls, fact: DataFrame, settings: Settings = DEFAULTS) -> Self:
@@ -99,22 +121,23 @@ class Mart:
         """
         stored = self._stored_sales
         if located and (stored is None or "lat" not in stored.columns):
-            sales = self.fact.where("is_valid_sale")
-            self._stored_sales = stage(sales.select(*_SALE_COLUMNS, "lat", "lng"))
+            sales = self._with_lookups(self.valid_orders, self._located_records())
+            self._stored_sales = _stage_columns(sales, *_SALE_COLUMNS, "lat", "lng")
         elif stored is None:
-            self._stored_sales = stage(self.sales.select(*_SALE_COLUMNS))
+            self._stored_sales = _stage_columns(self.sales, *_SALE_COLUMNS)
         return self
 
     def stage_fact(self) -> Self:
         """Compute the fact once, for all later uses of it and of the sales."""
         if self._stored_fact is None:
-            self._store_fact(stage(self.fact))
+            rows = self._with_lookups(self.orders, self._located_records())
+            self._store_fact(_stage_columns(rows, *FACT_COLUMNS))
         return self
 
     def stage_buyers(self) -> Self:
         """Total the sales by buyer once, for all later uses of the customer tables."""
         if self._stored_totals is None:
-            self._stored_totals = stage(customer_totals(self.sales))
+            self._stored_totals = stage(self._totals())
         return self
 
     def stage_revenue(self) -> Self:
@@ -126,6 +149,16 @@ class Mart:
         """The mart of other order rows, such as a micro-batch, with this mart's lookups."""
         return _OrderBatch(self, raw_orders)
 
+    def with_lookups(self, records: DataFrame, revenue: DataFrame) -> "Mart":
+        """A mart for :meth:`for_orders` with these positions, but other customers and revenue."""
+        mart = Mart({"shop_customers": records}, self.settings)
+        mart.revenue, mart.centroids = revenue, self.centroids
+        return mart
+
+    def release(self) -> None:
+        """Free the tables that the mart has staged. It must not be used afterwards."""
+        release(*(held for held in vars(self).values() if isinstance(held, DataFrame)))
+
     @cached_property
     def profile(self) -> OrderProfile:
         """Row counts of the order export, and the span of its sales."""
@@ -146,7 +179,7 @@ class Mart:
     @cached_property
     def orders(self) -> DataFrame:
         """The dated order rows, with parsed times, the valid-sale flag and date parts."""
-        return label_orders(parse_orders(self.exports["shop_orders"]), self.settings)
+        return label_orders(parse_orders(self._rows("shop_orders"), self.settings), self.settings)
 
     @cached_property
     def valid_orders(self) -> DataFrame:
@@ -166,22 +199,21 @@ class Mart:
     @cached_property
     def purchases(self) -> DataFrame:
         """Valid orders with all their times, their person and their place."""
-        return self._with_customers(self.valid_orders, self.exports["shop_customers"])
+        return self._with_customers(self.valid_orders, self._rows("shop_customers"))
 
     @property
     def sales(self) -> DataFrame:
         """Valid orders with their person, place and revenue."""
         if self._stored_sales is None:
-            return self._with_lookups(self.valid_orders, self.exports["shop_customers"])
+            return self._with_lookups(self.valid_orders, self._rows("shop_customers"))
         return self._stored_sales
 
     @property
     def fact(self) -> DataFrame:
         """The order fact."""
         if self._stored_fact is not None:
-            return self._stored_fact
-        customers = locate_customers(self.exports["shop_customers"], self.centroids, self.settings)
-        return self._with_lookups(self.orders, customers).select(*FACT_COLUMNS)
+            return self._stored_fact.drop(SOURCE_POSITION)
+        return self._with_lookups(self.orders, self._located_records()).select(*FACT_COLUMNS)
 
     @property
     def customer_values(self) -> DataFrame:
@@ -238,21 +270,39 @@ class Mart:
         """The customer ids that have very many records."""
         return hot_keys(self.exports["shop_customers"], "customer_id")
 
-    @cached_property
+    @property
     def busy_customers(self) -> HotKeys:
         """The customer ids that have very many orders."""
-        return hot_keys(self.exports["shop_orders"], "customer_id")
+        return self._hot_in_orders["customer_id"]
 
-    @cached_property
+    @property
     def repeated_orders(self) -> HotKeys:
         """The order ids that have very many copies."""
-        return hot_keys(self.exports["shop_orders"], "order_id")
+        return self._hot_in_orders["order_id"]
+
+    @cached_property
+    def _hot_in_orders(self) -> Mapping[str, HotKeys]:
+        keys = ["customer_id", "order_id"]
+        return hot_keys_by_column(self.exports["shop_orders"], keys, lambda: self.profile.n_rows)
+
+    def _rows(self, name: str) -> DataFrame:
+        """An export, with the positions of its rows if the home rule goes by them."""
+        if self.settings.home_rule == SOURCE_ORDER and isinstance(self.exports, ExportFolder):
+            return self.exports.numbered(name)
+        return self.exports[name]
+
+    def _located_records(self) -> DataFrame:
+        return locate_customers(self._rows("shop_customers"), self.centroids, self.settings)
+
+    def _totals(self) -> DataFrame:
+        sales = self.sales
+        return customer_totals(sales, home_by=home_order(sales, self.settings))
 
     def _store_fact(self, fact: DataFrame) -> None:
         self._stored_fact, self._stored_sales = fact, fact.where("is_valid_sale")
 
     def _valued_totals(self) -> DataFrame:
-        totals = customer_totals(self.sales) if self._stored_totals is None else self._stored_totals
+        totals = self._totals() if self._stored_totals is None else self._stored_totals
         return with_values(totals, self.snapshot, self.settings)
 
     def _with_customers(self, orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -9,46 +9,76 @@ from pyspark.sql import functions as F
 from orderloom.columns import CITY, MONTH, PERSON, PURCHASED_AT, SEGMENT, STATE
 from orderloom.functions.dates import wall_clock
 from orderloom.functions.numbers import money_as_double
+from orderloom.functions.parsing import fitting_format
 from orderloom.operators.cohorts import assign_cohorts
-from orderloom.operators.customers import METRIC_COLUMNS, SCORE_COLUMNS, VALUE_COLUMNS, churn_status
+from orderloom.operators.customers import (
+    METRIC_COLUMNS,
+    SCORE_COLUMNS,
+    VALUE_COLUMNS,
+    churn_status,
+    earliest_sale,
+    home_order,
+    identified,
+)
 from orderloom.operators.locations import address_points, median_positions
-from orderloom.operators.orders import parse_orders, profile_orders
-from orderloom.operators.revenue import REVENUE_COLUMNS
+from orderloom.operators.orders import parse_orders
+from orderloom.operators.revenue import REVENUE_COLUMNS, total_items, total_payments
 from orderloom.operators.scoring import MEASURES, RANK_COLUMNS, rank_customers
 from orderloom.operators.summaries import churn_by_state, located_sales_by_state
 from orderloom.plans.mart import Mart
-from orderloom.settings import DEFAULTS, Settings
-from orderloom.sources.exports import ExportFolder
+from orderloom.settings import DEFAULTS, SOURCE_ORDER, Settings
 from orderloom.sources.staging import stage
 
 YEAR_END = datetime(2023, 12, 31, 23, 59, 59)
+# Year-first times, with or without a Z, then day-first and month-first ones.
+COMMON_TIME_FORMATS = (
+    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-ddTHH:mm:ss",
+    "yyyy-MM-ddTHH:mm:ssZ",
+    "yyyy-MM-dd",
+    "dd/MM/yyyy HH:mm",
+    "MM/dd/yyyy HH:mm",
+)
+
+
+def clean_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The order rows that have a readable purchase time, with all five times parsed."""
+    mart = Mart.open(spark, data_dir, settings)
+    mart.profile.report_dropped()
+    return parse_orders(mart.exports["shop_orders"], settings)
 
 
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order rows that have a readable purchase time, with all five times parsed."""
-    raw_orders = ExportFolder(spark, data_dir)["shop_orders"]
-    profile_orders(raw_orders).report_dropped()
-    return parse_orders(raw_orders)
+def order_time_formats(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The orders read by declared time formats, with the number of the one that dated each.
+
+    Without ``settings.time_formats``, the ``COMMON_TIME_FORMATS`` are tried.
+    """
+    formats = settings.time_formats or COMMON_TIME_FORMATS
+    mart = Mart.open(spark, data_dir, replace(settings, time_formats=formats))
+    mart.profile.report_dropped()
+    fitting = fitting_format(PURCHASED_AT, formats)
+    orders = mart.exports["shop_orders"].withColumn("purchase_format", fitting)
+    return parse_orders(orders, mart.settings)
 
 
 def zip_centroids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The exact median position of each zip prefix."""
-    return median_positions(address_points(ExportFolder(spark, data_dir)["geolocation"], settings))
+    geolocation = Mart.open(spark, data_dir, settings).exports["geolocation"]
+    return median_positions(address_points(geolocation, settings))
 
 
 def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was billed for each order that has items: price, freight and their sum."""
-    billed = Mart.open(spark, data_dir).revenue.where(F.col("n_item_rows") > 0)
+    billed = total_items(Mart.open(spark, data_dir).exports["order_items"])
     item_revenue = (F.col("items_total") + F.col("freight_total")).alias("item_revenue")
-    return money_as_double(
-        billed.select("order_id", "items_total", "freight_total", "n_items", item_revenue)
-    )
+    return money_as_double(billed.select("*", item_revenue))
 
 
 def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was paid for each order that has payments, net of refunds."""
-    paid = Mart.open(spark, data_dir).revenue.where(F.col("n_payment_rows") > 0)
-    return money_as_double(paid.select("order_id", "payment_revenue"))
+    return money_as_double(total_payments(Mart.open(spark, data_dir).exports["order_payments"]))
 
 
 def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +107,18 @@ def customer_metrics(
     return money_as_double(buyers.select(*METRIC_COLUMNS))
 
 
+def source_order_homes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each buyer's home by the export's row order, and whether their earliest sale says otherwise."""
+    mart = Mart.open(spark, data_dir, replace(settings, home_rule=SOURCE_ORDER))
+    listed = earliest_sale(STATE, CITY, by=home_order(mart.purchases, mart.settings))
+    earliest = earliest_sale(STATE, CITY)
+    differs = (listed[STATE] != earliest[STATE]) | (listed[CITY] != earliest[CITY])
+    home = [listed[name].alias(name) for name in ("order_id", STATE, CITY)]
+    return identified(mart.purchases).groupBy(PERSON).agg(*home, differs.alias("home_differs"))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each buyer's exact ranks by recency, frequency and spend, and the scores they give."""
     buyers = Mart.open(spark, data_dir, settings).customer_values

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.columns import PURCHASED_AT
 from orderloom.functions.numbers import money_as_double
 from orderloom.operators.fact import FACT_COLUMNS
-from orderloom.plans.mart import Mart, in_publishing_order
+from orderloom.plans.mart import SUMMARY_TABLES, Mart, partition_columns, publishing_order
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.sinks import publish, write_table
@@ -64,5 +64,7 @@ def export_fact_csv(
 
 
 def _publish(mart: Mart, name: str, output_dir: str | None) -> DataFrame:
-    table = in_publishing_order(name, mart.table(name))
-    return money_as_double(publish(table, name, output_dir))
+    table = mart.table(name)
+    if name in SUMMARY_TABLES:
+        table = table.orderBy(publishing_order(name))
+    return money_as_double(publish(table, name, output_dir, partition_columns(name)))

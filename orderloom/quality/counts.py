@@ -5,23 +5,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.columns import PURCHASED_AT
+from orderloom.columns import MONTH, PURCHASED_AT
 from orderloom.functions.numbers import total
 from orderloom.functions.parsing import parse_time
 from orderloom.plans.mart import Mart
 from orderloom.quality.keys import key_counts
 from orderloom.settings import DEFAULTS, Settings
-from orderloom.sources.exports import batch_inputs
+from orderloom.sources.schemas import OPTIONAL_EXPORTS, REQUIRED_EXPORTS
 
 
 def audit_rows(mart: Mart) -> DataFrame:
     """Rows loaded, dropped, multiplied by the customer join and built.
 
     Each figure is counted on its own, so it is a real check that the order rows loaded, less the
-    dropped and plus the multiplied, equal the fact rows built.
+    dropped and plus the multiplied, equal the fact rows built. An absent optional export has 0.
     """
     exports = mart.exports
-    undated = exports["shop_orders"].where(parse_time(PURCHASED_AT).isNull())
+    loaded = {name: exports[name] for name in REQUIRED_EXPORTS}
+    nothing = loaded["shop_orders"].limit(0)
+    loaded |= {name: exports[name] if name in exports else nothing for name in OPTIONAL_EXPORTS}
+    purchased_at = parse_time(PURCHASED_AT, mart.settings.time_formats)
+    undated = exports["shop_orders"].where(purchased_at.isNull())
     sides = {"orders": mart.orders, "records": exports["shop_customers"]}
     matches = key_counts(sides, dict.fromkeys(sides, "customer_id")).where("records > 1")
     extra_rows = total(F.col("orders") * (F.col("records") - 1))
@@ -33,7 +37,7 @@ def audit_rows(mart: Mart) -> DataFrame:
         "kpi_summary": mart.kpis,
     }
     lines = [
-        *(_line("loaded", name, exports[name], F.count("*")) for name in batch_inputs(exports)),
+        *(_line("loaded", name, table, F.count("*")) for name, table in loaded.items()),
         _line("dropped", "shop_orders", undated, F.count("*")),
         _line("multiplied", "shop_orders", matches, extra_rows),
         *(_line("built", name, table, F.count("*")) for name, table in built.items()),
@@ -47,6 +51,19 @@ def _line(stage: str, table_name: str, rows: DataFrame, n_rows: Column) -> DataF
     )
 
 
+def audit_months(fact: DataFrame) -> DataFrame:
+    """What each month of a stored order fact holds: rows, sales, located rows and its time span."""
+    is_sale = F.col("is_valid_sale")
+    return fact.groupBy(MONTH).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_sale).alias("n_sales"),
+        total(F.when(is_sale, F.col("order_revenue"))).cast("double").alias("total_sales"),
+        F.count_if(F.isnotnull("lat") & F.isnotnull("lng")).alias("n_located"),
+        F.min(PURCHASED_AT).alias("first_purchase"),
+        F.max(PURCHASED_AT).alias("last_purchase"),
+    )
+
+
 def row_count_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where every row of a run went."""
     return audit_rows(Mart.open(spark, data_dir, settings))

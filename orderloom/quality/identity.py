@@ -72,6 +72,6 @@ def merged_customers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The customer table with merged accounts as one buyer, whose shared orders count once."""
-    exports = ExportFolder(spark, data_dir)
+    exports = Mart.open(spark, data_dir, settings).exports
     merged = {"shop_customers": stage(merge_accounts(exports["shop_customers"]))}
     return money_as_double(Mart(ChainMap(merged, exports), settings).customers)

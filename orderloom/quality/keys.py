@@ -74,4 +74,5 @@ def key_integrity_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How well the keys of every join behind the order fact match."""
-    return audit_links(ExportFolder(spark, data_dir), settings)
+    exports = ExportFolder(spark, data_dir, multiline_csv=settings.multiline_csv)
+    return audit_links(exports, settings)

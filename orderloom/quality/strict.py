@@ -12,14 +12,15 @@ from orderloom.functions.parsing import parse_time
 from orderloom.operators.fact import with_revenue
 from orderloom.operators.orders import one_row_per_order, parse_orders
 from orderloom.operators.revenue import reconcile_revenue
-from orderloom.sources.exports import ExportFolder
+from orderloom.plans.mart import Mart
+from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.sinks import publish
 from orderloom.sources.staging import stage
 
 ACCEPTED = "accepted"
 
 
-def judge_orders(exports: Mapping[str, DataFrame]) -> DataFrame:
+def judge_orders(exports: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
     """Each order once with its raw values, a ``verdict``, its revenue and, if accepted, its person.
 
     Exact copies of a row count once in every export.
@@ -43,7 +44,7 @@ def judge_orders(exports: Mapping[str, DataFrame]) -> DataFrame:
         scatter_by="order_id",
     )
     verdict = (
-        F.when(parse_time(PURCHASED_AT).isNull(), "bad_time")
+        F.when(parse_time(PURCHASED_AT, settings.time_formats).isNull(), "bad_time")
         .when(F.isnull("is_conflicting"), "no_customer")
         .when(F.col("is_conflicting"), "conflicting_customer")
         .when(F.isnull(PERSON), "no_person")
@@ -55,12 +56,13 @@ def judge_orders(exports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def validated_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store sound orders as ``accepted_orders`` and the rest, raw, as ``quarantined_orders``."""
-    judged = stage(judge_orders(ExportFolder(spark, data_dir)))
+    judged = stage(judge_orders(Mart.open(spark, data_dir, settings).exports, settings))
     is_accepted = F.col("verdict") == ACCEPTED
-    accepted = publish(parse_orders(judged.where(is_accepted)), "accepted_orders", output_dir)
+    sound = parse_orders(judged.where(is_accepted), settings)
+    accepted = publish(sound, "accepted_orders", output_dir)
     quarantined = publish(judged.where(~is_accepted), "quarantined_orders", output_dir)
     summary = ("order_id", "verdict", PERSON, "order_revenue", "n_items")
     return money_as_double(accepted.select(*summary).unionByName(quarantined.select(*summary)))

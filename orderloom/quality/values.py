@@ -1,7 +1,7 @@
 """Values that cannot be read or do not add up, listed so that the source can be repaired."""
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +16,8 @@ from orderloom.functions.parsing import parse_amount, parse_time
 from orderloom.operators.locations import address_points
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
-from orderloom.sources.exports import ExportFolder
 from orderloom.sources.schemas import ORDER_TIME_COLUMNS
+from orderloom.sources.staging import stage
 
 
 class _Reading(NamedTuple):
@@ -26,43 +26,43 @@ class _Reading(NamedTuple):
     may_be_null: bool = False
 
 
-_AMOUNT = _Reading(parse_amount, "set_zero")
-_READINGS = {
-    "shop_orders": {
-        **dict.fromkeys(ORDER_TIME_COLUMNS, _Reading(parse_time, "set_null", may_be_null=True)),
-        PURCHASED_AT: _Reading(parse_time, "row_dropped"),
-    },
-    "order_items": {"price": _AMOUNT, "freight_value": _AMOUNT},
-    "order_payments": {"payment_value": _AMOUNT},
-}
-
-
-def unreadable_values(exports: Mapping[str, DataFrame]) -> DataFrame:
+def unreadable_values(exports: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
     """Each unreadable time or amount per order, with what cleaning does about it."""
-    rejects = reduce(DataFrame.unionByName, (_rejects(name, exports[name]) for name in _READINGS))
+    time = partial(parse_time, formats=settings.time_formats)
+    amount = _Reading(parse_amount, "set_zero")
+    readings = {
+        "shop_orders": {
+            **dict.fromkeys(ORDER_TIME_COLUMNS, _Reading(time, "set_null", may_be_null=True)),
+            PURCHASED_AT: _Reading(time, "row_dropped"),
+        },
+        "order_items": {"price": amount, "freight_value": amount},
+        "order_payments": {"payment_value": amount},
+    }
+    by_table = (_rejects(name, exports[name], own) for name, own in readings.items())
+    rejects = reduce(DataFrame.unionByName, by_table)
     return rejects.groupBy(rejects.columns).agg(F.count("*").alias("n_rows"))
 
 
-def _rejects(table_name: str, table: DataFrame) -> DataFrame:
+def _rejects(table_name: str, table: DataFrame, readings: Mapping[str, _Reading]) -> DataFrame:
     findings = [
         F.when(
             (F.isnotnull(name) | F.lit(not reading.may_be_null)) & reading.parse(name).isNull(),
             F.struct(
                 F.lit(name).alias("column_name"),
                 "order_id",
-                F.col(name).alias("raw_value"),
+                F.col(name).cast("string").alias("raw_value"),
                 F.lit(reading.effect).alias("effect"),
             ),
         )
-        for name, reading in _READINGS[table_name].items()
+        for name, reading in readings.items()
     ]
     rows = table.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*findings)))
     return rows.where(F.col("column_name").isNotNull())
 
 
-def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every time and amount that cleaning turns into null or zero."""
-    return unreadable_values(ExportFolder(spark, data_dir))
+    return unreadable_values(Mart.open(spark, data_dir, settings).exports, settings)
 
 
 def mismatched_orders(raw_orders: DataFrame, revenue: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def point_spread(points: DataFrame, centroids: DataFrame, stray_km: float) -> Da
         ZIP_PREFIX, great_circle_km(lat, lng, F.col("centre_lat"), F.col("centre_lng")).alias("km")
     )
     spread = group_medians(
-        distances,
+        stage(distances),
         ZIP_PREFIX,
         ["km"],
         F.count("*").alias("n_points"),

@@ -112,10 +112,11 @@ def seller_scorecard(mart: Mart) -> DataFrame:
 
 def _shipments(mart: Mart) -> DataFrame:
     """One row per seller and sold order."""
+    due = parse_time("shipping_limit_date", mart.settings.time_formats)
     lines = (
         mart.exports["order_items"]
         .where(F.col("seller_id").isNotNull())
-        .withColumns({"price": amount_or_zero("price"), "due": parse_time("shipping_limit_date")})
+        .withColumns({"price": amount_or_zero("price"), "due": due})
     )
     sold = one_row_per_order(mart.valid_orders, HANDED_OVER_AT)
     is_late = F.col(HANDED_OVER_AT) > F.col("due")

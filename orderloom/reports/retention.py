@@ -8,7 +8,7 @@ from orderloom.distributed.series import fill_gaps
 from orderloom.functions.dates import month_label, month_number, whole_days
 from orderloom.functions.numbers import money_as_double, ratio, total
 from orderloom.functions.rfm import is_churned
-from orderloom.operators.customers import earliest_sale, identified, purchase_days
+from orderloom.operators.customers import earliest_sale, home_order, identified, purchase_days
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 
@@ -84,7 +84,7 @@ def gap_percentiles(purchases: DataFrame, settings: Settings = DEFAULTS) -> Data
     counts per number of days, whose size the calendar bounds.
     """
     histogram = (
-        _weighted_gaps(purchases)
+        _weighted_gaps(purchases, home_order(purchases, settings))
         .groupBy(STATE, "days")
         .agg(F.sum("gaps").alias("gaps"), F.count_if("is_first").alias("buyers"))
     )
@@ -100,16 +100,16 @@ def gap_percentiles(purchases: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def _weighted_gaps(purchases: DataFrame) -> DataFrame:
+def _weighted_gaps(purchases: DataFrame, home_by: str) -> DataFrame:
     """Rows of ``gaps`` gaps of ``days`` days. ``is_first`` marks one row of each buyer."""
     in_order = Window.partitionBy(PERSON).orderBy("day")
     days = purchase_days(
         purchases,
         F.count_distinct(PURCHASED_AT).alias("times"),
-        earliest_sale(STATE)[STATE].alias(STATE),
+        earliest_sale(STATE, by=home_by).alias("home"),
     ).withColumns(
         {
-            STATE: F.first(STATE).over(in_order),
+            STATE: F.min("home").over(Window.partitionBy(PERSON))[STATE],
             "earlier_times": F.sum("times").over(in_order) - F.col("times"),
         }
     )

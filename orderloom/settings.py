@@ -1,11 +1,14 @@
 """The business rules that a run can change."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 # Order statuses that count as a sale.
 SALE_STATUSES = ("delivered", "shipped", "invoiced", "processing", "approved")
 
+# Which of a buyer's sales gives their home place.
+EARLIEST_PURCHASE, SOURCE_ORDER = HOME_RULES = ("earliest_purchase", "source_order")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -21,6 +24,12 @@ class Settings:
             recent order does not read as an order every day.
         zip_width: Zip prefixes shorter than this are padded with leading zeros.
         unknown_label: Stands in for a missing place, category or payment type.
+        time_formats: The shapes of time text, such as ``dd/MM/yyyy HH:mm``, tried in this order.
+            By default, the year-first ISO forms are read.
+        home_rule: A buyer's home is the place of their earliest sale, or of the sale that comes
+            first in the export's own row order.
+        multiline_csv: Whether a CSV field may hold a line break. Spark then reads each file in one
+            task. Switched off, it splits large files and skips lines of blanks.
     """
 
     churn_window_days: int = 180
@@ -30,6 +39,9 @@ class Settings:
     min_observed_years: float = 1.0
     zip_width: int = 5
     unknown_label: str = "unknown"
+    time_formats: tuple[str, ...] = ()
+    home_rule: str = EARLIEST_PURCHASE
+    multiline_csv: bool = field(default=True, compare=False)
 
     def __post_init__(self) -> None:
         if self.churn_window_days < 0:
@@ -40,6 +52,10 @@ class Settings:
             raise ValueError("lifespan_years and min_observed_years must be positive")
         if self.snapshot is not None and self.snapshot.tzinfo is not None:
             raise ValueError("snapshot must be a wall-clock time without a zone")
+        if isinstance(self.time_formats, str):
+            raise ValueError("time_formats must be a sequence of formats")
+        if self.home_rule not in HOME_RULES:
+            raise ValueError(f"home_rule must be one of {', '.join(HOME_RULES)}")
 
     @property
     def days_to_churn(self) -> int:

@@ -1,17 +1,21 @@
 """CSV as spreadsheets and dashboard tools know it: quotes are doubled, nothing is trimmed."""
 
-import logging
-from collections.abc import Collection, Mapping
+import re
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from orderloom.distributed.sizing import fits_one_task
-from orderloom.sources.csv_records import join_records, read_lines
+from orderloom.columns import SOURCE_POSITION
+from orderloom.distributed.jobs import run_together
+from orderloom.sources.filesystem import copy_file, matching_paths, remove_folder
+from orderloom.sources.layout import check_columns, position_in_files
 from orderloom.sources.literals import literal
-
-log = logging.getLogger(__name__)
+from orderloom.sources.staging import work_path
 
 # Spellings of "no value" that export tools leave in a field.
 MISSING_TOKENS = (
@@ -50,53 +54,64 @@ def read_csv(
     columns: Mapping[str, str],
     missing_tokens: Collection[str] = MISSING_TOKENS,
     optional: Collection[str] = (),
+    multiline: bool = True,
+    numbered: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, into the given column names and types.
 
-    Columns are found by header name, since Spark would bind a schema by position. An absent column
-    is an error unless it is ``optional``. Empty fields, ``missing_tokens`` and values that do not
-    fit their type become null; no row is dropped. The files of a folder must share one header, or
-    the read fails.
+    Columns are found by name in each file's own header. An absent column is an error unless it is
+    ``optional``. Empty fields, ``missing_tokens`` and values that do not fit their type become
+    null. Records may end in LF or CRLF, also within one file, and only empty lines are skipped.
+
+    Args:
+        multiline: Whether a field may hold a line break. Each file is then read by one task.
+            Otherwise Spark splits large files, and also skips lines of blanks.
+        numbered: Add each row's ``SOURCE_POSITION``.
     """
-    text = _read_fields(spark, path)
-    absent = [name for name in columns if name not in text.columns]
-    needed = [name for name in absent if name not in optional]
-    if needed:
-        raise ValueError(f"{path} lacks the columns {', '.join(needed)}")
-    if absent:
-        log.warning("%s lacks the columns %s, which are read as null", path, ", ".join(absent))
-        text = text.withColumns(dict.fromkeys(absent, F.lit("")))
-    return text.select([_typed(name, kind, missing_tokens) for name, kind in columns.items()])
-
-
-def _typed(name: str, kind: str, missing_tokens: Collection[str]) -> Column:
-    text = F.col(name)
+    # Left to guess how lines end, the parser would also rewrite the line ends inside of fields.
+    options = {**_DIALECT, "lineSep": "\n", "multiLine": multiline}
+
+    def read(header: Sequence[str], files: list[str]) -> DataFrame:
+        names = [name.removesuffix("\r") for name in header]
+        check_columns(files[0], names, columns, optional)
+        schema = StructType([StructField(name, StringType()) for name in header])
+        records = spark.read.csv(files, schema, **options)
+        fields = [F.col("`{}`".format(name.replace("`", "``"))) for name in header]
+        is_empty = fields[0].eqNullSafe("\r") & F.coalesce(*fields[1:], F.lit(None)).isNull()
+        fields[-1] = F.regexp_replace(fields[-1], r"\r\z", "")
+        texts = dict(zip(names, fields))
+        values = [
+            _typed(texts.get(name, F.lit("")), kind, missing_tokens).alias(name)
+            for name, kind in columns.items()
+        ]
+        if numbered:
+            within = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+            values.append(position_in_files(*within).alias(SOURCE_POSITION))
+        return records.where(~is_empty).select(values)
+
+    parts = (read(header, files) for header, files in _by_header(spark, path, options).items())
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _by_header(spark: SparkSession, path: str, options: Mapping) -> dict[tuple, list[str]]:
+    """The files at ``path`` that have a header, grouped by it. Only first records are read."""
+    found = spark.read.text(path).inputFiles()
+    files = sorted(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)) for file in found)
+    headers = run_together(spark, lambda file: spark.read.csv(file, **options).columns, files)
+    groups = defaultdict(list)
+    for file, header in headers.items():
+        if header:
+            groups[tuple(header)].append(file)
+    if not groups:
+        raise ValueError(f"{path} has no header")
+    return groups
+
+
+def _typed(text: Column, kind: str, missing_tokens: Collection[str]) -> Column:
     is_missing = F.array_contains(literal(["", *missing_tokens], "array<string>"), text)
     # Some tools write 3 as 3.0 in any column that has a gap.
     value = F.regexp_replace(text, r"\.0+$", "") if kind in ("int", "bigint") else text
-    return F.when(~is_missing, value).try_cast(kind).alias(name)
-
-
-def _read_fields(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text. Spark gives each file one task; a single large file is split here."""
-    lines = read_lines(spark, path)
-    # Unless it is told how lines end, the parser also rewrites the line ends inside of fields.
-    header = lines.select("value").first()
-    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    options = {**_DIALECT, "lineSep": line_end}
-    has_parts = len(lines.inputFiles()) > 1
-    # Without enforceSchema, Spark compares the header of every part with that of the first.
-    by_file = spark.read.csv(path, multiLine=True, enforceSchema=not has_parts, **options)
-    if has_parts or fits_one_task(lines):
-        return by_file
-    if lines.where("toggle = 1").isEmpty():
-        return spark.read.csv(path, **options)
-    records = join_records(lines)
-    if records is None:
-        log.warning("%s has a quote outside of a quoted field and is read in one piece", path)
-        return by_file
-    fields = F.from_csv("record", by_file.schema.toDDL(), _DIALECT)
-    return records.select(fields.alias("fields")).select("fields.*")
+    return F.when(~is_missing, value).try_cast(kind)
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -105,6 +120,16 @@ def write_csv(table: DataFrame, path: str) -> None:
     fields.write.csv(path, mode="overwrite", **_DIALECT)
 
 
+def write_csv_file(table: DataFrame, path: str, order: Sequence[Column | str]) -> None:
+    """Write a small table as one sorted file of exactly this name, in place of an earlier one."""
+    spark = table.sparkSession
+    folder = work_path(spark, "csv-file")
+    write_csv(table.repartition(1).sortWithinPartitions(*order), folder)
+    (part,) = matching_paths(spark, f"{folder}/part-*")
+    copy_file(spark, part, path)
+    remove_folder(spark, folder)
+
+
 def _as_text(field: StructField) -> Column:
     value = F.col(field.name)
     text = value.cast("string")

@@ -5,25 +5,27 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.csv_files import read_csv
-from orderloom.sources.filesystem import exists
+from orderloom.sources.filesystem import content_stamp, exists
+from orderloom.sources.parquet_files import conform, stored_schema
 from orderloom.sources.schemas import (
     EXPORT_COLUMNS,
     OPTIONAL_COLUMNS,
     OPTIONAL_EXPORTS,
     REQUIRED_EXPORTS,
-    as_ddl,
 )
-from orderloom.sources.staging import stage
+from orderloom.sources.staging import release, stage
 
 
 class ExportFolder(Mapping[str, DataFrame]):
     """The exports in a folder by table name, each opened when it is first used.
 
-    A table is ``<name>.parquet`` or else ``<name>.csv``, as a file or a folder of parts.
+    A table is ``<name>.parquet`` or else ``<name>.csv``, as a file or a folder of parts. A column
+    that the reporting tables need and that it lacks is an error.
 
     Args:
         file_names: Other file names for some of the tables.
         stage_csv: Parse each CSV export once into Parquet, for jobs that scan it repeatedly.
+        multiline_csv: Whether a CSV field may hold a line break.
     """
 
     def __init__(
@@ -32,20 +34,20 @@ class ExportFolder(Mapping[str, DataFrame]):
         folder: str,
         file_names: Mapping[str, str] | None = None,
         stage_csv: bool = True,
+        multiline_csv: bool = True,
     ) -> None:
         self._spark = spark
         self._folder = str(folder).rstrip("/")
         self._file_names = dict(file_names or {})
         self._stage_csv = stage_csv
-        self._opened: dict[str, DataFrame] = {}
+        self._multiline_csv = multiline_csv
+        self._opened: dict[tuple[str, bool], DataFrame] = {}
         unknown = sorted(self._file_names.keys() - EXPORT_COLUMNS.keys())
         if unknown:
             raise ValueError(f"Unknown exports: {', '.join(unknown)}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._open(name)
-        return self._opened[name]
+        return self._open(name, numbered=False)
 
     def __contains__(self, name: object) -> bool:
         return name in EXPORT_COLUMNS and any(
@@ -73,26 +75,55 @@ class ExportFolder(Mapping[str, DataFrame]):
 
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """A Parquet export as a stream of the files that it has and that are added to it."""
-        folder, _, file_name = self.path(name).rpartition("/")
+        columns, path = EXPORT_COLUMNS[name], self.path(name)
+        folder, _, file_name = path.rpartition("/")
         if not file_name.endswith(".parquet"):
             raise ValueError(f"Only Parquet exports can be streamed, not {file_name}")
-        reader = self._spark.readStream.schema(as_ddl(EXPORT_COLUMNS[name]))
+        reader = self._spark.readStream.schema(stored_schema(self._spark, path, columns))
         # By default, a file is skipped if its time stamp is a week behind the newest one.
         reader = reader.option("maxFileAge", "36500d").options(**options)
         # The file source takes a single file only in the form of a pattern.
-        return reader.parquet(f"{folder}/{{{file_name}}}")
+        return conform(reader.parquet(f"{folder}/{{{file_name}}}"), path, columns, OPTIONAL_COLUMNS)
+
+    def scan(self, name: str, numbered: bool = False) -> DataFrame:
+        """An export straight from its files, for a job that reads it only once."""
+        spark, columns, path = self._spark, EXPORT_COLUMNS[name], self.path(name)
+        if path.endswith(".parquet"):
+            files = spark.read.schema(stored_schema(spark, path, columns)).parquet(path)
+            return conform(files, path, columns, OPTIONAL_COLUMNS, numbered)
+        return read_csv(
+            spark,
+            path,
+            columns,
+            optional=OPTIONAL_COLUMNS,
+            multiline=self._multiline_csv,
+            numbered=numbered,
+        )
+
+    def numbered(self, name: str) -> DataFrame:
+        """An export with each row's ``SOURCE_POSITION``."""
+        return self._open(name, numbered=True)
+
+    def stamp(self, name: str) -> tuple | None:
+        """A value that changes when an export's files do; ``None`` while it is missing."""
+        return content_stamp(self._spark, self.path(name)) if name in self else None
+
+    def reopen(self) -> None:
+        """Forget the opened tables, so that the next use sees the files as they are then."""
+        release(*self._opened.values())
+        self._opened.clear()
 
     def _candidates(self, name: str) -> list[str]:
         if name in self._file_names:
             return [f"{self._folder}/{self._file_names[name]}"]
         return [f"{self._folder}/{name}.parquet", f"{self._folder}/{name}.csv"]
 
-    def _open(self, name: str) -> DataFrame:
-        columns, path = EXPORT_COLUMNS[name], self.path(name)
-        if path.endswith(".parquet"):
-            return self._spark.read.schema(as_ddl(columns)).parquet(path)
-        table = read_csv(self._spark, path, columns, optional=OPTIONAL_COLUMNS)
-        return stage(table) if self._stage_csv else table
+    def _open(self, name: str, numbered: bool) -> DataFrame:
+        if (name, numbered) not in self._opened:
+            table = self.scan(name, numbered)
+            is_parsed = self._stage_csv and not self.path(name).endswith(".parquet")
+            self._opened[name, numbered] = stage(table) if is_parsed else table
+        return self._opened[name, numbered]
 
 
 def batch_inputs(exports: Mapping[str, DataFrame]) -> list[str]:

@@ -21,6 +21,26 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in filesystem.globStatus(hadoop_path) or [])
 
 
+def content_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """The number of files, their bytes and the time of change: it differs once files arrive."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    summary = filesystem.getContentSummary(hadoop_path)
+    changed_at = filesystem.getFileStatus(hadoop_path).getModificationTime()
+    return summary.getFileCount(), summary.getLength(), changed_at
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Write one file's bytes to another, creating its folder and replacing what it held."""
+    source_system, source_path = _resolve(spark, source)
+    target_system, target_path = _resolve(spark, target)
+    if target_system.getUri().getScheme() == "file":
+        # The usual local file system would leave a checksum file beside the copy.
+        target_system = target_system.getRawFileSystem()
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
+        source_system.open(source_path), target_system.create(target_path, True), 1 << 16, True
+    )
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that is removed when the application ends."""
     filesystem, hadoop_path = _resolve(spark, folder)

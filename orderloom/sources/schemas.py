@@ -78,7 +78,7 @@ EXPORT_COLUMNS = {
     },
 }
 
-# Columns that the five reporting tables do not use. A CSV export may lack them.
+# Columns that the five reporting tables do not use. An export may lack them.
 OPTIONAL_COLUMNS = frozenset(
     (
         *ORDER_TIME_COLUMNS[1:],

@@ -1,6 +1,7 @@
 """Publishing finished tables."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,23 +13,31 @@ log = logging.getLogger(__name__)
 FORMATS = ("csv", "parquet")
 
 
-def write_table(table: DataFrame, path: str, file_format: str) -> None:
-    """Write ``table`` as a folder, creating its parents and replacing earlier output."""
+def write_table(
+    table: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Write ``table`` as a folder, creating its parents and replacing earlier output.
+
+    A Parquet table gets a subfolder for each value of ``partition_by``, which readers can prune.
+    """
     if file_format == "csv":
         write_csv(table, path)
     elif file_format == "parquet":
-        table.write.parquet(path, mode="overwrite")
+        writer = table.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     else:
         raise ValueError(f"Unknown format {file_format!r}: use one of {', '.join(FORMATS)}")
 
 
-def publish(table: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+def publish(
+    table: DataFrame, name: str, output_dir: str | None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store ``table`` as Parquet under ``output_dir/name`` and return the stored rows.
 
     Without ``output_dir`` the table goes to a work folder that lasts as long as the application.
     """
     spark = table.sparkSession
     path = output_path(spark, output_dir, name)
-    write_table(table, path, "parquet")
+    write_table(table, path, "parquet", partition_by)
     log.info("Stored %s", path)
-    return spark.read.schema(table.schema).parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select(table.columns)

@@ -46,12 +46,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     A job that stages each step never reads them again, so its disk use is that of its largest step
     and not the sum of all.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
+    if spark.conf.get(SHUFFLE_CLEANUP) == "true":
+        yield
+        return
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.unset(SHUFFLE_CLEANUP)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -59,9 +61,13 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or work_path(spark, 'output')}/{name}"
 
 
-def work_path(spark: SparkSession, label: str) -> str:
-    """A fresh path that all executors can reach. It lasts until the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+def work_path(spark: SparkSession, label: str, owner: str | None = None) -> str:
+    """A path that all executors can reach, and that lasts until the application ends.
+
+    It is a fresh one, unless the same ``owner`` has asked for it before.
+    """
+    name = uuid.uuid5(uuid.NAMESPACE_URL, owner) if owner else uuid.uuid4()
+    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{name.hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:

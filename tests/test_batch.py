@@ -3,10 +3,16 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom import Mart, Settings, create_views, read_tables, run_batch
+from orderloom.columns import PURCHASED_AT
+from orderloom.plans.dashboard import dashboard_files
 from orderloom.plans.mart import REPORTING_TABLES
+from orderloom.sources.exports import ExportFolder
+from orderloom.sources.schemas import REQUIRED_EXPORTS
 from tests.comparing import assert_same_rows
+from tests.conftest import FOREIGN_SESSION, session_options
 from tests.marketplaces import corner_shop_rows, write_csv_exports
 
 
@@ -33,7 +39,7 @@ def result(spark, csv_shop, output):
 def written(result, output):
     def lines(table, *columns):
         rows = []
-        for path in sorted((output / table).glob("*.csv")):
+        for path in [*output.glob(f"{table}.csv"), *sorted(output.glob(f"{table}/*.csv"))]:
             with open(path, newline="", encoding="utf-8") as file:
                 rows += csv.DictReader(file)
         assert all(list(row) == list(REPORTING_TABLES[table]) for row in rows)
@@ -143,3 +149,49 @@ def test_a_missing_export_stops_the_job_before_it_writes(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=f"{data_dir}/geolocation.csv"):
         run_batch(spark, data_dir, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
+
+
+def rewritten(spark, data_dir, folder, change):
+    exports = ExportFolder(spark, data_dir)
+    for name in REQUIRED_EXPORTS:
+        change(exports[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_a_missing_parquet_column_stops_the_job_before_it_writes(spark, corner_shop, tmp_path):
+    data_dir = rewritten(spark, corner_shop, tmp_path, lambda table: table.drop("order_status"))
+    with pytest.raises(ValueError, match="shop_orders.parquet lacks the columns order_status"):
+        run_batch(spark, data_dir, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_typed_exports_give_the_same_tables_and_a_fact_by_month(spark, corner_shop, result, tmp_path):
+    kinds = {
+        PURCHASED_AT: "timestamp",
+        "price": "decimal(10,2)",
+        "payment_value": "double",
+        "order_item_id": "bigint",
+        "customer_zip_code_prefix": "int",
+        "geolocation_zip_code_prefix": "double",
+    }
+
+    def typed(table):
+        columns = (F.col(name).try_cast(kinds.get(name, kind)) for name, kind in table.dtypes[::-1])
+        return table.select(*columns).drop("order_approved_at")
+
+    data_dir = rewritten(spark, corner_shop, tmp_path, typed)
+    with session_options(spark, FOREIGN_SESSION):
+        settings = Settings(time_formats=("dd/MM/yyyy",))
+        run_batch(spark, data_dir, f"{tmp_path}/out", settings, "parquet")
+    for name, table in read_tables(spark, f"{tmp_path}/out", "parquet").items():
+        assert_same_rows(table.collect(), result.tables[name].collect())
+    assert spark.read.parquet(f"{tmp_path}/out/fact_orders/order_year_month=2017-01").count() == 4
+
+
+def test_dashboard_files_keep_their_names_and_spare_their_neighbours(spark, empty_shop, tmp_path):
+    (tmp_path / "geo_sales.csv").write_text("stale\n" * 100)
+    (tmp_path / "notes.txt").write_text("mine")
+    dashboard_files(spark, empty_shop, output_dir=str(tmp_path))
+    names = sorted(path.name for path in tmp_path.iterdir())
+    assert names == ["cohort_table.csv", "geo_sales.csv", "kpi_summary.csv", "notes.txt"]
+    assert (tmp_path / "geo_sales.csv").read_text() == ",".join(REPORTING_TABLES["geo_sales"]) + "\n"

@@ -20,6 +20,21 @@ def test_build_with_own_file_names_and_settings_then_sql(tmp_path, capsys):
     assert "|350.25|" in capsys.readouterr().out
 
 
+def test_build_with_time_formats_and_homes_by_source_order(tmp_path):
+    orders = [
+        ("o02", "c2", "delivered", "02/01/2017 09:00"),
+        ("o01", "c1", "delivered", "01/31/2017 10:00"),
+    ]
+    data_dir = write_csv_exports(tmp_path / "in", corner_shop_rows() | {"shop_orders": orders})
+    folders = ["--data-dir", data_dir, "--output-dir", f"{tmp_path}/out", "--no-multiline-csv"]
+    settings = ["--time-formats", "yyyy-MM-dd,MM/dd/yyyy HH:mm", "--home-rule", "source_order"]
+    assert main(["build", *folders, *settings]) == 0
+    assert (tmp_path / "out" / "geo_sales.csv").read_text().splitlines()[1:] == [
+        "AA,100.00,1,1,-23.5,-46.5,100.0,",
+        "BB,50.00,1,1,-22.0,-43.0,50.0,0.0",
+    ]
+
+
 def test_a_missing_export_gives_a_failure_status(tmp_path, caplog):
     assert main(["build", "--data-dir", str(tmp_path), "--output-dir", f"{tmp_path}/out"]) == 1
     assert f"{tmp_path}/shop_orders.csv" in caplog.text
@@ -35,7 +50,7 @@ def test_a_query_is_saved_under_the_given_settings(corner_shop, tmp_path):
 
 def test_an_option_that_a_query_would_ignore_is_refused(corner_shop, caplog):
     options = ["--data-dir", corner_shop, "--churn-window-days", "9"]
-    assert main(["query", "rejected_values", *options]) == 1
+    assert main(["query", "order_revenue", *options]) == 1
     assert "takes no settings" in caplog.text
 
 

@@ -98,23 +98,49 @@ def test_a_missing_column_is_an_error_unless_optional(spark, tmp_path):
     assert read_csv(spark, f"{tmp_path}/t.csv", COLUMNS, optional=["n"]).first() == ("abc", None)
 
 
-def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("text,n\n1,2\n")
-    (tmp_path / "b.csv").write_text("n,text\n3,4\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_csv(spark, str(tmp_path), COLUMNS).collect()
-
-
-@pytest.mark.parametrize("text", ['"two\nlines"', "one line"])
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, text):
-    (tmp_path / "t.csv").write_text("text,n\n" + "".join(f"{text},{n}\n" for n in range(400)))
-    with session_options(spark, SMALL_TASKS | {"spark.sql.adaptive.enabled": "false"}):
-        loaded = read_csv(spark, f"{tmp_path}/t.csv", COLUMNS)
+def test_each_part_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a 1.csv").write_text("text,n\n1,2\n")
+    (tmp_path / "b+%.csv").write_bytes(b"n,more,text\r\n3,x,4\r\n")
+    (tmp_path / "empty.csv").touch()
+    assert sorted(read_csv(spark, str(tmp_path), COLUMNS).collect()) == [("1", 2), ("4", 3)]
+
+
+def test_a_large_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    lines = ["n,text", *(f'{n},"one, line"' for n in range(400))]
+    (tmp_path / "t.csv").write_bytes("\r\n".join(lines).encode())
+    with session_options(spark, SMALL_TASKS):
+        loaded = read_csv(spark, f"{tmp_path}/t.csv", COLUMNS, multiline=False, numbered=True)
         rows = loaded.select("*", F.spark_partition_id().alias("task")).collect()
-    assert_same_rows((row[:2] for row in rows), ((text.strip('"'), n) for n in range(400)))
+    in_order = sorted(rows, key=lambda row: row.source_position)
+    assert [row[:2] for row in in_order] == [("one, line", n) for n in range(400)]
     assert len({row.task for row in rows}) > 3
 
 
+@pytest.mark.parametrize(
+    ("start", "first_rows"),
+    [
+        ('a,text,b,n\n5" disk,"two\nlines",3" x,7\n', [("two\nlines", 7)]),
+        ('\na,text,b,n\n,"two\nlines",,7\n', [("two\nlines", 7)]),
+        ("a,text,b,n\n   \n", [(None, None)]),
+    ],
+    ids=["stray_quotes", "blank_first_line", "line_of_spaces"],
+)
+def test_the_rows_do_not_depend_on_the_size_of_a_task(
+    spark, tmp_path, either_split, start, first_rows
+):
+    (tmp_path / "t.csv").write_text(start + "x,plain,y,1\n" * 30)
+    loaded = read_csv(spark, f"{tmp_path}/t.csv", COLUMNS).collect()
+    assert_same_rows(loaded, first_rows + [("plain", 1)] * 30)
+
+
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_mixed_line_ends_load_fully(spark, tmp_path, header_end):
+    records = '1,plain\r\n2,"a,\r\nb"\r\n\r\n3,\r\n' + '1,plain\n2,"a,\r\nb"\n\n3,\n'
+    (tmp_path / "t.csv").write_bytes(f"n,text{header_end}{records * 5}".encode())
+    loaded = read_csv(spark, f"{tmp_path}/t.csv", COLUMNS).collect()
+    assert_same_rows(loaded, [("plain", 1), ("a,\r\nb", 2), (None, 3)] * 10)
+
+
 def test_stray_quotes_do_not_merge_rows(spark, tmp_path, either_split):
     (tmp_path / "t.csv").write_text('text,n\n5" disk,1\nplain,2\n3" disk,3\n')
     expected = [('5" disk', 1), ("plain", 2), ('3" disk', 3)]

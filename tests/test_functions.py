@@ -15,7 +15,7 @@ from orderloom import Settings
 from orderloom.functions import dates
 from orderloom.functions.geo import great_circle_km
 from orderloom.functions.numbers import ratio, round_half_even
-from orderloom.functions.parsing import pad_zip, parse_amount, parse_time
+from orderloom.functions.parsing import fitting_format, pad_zip, parse_amount, parse_time
 from orderloom.functions.rfm import quintile, quintile_ends, segment_label
 from orderloom.sources.literals import literal_table
 
@@ -43,6 +43,22 @@ def test_times_are_read_only_in_year_first_forms(spark, either_session):
     assert_maps(spark, parse_time("text"), readable | dict.fromkeys(unreadable))
 
 
+def test_declared_formats_are_tried_in_order_and_must_fit_exactly(spark, either_session):
+    formats = ("yyyy-MM-dd'T'HH:mm:ssZ", "dd/MM/yyyy HH:mm", "MM/dd/yyyy HH:mm", "dd.MM.yyyy")
+    readable = {
+        " 2024-03-30T23:30:05Z\n": (datetime(2024, 3, 30, 23, 30, 5), 1),
+        "03/04/2023 10:00": (datetime(2023, 4, 3, 10), 2),
+        "01/31/2023 10:00": (datetime(2023, 1, 31, 10), 3),
+        "29.02.2024": (datetime(2024, 2, 29), 4),
+    }
+    unreadable = [None, "2024-03-30", "2024-03-30t23:30:05z", "3/4/2023 10:00", "29.02.2023"]
+    unreadable += ["01x02x2024", "01.01.0000", "01/01/2023 24:00"]
+    both = F.struct(parse_time("text", formats), fitting_format("text", formats))
+    assert_maps(spark, both, readable | dict.fromkeys(unreadable, (None, None)))
+    with pytest.raises(ValueError, match="needs yyyy, MM and dd"):
+        parse_time("text", ["dd/MM/yy"])
+
+
 def test_amounts_are_read_as_cents_with_halves_away_from_zero(spark, either_session):
     readable = {
         "129.90": "129.90",
@@ -57,8 +73,11 @@ def test_amounts_are_read_as_cents_with_halves_away_from_zero(spark, either_sess
         "0.004" + "9" * 60: "0",
         "0" * 60 + "1": "1",
         "9999999999999999.99": "9999999999999999.99",
+        "9999999999999999.995": "1e16",
+        "-9.999999999999999999e15": "-1e16",
     }
     unreadable = [None, "", ".", "12,50", "NaN", "inf", "$5", "1e16", "1e999", "1d", "0x10", "١٢"]
+    unreadable += ["10000000000000000.000999999999", "99999999999999999"]
     expected = {text: Decimal(value) for text, value in readable.items()}
     assert_maps(spark, parse_amount("text"), expected | dict.fromkeys(unreadable))
 

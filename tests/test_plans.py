@@ -5,7 +5,9 @@ import re
 import pytest
 
 from orderloom import Mart
+from orderloom.plans import mart as mart_module
 from orderloom.registry import QUERIES
+from orderloom.sources.exports import ExportFolder
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -55,3 +57,27 @@ def test_scans_read_only_the_needed_columns_and_statuses(spark, small_shop, plan
 def test_top_rows_are_cut_before_the_shuffle(spark, small_shop, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_customers"](spark, small_shop))
     assert "row_number(), 100, Partial" in plan_of(QUERIES["winback_targets"](spark, small_shop))
+
+
+@pytest.mark.parametrize(("name", "column"), [("item_totals", "price"), ("payment_totals", "payment")])
+def test_one_sided_totals_scan_one_table(spark, small_shop, plan_of, name, column):
+    (scanned,) = re.findall(r"ReadSchema: (.*)", plan_of(QUERIES[name](spark, small_shop)))
+    assert column in scanned
+
+
+def test_the_state_table_pushes_its_status_filter_to_the_scan(spark, small_shop, plan_of, monkeypatch):
+    monkeypatch.setattr(mart_module, "stage", lambda table: table)
+    assert "In(order_status" in plan_of(Mart.open(spark, small_shop).stage_sales(located=True).sales)
+
+
+def test_the_customer_table_reads_the_orders_three_times(spark, small_shop):
+    exports, rows_read = dict(ExportFolder(spark, small_shop)), spark.sparkContext.accumulator(0)
+    orders = exports["shop_orders"]
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    Mart(exports | {"shop_orders": orders.mapInArrow(counted, orders.schema)}).customers.collect()
+    assert rows_read.value == 3 * orders.count()

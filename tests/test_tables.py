@@ -58,7 +58,7 @@ def test_a_state_that_is_nobodys_home_has_no_churn_rate(spark, tmp_path):
 
 
 def test_the_quarantine_keeps_raw_values(spark, corner_shop, tmp_path):
-    validated_orders(spark, corner_shop, str(tmp_path))
+    validated_orders(spark, corner_shop, output_dir=str(tmp_path))
     quarantine = tmp_path / "quarantined_orders"
     assert dict(zip(stored(quarantine, "verdict"), stored(quarantine, PURCHASED_AT))) == {
         "bad_time": "not-a-date",
