@@ -1,16 +1,25 @@
 """Refreshing the stored customer table after order changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.columns import PERSON, SEGMENT
 from orderloom.distributed.joins import HotKeys, spread_join
 from orderloom.functions.numbers import money_as_double
-from orderloom.incremental.updates import current_orders, latest_versions
+from orderloom.incremental.updates import (
+    VERSION_COLUMNS,
+    VERSIONED_ORDER,
+    current_orders,
+    latest_versions,
+    sale_fields,
+)
 from orderloom.operators.customers import (
     CUSTOMER_COLUMNS,
     TOTAL_COLUMNS,
     customer_totals,
+    home_order,
     identified,
     with_values,
 )
@@ -18,8 +27,9 @@ from orderloom.operators.scoring import with_scores
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.schemas import SALE_FIELDS, as_ddl
-from orderloom.sources.staging import output_path, stage
+from orderloom.sources.pinned import pin_settings
+from orderloom.sources.schemas import as_ddl
+from orderloom.sources.staging import output_path, release, stage
 
 # The columns whose change is worth reporting, with their names in the report.
 REPORTED = {
@@ -31,28 +41,40 @@ REPORTED = {
 
 
 class StoredCustomers:
-    """The customer table, kept in step with the order change feed."""
+    """The customer table, kept in step with the order change feed.
+
+    Beside it lies the latest applied version of each changed order, so updates may come in any
+    batches, in any order and more than once. A mart with other settings is refused.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, as_ddl(CUSTOMER_COLUMNS), [PERSON])
+        self._applied = KeyedTable(spark, f"{path}/applied", VERSIONED_ORDER, ["order_id"])
+        self._pin = partial(pin_settings, spark, path)
 
     def initialize(self, mart: Mart) -> None:
         """Store the customers of the exported orders, unless the table exists."""
+        self._pin(mart.settings)
         if self.table.version is None:
             self.table.replace(mart.customers)
 
     def refresh(self, mart: Mart, updates: DataFrame) -> DataFrame:
-        """Apply ``updates``, the whole feed since the export, and report who changed.
+        """Apply ``updates`` on top of those of earlier calls, and report who changed.
 
         Only buyers whom an update touches are totalled again. Everyone is scored again, because
-        one order can move the snapshot and the quintile cuts.
+        one order can move the snapshot and the quintile cuts. After a stop, give the same updates
+        again.
         """
-        latest = stage(latest_versions(updates))
-        touched = stage(_touched_buyers(mart, updates, latest))
+        self._pin(mart.settings)
+        exported = sale_fields(mart.exports["shop_orders"], mart.settings)
+        arrived = sale_fields(updates, mart.settings, *VERSION_COLUMNS)
+        latest = stage(latest_versions(self._applied.read().unionByName(arrived)))
+        versions = stage(self._applied.lookup(arrived).unionByName(arrived).distinct())
+        touched = stage(_touched_buyers(mart, versions))
         old = self.table.read()
         kept = old.join(touched, PERSON, "left_anti").select(*TOTAL_COLUMNS)
-        totals = stage(kept.unionByName(_current_totals(touched, mart, latest)))
-        orders = current_orders(mart.exports["shop_orders"], latest, mart.repeated_orders)
+        totals = stage(kept.unionByName(_current_totals(touched, mart, exported, latest)))
+        orders = current_orders(exported, latest, mart.repeated_orders)
         new = with_scores(with_values(totals, mart.for_orders(orders).snapshot, mart.settings))
 
         differing = stage(_differing(old, new))
@@ -62,6 +84,8 @@ class StoredCustomers:
         elif n_differing:
             upserts = differing.where("new IS NOT NULL").select("new.*")
             self.table.merge(upserts, deleted=differing.where("new IS NULL"))
+        self._applied.merge(latest_versions(versions))
+        release(latest, versions, touched, totals)
         return _change_report(differing)
 
 
@@ -71,20 +95,23 @@ def _rows_with(rows: DataFrame, keys: DataFrame, key: str, hot: HotKeys | None =
     return spread_join(rows, wanted, key, hot_left=hot, scatter_by=rows.columns[0])
 
 
-def _touched_buyers(mart: Mart, updates: DataFrame, latest: DataFrame) -> DataFrame:
-    """The persons who own, or ever owned, a changed order."""
-    exported = _rows_with(mart.exports["shop_orders"], latest, "order_id", mart.repeated_orders)
-    owners = exported.select("customer_id").unionByName(updates.select("customer_id"))
+def _touched_buyers(mart: Mart, versions: DataFrame) -> DataFrame:
+    """The persons who own an order in one of its ``versions`` or in the export."""
+    exported = _rows_with(mart.exports["shop_orders"], versions, "order_id", mart.repeated_orders)
+    owners = exported.select("customer_id").unionByName(versions.select("customer_id"))
     records = _rows_with(mart.exports["shop_customers"], owners, "customer_id")
     return identified(records).select(PERSON).distinct()
 
 
-def _current_totals(buyers: DataFrame, mart: Mart, latest: DataFrame) -> DataFrame:
+def _current_totals(
+    buyers: DataFrame, mart: Mart, exported: DataFrame, latest: DataFrame
+) -> DataFrame:
     """The totals of some buyers, over their exported orders with the ``latest`` ones laid over."""
     records = _rows_with(mart.exports["shop_customers"], buyers, PERSON)
-    exported = _rows_with(mart.exports["shop_orders"], records, "customer_id", mart.busy_customers)
-    orders = stage(current_orders(exported, latest, mart.repeated_orders).select(*SALE_FIELDS))
-    return customer_totals(mart.for_orders(orders).sales).join(buyers, PERSON, "left_semi")
+    theirs = _rows_with(exported, records, "customer_id", mart.busy_customers)
+    sales = mart.for_orders(stage(current_orders(theirs, latest, mart.repeated_orders))).sales
+    totals = customer_totals(sales, home_by=home_order(sales, mart.settings))
+    return totals.join(buyers, PERSON, "left_semi")
 
 
 def _differing(old: DataFrame, new: DataFrame) -> DataFrame:

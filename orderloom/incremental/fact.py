@@ -1,5 +1,7 @@
 """Merging order changes into the stored order fact."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from orderloom.operators.fact import FACT_COLUMNS
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.pinned import pin_settings
 from orderloom.sources.schemas import as_ddl
 from orderloom.sources.staging import output_path, stage
 
@@ -19,12 +22,13 @@ class StoredFact:
 
     Beside its fact rows, a changed order has one marker row with the version that was applied.
     Marker and rows are committed together, and the marker stays when an update removes the order,
-    so an older update can never undo a newer one.
+    so an older update can never undo a newer one. A mart with other settings is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{as_ddl(FACT_COLUMNS)}, changed_at timestamp_ntz, update_id bigint"
         self.table = KeyedTable(spark, path, schema, ["order_id"])
+        self._pin = partial(pin_settings, spark, path)
 
     def read(self) -> DataFrame:
         """The current fact rows."""
@@ -32,11 +36,13 @@ class StoredFact:
 
     def initialize(self, mart: Mart) -> None:
         """Store the fact of the exported orders, unless the table exists."""
+        self._pin(mart.settings)
         if self.table.version is None:
             self.table.replace(mart.fact)
 
     def merge(self, mart: Mart, updates: DataFrame) -> None:
         """Apply the updates that are newer than what is stored, writing only those orders."""
+        self._pin(mart.settings)
         applied = (
             self.table.read()
             .where(F.col("update_id").isNotNull())

@@ -1,6 +1,7 @@
 """A slowly changing history of each buyer's segment and churn flag."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from orderloom.operators.scoring import apply_cuts, quintile_cuts
 from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.pinned import pin_settings
 from orderloom.sources.schemas import as_ddl
-from orderloom.sources.staging import output_path, stage
+from orderloom.sources.staging import output_path, release, stage
 
 HISTORY_COLUMNS = {
     PERSON: "string",
@@ -23,46 +25,88 @@ HISTORY_COLUMNS = {
     "is_churned": "boolean",
 }
 _KEY = [PERSON, "from_month"]
-_SECOND = timedelta(seconds=1)
+# What a month was scored from: the moment of the scores, and a count and checksum of its sales.
+_LOAD_COLUMNS = {
+    "month": "int",
+    "moment": "timestamp_ntz",
+    "n_sales": "bigint",
+    "checksum": "decimal(38,0)",
+}
 
 
 class SegmentHistory:
     """One row per buyer and run of months with the same segment and churn flag.
 
     Buyers are scored at each month's end, and in the last month at the snapshot. The run that
-    includes the last month has no ``to_month``. The table's version number is the snapshot that it
-    was loaded up to, so it knows where to go on.
+    includes the last month has no ``to_month``. Beside the table lies a record of the sales that
+    each month was scored from, so a load finds the first month that late or changed orders affect.
+    Other settings than those of the first load are refused.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, as_ddl(HISTORY_COLUMNS), _KEY)
+        self._loads = KeyedTable(spark, f"{path}/loads", as_ddl(_LOAD_COLUMNS), ["month"])
+        self._pin = partial(pin_settings, spark, path, ignore=["snapshot"])
 
     @property
     def loaded_until(self) -> datetime | None:
         """The snapshot of the latest load."""
-        version = self.table.version
-        return None if version is None else datetime.min + version * _SECOND
+        return self._loads.read().agg(F.max("moment")).first()[0]
 
     def extend(self, sales: DataFrame, until: datetime, settings: Settings = DEFAULTS) -> None:
-        """Add the months up to ``until``, closing the runs that end and opening new ones.
+        """As :meth:`load`, but months beyond ``until`` that are already loaded stay."""
+        self.load(sales, max(until, self.loaded_until or until), settings)
 
-        A month that was loaded before its end is judged again; one that is complete is not.
-        """
-        loaded_until = self.loaded_until
-        if loaded_until is not None and until <= loaded_until:
-            return
-        version = (until - datetime.min) // _SECOND
-        first_month = month_number(wall_clock(loaded_until and loaded_until + _SECOND))
-        standings = monthly_standings(sales, first_month, wall_clock(until), settings)
-        if loaded_until is None:
-            self.table.replace(_runs(standings), version)
-            return
+    def load(self, sales: DataFrame, until: datetime | None, settings: Settings = DEFAULTS) -> None:
+        """Make the table equal a backfill of the staged ``sales`` up to ``until``.
 
+        Months are scored from the first whose sales or moment differ from the last load's. Runs
+        that end are closed and new ones opened; if no month differs, nothing is written.
+        """
+        self._pin(settings)
+        months, known = stage(_month_records(sales, wall_clock(until))), self._loads.read()
+        if self.table.version is None or self.table.version != self._loads.version:
+            # The first load, or one after a stop between the table and its record.
+            everything = F.lit(None).cast("int")
+            standings = monthly_standings(sales, everything, wall_clock(until), settings)
+            self.table.replace(_runs(standings))
+        else:
+            differing = months.subtract(known).unionByName(known.subtract(months))
+            (first_month,) = differing.agg(F.min("month")).first()
+            if first_month is None:
+                return
+            self._score_from(F.lit(first_month), sales, wall_clock(until), settings)
+        self._loads.replace(months, self.table.version)
+
+    def _score_from(
+        self, first_month: Column, sales: DataFrame, snapshot: Column, settings: Settings
+    ) -> None:
+        first_month = F.least(first_month, month_number(snapshot))
+        standings = monthly_standings(sales, first_month, snapshot, settings)
         reaches_load = F.coalesce(month_number("to_month") + 1 >= first_month, F.lit(True))
         stored = stage(self.table.read().where(reaches_load))
         carried = stored.withColumn("month", month_number("from_month")).select(standings.columns)
         runs = stage(_runs(carried.where(F.col("month") < first_month).unionByName(standings)))
-        self.table.merge(runs.subtract(stored), version, stored.join(runs, _KEY, "left_anti"))
+        self.table.merge(runs.subtract(stored), deleted=stored.join(runs, _KEY, "left_anti"))
+        release(stored, runs)
+
+
+def _month_records(sales: DataFrame, snapshot: Column) -> DataFrame:
+    """The ``_LOAD_COLUMNS`` of every month from the first sale's to the snapshot's."""
+    mark = F.xxhash64("order_id", PERSON, PURCHASED_AT, F.col("order_revenue").cast("string"))
+    months = (
+        identified(sales)
+        .where(F.col(PURCHASED_AT) <= snapshot)
+        .groupBy(month_number(PURCHASED_AT).alias("month"))
+        .agg(F.count("*").alias("n_sales"), F.sum(mark.cast("decimal(28,0)")).alias("checksum"))
+    )
+    calendar = months.agg(F.sequence(F.min("month"), month_number(snapshot)).alias("months"))
+    return (
+        calendar.select(F.explode("months").alias("month"))
+        .join(months, "month", "left")
+        .withColumn("moment", F.least(month_end("month"), snapshot))
+        .select(*_LOAD_COLUMNS)
+    )
 
 
 def monthly_standings(
@@ -121,9 +165,9 @@ def _runs(standings: DataFrame) -> DataFrame:
 def customer_segment_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the months that the history under ``output_dir`` lacks, and return the table."""
-    mart = Mart.open(spark, data_dir, settings)
+    """Bring the history under ``output_dir`` in line with the exports, and return the table."""
+    mart = Mart.open(spark, data_dir, settings).stage_sales()
     history = SegmentHistory(spark, output_path(spark, output_dir, "segment_history"))
-    if mart.snapshot_time is not None:
-        history.extend(mart.sales, mart.snapshot_time, settings)
+    load = history.extend if settings.snapshot else history.load
+    load(mart.sales, mart.snapshot_time, settings)
     return history.table.read()

@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.columns import PURCHASED_AT
 from orderloom.distributed.joins import HotKeys, spread_join
+from orderloom.functions.parsing import parse_time
+from orderloom.settings import Settings
+from orderloom.sources.schemas import SALE_FIELDS
 
 # The later change is the newer one; the log number only breaks ties.
 VERSION_COLUMNS = ("changed_at", "update_id")
+# The rows that :func:`sale_fields` makes of updates.
+VERSIONED_ORDER = f"""order_id string, customer_id string, order_status string,
+    {PURCHASED_AT} timestamp_ntz, changed_at timestamp_ntz, update_id bigint"""
 
 
 def latest_versions(updates: DataFrame, *aggregates: Column) -> DataFrame:
@@ -29,3 +36,9 @@ def current_orders(
     marked = spread_join(raw_orders, changed, "order_id", "left", hot_left=repeated_orders)
     unchanged = marked.where("is_changed IS NULL")
     return unchanged.select(raw_orders.columns).unionByName(latest.select(raw_orders.columns))
+
+
+def sale_fields(orders: DataFrame, settings: Settings, *kept: str) -> DataFrame:
+    """The ``SALE_FIELDS`` and ``kept``, with the time read, whether it came as text or typed."""
+    purchased_at = parse_time(PURCHASED_AT, settings.time_formats)
+    return orders.select(*SALE_FIELDS, *kept).withColumn(PURCHASED_AT, purchased_at)

@@ -25,7 +25,6 @@ from orderloom.sources.staging import stage
 log = logging.getLogger(__name__)
 
 RHYTHM_COLUMNS = ("repeat_days", "last_day", "age_days")
-MAX_NEWTON_STEPS = 60
 # Steps are taken in the logarithms of the parameters, which keeps the parameters positive.
 MAX_STEP = 2.0
 PROBE_STEP = 1e-3
@@ -118,11 +117,15 @@ def _of_repeats(model: Parameters, share_above: np.ndarray) -> float:
 
 
 def _maximize(objective: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
-    """Damped Newton ascent for an objective that evaluates many points as cheaply as one."""
+    """Damped Newton ascent for an objective that evaluates many points as cheaply as one.
+
+    It runs until no step gains anything. Every accepted step gains a fixed amount or more, so it
+    ends for any objective that has an upper bound.
+    """
     best, best_value, step = start, -np.inf, np.zeros_like(start)
-    for _ in range(MAX_NEWTON_STEPS):
+    while True:
         value, gradient, hessian = _probe(objective, best + step)
-        if not value > best_value:
+        if not value > best_value + MIN_GAIN / 10:
             step = step / 4
             if np.abs(step).max() < PROBE_STEP**2:
                 break
@@ -134,8 +137,6 @@ def _maximize(objective: Callable[[np.ndarray], np.ndarray], start: np.ndarray)
         if gradient @ step < MIN_GAIN:
             break
         step = step * min(1.0, MAX_STEP / np.abs(step).max())
-    else:
-        log.warning("The likelihood was still rising after %d steps", MAX_NEWTON_STEPS)
     return best
 
 

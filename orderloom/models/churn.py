@@ -24,7 +24,8 @@ from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.filesystem import matching_paths
 from orderloom.sources.literals import literal_table
-from orderloom.sources.staging import output_path, stage
+from orderloom.sources.pinned import pin_settings
+from orderloom.sources.staging import stage, work_path
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +64,8 @@ def load_churn_model(spark: SparkSession, path: str) -> LogisticRegressionModel
 
 
 def with_risk(buyers: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Add ``churn_probability`` to rows of features. Without a model, the odds are even."""
-    log_odds = F.lit(0.0) if model is None else linear_score(model)
+    """Add ``churn_probability`` to rows of features. Without a model it is null."""
+    log_odds = F.lit(None).cast("double") if model is None else linear_score(model)
     return buyers.withColumn("churn_probability", 1 / (1 + F.exp(-log_odds)))
 
 
@@ -93,13 +94,28 @@ def _area_under_roc(scored: DataFrame, score: Column) -> float | None:
     return pairs.agg(ratio(F.sum("won"), F.sum(churned) * F.sum(active))).first()[0]
 
 
+def _model_path(
+    spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None
+) -> str:
+    """Where models lie. Without ``output_dir``, calls with equal inputs share a work folder."""
+    if output_dir is None:
+        return work_path(spark, MODEL_FOLDER, owner=f"{data_dir} {settings}")
+    path = f"{output_dir}/{MODEL_FOLDER}"
+    pin_settings(spark, path, settings, ignore=["snapshot"])
+    return path
+
+
 def churn_prediction(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the churn model, save it under ``output_dir``, and return its backtest per buyer."""
+    """Train the churn model, save it under ``output_dir``, and return its backtest per buyer.
+
+    If all buyers are held out, nothing can be learned, and they are tested against even odds.
+    """
+    path = _model_path(spark, data_dir, settings, output_dir)
     examples = churn_examples(Mart.open(spark, data_dir, settings))
-    path = output_path(spark, output_dir, MODEL_FOLDER)
-    return with_risk(examples, train_churn_model(examples, path)).drop(*FEATURES)
+    backtest = with_risk(examples, train_churn_model(examples, path))
+    return backtest.drop(*FEATURES).fillna(0.5, "churn_probability")
 
 
 def churn_risk_scoring(
@@ -107,10 +123,11 @@ def churn_risk_scoring(
 ) -> DataFrame:
     """Each active buyer's risk of staying away for the next churn window, and the value at stake.
 
-    It loads the model saved under ``output_dir``, training one first only if there is none.
+    It loads the model saved under ``output_dir``, training one first only if there is none. If the
+    history is too short to learn from, risk and value at stake are null.
     """
     mart = Mart.open(spark, data_dir, settings)
-    path = output_path(spark, output_dir, MODEL_FOLDER)
+    path = _model_path(spark, data_dir, settings, output_dir)
     model = load_churn_model(spark, path)
     if model is None:
         train_churn_model(churn_examples(mart.stage_sales()), path)

@@ -1,10 +1,8 @@
 """Buyer groups learned from the data, to compare with the rule-based segments."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,30 +17,25 @@ from orderloom.sources.staging import stage
 log = logging.getLogger(__name__)
 
 AXES = ("recency_z", "frequency_z", "monetary_z")
-CELLS_PER_DEVIATION = 20
-# One far outlier can squeeze everyone else into a few cells; the grid is then left out.
-MIN_CELLS_PER_CLUSTER = 10
 
 
 def cluster_buyers(customers: DataFrame, k: int) -> DataFrame:
     """Each buyer's k-means ``cluster`` and their ``distance`` from its mean point.
 
-    Recency, log frequency and log spend are standardized. Training runs on the weighted cells of
-    a fine grid, so its iterations cost the same for any number of buyers.
+    Recency, log frequency and log spend are standardized. Training runs on the distinct points,
+    weighted by their buyers.
     """
     measures = [F.col("recency_days"), F.log("frequency"), log_amount("monetary")]
     scaled = standardized(customers, dict(zip(AXES, measures, strict=True)))
     points = customers.withColumns({axis: scaled.get(axis, F.lit(0.0)) for axis in AXES})
-    cells = _weighted_points(points, [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in AXES])
-    if cells.count() < MIN_CELLS_PER_CLUSTER * k:
-        cells = _weighted_points(points, AXES)
-    if cells.isEmpty():
+    distinct = stage(points.groupBy(*AXES).agg(F.count("*").alias("buyers")))
+    if distinct.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         k_means = KMeans(
             k=k, weightCol="buyers", predictionCol="cluster", solver="row", tol=0.01, seed=1
         )
-        model = k_means.fit(cells.withColumn("features", array_to_vector("point")))
+        model = k_means.fit(distinct.withColumn("features", as_vector(AXES)))
         assigned = model.transform(points.withColumn("features", as_vector(AXES)))
 
     means = [None] * k
@@ -59,11 +52,6 @@ def _mean_point() -> Column:
     return F.array(*(F.avg(axis) for axis in AXES)).alias("point")
 
 
-def _weighted_points(points: DataFrame, cell: Sequence[Column | str]) -> DataFrame:
-    cells = points.groupBy(*cell).agg(_mean_point(), F.count("*").alias("buyers"))
-    return stage(cells.select("point", "buyers"))
-
-
 def rfm_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, k: int = len(SEGMENTS)
 ) -> DataFrame:

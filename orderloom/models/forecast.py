@@ -19,14 +19,18 @@ log = logging.getLogger(__name__)
 WEEK = 7
 LEVEL_WEEKS = 5
 PATTERN_WEEKS = 26
+# A state with this many recent orders trusts its recent weeks and its long mean alike.
+PRIOR_ORDERS = 5
 
 
 def forecast_days(daily: DataFrame, first_day: Column, horizon: int) -> DataFrame:
     """Forecast ``horizon`` days from the day number ``first_day``, seeing only the days before.
 
     A state's level is the median of its last weekly totals, which ignores a promotion or a freak
-    order. It is spread over the weekdays by the pattern of all states together, since a small
-    state has too few orders to show its own. ``naive_sales`` repeats the state's last week.
+    order. The fewer orders those weeks had, the more it is drawn to the mean of a longer time, so a
+    state that sells now and then is not forecast to sell nothing. The level is spread over the
+    weekdays by the pattern of all states together, since a small state has too few orders to show
+    its own. ``naive_sales`` repeats the state's last week.
     """
     offset = F.col("day") - first_day
     past = daily.where(offset < 0).withColumns(
@@ -39,9 +43,13 @@ def forecast_days(daily: DataFrame, first_day: Column, horizon: int) -> DataFram
     weeks_ago, weekday = F.col("weeks_ago"), F.col("weekday")
     weeks = F.array(*(sales_when(weeks_ago == back) for back in range(1, LEVEL_WEEKS + 1)))
     last_week = F.array(*(sales_when((weeks_ago == 1) & (weekday == day)) for day in range(WEEK)))
+    median = F.sort_array(weeks)[LEVEL_WEEKS // 2].cast("double")
+    weeks_known = F.greatest(F.least(F.max(weeks_ago), F.lit(PATTERN_WEEKS)), F.lit(LEVEL_WEEKS))
+    long_mean = ratio(sales_when(weeks_ago <= PATTERN_WEEKS), weeks_known)
+    recent_orders = total(F.when(weeks_ago <= LEVEL_WEEKS, F.col("total_orders")))
+    level = (median * recent_orders + long_mean * PRIOR_ORDERS) / (recent_orders + PRIOR_ORDERS)
     states = past.groupBy(STATE).agg(
-        F.greatest(F.sort_array(weeks)[LEVEL_WEEKS // 2], F.lit(0)).cast("double").alias("level"),
-        last_week.alias("last_week"),
+        F.greatest(level, F.lit(0.0)).alias("level"), last_week.alias("last_week")
     )
     days = states.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
     target_weekday = F.col("ahead") % WEEK

@@ -15,6 +15,7 @@ from orderloom.models.clusters import rfm_clusters
 from orderloom.models.forecast import state_sales_forecast, state_sales_outlook
 from orderloom.models.spend import future_spend_prediction
 from orderloom.plans.batch import custom_settings_run
+from orderloom.plans.dashboard import dashboard_files
 from orderloom.plans.steps import (
     churn_flag,
     clean_orders,
@@ -24,10 +25,12 @@ from orderloom.plans.steps import (
     customers_as_of,
     item_totals,
     order_revenue,
+    order_time_formats,
     payment_totals,
     rfm_scores,
     rfm_segments,
     snapshot_date,
+    source_order_homes,
     state_churn,
     state_sales,
     valid_sales,
@@ -107,6 +110,7 @@ from orderloom.streaming.orders import (
     stream_order_revenue,
     stream_order_status,
 )
+from orderloom.streaming.reporting import ReportingStream, stream_reporting_tables
 from orderloom.streaming.sales import DailySalesStream, stream_daily_sales
 
 QUERIES = {
@@ -120,7 +124,9 @@ QUERIES = {
         geo_sales,
         kpi_summary,
         export_fact_csv,
+        dashboard_files,
         clean_orders,
+        order_time_formats,
         zip_centroids,
         item_totals,
         payment_totals,
@@ -128,6 +134,7 @@ QUERIES = {
         valid_sales,
         snapshot_date,
         customer_metrics,
+        source_order_homes,
         rfm_scores,
         rfm_segments,
         churn_flag,
@@ -195,6 +202,7 @@ QUERIES = {
         stream_customer_totals,
         stream_activity_spells,
         stream_cohort_retention,
+        stream_reporting_tables,
         churn_prediction,
         churn_risk_scoring,
         churn_factors,
@@ -216,5 +224,6 @@ STREAMS = {
         CustomerTotalsStream,
         ActivitySpellStream,
         CohortStream,
+        ReportingStream,
     )
 }

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.sources.literals import literal_table
-from orderloom.sources.versions import Version, list_versions, write_version
+from orderloom.sources.versions import Version, newest_first, write_version
 
 # A full copy sorts after the change set of the same number, which it includes.
 _CHANGES, _FULL = "changes", "full"
@@ -82,15 +82,17 @@ class KeyedTable:
     def superseded_paths(self) -> list[str]:
         """Folders that neither the current nor the previous version needs, for a retention job."""
         needed = self._live_versions(self.version) or self._live_versions()
-        return [old.path for old in list_versions(self._spark, self._path) if old < needed[0]]
+        return [old.path for old in newest_first(self._spark, self._path) if old < needed[0]]
 
     def _live_versions(self, before: int | None = None) -> list[Version]:
         """The last full copy and the change sets after it."""
         live: list[Version] = []
-        for version in list_versions(self._spark, self._path):
+        for version in newest_first(self._spark, self._path):
             if before is None or version.number < before:
-                live = [version] if version.kind == _FULL else [*live, version]
-        if live and live[0].kind != _FULL:
+                live.insert(0, version)
+                if version.kind == _FULL:
+                    return live
+        if live:
             raise FileNotFoundError(f"The full copy that {live[0].path} builds on is missing")
         return live
 
@@ -117,17 +119,18 @@ class KeyedTable:
         changes = wanted(reduce(DataFrame.unionByName, map(self._read_changes, change_sets)))
         unchanged = self._match(rows, changes, "left_anti")
         if len(change_sets) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+            newest = changes.groupBy(*self._key).agg(F.max("_version").alias("_version"))
+            changes = self._match(changes, newest, "left_semi", "_version")
         return unchanged.unionByName(changes.where(~F.col("_deleted")).select(rows.columns))
 
     def _read_changes(self, version: Version) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _deleted boolean")
         return reader.parquet(version.path).withColumn("_version", F.lit(version.number))
 
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.select([F.col(name).alias(f"_{name}") for name in self._key])
-        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self._key]
+    def _match(self, rows: DataFrame, keys: DataFrame, how: str, *also: str) -> DataFrame:
+        names = [*self._key, *also]
+        wanted = keys.select([F.col(name).alias(f"_{name}") for name in names])
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
         return rows.join(wanted, same_key, how)
 
     def _conform(self, rows: DataFrame) -> DataFrame:

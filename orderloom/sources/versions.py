@@ -1,11 +1,13 @@
 """Numbered Parquet folders that count only once they are complete.
 
 Every attempt writes to a folder of its own, and Spark marks it complete at the very end. Nothing
-is ever modified or removed, so a writer can stop at any point without harming a reader.
+is ever modified or removed, so a writer can stop at any point without harming a reader. Folders
+lie on shelves of ``SHELF_SIZE`` numbers, so a writer lists only the latest few of them.
 """
 
 import re
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,9 @@ from pyspark.sql.types import StructType
 from orderloom.sources.filesystem import matching_paths
 from orderloom.sources.literals import literal_table
 
+SHELF_SIZE = 64
 _COMPLETE = re.compile(r"(.*/(\d+)-([a-z]+)-[0-9a-f]+)/_SUCCESS")
+_BATCH, _PACKED = "batch", "packed"
 
 
 class Version(NamedTuple):
@@ -27,18 +31,35 @@ class Version(NamedTuple):
 
 def write_version(rows: DataFrame, table_path: str, number: int, kind: str) -> None:
     """Write ``rows`` as a new folder of a table."""
+    shelf = _shelf_path(table_path, number // SHELF_SIZE)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(f"{table_path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+    writer.parquet(f"{shelf}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
 
 
-def list_versions(spark: SparkSession, table_path: str) -> list[Version]:
-    """The complete folders of a table, by number and then by kind."""
-    matches = map(_COMPLETE.fullmatch, matching_paths(spark, f"{table_path}/*/_SUCCESS"))
+def newest_first(spark: SparkSession, table_path: str) -> Iterator[Version]:
+    """The complete folders by falling number and kind. A shelf is listed when it is reached."""
+    for shelf in _shelves(spark, table_path):
+        yield from reversed(_on_shelf(spark, shelf))
+
+
+def _shelf_path(table_path: str, shelf: int) -> str:
+    return f"{table_path}/shelf-{shelf:012d}" if shelf else table_path
+
+
+def _shelves(spark: SparkSession, table_path: str) -> list[str]:
+    return [*reversed(matching_paths(spark, f"{table_path}/shelf-*")), table_path]
+
+
+def _on_shelf(spark: SparkSession, shelf: str, kind: str = "*") -> list[Version]:
+    matches = map(_COMPLETE.fullmatch, matching_paths(spark, f"{shelf}/[0-9]*-{kind}-*/_SUCCESS"))
     return sorted(Version(int(match[2]), match[3], match[1]) for match in matches if match)
 
 
 class AppendOnlyTable:
-    """A table of numbered batches, each of which is added at most once."""
+    """A table of batches, numbered in rising order, each of which is added at most once.
+
+    The batches of a full shelf are packed into one folder, so that readers open few files.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
@@ -47,12 +68,34 @@ class AppendOnlyTable:
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add a batch, unless the table already has that number."""
-        if all(batch.number != number for batch in list_versions(self._spark, self._path)):
-            write_version(rows.to(StructType.fromDDL(self._schema)), self._path, number, "batch")
+        shelf = number // SHELF_SIZE
+        present = _on_shelf(self._spark, _shelf_path(self._path, shelf))
+        if any(version.number == number or version.kind == _PACKED for version in present):
+            return
+        if shelf and not present:
+            self._pack(_shelf_path(self._path, shelf - 1))
+        write_version(rows.to(StructType.fromDDL(self._schema)), self._path, number, _BATCH)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        paths = [batch.path for batch in list_versions(self._spark, self._path)]
-        if not paths:
+        shelves = _shelves(self._spark, self._path)
+        return self._read([version for shelf in shelves for version in self._live(shelf)])
+
+    def superseded_paths(self) -> list[str]:
+        """The batches that have been packed, for a retention job."""
+        shelves = _shelves(self._spark, self._path)
+        packed = (shelf for shelf in shelves if _on_shelf(self._spark, shelf, _PACKED))
+        return [batch.path for shelf in packed for batch in _on_shelf(self._spark, shelf, _BATCH)]
+
+    def _live(self, shelf: str) -> list[Version]:
+        return _on_shelf(self._spark, shelf, _PACKED) or _on_shelf(self._spark, shelf, _BATCH)
+
+    def _pack(self, shelf: str) -> None:
+        live = self._live(shelf)
+        if len(live) > 1:
+            write_version(self._read(live), self._path, live[-1].number, _PACKED)
+
+    def _read(self, versions: list[Version]) -> DataFrame:
+        if not versions:
             return literal_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*(batch.path for batch in versions))

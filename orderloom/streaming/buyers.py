@@ -13,11 +13,11 @@ from orderloom.columns import PERSON, PURCHASED_AT, STATE
 from orderloom.functions.dates import day_number, plus_days, wall_clock
 from orderloom.functions.numbers import TOTAL, money_as_double, total
 from orderloom.operators.cohorts import COHORT_COLUMNS, active_months, cohort_cells, with_retention
-from orderloom.operators.customers import earliest_sale, identified, with_recency
+from orderloom.operators.customers import earliest_sale, home_order, identified, with_recency
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.schemas import as_ddl
-from orderloom.streaming.job import StreamJob, first_arrivals
+from orderloom.streaming.job import BUYER_LOOKUPS, SALE_LOOKUPS, StreamJob, first_arrivals
 
 
 def _snapshot(rows: DataFrame, time: str, settings: Settings) -> Column:
@@ -28,7 +28,7 @@ class CustomerTotalsStream(StreamJob):
     """Keeps each buyer's totals. Recency and churn are read off them, so they never go stale."""
 
     name = "live_customer_totals"
-    joins_revenue = True
+    lookups = SALE_LOOKUPS
 
     @cached_property
     def buyers(self) -> KeyedTable:
@@ -50,7 +50,7 @@ class CustomerTotalsStream(StreamJob):
         added = self.hold(
             "added",
             sales.groupBy(PERSON).agg(
-                earliest_sale(STATE).alias("first_sale"),
+                earliest_sale(STATE, by=home_order(sales, self.settings)).alias("first_sale"),
                 F.max(PURCHASED_AT).alias("last_purchase_date"),
                 F.count_distinct(F.when(is_count, F.col("order_id"))).alias("frequency"),
                 total(F.when(~is_count, F.col("order_revenue"))).alias("monetary"),
@@ -124,6 +124,7 @@ class ActivitySpellStream(StreamJob):
     """
 
     name = "live_activity_spells"
+    lookups = BUYER_LOOKUPS
 
     @cached_property
     def spells(self) -> KeyedTable:
@@ -166,6 +167,7 @@ class CohortStream(StreamJob):
     """
 
     name = "live_cohort_table"
+    lookups = BUYER_LOOKUPS
 
     @cached_property
     def buyers(self) -> KeyedTable:

@@ -14,6 +14,7 @@ from orderloom.plans.mart import Mart
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.pinned import pin_settings
 from orderloom.sources.schemas import SALE_FIELDS
 from orderloom.sources.staging import output_path, work_path
 
@@ -26,6 +27,10 @@ STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The exports that give an order its buyer, and also its revenue.
+BUYER_LOOKUPS = ("shop_customers",)
+SALE_LOOKUPS = (*BUYER_LOOKUPS, "order_items", "order_payments")
+
 _STARTING = threading.Lock()
 
 
@@ -34,8 +39,9 @@ class StreamJob(ABC):
 
     No job sets a watermark: orders come months late and must still count. Each micro-batch
     commits its tables under its own batch number and reads them as they stood before that number,
-    so a batch that is replayed after a stop changes nothing twice. Exports that are not followed
-    are read as they stand when the job starts.
+    so a batch that is replayed after a stop changes nothing twice. The exports in ``lookups`` are
+    not followed, but are opened anew for a micro-batch whenever their files have changed. A job
+    refuses to resume under other settings.
 
     Args:
         output_dir: The job keeps its checkpoint and tables in a folder of its ``name`` here, and
@@ -44,7 +50,7 @@ class StreamJob(ABC):
     """
 
     name: str
-    joins_revenue = False
+    lookups: Sequence[str] = ()
 
     def __init__(
         self,
@@ -56,8 +62,9 @@ class StreamJob(ABC):
     ) -> None:
         self.spark = spark
         self.settings = settings
-        self._exports = ExportFolder(spark, data_dir)
+        self._exports = ExportFolder(spark, data_dir, multiline_csv=settings.multiline_csv)
         self.mart = Mart(self._exports, settings)
+        self._lookup_stamps: list | None = None
         self.folder = output_path(spark, output_dir, self.name)
         self._scratch = work_path(spark, "micro-batch")
         self._source_options = source_options
@@ -76,13 +83,12 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
-        if self.joins_revenue:
-            self.mart.stage_revenue()
+        pin_settings(self.spark, self.folder, self.settings)
         writer = (
             self.source()
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, number: self.apply(self.hold("batch", batch), number))
+            .foreachBatch(self._run_batch)
         )
         with _STARTING, _default_options(self.spark, STATE_STORE):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -113,6 +119,17 @@ class StreamJob(ABC):
         rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        stamps = [self._exports.stamp(name) for name in self.lookups]
+        if stamps != self._lookup_stamps:
+            self.mart.release()
+            self._exports.reopen()
+            self.mart = Mart(self._exports, self.settings)
+            if "order_payments" in self.lookups:
+                self.mart.stage_revenue()
+            self._lookup_stamps = stamps
+        self.apply(self.hold("batch", batch), number)
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch in which it first arrives.

@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 
 from orderloom.columns import PURCHASED_AT
 from orderloom.functions.numbers import TOTAL, money_as_double
-from orderloom.functions.parsing import parse_time
-from orderloom.incremental.updates import VERSION_COLUMNS, latest_versions
+from orderloom.incremental.updates import VERSION_COLUMNS, latest_versions, sale_fields
 from orderloom.operators.fact import FACT_COLUMNS
 from orderloom.operators.orders import is_valid_sale
 from orderloom.operators.revenue import reconcile_revenue
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.schemas import as_ddl
+from orderloom.sources.schemas import SALE_FIELDS, as_ddl
 from orderloom.sources.versions import AppendOnlyTable
-from orderloom.streaming.job import StreamJob, first_arrivals
+from orderloom.streaming.job import SALE_LOOKUPS, StreamJob, first_arrivals
 
 
 class FactStream(StreamJob):
     """Appends the fact rows of arriving orders."""
 
     name = "live_fact_orders"
-    joins_revenue = True
+    lookups = (*SALE_LOOKUPS, "geolocation")
 
     @cached_property
     def fact(self) -> AppendOnlyTable:
@@ -90,14 +89,8 @@ class StatusStream(StreamJob):
         return self.table("orders", schema, ["order_id"])
 
     def source(self) -> DataFrame:
-        updates = self.follow("order_updates").select(
-            "order_id",
-            *VERSION_COLUMNS,
-            "customer_id",
-            "order_status",
-            parse_time(PURCHASED_AT).alias(PURCHASED_AT),
-        )
-        return first_arrivals(updates)
+        updates = sale_fields(self.follow("order_updates"), self.settings, *VERSION_COLUMNS)
+        return first_arrivals(updates.select("order_id", *VERSION_COLUMNS, *SALE_FIELDS[1:]))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         added = batch.withColumns(

@@ -10,14 +10,14 @@ from orderloom.functions.numbers import TOTAL, money_as_double
 from orderloom.reports.sales import daily_totals
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.streaming.job import StreamJob, first_arrivals
+from orderloom.streaming.job import SALE_LOOKUPS, StreamJob, first_arrivals
 
 
 class DailySalesStream(StreamJob):
     """Lets each order through once, so that a batch's totals can be added to the stored ones."""
 
     name = "live_daily_sales"
-    joins_revenue = True
+    lookups = SALE_LOOKUPS
 
     @cached_property
     def days(self) -> KeyedTable:

@@ -5,11 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom import Mart
+from orderloom import Mart, Settings
 from orderloom.functions.numbers import money_as_double
-from orderloom.incremental.customers import StoredCustomers
+from orderloom.incremental.customers import StoredCustomers, customer_table_refresh
 from orderloom.incremental.fact import StoredFact, fact_orders_upsert
-from orderloom.incremental.history import SegmentHistory
+from orderloom.incremental.history import SegmentHistory, customer_segment_history
+from orderloom.models.churn import churn_risk_scoring
+from orderloom.streaming.orders import stream_order_status
 from tests.comparing import assert_matches_definition
 from tests.marketplaces import SNAPSHOT, corner_shop_rows, write_exports
 
@@ -58,8 +60,8 @@ def test_refreshed_customers_equal_a_rebuild(spark, mart, unruly_shop, tmp_path)
     customers = StoredCustomers(spark, str(tmp_path))
     customers.initialize(mart)
     updates = mart.exports["order_updates"]
-    assert not customers.refresh(mart, updates.where(F.dayofmonth("changed_at") == 20)).isEmpty()
-    assert not customers.refresh(mart, updates).isEmpty()
+    for day in (21, 22, 20):
+        assert customers.refresh(mart, updates.where(F.dayofmonth("changed_at") == day)).count()
     version = customers.table.version
     assert customers.refresh(mart, updates).isEmpty()
     assert customers.table.version == version
@@ -86,5 +88,31 @@ def test_history_loaded_in_steps_equals_a_backfill(spark, mart, unruly_shop, tmp
     for until in (in_may, year_end, year_end, in_june, SNAPSHOT, year_end):
         history.extend(sales, until)
     assert history.loaded_until == SNAPSHOT
-    assert len(list(tmp_path.iterdir())) == 4
+    assert len(list(tmp_path.glob("0*"))) == 4
     assert_matches_definition(history.table.read(), unruly_shop, "customer_segment_history")
+
+
+def test_history_after_late_and_canceled_orders_equals_a_backfill(spark, tmp_path):
+    orders = corner_shop_rows()["shop_orders"]
+    late = [("o20", "c9", "shipped", "2018-06-15"), ("o21", "c6", "shipped", "2018-07-01")]
+    without_latest_sale = [order for order in orders if order[0] != "o03"]
+    for step, rows in enumerate([orders, orders + late, without_latest_sale + late, []]):
+        data_dir = write_exports(tmp_path / str(step), corner_shop_rows() | {"shop_orders": rows})
+        history = customer_segment_history(spark, data_dir, output_dir=f"{tmp_path}/out")
+        assert_matches_definition(history, data_dir, "customer_segment_history")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        fact_orders_upsert,
+        customer_table_refresh,
+        customer_segment_history,
+        churn_risk_scoring,
+        stream_order_status,
+    ],
+)
+def test_stored_state_refuses_other_settings(spark, empty_shop, tmp_path, job):
+    job(spark, empty_shop, output_dir=str(tmp_path))
+    with pytest.raises(ValueError, match=r'valid_statuses was .* and is now \["delivered"\]'):
+        job(spark, empty_shop, Settings(valid_statuses=("delivered",)), str(tmp_path))

@@ -195,6 +195,18 @@ def test_outlook_continues_a_steady_weekly_rhythm(spark, tmp_path):
         assert row.forecast_sales == pytest.approx(10 * row.sale_date.isoweekday(), abs=1)
 
 
+def test_a_state_that_sells_now_and_then_has_a_positive_outlook(spark, corner_shop):
+    outlook = frame(state_sales_outlook(spark, corner_shop)).groupby(STATE).forecast_sales.min()
+    assert outlook["AA"] > 0 and outlook["unknown"] > 0
+
+
+def test_without_a_model_no_risk_is_made_up(spark, tmp_path):
+    tables = corner_shop_rows()
+    tables["shop_orders"] = tables["shop_orders"][:1]
+    (buyer,) = churn_risk_scoring(spark, write_exports(tmp_path, tables)).collect()
+    assert (buyer.churn_probability, buyer.value_at_risk) == (None, None)
+
+
 def test_forecast_does_not_see_the_test_days(spark, unruly_shop):
     mart = Mart.open(spark, unruly_shop).stage_sales()
     first_day = SNAPSHOT.replace(hour=0) - timedelta(days=28)

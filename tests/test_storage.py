@@ -4,11 +4,11 @@ import random
 import shutil
 from types import SimpleNamespace
 
-import pytest
-
+from orderloom.sources import versions
+from orderloom.sources.filesystem import exists, matching_paths
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.literals import literal_table
-from orderloom.sources.staging import shared_folder, stage
+from orderloom.sources.staging import release, shared_folder, stage
 from orderloom.sources.versions import AppendOnlyTable
 from tests.comparing import assert_same_rows
 
@@ -24,10 +24,18 @@ def cluster_session(options):
     return SimpleNamespace(conf=options, sparkContext=context)
 
 
-def test_a_cluster_stages_in_its_checkpoint_folder_or_not_at_all():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "/shared"})) == "/shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+def test_staging_uses_the_checkpoint_folder_or_else_the_warehouse():
+    warehouse = {"spark.sql.warehouse.dir": "/warehouse"}
+    assert shared_folder(cluster_session(warehouse | {"spark.checkpoint.dir": "/own"})) == "/own"
+    assert shared_folder(cluster_session(warehouse)) == "/warehouse"
+
+
+def test_only_staged_tables_are_released(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/given")
+    given, staged = spark.read.parquet(f"{tmp_path}/given"), stage(spark.range(5))
+    given_file, staged_file = given.inputFiles()[0], staged.inputFiles()[0]
+    release(given, staged, staged)
+    assert exists(spark, given_file) and not exists(spark, staged_file)
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
@@ -78,3 +86,29 @@ def test_a_batch_is_appended_once_and_only_when_complete(spark, tmp_path):
     assert_same_rows(table.read().collect(), [("a", 0)])
     table.append(rows_of(spark, ("a", 1)), 1)
     assert_same_rows(table.read().collect(), [("a", 0), ("a", 1)])
+
+
+def test_a_long_run_lists_and_opens_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
+    listed = set()
+
+    def watched(session, pattern):
+        found = matching_paths(session, pattern)
+        listed.update(path for path in found if path.endswith("_SUCCESS"))
+        return found
+
+    monkeypatch.setattr(versions, "SHELF_SIZE", 3)
+    monkeypatch.setattr(versions, "matching_paths", watched)
+    appended = AppendOnlyTable(spark, f"{tmp_path}/appended", SCHEMA)
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", SCHEMA, ["key"])
+    for number in range(14):
+        listed.clear()
+        appended.append(rows_of(spark, ("a", number)), number)
+        keyed.replace(rows_of(spark, ("a", number)), number)
+        assert len(listed) <= 6
+
+    for path in appended.superseded_paths():
+        shutil.rmtree(path.removeprefix("file:"))
+    appended.append(rows_of(spark, ("replayed", 4)), 4)
+    assert len({path.rpartition("/")[0] for path in appended.read().inputFiles()}) == 4 + 2
+    assert_same_rows(appended.read().collect(), [("a", number) for number in range(14)])
+    assert keyed.read(before=12).collect() == [("a", 11)]

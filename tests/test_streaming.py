@@ -1,6 +1,7 @@
 """Streams reach the batch result across batches, crashes and restarts."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from orderloom.registry import STREAMS
 from orderloom.streaming.buyers import ActivitySpellStream, CohortStream
 from orderloom.streaming.job import STATE_STORE
+from orderloom.streaming.orders import FactStream
+from orderloom.streaming.reporting import ReportingStream
 from tests.comparing import assert_matches_definition
 from tests.marketplaces import corner_shop_rows, unruly_rows, write_exports, write_part
 
@@ -23,6 +26,10 @@ EXPECTED = {
     "live_customer_totals": (["shop_orders"], "customer_totals"),
     "live_activity_spells": (["shop_orders"], "activity_spells"),
     "live_cohort_table": (["shop_orders"], "cohort_retention"),
+    "live_reporting_tables": (
+        ["shop_orders", "order_updates", "shop_customers", "order_items", "order_payments"],
+        "current_summary_fields",
+    ),
 }
 
 
@@ -77,3 +84,44 @@ def test_a_late_sale_moves_its_buyer_to_an_earlier_cohort(spark, tmp_path):
     before, after = follow(spark, tmp_path, CohortStream, ["2023-03-01"], ["2023-01-31"])
     assert [cell[:3] for cell in before] == [("2023-03", 0, 1)]
     assert [cell[:3] for cell in after] == [("2023-01", 0, 1), ("2023-01", 2, 1)]
+
+
+def test_a_running_stream_sees_payments_and_customers_that_came_after_its_start(spark, tmp_path):
+    data_dir = write_exports(tmp_path / "in", corner_shop_rows())
+
+    class Delivering(FactStream):
+        def apply(self, batch, number):
+            super().apply(batch, number)
+            if number == 0:
+                write_part(data_dir, "order_payments", [("new", 1, "voucher", 1, "12.50")], 1)
+                write_part(data_dir, "shop_customers", [("cN", "newcomer")], 1)
+
+    write_part(data_dir, "shop_orders", [("new", "cN", "shipped", "2018-09-02")], 1)
+    os.utime(f"{data_dir}/shop_orders.parquet/part-0.parquet", (YEARS_AGO, YEARS_AGO))
+    fact = Delivering(spark, data_dir, source_options=ONE_FILE_PER_BATCH).catch_up()
+    added = fact.where("order_id = 'new'").select("customer_unique_id", "order_revenue")
+    assert added.collect() == [("newcomer", 12.5)]
+
+
+def test_late_rows_revise_the_stored_reporting_tables(spark, tmp_path):
+    changed = (1, datetime(2023, 3, 9), "o1", "c1", "shipped", "2023-03-02")
+    early = {"order_updates": [changed], "order_payments": [("o1", 1, "voucher", 1, "50")]}
+    late = {
+        "shop_orders": [("o1", "c1", "created", "2023-01-01")] * 2,
+        "shop_customers": [("c1", "u1", "1037", "alpha", "AA")],
+        "order_payments": [("o1", 2, "voucher", 1, "-20")],
+    }
+    data_dir = write_exports(tmp_path / "in", early)
+    job = ReportingStream(spark, data_dir, output_dir=f"{tmp_path}/out")
+
+    def stored(table, *columns):
+        return job.tables[table].read().select(*columns).collect()
+
+    job.catch_up()
+    assert stored("geo_sales", "customer_state", "total_sales") == [("unknown", 50)]
+    for table, rows in late.items():
+        write_part(data_dir, table, rows, 1)
+    job.catch_up()
+    assert stored("fact_orders", "order_year_month", "order_revenue") == [("2023-03", 30)]
+    assert stored("dim_customers_rfm", "customer_unique_id", "monetary") == [("u1", 30)]
+    assert stored("geo_sales", "customer_state", "total_sales") == [("AA", 30)]
