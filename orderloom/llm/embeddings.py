@@ -80,7 +80,7 @@ class HammingIndex:
         return exhaustive
 
     def keys(self, embedding: str) -> Column:
-        """A vector's key in each table. Vectors of another length all get key 0, and so all meet."""
+        """A vector's key in each table. Those of another length get key 0, and so all meet."""
 
         def compute(column: pa.Array) -> pa.Array:
             vectors = Ragged.from_arrow(column)

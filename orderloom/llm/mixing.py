@@ -66,8 +66,8 @@ def plan_mix(
     )
     line = with_total_before(line, "key", ["size", "draw", "doc_id"], "expected")
     start = F.col("before") + uniform("key", F.lit(seed)).cast(EXACT)
-    copies = F.floor(start + F.col("expected")) - F.floor(start)
-    return line.select("doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")
+    return line.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, number: str = "copy") -> DataFrame:

@@ -123,7 +123,8 @@ def _hashed_terms(texts: pa.Array) -> Iterator[tuple[Ragged, Ragged]]:
 
 
 def _buckets(texts: pa.Array) -> Ragged:
-    return distinct_buckets([part for pair in _hashed_terms(texts) for part in pair], TABLE_BITS + 1)
+    parts = [part for pair in _hashed_terms(texts) for part in pair]
+    return distinct_buckets(parts, TABLE_BITS + 1)
 
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> Ragged:

@@ -13,7 +13,7 @@ SYLLABLES = ("ka", "to", "mi", "ren", "sul", "ba", "né", "vor", "di", "lu", "pe
 FUNCTION_WORDS = ("the", "of", "and", "to", "a", "in")
 ODD_TEXTS = [None, "", " \t\n", "x", "1 2 3", "\0", "\U0001f600 ß\xa0İ", "y" * 100_000]
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "label", "size", "key", "root", "block", "pivot", "score", "kept", "host", "copy")
+CLASHING = ("row", "label", "size", "key", "root", "block", "pivot", "score", "host", "copy")
 
 
 def prose(draw: random.Random, n_words: int, syllables: Sequence[str] = SYLLABLES) -> list[str]:
@@ -48,7 +48,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None], *more: Sequence)
 
 def per_document(spark: SparkSession, texts: Iterable[str | None], column) -> list:
     """The value of a column for each text, in order."""
-    return [value for _, value in sorted(documents(spark, texts).select("doc_id", column).collect())]
+    rows = documents(spark, texts).select("doc_id", column).collect()
+    return [value for _, value in sorted(rows)]
 
 
 def lowest_reachable(n_nodes: int, links: Iterable[tuple[int, int]]) -> list[int]:

@@ -49,11 +49,13 @@ def test_the_answer_confirms_a_looser_paraphrase(spark):
     loose = " ".join([*question[:20], *edited(draw, question[20:], 20)])
     docs = documents(spark, [f"{loose} it is Forty-Two.", f"{loose} who knows", "forty two"])
     benchmark = table(spark, [(None, " ".join(question), "forty two")], BENCHMARK)
-    assert find_benchmark_leaks(docs, benchmark, answer="solution").collect() == [(0, None, 0.5, True)]
+    leaks = find_benchmark_leaks(docs, benchmark, answer="solution")
+    assert leaks.collect() == [(0, None, 0.5, True)]
 
 
 def test_an_empty_benchmark_leaks_nothing(spark):
-    assert find_benchmark_leaks(documents(spark, ["some text"]), table(spark, [], BENCHMARK)).isEmpty()
+    docs = documents(spark, ["some text"])
+    assert find_benchmark_leaks(docs, table(spark, [], BENCHMARK)).isEmpty()
 
 
 def test_the_distributed_svd_finds_the_leading_subspace(spark):

@@ -34,7 +34,8 @@ def brute_force(texts, n):
 def tangled_texts():
     """Copies, a crowd around the threshold, a drifting chain and a widely shared passage."""
     draw = random.Random(1)
-    base, passage, chain, long = prose(draw, 150), prose(draw, 80), [prose(draw, 150)], prose(draw, 9000)
+    base, passage, start, long = (prose(draw, n_words) for n_words in (150, 80, 150, 9000))
+    chain = [start]
     for _ in range(15):
         chain.append(edited(draw, chain[-1], 2))
     lists = [

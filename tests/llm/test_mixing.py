@@ -4,8 +4,6 @@ import math
 import random
 from collections import defaultdict
 
-import pytest
-
 from orderloom.llm.mixing import apply_mix, plan_mix, weights_by_name, weights_in_turn
 from tests.comparing import assert_same_rows
 from tests.conftest import AT_SCALE, session_options
@@ -34,7 +32,7 @@ def test_sources_meet_their_targets_however_the_rows_are_split(spark):
         by_source[rows[row.doc_id][2]].append(row)
     for source, own in by_source.items():
         rate = targets[source] / sizes[source]
-        assert {(row.source_size, round(row.target, 6)) for row in own} == {(sizes[source], targets[source])}
+        assert {(row.source_size, row.target) for row in own} == {(sizes[source], targets[source])}
         assert {row.copies for row in own} <= {math.floor(rate), math.ceil(rate)}
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 1
         taken = sum(row.copies * row.size for row in own)

@@ -67,7 +67,8 @@ def test_toxicity_of_held_out_documents(spark, large_shop):
 def test_every_verbatim_quote_is_a_leak(spark, medium_shop):
     docs = read_table(spark, medium_shop, "documents").collect()
     rows = queries.benchmark_leaks(spark, medium_shop).collect()
-    flagged, quotes = {row.doc_id for row in rows if row.contaminated}, quoting(docs, spark, medium_shop)
+    flagged = {row.doc_id for row in rows if row.contaminated}
+    quotes = quoting(docs, spark, medium_shop)
     assert len(rows) == len(docs) and quotes and quotes <= flagged
     assert len(flagged) < 1.25 * len(quotes)
 

@@ -54,7 +54,8 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_every_row(spark, scann
     redacted = redact_secrets(docs, scanner)
     assert redacted.columns == docs.columns
     masked = "[SECRET] and token=[SECRET], é [SECRET]"
-    assert sorted(str(row.text) for row in redacted.collect()) == ["", "None", masked, masked, "plain"]
+    texts = sorted(str(row.text) for row in redacted.collect())
+    assert texts == ["", "None", masked, masked, "plain"]
 
 
 def test_without_samples_only_patterns_find_secrets(spark):

@@ -36,7 +36,8 @@ def test_removed_words_are_those_of_repeated_windows(spark, n, block_windows, sh
     docs = documents(spark, texts, (0, texts[0]), (None, texts[1]))
     rows = remove_repeated_passages(docs, n, block_windows, shard_bytes).collect()
     expected = list(brute_force(texts, n))
-    assert_same_rows(((*row[:3], row.text.encode().split()) for row in rows), [expected[0], *expected])
+    found = ((*row[:3], row.text.encode().split()) for row in rows)
+    assert_same_rows(found, [expected[0], *expected])
 
 
 def test_spans_name_their_source_and_the_rest_keeps_its_blanks(spark):

@@ -13,7 +13,7 @@ RULES = [
     ("tie.example/a", "allow", 1),
     ("tie.example/*", "block", 1),
     ("*^casino^*", "block", 0),
-    ("files.example/*.exe", "block", 1),
+    ("dl.example/*.exe", "block", 1),
     ("*trk*", "block", 0),
     ("Odd.example/(a+)[", "block", 1),
     (None, "block", 9),
@@ -30,8 +30,8 @@ VERDICTS = {
     "http://my-casino.example": ("my-casino.example", "", "*^casino^*", "block"),
     "http://casinos.example/casino": ("casinos.example", "/casino", None, "allow"),
     "http://casino.example.net/en/": ("casino.example.net", "/en/", "example.net/en/", "allow"),
-    "ftp://files.example/a\n/b.exe": ("files.example", "/a\n/b.exe", "files.example/*.exe", "block"),
-    "http://files.example/bexe": ("files.example", "/bexe", None, "allow"),
+    "ftp://dl.example/a\n/b.exe": ("dl.example", "/a\n/b.exe", "dl.example/*.exe", "block"),
+    "http://dl.example/bexe": ("dl.example", "/bexe", None, "allow"),
     "http://atrk1.example/": ("atrk1.example", "/", "*trk*", "block"),
     "http://odd.example/(a+)[1]": ("odd.example", "/(a+)[1]", "Odd.example/(a+)[", "block"),
     "x://net/" + "a/" * 50_000: ("net", "/" + "a/" * 50_000, "net/", "block"),
@@ -48,10 +48,11 @@ def test_the_best_fitting_rule_decides(spark, either_scale):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    rules = [(rule, "block", 0) for rule in ("shop.example/cart/it", "*trk*", "ad*.example")]
-    tokens = table(spark, [("example",)] * 5 + [("shop",)] * 2 + [("cart",), *[("",)] * 5], "token string")
+    expected = {"shop.example/cart/it": "cart", "*trk*": "", "ad*.example": "example"}
+    rules = [(rule, "block", 0) for rule in expected]
+    tokens = table(spark, zip(["example", ""] * 5 + ["shop", "shop", "cart"]), "token string")
     index = index_rules(table(spark, rules, RULE_SCHEMA), tokens).select("rule", "token")
-    assert dict(index.collect()) == {"shop.example/cart/it": "cart", "*trk*": "", "ad*.example": "example"}
+    assert dict(index.collect()) == expected
 
 
 def test_without_rules_or_pages(spark):

@@ -27,7 +27,7 @@ def test_ngram_hashes_are_equal_exactly_where_the_words_are(texts, n):
 
 
 def test_long_words_are_hashed_to_their_last_byte():
-    words = ["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8, "z" * 999 + "1", "z" * 999 + "2"]
+    words = ["aaaaaaaabbbbbbbbcccccccc", "aaaaaaaaccccccccbbbbbbbb", "z" * 999, "z" * 998 + "y"]
     assert len(set(Words.of(pa.array(words)).hashes().values)) == 4
 
 
