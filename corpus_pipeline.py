@@ -41,7 +41,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document zero to three times, numbered in ``copy``, so that sources meet their weights."""
+    """Each document zero to three times, numbered in ``copy``, to meet the source weights."""
     return apply_mix(docs, plan_mix(docs, weights_in_turn(SOURCE_WEIGHTS)))
 
 
