@@ -32,7 +32,7 @@ def hot_keys(table: DataFrame, key: str) -> HotKeys:
 def hot_keys_by_column(
     table: DataFrame, keys: Sequence[str], count_rows: Callable[[], int]
 ) -> dict[str, HotKeys]:
-    """:func:`hot_keys` of several columns from one sample, for a caller that knows the row count."""
+    """:func:`hot_keys` of several columns from one sample, given a way to count the rows."""
     if is_small(table):
         return dict.fromkeys(keys, NO_HOT_KEYS)
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

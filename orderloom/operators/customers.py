@@ -54,7 +54,7 @@ def home_order(sales: DataFrame, settings: Settings) -> str:
     if settings.home_rule != SOURCE_ORDER:
         return PURCHASED_AT
     if SOURCE_POSITION not in sales.columns:
-        raise ValueError("Only the files of an export have a source order; updates and streams do not")
+        raise ValueError("Only export files have a source order; updates and streams do not")
     return SOURCE_POSITION
 
 

@@ -38,8 +38,8 @@ def is_valid_sale(settings: Settings) -> Column:
 def parse_orders(raw_orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Parse the order times, and drop the rows that have no readable purchase time."""
     times = [name for name in ORDER_TIME_COLUMNS if name in raw_orders.columns]
-    parsed = raw_orders.withColumns({name: parse_time(name, settings.time_formats) for name in times})
-    return parsed.where(F.col(PURCHASED_AT).isNotNull())
+    parsed = {name: parse_time(name, settings.time_formats) for name in times}
+    return raw_orders.withColumns(parsed).where(F.col(PURCHASED_AT).isNotNull())
 
 
 def label_orders(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -25,8 +25,8 @@ def list_fields(
     """
 
     def field(column: str, kind: str) -> Column:
-        value, nothing = F.col(column), F.lit(None)
-        text, number = (F.nullif(value, F.lit("")), nothing) if kind == "string" else (nothing, value)
+        text = F.nullif(F.col(column), F.lit("")) if kind == "string" else F.lit(None)
+        number = F.lit(None) if kind == "string" else F.col(column)
         return F.struct(
             F.lit(column).alias("column_name"),
             text.cast("string").alias("text_value"),

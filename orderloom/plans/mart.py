@@ -66,7 +66,7 @@ def publishing_order(name: str) -> list[Column]:
 
 
 def partition_columns(name: str) -> tuple[str, ...]:
-    """What a reporting table is stored by in Parquet: the fact by month, to be read one at a time."""
+    """What a reporting table is stored by in Parquet: the fact by month, the others by nothing."""
     return (MONTH,) if name == "fact_orders" else ()
 
 

@@ -1,7 +1,4 @@
-WITH formats (number, form) AS (
-    VALUES (1, '%Y-%m-%d %H:%M:%S'), (2, '%Y-%m-%dT%H:%M:%S'), (3, '%Y-%m-%dT%H:%M:%SZ'),
-        (4, '%Y-%m-%d'), (5, '%d/%m/%Y %H:%M'), (6, '%m/%d/%Y %H:%M')
-), texts AS (
+WITH texts AS (
     SELECT raw, regexp_replace(raw, '^[\s\v]+|[\s\v]+$', '', 'g') AS bare
     FROM (
         SELECT DISTINCT unnest([
@@ -17,11 +14,19 @@ WITH formats (number, form) AS (
         try_strptime(bare, '%m/%d/%Y %H:%M')
     ]) AS guess
     FROM texts
-), times AS (
+), fits AS (
     -- A format fits if some time, written in it, gives the text back.
-    SELECT raw, min(number) AS number, arg_min(guess, number) AS moment
-    FROM guesses JOIN formats ON strftime(guess, form) = bare
+    SELECT raw, guess, list_position([
+        strftime(guess, '%Y-%m-%d %H:%M:%S'), strftime(guess, '%Y-%m-%dT%H:%M:%S'),
+        strftime(guess, '%Y-%m-%dT%H:%M:%SZ'), strftime(guess, '%Y-%m-%d'),
+        strftime(guess, '%d/%m/%Y %H:%M'), strftime(guess, '%m/%d/%Y %H:%M')
+    ], bare) AS number
+    FROM guesses
     WHERE year(guess) BETWEEN 1 AND 9999
+), times AS (
+    SELECT raw, min(number) AS number, arg_min(guess, number) AS moment
+    FROM fits
+    WHERE number IS NOT NULL
     GROUP BY raw
 )
 SELECT order_id, customer_id, order_status,

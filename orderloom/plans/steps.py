@@ -110,7 +110,7 @@ def customer_metrics(
 def source_order_homes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each buyer's home by the export's row order, and whether their earliest sale says otherwise."""
+    """Each buyer's home by the export's row order, and whether their earliest sale differs."""
     mart = Mart.open(spark, data_dir, replace(settings, home_rule=SOURCE_ORDER))
     listed = earliest_sale(STATE, CITY, by=home_order(mart.purchases, mart.settings))
     earliest = earliest_sale(STATE, CITY)

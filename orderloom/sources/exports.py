@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.filesystem import content_stamp, exists
-from orderloom.sources.parquet_files import conform, stored_schema
+from orderloom.sources.parquet_files import conform, scan_parquet
 from orderloom.sources.schemas import (
     EXPORT_COLUMNS,
     OPTIONAL_COLUMNS,
@@ -79,7 +79,7 @@ class ExportFolder(Mapping[str, DataFrame]):
         folder, _, file_name = path.rpartition("/")
         if not file_name.endswith(".parquet"):
             raise ValueError(f"Only Parquet exports can be streamed, not {file_name}")
-        reader = self._spark.readStream.schema(stored_schema(self._spark, path, columns))
+        reader = self._spark.readStream.schema(scan_parquet(self._spark, path, columns).schema)
         # By default, a file is skipped if its time stamp is a week behind the newest one.
         reader = reader.option("maxFileAge", "36500d").options(**options)
         # The file source takes a single file only in the form of a pattern.
@@ -89,7 +89,7 @@ class ExportFolder(Mapping[str, DataFrame]):
         """An export straight from its files, for a job that reads it only once."""
         spark, columns, path = self._spark, EXPORT_COLUMNS[name], self.path(name)
         if path.endswith(".parquet"):
-            files = spark.read.schema(stored_schema(spark, path, columns)).parquet(path)
+            files = scan_parquet(spark, path, columns)
             return conform(files, path, columns, OPTIONAL_COLUMNS, numbered)
         return read_csv(
             spark,

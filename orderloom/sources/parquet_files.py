@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderloom.columns import SOURCE_POSITION
 from orderloom.functions.dates import wall_clock
@@ -14,14 +13,14 @@ from orderloom.sources.layout import check_columns, position_in_files
 from orderloom.sources.schemas import as_ddl
 
 
-def stored_schema(spark: SparkSession, path: str, columns: Mapping[str, str]) -> StructType:
-    """The files' own schema, or that of ``columns`` for a folder that has no files yet."""
+def scan_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The files under their own schema, or under ``columns`` if the folder has no files yet."""
     try:
-        return spark.read.parquet(path).schema
+        return spark.read.parquet(path)
     except AnalysisException as problem:
         if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return StructType.fromDDL(as_ddl(columns))
+        return spark.read.schema(as_ddl(columns)).parquet(path)
 
 
 def conform(
@@ -40,7 +39,7 @@ def conform(
     check_columns(path, stored, columns, optional)
     if scan.dtypes == list(columns.items()) and not numbered:
         return scan
-    values = [_as_declared(name, stored.get(name), kind).alias(name) for name, kind in columns.items()]
+    values = [_as_declared(name, stored.get(name), columns[name]).alias(name) for name in columns]
     if numbered:
         values.append(position_in_files(F.col("_metadata.row_index")).alias(SOURCE_POSITION))
     return scan.select(values)

@@ -89,8 +89,8 @@ class ReportingStream(StreamJob):
         run_together(self.spark, lambda step: step(batch, number), steps)
         self._revise_fact(batch, number)
         mart = Mart.from_fact(self.tables[FACT].read(), self.settings).stage_buyers()
-        derived = {name: mart.table(name) for name in REPORTING_TABLES if name != FACT}
-        run_together(self.spark, lambda name: self.tables[name].replace(derived[name], number), derived)
+        derived = {stored: mart.table(name) for name, stored in self.tables.items() if name != FACT}
+        run_together(self.spark, lambda stored: stored.replace(derived[stored], number), derived)
         mart.release()
 
     def result(self) -> DataFrame:
@@ -124,7 +124,8 @@ class ReportingStream(StreamJob):
         named = (batch[kind]["order_id"] for kind in ("order", "update", "item", "payment"))
         ids = batch.select(F.coalesce(*named).alias("order_id")).union(theirs.select("order_id"))
         touched = self.hold("touched", self.orders.lookup(self.hold("ids", ids.distinct())))
-        lookups = self.mart.with_lookups(self.records.read(), with_order_revenue(self.ledger.read()))
+        revenue = with_order_revenue(self.ledger.read())
+        lookups = self.mart.with_lookups(self.records.read(), revenue)
         rows = lookups.for_orders(self.hold("rows", _current_rows(touched))).fact
         self.tables[FACT].merge(rows, number, deleted=touched)
 

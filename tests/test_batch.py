@@ -165,7 +165,7 @@ def test_a_missing_parquet_column_stops_the_job_before_it_writes(spark, corner_s
     assert not (tmp_path / "out").exists()
 
 
-def test_typed_exports_give_the_same_tables_and_a_fact_by_month(spark, corner_shop, result, tmp_path):
+def test_typed_exports_give_the_same_tables_in_parquet(spark, corner_shop, result, tmp_path):
     kinds = {
         PURCHASED_AT: "timestamp",
         "price": "decimal(10,2)",
@@ -194,4 +194,5 @@ def test_dashboard_files_keep_their_names_and_spare_their_neighbours(spark, empt
     dashboard_files(spark, empty_shop, output_dir=str(tmp_path))
     names = sorted(path.name for path in tmp_path.iterdir())
     assert names == ["cohort_table.csv", "geo_sales.csv", "kpi_summary.csv", "notes.txt"]
-    assert (tmp_path / "geo_sales.csv").read_text() == ",".join(REPORTING_TABLES["geo_sales"]) + "\n"
+    header = ",".join(REPORTING_TABLES["geo_sales"])
+    assert (tmp_path / "geo_sales.csv").read_text() == f"{header}\n"

@@ -63,7 +63,8 @@ def test_each_estimated_score_is_the_exact_score_of_a_nearby_rank(spark, shop):
     estimated = approx_rfm_scores(spark, shop).toPandas().set_index(PERSON)
     assert sorted(estimated.index) == sorted(exact.index)
     places, reach = np.arange(len(exact)), len(exact) // 100
-    for score, measure in {"R_score": "recency", "F_score": "frequency", "M_score": "monetary"}.items():
+    for measure in ("recency", "frequency", "monetary"):
+        score = f"{measure[0].upper()}_score"
         ranking = exact.sort_values(f"{measure}_rank")[score]
         own, earlier = ranking.to_numpy(), ranking.to_numpy()[np.maximum(places - reach, 0)]
         given = estimated[score][ranking.index].to_numpy()

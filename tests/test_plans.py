@@ -59,15 +59,17 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_shop, plan_of):
     assert "row_number(), 100, Partial" in plan_of(QUERIES["winback_targets"](spark, small_shop))
 
 
-@pytest.mark.parametrize(("name", "column"), [("item_totals", "price"), ("payment_totals", "payment")])
-def test_one_sided_totals_scan_one_table(spark, small_shop, plan_of, name, column):
-    (scanned,) = re.findall(r"ReadSchema: (.*)", plan_of(QUERIES[name](spark, small_shop)))
-    assert column in scanned
+@pytest.mark.parametrize("side", ["item", "payment"])
+def test_one_sided_totals_scan_one_table(spark, small_shop, plan_of, side):
+    plan = plan_of(QUERIES[f"{side}_totals"](spark, small_shop))
+    (scanned,) = re.findall(r"ReadSchema: (.*)", plan)
+    assert side in scanned
 
 
-def test_the_state_table_pushes_its_status_filter_to_the_scan(spark, small_shop, plan_of, monkeypatch):
+def test_located_sales_push_the_status_to_the_scan(spark, small_shop, plan_of, monkeypatch):
     monkeypatch.setattr(mart_module, "stage", lambda table: table)
-    assert "In(order_status" in plan_of(Mart.open(spark, small_shop).stage_sales(located=True).sales)
+    sales = Mart.open(spark, small_shop).stage_sales(located=True).sales
+    assert "In(order_status" in plan_of(sales)
 
 
 def test_the_customer_table_reads_the_orders_three_times(spark, small_shop):
