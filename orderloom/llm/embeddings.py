@@ -5,6 +5,9 @@ codes. As in multi-index hashing (Norouzi, Punjani and Fleet, 2012), each stretc
 one table; vectors that meet in a table and are close in Hamming distance are candidates, and their
 true cosine decides. A crowded bucket is split into tiles, which together still hold every pair.
 Tasks return link counts and a spanning forest, never the pairs.
+
+A group of near copies so large that it shows in the sample gets a ball around its centre, of half
+the threshold's angle. Any two vectors in a ball are linked, so they are counted and not compared.
 """
 
 import math
@@ -32,13 +35,18 @@ MIN_SAMPLE = 64
 TRIAL_PAIRS = 4000
 # Codes that differ this many standard deviations more than those of trial pairs rule a pair out.
 HAMMING_SLACK = 6.0
+# So many sample vectors around one of them make a ball.
+MIN_BALL_SAMPLE = 8
+NO_BALL = -1
 COPY_KEY = ["fingerprint", "check"]
 
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """A learned binary code, cut into ``n_tables`` keys of ``key_bits`` each."""
+    """A learned binary code, cut into ``n_tables`` keys of ``key_bits``, and the balls."""
 
+    centres: np.ndarray
+    min_cosine: float
     mean: np.ndarray
     projection: np.ndarray
     n_tables: int
@@ -54,8 +62,8 @@ class HammingIndex:
         Recall is measured on pairs at exactly ``min_cosine``, the hardest to find. If no number of
         tables reaches it, the keys get shorter, down to one bucket in which all pairs meet.
         """
-        n_dimensions = sample.shape[1]
-        exhaustive = cls(np.zeros(n_dimensions), np.zeros((n_dimensions, 0)), 1, 0, 0)
+        width, centres = sample.shape[1], _crowd_centres(sample, min_cosine)
+        exhaustive = cls(centres, min_cosine, np.zeros(width), np.zeros((width, 0)), 1, 0, 0)
         if len(sample) < MIN_SAMPLE:
             return exhaustive
         random = np.random.default_rng(0)
@@ -76,22 +84,34 @@ class HammingIndex:
                 if missed.mean() <= 1 - recall:
                     distances = differ[:, :length].sum(axis=1)
                     radius = distances.mean() + HAMMING_SLACK * distances.std()
-                    return cls(mean, projection[:, :length], n_tables, bits, radius)
+                    code = mean, projection[:, :length], n_tables, bits, radius
+                    return cls(centres, min_cosine, *code)
         return exhaustive
 
-    def keys(self, embedding: str) -> Column:
-        """A vector's key in each table. Those of another length get key 0, and so all meet."""
+    def encode(self, embedding: str) -> Column:
+        """A struct of a vector's ``keys``, one for each table, and its ``ball``.
+
+        Vectors of another length than the sample's have key 0 throughout, so they all meet.
+        """
+        # Slightly under half the angle, so that rounding cannot put two far vectors in one ball.
+        ball_cosine = math.sqrt((1 + self.min_cosine) / 2) + 1e-9
 
         def compute(column: pa.Array) -> pa.Array:
             vectors = Ragged.from_arrow(column)
             usual = np.flatnonzero(vectors.sizes == len(self.mean))
-            bits = (_directions(vectors.take(usual), len(self.mean)) - self.mean) @ self.projection
-            bits = bits.reshape(len(usual), self.n_tables, self.key_bits) > 0
+            directions = _directions(vectors.take(usual), len(self.mean))
+            bits = (directions - self.mean) @ self.projection > 0
+            bits = bits.reshape(len(usual), self.n_tables, self.key_bits)
             keys = np.zeros((len(vectors), self.n_tables), np.int64)
             keys[usual] = bits @ (1 << np.arange(self.key_bits))
-            return Ragged(keys.ravel(), np.arange(len(keys) + 1) * self.n_tables).to_arrow()
+            inside = directions @ self.centres.T >= ball_cosine
+            numbers = np.where(inside, np.arange(len(self.centres)), NO_BALL)
+            balls = np.full(len(vectors), NO_BALL)
+            balls[usual] = numbers.max(axis=1, initial=NO_BALL)
+            lists = Ragged(keys.ravel(), np.arange(len(keys) + 1) * self.n_tables).to_arrow()
+            return pa.StructArray.from_arrays([lists, balls], ["keys", "ball"])
 
-        return F.arrow_udf(compute, "array<long>")(F.col(embedding))
+        return F.arrow_udf(compute, "keys array<long>, ball long")(F.col(embedding))
 
 
 def group_similar_vectors(
@@ -138,7 +158,10 @@ def group_similar_vectors(
             )
         )
         index = _fit_index(points, min_cosine, recall, max_sample)
-        links = _links(points, index, min_cosine, block_rows)
+        coded = points.withColumn("code", index.encode("embedding")).select("*", "code.*")
+        coded = stage(coded.drop("code", *COPY_KEY))
+        found = _links_in_tables(coded, index, block_rows)
+        links = found.unionByName(_links_in_balls(coded))
         degrees = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         roots = connected_components(links, "vec_id", "root").withColumnRenamed("node", "vec_id")
         classes = stage(
@@ -150,7 +173,7 @@ def group_similar_vectors(
                 F.coalesce("root", "vec_id").alias("component_id"),
             )
         )
-        release(points, links)
+        release(points, coded, found)
     component = F.coalesce("component_id", "vec_id")
     return spread_join(rows, classes, COPY_KEY, "left", scatter_by="vec_id").select(
         "vec_id",
@@ -184,34 +207,58 @@ def _fit_index(
     return HammingIndex.fit(sample, key_bits, min_cosine, recall)
 
 
-def _links(points: DataFrame, index: HammingIndex, min_cosine: float, block_rows: int) -> DataFrame:
-    """From each tile, the linked points with their ``n_links`` there and their ``root`` there."""
-    coded = stage(points.drop(*COPY_KEY).withColumn("keys", index.keys("embedding")))
+def _links_in_balls(coded: DataFrame) -> DataFrame:
+    """Each point of a ball with its ``n_links`` to the others there, and their ``root``."""
+    inside, ball = coded.where(F.col("ball") != NO_BALL), ["ball", "space"]
+    totals = inside.groupBy(ball).agg(F.sum("copies").alias("n"), F.min("vec_id").alias("root"))
+    n_links = (F.col("n") - F.col("copies")).alias("n_links")
+    return spread_join(inside, stage(totals), ball, scatter_by="vec_id").select(
+        "vec_id", n_links, "root"
+    )
+
+
+def _links_in_tables(coded: DataFrame, index: HammingIndex, block_rows: int) -> DataFrame:
+    """From each tile, the linked points with their ``n_links`` there and their ``root`` there.
+
+    In a crowded bucket, the largest ball has blocks of its own, which meet only the loose blocks.
+    """
     entries = coded.select("*", F.posexplode("keys").alias("table", "key"))
     entries = entries.withColumn("bucket", F.xxhash64("space", "table", "key")).drop("space", "key")
-    buckets = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-    crowded = stage(buckets.where(F.col("n_blocks") > 1))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    crowded = stage(_crowded_buckets(entries, block_rows))
+    n_loose, n_core = F.col("n_loose"), F.col("n_core")
+    in_core, draw = F.col("ball") == F.col("core"), F.xxhash64("vec_id")
+    block = F.when(in_core, n_loose + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_loose))
+    n_partners = F.when(in_core, n_loose).otherwise(n_loose + n_core)
     tiled = (
         entries.join(crowded, "bucket", "left")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
+        .fillna({"n_loose": 1, "n_core": 0})
+        .where(n_loose > 0)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
+        .drop("core", "n_loose", "n_core", "other")
     )
-    links = stage(
-        map_groups(
-            tiled,
-            ["bucket", "low", "high"],
-            lambda tile: _rerank(tile, index.radius, min_cosine),
-            "vec_id long, n_links long, root long",
-        )
-    )
-    release(coded, crowded)
+    keys, schema = ["bucket", "low", "high"], "vec_id long, n_links long, root long"
+    links = stage(map_groups(tiled, keys, lambda tile: _rerank(tile, index), schema))
+    release(crowded)
     return links
 
 
-def _rerank(tile: pa.Table, radius: float, min_cosine: float) -> Columns:
+def _crowded_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
+    """Each bucket beyond one block, its largest ball, and the blocks for that and for the rest."""
+    counts = entries.groupBy("bucket", "ball").count()
+    largest = F.max(F.when(F.col("ball") != NO_BALL, F.struct("count", "ball")))
+    in_core = F.coalesce(largest["count"], F.lit(0))
+    buckets = counts.groupBy("bucket").agg(
+        F.sum("count").alias("n_rows"),
+        largest["ball"].alias("core"),
+        F.ceil(in_core / block_rows).alias("n_core"),
+        F.ceil((F.sum("count") - in_core) / block_rows).alias("n_loose"),
+    )
+    return buckets.where(F.col("n_rows") > block_rows).drop("n_rows")
+
+
+def _rerank(tile: pa.Table, index: HammingIndex) -> Columns:
     ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "copies", "block"))
     low, high, table = (tile[name][0].as_py() for name in ("low", "high", "table"))
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
@@ -223,11 +270,13 @@ def _rerank(tile: pa.Table, radius: float, min_cosine: float) -> Columns:
         # A pair counts in the first table in which it meets.
         if number < table:
             wanted &= differing > 0
-    wanted &= distances <= radius
+    balls = tile["ball"].to_numpy()
+    wanted &= (balls[left, None] != balls[right]) | (balls[right] == NO_BALL)
+    wanted &= distances <= index.radius
     if wanted.any():
         vectors = Ragged.from_arrow(tile["embedding"])
         directions = _directions(vectors, vectors.sizes[0])
-        wanted &= directions[left] @ directions[right].T >= min_cosine
+        wanted &= directions[left] @ directions[right].T >= index.min_cosine
     first, second = (side[at] for side, at in zip((left, right), np.nonzero(wanted)))
     n_links = np.bincount(first, copies[second], len(ids)).astype(np.int64)
     n_links += np.bincount(second, copies[first], len(ids)).astype(np.int64)
@@ -243,6 +292,17 @@ def _directions(vectors: Ragged, length: int) -> np.ndarray:
     return unit_rows(matrix / np.abs(matrix).max(axis=1, keepdims=True))
 
 
+def _crowd_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The mean directions of the large groups of near copies in a sample."""
+    sums, unclaimed = [], np.ones(len(sample), bool)
+    for first in range(0, len(sample), BUCKET_ROWS):
+        for near in sample[first : first + BUCKET_ROWS] @ sample.T >= min_cosine:
+            if (near & unclaimed).sum() >= MIN_BALL_SAMPLE:
+                sums.append(sample[near].sum(axis=0))
+                unclaimed &= ~near
+    return unit_rows(np.reshape(sums, (len(sums), sample.shape[1])))
+
+
 def _trial_pairs(
     sample: np.ndarray, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:

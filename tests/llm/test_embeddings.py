@@ -1,6 +1,7 @@
 """Embedding groups against a comparison of all pairs."""
 
 import numpy as np
+import pytest
 
 from orderloom.llm.arrays import unit_rows
 from orderloom.llm.embeddings import HammingIndex, group_similar_vectors
@@ -25,13 +26,23 @@ def found_and_expected(spark, vectors, labels, **options):
     return sorted(group_similar_vectors(rows, **options).collect()), expected
 
 
-def test_a_crowd_split_into_tiles_keeps_every_link(spark):
+@pytest.mark.parametrize("max_sample", [4, 60], ids=["tiles", "ball_and_tiles"])
+def test_a_crowded_bucket_keeps_every_link(spark, max_sample):
     random = np.random.default_rng(1)
     spread = unit_rows(random.standard_normal((300, 32)))
     crowd = turned(random, np.repeat(spread[:1], 150, axis=0), 0.998)
-    vectors = np.vstack([spread, crowd, crowd[:20], turned(random, spread[1:60], 0.925)])
+    fringe = turned(random, crowd[:40], 0.94)
+    vectors = np.vstack([spread, crowd, crowd[:20], fringe, turned(random, spread[1:60], 0.925)])
     labels = (random.random(len(vectors)) < 0.1).astype(int)
-    assert_same_rows(*found_and_expected(spark, vectors, labels, block_rows=32))
+    options = {"block_rows": 32, "max_sample": max_sample}
+    assert_same_rows(*found_and_expected(spark, vectors, labels, **options))
+
+
+def test_a_pair_counts_once_however_many_tables_it_meets_in(spark):
+    random = np.random.default_rng(4)
+    originals = unit_rows(random.standard_normal((101, 32)))
+    vectors = turned(random, np.repeat(originals, [200] + [4] * 100, axis=0), 0.998)
+    assert_same_rows(*found_and_expected(spark, vectors, np.zeros(600, int), block_rows=16))
 
 
 def test_recall_just_above_the_threshold(spark):
