@@ -44,13 +44,15 @@ class LeakRule:
     """When a passage is a candidate, and when a candidate is a leak.
 
     Overlap is the share of an item's words in its longest common subsequence with the stretch of
-    text around a candidate. Fewer than ``min_words`` common words can be chance and never count.
+    text around a candidate. Fewer than ``min_words`` common words can be chance and never count,
+    while ``quote_words`` of them in a row always do, however long the item is.
     """
 
     min_cosine: float = 0.45
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_words: int = 8
+    quote_words: int = 13
 
 
 def find_benchmark_leaks(
@@ -247,11 +249,14 @@ class _Index:
         slack = STRIDE + len(words) // 4
         stretch = text[max(start - slack, 0) : start + len(words) + len(answer) + slack].tolist()
         common = common_subsequence(words, stretch)
-        overlap = common / len(words)
-        if common < self.rule.min_words or overlap < self.rule.min_overlap_with_answer:
+        if common < self.rule.min_words:
             return None
-        has_answer = any(stretch[at : at + len(answer)] == answer for at in range(len(stretch)))
-        return (overlap, has_answer) if has_answer or overlap >= self.rule.min_overlap else None
+        overlap, quote = common / len(words), self.rule.quote_words
+        has_answer = tuple(answer) in _runs(stretch, len(answer))
+        needed = self.rule.min_overlap_with_answer if has_answer else self.rule.min_overlap
+        if overlap >= needed or _runs(words, quote) & _runs(stretch, quote):
+            return overlap, has_answer
+        return None
 
 
 def _build_index(
@@ -299,6 +304,10 @@ def _fold_in(columns: np.ndarray, values: np.ndarray, basis: np.ndarray) -> np.n
     return unit_rows(latent)
 
 
+def _runs(words: list, length: int) -> set[tuple]:
+    return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
+
+
 def _terms(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The term of each word hash and of each pair of neighbours. A hash of 0 marks a gap."""
     pairs = mix(mix(words[:-1]) + words[1:]) * ((words[:-1] > 0) & (words[1:] > 0))

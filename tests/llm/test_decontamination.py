@@ -43,14 +43,13 @@ def test_recall_of_quotes_and_paraphrases(spark, shard_bytes):
     assert clean.columns == docs.columns and clean.count() == docs.count() - len(found)
 
 
-def test_the_answer_confirms_a_looser_paraphrase(spark):
-    draw = random.Random(2)
-    question = prose(draw, 40)
-    loose = " ".join([*question[:20], *edited(draw, question[20:], 20)])
-    docs = documents(spark, [f"{loose} it is Forty-Two.", f"{loose} who knows", "forty two"])
+def test_half_an_item_leaks_only_with_its_answer_or_as_a_quote(spark):
+    question = prose(random.Random(2), 40)
+    loose = " ".join([*question[:12], "so", *question[13:21], "what"])
+    texts = [f"{loose} is Forty-Two.", f"{loose} who knows", "forty two", " ".join(question[20:])]
     benchmark = table(spark, [(None, " ".join(question), "forty two")], BENCHMARK)
-    leaks = find_benchmark_leaks(docs, benchmark, answer="solution")
-    assert leaks.collect() == [(0, None, 0.5, True)]
+    leaks = find_benchmark_leaks(documents(spark, texts), benchmark, answer="solution")
+    assert sorted(leaks.collect()) == [(0, None, 0.5, True), (3, None, 0.5, False)]
 
 
 def test_an_empty_benchmark_leaks_nothing(spark):
