@@ -1,8 +1,9 @@
 """Near-duplicate documents by circulant MinHash (Li and Li, 2021) and exact Jaccard checks.
 
 1. Each document gets a signature, and documents with equal shingle sets become one.
-2. Bands of the signatures form buckets. The lowest id of a bucket is its pivot, and all buckets of
-   a pivot form one group, so a text travels once for each pivot and not once for each band.
+2. Bands of the signatures form buckets. A bucket's pivot is the id with the lowest hash, and so
+   most likely one of its largest crowd. All buckets of a pivot form one group, so a text travels
+   once for each pivot and not once for each band.
 3. A group is cut into blocks of bounded size. Each is checked on full sets, with the pivot.
 4. Members that this leaves apart from the pivot are checked against all the group's blocks.
 
@@ -144,9 +145,11 @@ class _Judge:
         }
 
     def link(self, block: pa.Table) -> Columns:
-        """Compare each probe with all that it is not yet connected to, and name the roots."""
-        block = block.sort_by("doc_id")
-        ids, probes = block["doc_id"].to_numpy(), block["probe"].to_numpy()
+        """Compare each probe with all that it is not yet connected to, and name the roots.
+
+        Whatever is connected to the pivot gets the pivot as its root.
+        """
+        ids, pivots, probes = (block[name].to_numpy() for name in ("doc_id", "pivot", "probe"))
         sets = shingle_sets(block["text"].combine_chunks(), self.shingle_words)
         signatures = self.hasher.sign(sets)
         share, length = self.min_percent / 100, self.hasher.length
@@ -158,9 +161,9 @@ class _Judge:
             others = others[(signatures[others] == signatures[row]).sum(axis=1) >= min_agreement]
             if len(others):
                 merged = roots[np.append(others[self._similar(sets[row], sets.take(others))], row)]
-                roots[np.isin(roots, merged)] = merged.min()
+                roots[np.isin(roots, merged)] = pivots[0] if pivots[0] in merged else merged.min()
         moved = roots != ids
-        return {"pivot": block["pivot"].to_numpy()[moved], "doc_id": ids[moved], "root": roots[moved]}
+        return {"pivot": pivots[moved], "doc_id": ids[moved], "root": roots[moved]}
 
     def _similar(self, own: np.ndarray, others: Ragged) -> np.ndarray:
         found = own.take(np.searchsorted(own, others.values), mode="clip") == others.values
@@ -173,7 +176,8 @@ def _pivot_groups(sets: DataFrame, bands: int, band_rows: int) -> DataFrame:
     band = F.substring("signature", F.col("band") * band_rows + 1, band_rows)
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
     banded = banded.select("doc_id", "n_shingles", F.xxhash64("band", band).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
+    pivot = F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot")
+    buckets = banded.groupBy("bucket").agg(pivot, F.count("*").alias("n"))
     shared = stage(buckets.where(F.col("n") > 1).drop("n"))
     members = stage(banded.join(shared, "bucket").drop("bucket").distinct())
     release(shared)
