@@ -59,11 +59,9 @@ def remove_repeated_passages(
     with releasing_shuffles(docs.sparkSession):
         citations = stage(_citations(texts, parser))
         blocks = stage(_cited_blocks(texts, citations, parser))
-        references = stage(
-            spread_join(citations, blocks, ["source_id", "block"], scatter_by="doc_id")
-            .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("source_id", "block", "text"))).alias("cited"))
-        )
+        cited = spread_join(citations, blocks, ["source_id", "block"], scatter_by="doc_id")
+        in_order = F.sort_array(F.collect_list(F.struct("source_id", "block", "text")))
+        references = stage(cited.groupBy("doc_id").agg(in_order.alias("cited")))
         release(citations, blocks)
     return map_pieces(texts.join(references, "doc_id", "left"), parser.parse, RESULT_SCHEMA)
 

@@ -1,5 +1,6 @@
 """The corpus queries and the pipeline on whole tables."""
 
+import random
 import zlib
 
 import pytest
@@ -13,6 +14,7 @@ from orderloom.llm.secret_scan import PATTERNS
 from orderloom.llm.toxicity import fit_toxicity_model
 from orderloom.sources.staging import stage
 from tests.comparing import assert_matches_definition
+from tests.llm.corpora import ODD_TEXTS, prose, table
 
 EXACT = [
     queries.url_verdicts,
@@ -77,8 +79,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, medium_shop):
     tables = [read_table(spark, medium_shop, "documents")]
     for _, step in corpus_pipeline.STAGES:
         tables.append(stage(step(spark, tables[-1], medium_shop)))
-    assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
-    raw, identified, distinct, clean, masked, mixed = (table.collect() for table in tables)
+    assert all(docs.dtypes == tables[0].dtypes for docs in tables[:-1])
+    raw, identified, distinct, clean, masked, mixed = (docs.collect() for docs in tables)
 
     assert len(identified) > 0.99 * len(raw)
     assert 0.8 * len(raw) < len({row.text for row in distinct}) == len(distinct) < len(identified)
@@ -93,6 +95,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, medium_shop):
     assert after == pytest.approx(before, rel=0.05)
 
 
+def test_the_stages_take_odd_rows_and_pass_extra_columns_through(spark, small_shop):
+    clean = " ".join(prose(random.Random(1), 80))
+    rows = [(at, text, None, "web", None) for at, text in enumerate(ODD_TEXTS)]
+    rows += [(doc_id, clean, "aa", None, 0) for doc_id in (20, 20, 21, None)]
+    docs = table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    *filters, (_, mix) = corpus_pipeline.STAGES
+    kept = docs
+    for _, step in filters:
+        kept = stage(step(spark, kept, small_shop))
+    assert kept.dtypes == docs.dtypes
+    lettered = [(at, text) for at, text, *_ in rows[:-3] if any(map(str.isalpha, text or ""))]
+    assert sorted(row[:2] for row in kept.collect()) == lettered
+    assert {row.key for row in mix(spark, kept, small_shop).collect()} == {"extra"}
+
+
 def test_empty_tables_give_empty_results(spark, small_shop, tmp_path):
     for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
         read_table(spark, small_shop, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
