@@ -55,7 +55,9 @@ def group_medians(
     values = crowded.unpivot(key, list(columns), "column", "value").where("value IS NOT NULL")
     medians = _narrowed(values, key, limit).groupBy(key).agg(*map(_weighted_median, columns))
     others = crowded.groupBy(key).agg(F.max("_size").alias("_size"), *aggregates).drop("_size")
-    return of_small.unionByName(others.join(medians, key, "left"))
+    of_large = stage(others.join(medians, key, "left"))
+    release(crowded)
+    return of_small.unionByName(of_large)
 
 
 def _weighted_median(name: str) -> Column:
