@@ -34,6 +34,8 @@ SHINGLES_PER_STEP = 1024
 DOCUMENT_OVERHEAD = 256
 # Signatures that agree this many standard deviations too little rule a pair out.
 SIGNATURE_SLACK = 6.0
+# Texts and bands are matched against far fewer bytes of keys, and need not be sorted for that.
+HASH_JOIN = "shuffle_hash"
 SET_KEY = ["set_sum", "set_check"]
 
 
@@ -179,7 +181,7 @@ def _pivot_groups(sets: DataFrame, bands: int, band_rows: int) -> DataFrame:
     pivot = F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot")
     buckets = banded.groupBy("bucket").agg(pivot, F.count("*").alias("n"))
     shared = stage(buckets.where(F.col("n") > 1).drop("n"))
-    members = stage(banded.join(shared, "bucket").drop("bucket").distinct())
+    members = stage(banded.join(shared.hint(HASH_JOIN), "bucket").drop("bucket").distinct())
     release(shared)
     return members
 
@@ -188,7 +190,7 @@ def _confirmed_links(
     members: DataFrame, texts: DataFrame, judge: _Judge, block_shingles: int
 ) -> DataFrame:
     """Links from ``doc_id`` to ``root`` that connect all similar pairs of each pivot's group."""
-    texts = stage(texts.join(members, "doc_id", "left_semi").distinct())
+    texts = stage(texts.join(members.hint(HASH_JOIN), "doc_id", "left_semi").distinct())
 
     def block_counts(rows: DataFrame, name: str) -> DataFrame:
         load = F.sum(F.col("n_shingles") + DOCUMENT_OVERHEAD)
