@@ -102,16 +102,17 @@ class _Parser:
         parts = [self._entries(piece[part]) for part in pieces(piece["text"])]
         entries = [np.concatenate(column) for column in zip(*parts)]
         repeats, citations = _resolve(*entries)
-        firsts = np.delete(np.arange(len(entries[0])), repeats)
-        firsts = self._by_shard(firsts, entries[0][firsts])
-        settled = self._by_shard(np.arange(len(citations)), _citation_keys(citations))
-        used = np.flatnonzero(firsts.sizes + settled.sizes)
-
-        def packed(rows: Ragged, values: np.ndarray) -> pa.Array:
-            return rows.holding(values[rows.values]).to_binary().take(used)
-
-        columns = {name: packed(firsts, values) for name, values in zip(ENTRY_TYPES, entries)}
-        return {"shard": used, "settled": packed(settled, citations), **columns}
+        firsts = {name: np.delete(values, repeats) for name, values in zip(ENTRY_TYPES, entries)}
+        homes, citing = self._shards(firsts["hashes"]), self._citing_shards(citations)
+        used = np.union1d(homes, citing)
+        return _packed(used, homes, **firsts) | _packed(used, citing, citations=citations)
+
+    def look_up(self, shard: pa.Table) -> Columns:
+        """The citations of one shard of the index, packed by the shard of the citing document."""
+        _, found = _resolve(*(_unpacked(shard[name], kind) for name, kind in ENTRY_TYPES.items()))
+        citations = np.concatenate([_unpacked(shard["citations"], CITATION), found])
+        citing = self._citing_shards(citations)
+        return _packed(np.unique(citing), citing, citations=citations)
 
     def cut(self, piece: pa.RecordBatch) -> Columns:
         """The text of each of the wanted ``blocks`` that a row has."""
@@ -171,27 +172,29 @@ class _Parser:
         blocks = (ranges(0, windows.sizes) // self.block_windows).astype(np.int32)
         return windows.values, np.repeat(piece["doc_id"].to_numpy(), windows.sizes), blocks
 
-    def _by_shard(self, positions: np.ndarray, hashes: np.ndarray) -> Ragged:
-        """The positions that each shard gets. They stay in order, so equal ids compress well."""
-        keys = np.sort((top_bits(hashes, 32) * self.n_shards >> 32 << 32) | positions)
-        return Ragged(keys & 0xFFFFFFFF, keys.searchsorted(np.arange(self.n_shards + 1) << 32))
+    def _shards(self, hashes: np.ndarray) -> np.ndarray:
+        return top_bits(hashes, 32) * self.n_shards >> 32
+
+    def _citing_shards(self, citations: np.ndarray) -> np.ndarray:
+        return self._shards(mix(citations["doc_id"].astype(np.uint64)))
 
 
 def _citations(texts: DataFrame, parser: _Parser) -> DataFrame:
-    """For each ``doc_id``, blocks of earlier documents that together hold all its repeats."""
+    """For each ``doc_id``, blocks of earlier documents that together hold all its repeats.
 
-    def resolve_shard(shard: pa.Table) -> Columns:
-        def unpacked(name: str, dtype: np.dtype) -> np.ndarray:
-            return np.frombuffer(b"".join(shard[name].to_pylist()), dtype)
+    Until a document's citations meet, there is up to one for each repeated window. Like the
+    windows, they therefore travel as packed bytes and not as rows.
+    """
 
-        _, found = _resolve(*(unpacked(name, dtype) for name, dtype in ENTRY_TYPES.items()))
-        citations = np.concatenate([unpacked("settled", CITATION), found])
+    def distinct(shard: pa.Table) -> Columns:
+        citations = _distinct(_unpacked(shard["citations"], CITATION))
         return {name: citations[name].copy() for name in CITATION.names}
 
-    schema = "shard long, hashes binary, doc_ids binary, blocks binary, settled binary"
-    shards = map_pieces(texts, parser.index, schema, INDEX_PIECE_BYTES)
-    found = map_groups(shards, ["shard"], resolve_shard, "doc_id long, source_id long, block int")
-    return found.distinct()
+    packed = "shard long, citations binary"
+    entries = f"{packed}, hashes binary, doc_ids binary, blocks binary"
+    index = map_pieces(texts, parser.index, entries, INDEX_PIECE_BYTES)
+    found = map_groups(index, ["shard"], parser.look_up, packed)
+    return map_groups(found, ["shard"], distinct, "doc_id long, source_id long, block int")
 
 
 def _cited_blocks(texts: DataFrame, citations: DataFrame, parser: _Parser) -> DataFrame:
@@ -215,12 +218,21 @@ def _resolve(
     citations = np.empty(later.sum(), CITATION)
     citations["doc_id"] = doc_ids[shared[later]]
     citations["source_id"], citations["block"] = doc_ids[earliest[later]], blocks[earliest[later]]
-    _, distinct = np.unique(_citation_keys(citations), return_index=True)
-    return shared[~opens], citations[distinct]
+    return shared[~opens], _distinct(citations)
+
+
+def _distinct(citations: np.ndarray) -> np.ndarray:
+    citations = citations[np.lexsort([citations[name] for name in reversed(CITATION.names)])]
+    return citations[np.any([opens_run(citations[name]) for name in CITATION.names], axis=0)]
+
+
+def _packed(used: np.ndarray, shards: np.ndarray, **columns: np.ndarray) -> dict:
+    """A row for each ``used`` shard with the bytes of its values, which keep their order."""
+    keys = np.sort(shards << 32 | np.arange(len(shards)))
+    order, bounds = keys & 0xFFFFFFFF, np.append(keys.searchsorted(used << 32), len(keys))
+    packed = {name: Ragged(values[order], bounds).to_binary() for name, values in columns.items()}
+    return {"shard": used, **packed}
 
 
-def _citation_keys(citations: np.ndarray) -> np.ndarray:
-    keys = np.zeros(len(citations), np.uint64)
-    for name in CITATION.names:
-        keys = mix(~keys + citations[name].astype(np.uint64))
-    return keys
+def _unpacked(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
