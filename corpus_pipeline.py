@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept, and learns what it needs from
 stages pass every column through, and take an empty table to an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from orderloom.llm.minhash import drop_near_duplicates, group_near_duplicates
 from orderloom.llm.mixing import apply_mix, plan_mix, weights_in_turn
 from orderloom.llm.queries import SOURCE_WEIGHTS, read_table
 from orderloom.llm.secret_scan import fit_secret_scanner, redact_secrets, samples_from_corpus
+from orderloom.session import build_session
 from orderloom.sources.staging import release, releasing_shuffles, stage
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             spent, docs = docs, stage(step(spark, docs, sf_dir))
             release(spent)
     return docs
+
+
+def main() -> None:
+    """Write the mix of a folder's documents to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder of the documents and benchmark tables")
+    parser.add_argument("output", help="folder to create for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
