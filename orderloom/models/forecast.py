@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.columns import STATE
 from orderloom.distributed.sizing import as_literal
 from orderloom.functions.dates import day_number
-from orderloom.functions.numbers import money_as_double, ratio, total
+from orderloom.functions.numbers import TOTAL, money_as_double, ratio, total
 from orderloom.plans.mart import Mart
 from orderloom.reports.sales import daily_totals
 from orderloom.settings import DEFAULTS, Settings
@@ -21,14 +21,16 @@ LEVEL_WEEKS = 5
 PATTERN_WEEKS = 26
 # A state with this many recent orders trusts its recent weeks and its long mean alike.
 PRIOR_ORDERS = 5
+# In the long mean, each week weighs this much of the week after it.
+WEEKLY_FADE = 0.95
 
 
 def forecast_days(daily: DataFrame, first_day: Column, horizon: int) -> DataFrame:
     """Forecast ``horizon`` days from the day number ``first_day``, seeing only the days before.
 
     A state's level is the median of its last weekly totals, which ignores a promotion or a freak
-    order. The fewer orders those weeks had, the more it is drawn to the mean of a longer time, so a
-    state that sells now and then is not forecast to sell nothing. The level is spread over the
+    order. The fewer orders those weeks had, the more it is drawn to a fading mean of all weeks, so
+    a state that sells now and then is not forecast to sell nothing. The level is spread over the
     weekdays by the pattern of all states together, since a small state has too few orders to show
     its own. ``naive_sales`` repeats the state's last week.
     """
@@ -44,8 +46,10 @@ def forecast_days(daily: DataFrame, first_day: Column, horizon: int) -> DataFram
     weeks = F.array(*(sales_when(weeks_ago == back) for back in range(1, LEVEL_WEEKS + 1)))
     last_week = F.array(*(sales_when((weeks_ago == 1) & (weekday == day)) for day in range(WEEK)))
     median = F.sort_array(weeks)[LEVEL_WEEKS // 2].cast("double")
-    weeks_known = F.greatest(F.least(F.max(weeks_ago), F.lit(PATTERN_WEEKS)), F.lit(LEVEL_WEEKS))
-    long_mean = ratio(sales_when(weeks_ago <= PATTERN_WEEKS), weeks_known)
+    weeks_known = F.greatest(F.max(weeks_ago), F.lit(LEVEL_WEEKS))
+    # Rounded to cents, so that the sum is exact and does not depend on the order of the rows.
+    faded_sales = total((F.col("total_sales") * F.pow(WEEKLY_FADE, weeks_ago - 1)).cast(TOTAL))
+    long_mean = ratio(faded_sales, (1 - F.pow(WEEKLY_FADE, weeks_known)) / (1 - WEEKLY_FADE))
     recent_orders = total(F.when(weeks_ago <= LEVEL_WEEKS, F.col("total_orders")))
     level = (median * recent_orders + long_mean * PRIOR_ORDERS) / (recent_orders + PRIOR_ORDERS)
     states = past.groupBy(STATE).agg(
