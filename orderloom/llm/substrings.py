@@ -15,6 +15,7 @@ so a passage that most documents share does not crowd a shard.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from orderloom.llm.words import Words, ngrams
 from orderloom.sources.staging import release, releasing_shuffles, stage
 
 INDEX_PIECE_BYTES = 4 << 20
+# The index is larger than the text, so it is built and dropped in this many parts, by hash.
+INDEX_PARTS = 2
 ENTRY_TYPES = {"hashes": np.uint64, "doc_ids": np.int64, "blocks": np.int32}
 CITATION = np.dtype([("doc_id", np.int64), ("source_id", np.int64), ("block", np.int32)])
 RESULT_SCHEMA = """doc_id long, n_words long, n_removed long,
@@ -57,12 +60,13 @@ def remove_repeated_passages(
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     parser = _Parser(min_words, block_windows, math.ceil((n_bytes or 1) / shard_bytes))
     with releasing_shuffles(docs.sparkSession):
-        citations = stage(_citations(texts, parser))
+        parts = [stage(_citations(texts, parser, part)) for part in range(INDEX_PARTS)]
+        citations = stage(reduce(DataFrame.union, parts).distinct())
         blocks = stage(_cited_blocks(texts, citations, parser))
         cited = spread_join(citations, blocks, ["source_id", "block"], scatter_by="doc_id")
         in_order = F.sort_array(F.collect_list(F.struct("source_id", "block", "text")))
         references = stage(cited.groupBy("doc_id").agg(in_order.alias("cited")))
-        release(citations, blocks)
+        release(*parts, citations, blocks)
     return map_pieces(texts.join(references, "doc_id", "left"), parser.parse, RESULT_SCHEMA)
 
 
@@ -97,10 +101,10 @@ class _Parser:
     block_windows: int
     n_shards: int
 
-    def index(self, piece: pa.RecordBatch) -> Columns:
-        """By shard, the piece's distinct windows and the citations that it settles by itself."""
-        parts = [self._entries(piece[part]) for part in pieces(piece["text"])]
-        entries = [np.concatenate(column) for column in zip(*parts)]
+    def index(self, piece: pa.RecordBatch, part: int) -> Columns:
+        """By shard, the piece's distinct windows of one part and the citations that it settles."""
+        found = [self._entries(piece[rows], part) for rows in pieces(piece["text"])]
+        entries = [np.concatenate(column) for column in zip(*found)]
         repeats, citations = _resolve(*entries)
         firsts = {name: np.delete(values, repeats) for name, values in zip(ENTRY_TYPES, entries)}
         homes, citing = self._shards(firsts["hashes"]), self._citing_shards(citations)
@@ -167,10 +171,12 @@ class _Parser:
                         spans.append((start, end, source_ids[own[block]]))
             yield spans
 
-    def _entries(self, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _entries(self, piece: pa.RecordBatch, part: int) -> list[np.ndarray]:
         windows = ngrams(Words.of(piece["text"]).hashes(), self.min_words)
         blocks = (ranges(0, windows.sizes) // self.block_windows).astype(np.int32)
-        return windows.values, np.repeat(piece["doc_id"].to_numpy(), windows.sizes), blocks
+        doc_ids = np.repeat(piece["doc_id"].to_numpy(), windows.sizes)
+        wanted = np.flatnonzero(windows.values % INDEX_PARTS == part)
+        return [column[wanted] for column in (windows.values, doc_ids, blocks)]
 
     def _shards(self, hashes: np.ndarray) -> np.ndarray:
         return top_bits(hashes, 32) * self.n_shards >> 32
@@ -179,8 +185,8 @@ class _Parser:
         return self._shards(mix(citations["doc_id"].astype(np.uint64)))
 
 
-def _citations(texts: DataFrame, parser: _Parser) -> DataFrame:
-    """For each ``doc_id``, blocks of earlier documents that together hold all its repeats.
+def _citations(texts: DataFrame, parser: _Parser, part: int) -> DataFrame:
+    """For each ``doc_id``, blocks of earlier documents that hold its repeats in one index part.
 
     Until a document's citations meet, there is up to one for each repeated window. Like the
     windows, they therefore travel as packed bytes and not as rows.
@@ -192,7 +198,7 @@ def _citations(texts: DataFrame, parser: _Parser) -> DataFrame:
 
     packed = "shard long, citations binary"
     entries = f"{packed}, hashes binary, doc_ids binary, blocks binary"
-    index = map_pieces(texts, parser.index, entries, INDEX_PIECE_BYTES)
+    index = map_pieces(texts, partial(parser.index, part=part), entries, INDEX_PIECE_BYTES)
     found = map_groups(index, ["shard"], parser.look_up, packed)
     return map_groups(found, ["shard"], distinct, "doc_id long, source_id long, block int")
 
@@ -201,7 +207,9 @@ def _cited_blocks(texts: DataFrame, citations: DataFrame, parser: _Parser) -> Da
     wanted = citations.select(F.col("source_id").alias("doc_id"), "block").distinct()
     wanted = wanted.groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
     schema = "source_id long, block int, text string"
-    return map_pieces(texts.join(wanted, "doc_id"), parser.cut, schema).distinct()
+    # The lists of blocks are far smaller than the texts, which need not be sorted to meet them.
+    sources = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    return map_pieces(sources, parser.cut, schema).distinct()
 
 
 def _resolve(
