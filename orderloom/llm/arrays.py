@@ -134,10 +134,12 @@ class Ragged:
         return sums
 
 
-def distinct_buckets(parts: list[Ragged], bits: int) -> Ragged:
-    """Row by row, the sorted distinct buckets that the hashes of all ``parts`` fall into."""
+def sorted_buckets(parts: list[Ragged], bits: int, max_repeats: int = 1) -> Ragged:
+    """Row by row, the buckets of the hashes of all ``parts``, each up to ``max_repeats`` times."""
     keys = np.concatenate([part.owners << bits | top_bits(part.values, bits) for part in parts])
     keys.sort()
-    keys = keys[opens_run(keys)]
+    kept = np.ones(len(keys), bool)
+    kept[max_repeats:] = keys[max_repeats:] != keys[:-max_repeats]
+    keys = keys[kept]
     bounds = np.searchsorted(keys, np.arange(len(parts[0]) + 1) << bits)
     return Ragged((keys & ((1 << bits) - 1)).astype(np.int32), bounds)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Ragged, distinct_buckets, mix, opens_run, sigmoid
+from orderloom.llm.arrays import Ragged, mix, opens_run, sigmoid, sorted_buckets
 from orderloom.llm.batches import Columns, per_text
 from orderloom.llm.training import ClassSample, count_by_class, fit_hinge
 from orderloom.llm.words import Words, ngrams
@@ -102,7 +102,7 @@ def indicators(texts: pa.Array) -> Ragged:
         for family, members in enumerate(families)
         for part in members
     ]
-    return distinct_buckets(parts, FAMILY_BITS + 1)
+    return sorted_buckets(parts, FAMILY_BITS + 1)
 
 
 def _shapes(words: Words, hashes: Ragged) -> Ragged:

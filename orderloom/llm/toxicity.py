@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Ragged, distinct_buckets, mix, sigmoid, top_bits
+from orderloom.llm.arrays import Ragged, mix, sigmoid, sorted_buckets, top_bits
 from orderloom.llm.batches import Columns, per_text
 from orderloom.llm.training import ClassSample, count_by_class
 from orderloom.llm.words import Words
@@ -21,13 +21,17 @@ from orderloom.llm.words import Words
 # A term is counted in two tables of 2 ** TABLE_BITS buckets and must stand out in both. With one,
 # some harmless word of a long text would often share its bucket with an insult.
 TABLE_BITS = 20
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
+# A repeated insult weighs more, up to this many mentions, so that sheer length earns no grade.
+MAX_MENTIONS = 3
 # A term is a feature if the log-likelihood ratio of its lean to the higher grades reaches
 # MIN_EVIDENCE, and if it is MIN_LIFT times as frequent there.
-MIN_EVIDENCE = 8.0
+MIN_EVIDENCE = 6.0
 MIN_LIFT = 3.0
 STEPS = 400
 STEP_SIZE = 1.0
+# Keeps the second fit's penalty finite for a term to which the first gave no weight.
+WEIGHT_FLOOR = 0.1
 
 
 @dataclass(frozen=True)
@@ -68,8 +72,9 @@ def fit_toxicity_model(
 
     Counts over all labelled documents choose at most ``max_terms`` features. The regression is
     fitted to at most ``max_examples`` documents, weighted back to the true shares of the grades,
-    with an L1 ``penalty``. Null labels are ignored. With one grade only, every text gets it, and
-    with none, grade 0.
+    with an L1 ``penalty``. A second fit divides each term's penalty by its first weight (Zou's
+    adaptive lasso), which moves weight from chance words to real insults. Null labels are ignored.
+    With one grade only, every text gets it, and with none, grade 0.
     """
     labels = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     harmful = labels.withColumn("label", F.col("label") > 0)
@@ -85,12 +90,18 @@ def fit_toxicity_model(
         return ToxicityModel(only, np.zeros(0), terms, np.zeros(len(terms)))
     stands_for = 1 / sample.rates[np.searchsorted(sample.classes, given)]
     rows = Ragged.from_arrow(examples["terms"])
-    weights, thresholds = fit_cumulative_link(rows, ranks, stands_for, len(terms), penalty)
+    rough, _ = fit_cumulative_link(rows, ranks, stands_for, len(terms), penalty)
+    penalties = penalty / (rough + WEIGHT_FLOOR)
+    weights, thresholds = fit_cumulative_link(rows, ranks, stands_for, len(terms), penalties)
     return ToxicityModel(grades, thresholds, terms, weights)
 
 
 def fit_cumulative_link(
-    rows: Ragged, ranks: np.ndarray, row_weights: np.ndarray, n_features: int, penalty: float
+    rows: Ragged,
+    ranks: np.ndarray,
+    row_weights: np.ndarray,
+    n_features: int,
+    penalty: float | np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds of the highest penalised likelihood, by projected RMSProp."""
     shares = np.cumsum(np.bincount(ranks, row_weights))[:-1] / row_weights.sum()
@@ -124,11 +135,11 @@ def _hashed_terms(texts: pa.Array) -> Iterator[tuple[Ragged, Ragged]]:
 
 def _buckets(texts: pa.Array) -> Ragged:
     parts = [part for pair in _hashed_terms(texts) for part in pair]
-    return distinct_buckets(parts, TABLE_BITS + 1)
+    return sorted_buckets(parts, TABLE_BITS + 1)
 
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> Ragged:
-    """For each term whose two buckets are among the sorted ``terms``, the position of the first."""
+    """For each mention whose two buckets are in the sorted ``terms``, the place of the first."""
     is_known = np.zeros(2 << TABLE_BITS, bool)
     is_known[terms] = True
 
@@ -136,7 +147,7 @@ def _known_terms(texts: pa.Array, terms: np.ndarray) -> Ragged:
         return is_known[top_bits(hashes.values, TABLE_BITS + 1)]
 
     parts = [first.where(known(first) & known(second)) for first, second in _hashed_terms(texts)]
-    found = distinct_buckets(parts, TABLE_BITS + 1)
+    found = sorted_buckets(parts, TABLE_BITS + 1, MAX_MENTIONS)
     return found.holding(np.searchsorted(terms, found.values).astype(np.int32))
 
 

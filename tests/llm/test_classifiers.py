@@ -123,6 +123,15 @@ def test_ordinal_regression_recovers_weights_and_thresholds():
     assert thresholds == pytest.approx([1.0, 2.5, 4.0], abs=0.2)
 
 
+def test_a_repeated_insult_earns_a_higher_grade(spark):
+    draw = random.Random(5)
+    grades = draw.choices([0, 0, 1, 2], k=300)
+    texts = [" ".join([*prose(draw, 40), *[INSULTS[1][0]] * grade]) for grade in grades]
+    labels = table(spark, enumerate(grades[:250]), "doc_id long, toxic int")
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    assert per_document(spark, texts[250:], model.assess("text")["grade"]) == grades[250:]
+
+
 def test_severity_of_held_out_padded_and_odd_texts(spark):
     draw = random.Random(4)
     grades = draw.choices([0, 0, 0, 1, 3], k=500)

@@ -67,7 +67,7 @@ def test_toxicity_of_held_out_documents(spark, large_shop):
     flagged = fit_toxicity_model(docs, labels.where(~held_out)).assess("text")["toxic"].cast("int")
     judged = docs.join(labels.where(held_out), "doc_id").select("toxic", flagged.alias("flagged"))
     rates = dict(judged.groupBy("toxic").avg("flagged").collect())
-    assert rates[1] > 0.8 and rates[0] < 0.01
+    assert rates[1] > 0.9 and rates[0] < 0.01
 
 
 def test_every_verbatim_quote_is_a_leak(spark, medium_shop):
