@@ -82,6 +82,11 @@ class Ragged:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(zero_copy_only=False), bounds_of(sizes))
 
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        """From rows that all have the same length."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     def to_arrow(self) -> pa.ListArray:
         """As a list column."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)

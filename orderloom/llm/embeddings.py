@@ -6,6 +6,9 @@ one table; vectors that meet in a table and are close in Hamming distance are ca
 true cosine decides. A crowded bucket is split into tiles, which together still hold every pair.
 Tasks return link counts and a spanning forest, never the pairs.
 
+Only the packed codes go to every table. A vector is shuffled once to meet its id, and then only to
+the tiles in which it has a candidate.
+
 A group of near copies so large that it shows in the sample gets a ball around its centre, of half
 the threshold's angle. Any two vectors in a ball are linked, so they are counted and not compared.
 """
@@ -28,6 +31,8 @@ from orderloom.sources.staging import release, releasing_shuffles, stage
 ROTATION_BITS = 64
 ROTATION_STEPS = 30
 MAX_TABLES = 128
+# A code has this many bits even if the keys need fewer, so that few strangers become candidates.
+MIN_CODE_BITS = 256
 # Keys are as long as it takes to bring the largest label down to about BUCKET_ROWS in a bucket.
 MIN_KEY_BITS = 8
 BUCKET_ROWS = 256
@@ -39,6 +44,9 @@ HAMMING_SLACK = 6.0
 MIN_BALL_SAMPLE = 8
 NO_BALL = -1
 COPY_KEY = ["fingerprint", "check"]
+ROW_KEY = ["vec_id", "fingerprint"]
+TILE_KEY = ["bucket", "low", "high"]
+PLACE_SCHEMA = "vec_id long, table int, bucket long, low long, high long, block long"
 
 
 @dataclass(frozen=True)
@@ -76,20 +84,19 @@ class HammingIndex:
             missed = np.ones(TRIAL_PAIRS, bool)
             for n_tables in range(1, MAX_TABLES + 1):
                 length = n_tables * bits
-                if projection.shape[1] < length:
+                while projection.shape[1] < max(length, MIN_CODE_BITS):
                     more = axes @ quantising_rotation(centred @ axes, random)
                     projection = np.hstack([projection, more])
                     differ = np.hstack([differ, (first @ more > 0) != (second @ more > 0)])
                 missed &= differ[:, length - bits : length].any(axis=1)
                 if missed.mean() <= 1 - recall:
-                    distances = differ[:, :length].sum(axis=1)
+                    distances = differ.sum(axis=1)
                     radius = distances.mean() + HAMMING_SLACK * distances.std()
-                    code = mean, projection[:, :length], n_tables, bits, radius
-                    return cls(centres, min_cosine, *code)
+                    return cls(centres, min_cosine, mean, projection, n_tables, bits, radius)
         return exhaustive
 
     def encode(self, embedding: str) -> Column:
-        """A struct of a vector's ``keys``, one for each table, and its ``ball``.
+        """A struct of a vector's packed ``code``, its ``keys`` for the tables, and its ``ball``.
 
         Vectors of another length than the sample's have key 0 throughout, so they all meet.
         """
@@ -100,18 +107,42 @@ class HammingIndex:
             vectors = Ragged.from_arrow(column)
             usual = np.flatnonzero(vectors.sizes == len(self.mean))
             directions = _directions(vectors.take(usual), len(self.mean))
-            bits = (directions - self.mean) @ self.projection > 0
-            bits = bits.reshape(len(usual), self.n_tables, self.key_bits)
-            keys = np.zeros((len(vectors), self.n_tables), np.int64)
-            keys[usual] = bits @ (1 << np.arange(self.key_bits))
+            bits = np.zeros((len(vectors), self.projection.shape[1]), bool)
+            bits[usual] = (directions - self.mean) @ self.projection > 0
             inside = directions @ self.centres.T >= ball_cosine
             numbers = np.where(inside, np.arange(len(self.centres)), NO_BALL)
             balls = np.full(len(vectors), NO_BALL)
             balls[usual] = numbers.max(axis=1, initial=NO_BALL)
-            lists = Ragged(keys.ravel(), np.arange(len(keys) + 1) * self.n_tables).to_arrow()
-            return pa.StructArray.from_arrays([lists, balls], ["keys", "ball"])
+            codes = Ragged.from_matrix(np.packbits(bits, axis=1)).to_binary()
+            keys = Ragged.from_matrix(self._keys(bits)).to_arrow()
+            return pa.StructArray.from_arrays([codes, keys, balls], ["code", "keys", "ball"])
+
+        return F.arrow_udf(compute, "code binary, keys array<long>, ball long")(F.col(embedding))
+
+    def candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a tile's rows whose codes are close, but for those that share a ball.
 
-        return F.arrow_udf(compute, "keys array<long>, ball long")(F.col(embedding))
+        A pair is a candidate only in the first table in which it meets.
+        """
+        blocks, balls = (tile[name].to_numpy() for name in ("block", "ball"))
+        low, high, table = (tile[name][0].as_py() for name in ("low", "high", "table"))
+        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+        codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.uint8).reshape(len(tile), -1)
+        bits = np.unpackbits(codes, axis=1)
+        signs = 2 * bits.astype(np.float32) - 1
+        wanted = signs[left] @ signs[right].T >= bits.shape[1] - 2 * self.radius
+        wanted &= (left[:, None] < right) | (low != high)
+        wanted &= (balls[left, None] != balls[right]) | (balls[right] == NO_BALL)
+        if wanted.any():
+            for keys in self._keys(bits).T[:table]:
+                wanted &= keys[left, None] != keys[right]
+        first, second = np.nonzero(wanted)
+        return left[first], right[second]
+
+    def _keys(self, bits: np.ndarray) -> np.ndarray:
+        stretches = bits[:, : self.n_tables * self.key_bits]
+        stretches = stretches.reshape(len(bits), self.n_tables, self.key_bits)
+        return stretches @ (1 << np.arange(self.key_bits))
 
 
 def group_similar_vectors(
@@ -131,36 +162,23 @@ def group_similar_vectors(
 
     A vector that is null, empty or zero, that holds a null or a value that is not finite, or whose
     label is null is linked to nothing. Rows without an id are left out, and of rows that share an
-    id the greatest counts.
+    id one counts, the same in every run.
     """
-    row = F.struct("label", "embedding")
-    rows = vectors.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.max(row).alias("row"))
-    rows = rows.select(F.col("vec_id").cast("long"), "row.*")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    rows = _fingerprinted(vectors)
+    usable = rows.where(F.col("fingerprint").isNotNull()).select(*ROW_KEY, "embedding")
     with releasing_shuffles(vectors.sparkSession):
-        rows = stage(
-            rows.select(
-                "vec_id",
-                "embedding",
-                F.xxhash64("label", F.size("embedding")).alias("space"),
-                F.when(usable, F.xxhash64(row)).alias("fingerprint"),
-                F.hash(row).alias("check"),
-            )
-        )
+        traits = ["space", "length", *COPY_KEY]
+        chosen = (F.max_by(name, "fingerprint").alias(name) for name in traits)
+        members = stage(rows.groupBy("vec_id").agg(*chosen))
         points = stage(
-            rows.where(F.col("fingerprint").isNotNull())
-            .groupBy("space", *COPY_KEY)
-            .agg(
-                F.min("vec_id").alias("vec_id"),
-                F.first("embedding").alias("embedding"),
-                F.count("*").alias("copies"),
-            )
+            members.where(F.col("fingerprint").isNotNull())
+            .groupBy(traits)
+            .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         )
-        index = _fit_index(points, min_cosine, recall, max_sample)
-        coded = points.withColumn("code", index.encode("embedding")).select("*", "code.*")
-        coded = stage(coded.drop("code", *COPY_KEY))
-        found = _links_in_tables(coded, index, block_rows)
+        index = _fit_index(points, usable, min_cosine, recall, max_sample)
+        codes = usable.withColumn("found", index.encode("embedding")).select(*ROW_KEY, "found.*")
+        coded = stage(points.join(codes, ROW_KEY).distinct())
+        found = _links_in_tables(coded, usable, index, block_rows)
         links = found.unionByName(_links_in_balls(coded))
         degrees = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         roots = connected_components(links, "vec_id", "root").withColumnRenamed("node", "vec_id")
@@ -175,7 +193,7 @@ def group_similar_vectors(
         )
         release(points, coded, found)
     component = F.coalesce("component_id", "vec_id")
-    return spread_join(rows, classes, COPY_KEY, "left", scatter_by="vec_id").select(
+    return spread_join(members, classes, COPY_KEY, "left", scatter_by="vec_id").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -192,16 +210,33 @@ def quantising_rotation(centred: np.ndarray, random: np.random.Generator) -> np.
     return rotation
 
 
+def _fingerprinted(vectors: DataFrame) -> DataFrame:
+    """The rows with an id. Copies share ``COPY_KEY``; a vector that cannot link has none."""
+    row, length = F.struct("label", "embedding"), F.size("embedding")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    return vectors.where(F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long"),
+        "embedding",
+        length.alias("length"),
+        F.xxhash64("label", length).alias("space"),
+        F.when(usable, F.xxhash64(row)).alias("fingerprint"),
+        F.hash(row).alias("check"),
+    )
+
+
 def _fit_index(
-    points: DataFrame, min_cosine: float, recall: float, max_sample: int
+    points: DataFrame, vectors: DataFrame, min_cosine: float, recall: float, max_sample: int
 ) -> HammingIndex:
     """The index for the most common length of vector."""
-    spaces = points.groupBy("space", F.size("embedding").alias("length")).count()
+    spaces = points.groupBy("space", "length").count()
     lengths = spaces.groupBy("length").agg(F.sum("count").alias("n"), F.max("count"))
     length, n_points, largest = lengths.orderBy(F.desc("n"), "length").first() or (1, 1, 1)
     turn = uniform("vec_id")
-    drawn = points.where((F.size("embedding") == length) & (turn < max_sample / n_points))
-    drawn = drawn.orderBy(turn, "vec_id").limit(max_sample).select("embedding").toArrow()
+    drawn = points.where((F.col("length") == length) & (turn < max_sample / n_points))
+    drawn = drawn.orderBy(turn, "vec_id").limit(max_sample).select(ROW_KEY)
+    drawn = vectors.join(F.broadcast(drawn), ROW_KEY).distinct().withColumn("turn", turn).toArrow()
+    drawn = drawn.sort_by([("turn", "ascending"), ("vec_id", "ascending")])
     sample = _directions(Ragged.from_arrow(drawn["embedding"]), length)
     key_bits = max(math.ceil(math.log2(largest / BUCKET_ROWS)), MIN_KEY_BITS)
     return HammingIndex.fit(sample, key_bits, min_cosine, recall)
@@ -217,12 +252,31 @@ def _links_in_balls(coded: DataFrame) -> DataFrame:
     )
 
 
-def _links_in_tables(coded: DataFrame, index: HammingIndex, block_rows: int) -> DataFrame:
-    """From each tile, the linked points with their ``n_links`` there and their ``root`` there.
+def _links_in_tables(
+    coded: DataFrame, vectors: DataFrame, index: HammingIndex, block_rows: int
+) -> DataFrame:
+    """From each tile, the linked points with their ``n_links`` there and their ``root`` there."""
+    places = _candidate_places(coded, index, block_rows)
+    wanted = stage(places.join(coded.select(*ROW_KEY, "copies", "code", "ball"), "vec_id"))
+    fetched = vectors.join(wanted, ROW_KEY, "left_semi").distinct().join(wanted, ROW_KEY)
+    schema = "vec_id long, n_links long, root long"
+    links = stage(map_groups(fetched, TILE_KEY, lambda tile: _rerank(tile, index), schema))
+    release(places, wanted)
+    return links
+
+
+def _candidate_places(coded: DataFrame, index: HammingIndex, block_rows: int) -> DataFrame:
+    """Each point with the tiles in which it has a candidate, found from the codes alone.
 
     In a crowded bucket, the largest ball has blocks of its own, which meet only the loose blocks.
     """
-    entries = coded.select("*", F.posexplode("keys").alias("table", "key"))
+
+    def screen(tile: pa.Table) -> Columns:
+        kept = tile.take(np.union1d(*index.candidates(tile)))
+        return {name: kept[name].combine_chunks() for name in kept.column_names}
+
+    table_and_key = F.posexplode("keys").alias("table", "key")
+    entries = coded.select("vec_id", "space", "code", "ball", table_and_key)
     entries = entries.withColumn("bucket", F.xxhash64("space", "table", "key")).drop("space", "key")
     crowded = stage(_crowded_buckets(entries, block_rows))
     n_loose, n_core = F.col("n_loose"), F.col("n_core")
@@ -238,10 +292,9 @@ def _links_in_tables(coded: DataFrame, index: HammingIndex, block_rows: int) ->
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("core", "n_loose", "n_core", "other")
     )
-    keys, schema = ["bucket", "low", "high"], "vec_id long, n_links long, root long"
-    links = stage(map_groups(tiled, keys, lambda tile: _rerank(tile, index), schema))
+    places = stage(map_groups(tiled, TILE_KEY, screen, PLACE_SCHEMA))
     release(crowded)
-    return links
+    return places
 
 
 def _crowded_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
@@ -259,25 +312,12 @@ def _crowded_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _rerank(tile: pa.Table, index: HammingIndex) -> Columns:
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "copies", "block"))
-    low, high, table = (tile[name][0].as_py() for name in ("low", "high", "table"))
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    wanted = left[:, None] < right if low == high else np.ones((len(left), len(right)), bool)
-    distances = np.zeros(wanted.shape, np.int16)
-    for number, keys in enumerate(Ragged.from_arrow(tile["keys"]).values.reshape(len(ids), -1).T):
-        differing = np.bitwise_count(keys[left, None] ^ keys[right])
-        distances += differing
-        # A pair counts in the first table in which it meets.
-        if number < table:
-            wanted &= differing > 0
-    balls = tile["ball"].to_numpy()
-    wanted &= (balls[left, None] != balls[right]) | (balls[right] == NO_BALL)
-    wanted &= distances <= index.radius
-    if wanted.any():
-        vectors = Ragged.from_arrow(tile["embedding"])
-        directions = _directions(vectors, vectors.sizes[0])
-        wanted &= directions[left] @ directions[right].T >= index.min_cosine
-    first, second = (side[at] for side, at in zip((left, right), np.nonzero(wanted)))
+    ids, copies = (tile[name].to_numpy() for name in ("vec_id", "copies"))
+    vectors = Ragged.from_arrow(tile["embedding"])
+    directions = _directions(vectors, vectors.sizes[0])
+    first, second = index.candidates(tile)
+    close = (directions @ directions.T)[first, second] >= index.min_cosine
+    first, second = first[close], second[close]
     n_links = np.bincount(first, copies[second], len(ids)).astype(np.int64)
     n_links += np.bincount(second, copies[first], len(ids)).astype(np.int64)
     roots, linked = lowest_linked(len(ids), first, second), n_links > 0

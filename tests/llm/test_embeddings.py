@@ -1,10 +1,11 @@
 """Embedding groups against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderloom.llm.arrays import unit_rows
-from orderloom.llm.embeddings import HammingIndex, group_similar_vectors
+from orderloom.llm.embeddings import NO_BALL, HammingIndex, group_similar_vectors
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import lowest_reachable, table
 
@@ -61,6 +62,25 @@ def test_learned_bits_are_balanced_on_lopsided_vectors():
     assert index.key_bits == 8 and np.abs(shares - 0.5).max() < 0.1
 
 
+def test_codes_alone_tell_near_pairs_from_strangers():
+    random = np.random.default_rng(5)
+    strangers = unit_rows(random.standard_normal((2000, 64)))
+    index = HammingIndex.fit(strangers[200:], 8, 0.93, 0.995)
+    vectors = np.vstack([strangers[:200], turned(random, strangers[:200], 0.93)])
+    codes = np.packbits((vectors - index.mean) @ index.projection > 0, axis=1)
+    place = {"table": 0, "low": 0, "high": 0, "block": 0, "ball": NO_BALL}
+    tile = pa.Table.from_pylist([{"code": code.tobytes(), **place} for code in codes])
+    pairs = set(zip(*index.candidates(tile)))
+    assert {(at, at + 200) for at in range(200)} <= pairs and len(pairs) < 210
+
+
+def test_one_of_the_vectors_that_share_an_id_counts(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (1, None, 0)]
+    rows += [(2, [2.0, 0.0], 0), (3, [0.0, 2.0], 0)]
+    found = sorted(group_similar_vectors(table(spark, rows, SCHEMA)).collect())
+    assert [row.n_links for row in found] in ([1, 1, 0], [1, 0, 1])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]] * 2
     rows = [(at, vector, 1) for at, vector in enumerate(odd)]
