@@ -12,6 +12,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,7 @@ def find_benchmark_leaks(
     rank: int = 192,
     fit_documents: int = 2000,
     shard_bytes: int = 256 << 10,
+    shards_per_scan: int = 6,
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``overlap`` and ``has_answer`` for each item that a document leaks.
 
@@ -74,8 +76,9 @@ def find_benchmark_leaks(
         benchmark: ``item_id`` and ``text``, and a column named ``answer`` if that is given.
         fit_documents: The most documents whose passages help to shape the latent space. Term
             weights and the search cover all documents.
-        shard_bytes: The benchmark is searched in shards of about this much text. Each is held in
-            memory, has its own latent space and takes one scan of the corpus.
+        shard_bytes: The benchmark is searched in shards of about this much text. Each has its own
+            latent space, which takes up to about 35 MB at the default size and rank.
+        shards_per_scan: How many shards a task holds at once. They share one scan of the corpus.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     given = (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")
@@ -89,15 +92,15 @@ def find_benchmark_leaks(
         n_shards = math.ceil((n_bytes or 1) / shard_bytes)
         weights = term_weights(texts)
         sample = stage(sample_texts(texts, fit_documents))
-        leaks = None
-        for number in range(n_shards):
-            shard = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == number)
-            index = _build_index(shard, sample, weights, rank, rule)
-            found = stage(map_pieces(texts, index.search, schema))
-            leaks = found if leaks is None else leaks.unionByName(found)
+        home = F.pmod(F.xxhash64(*items.columns), F.lit(n_shards))
+        shards, found = [items.where(home == number) for number in range(n_shards)], []
+        for first in range(0, n_shards, shards_per_scan):
+            held = shards[first : first + shards_per_scan]
+            indexes = [_build_index(shard, sample, weights, rank, rule) for shard in held]
+            found.append(stage(map_pieces(texts, partial(_search, indexes), schema)))
         release(items, sample)
     best = (F.max(name).alias(name) for name in ("overlap", "has_answer"))
-    return leaks.groupBy("doc_id", "item_id").agg(*best)
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*best)
 
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -214,20 +217,16 @@ class _Index:
     latent: np.ndarray
     rule: LeakRule
 
-    def search(self, piece: pa.RecordBatch) -> Columns:
-        words = Words.plain(piece["text"]).hashes()
+    def search(self, doc_ids: pa.Array, words: Ragged, passages: _Passages) -> pa.RecordBatch:
         leaks = [
             (row, item, *evidence)
-            for row, item, start in set(self._candidates(_Passages.of(words)))
+            for row, item, start in set(self._candidates(passages))
             if (evidence := self._confirm(words[row], item, start))
         ]
         rows, items, overlap, has_answer = np.array(leaks, float).reshape(-1, 4).T
-        return {
-            "doc_id": piece["doc_id"].take(rows.astype(int)),
-            "item_id": self.item_ids.take(items.astype(int)),
-            "overlap": overlap,
-            "has_answer": has_answer > 0,
-        }
+        ids = doc_ids.take(rows.astype(int)), self.item_ids.take(items.astype(int))
+        names = ["doc_id", "item_id", "overlap", "has_answer"]
+        return pa.record_batch([*ids, overlap, has_answer > 0], names)
 
     def _candidates(self, passages: _Passages) -> Iterator[tuple[int, int, int]]:
         """A text's row, an item, and the word of the text at which the item would begin."""
@@ -259,6 +258,14 @@ class _Index:
         return None
 
 
+def _search(indexes: list[_Index], piece: pa.RecordBatch) -> Columns:
+    """The leaks of a piece's texts, which are cut into passages once for all ``indexes``."""
+    words = Words.plain(piece["text"]).hashes()
+    passages = _Passages.of(words)
+    leaks = pa.concat_batches([index.search(piece["doc_id"], words, passages) for index in indexes])
+    return dict(zip(leaks.column_names, leaks.columns))
+
+
 def _build_index(
     shard: DataFrame, sample: DataFrame, weights: np.ndarray, rank: int, rule: LeakRule
 ) -> _Index:

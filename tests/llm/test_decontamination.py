@@ -32,7 +32,8 @@ def test_recall_of_quotes_and_paraphrases(spark, shard_bytes):
     rows = [(str(n), " ".join(item)) for n, item in enumerate(items)]
     rows += [rows[1], ("twin", rows[1][1]), *(("odd", text) for text in ODD_TEXTS[:-1])]
     docs = documents(spark, texts, (1, texts[1]), (None, texts[2]))
-    leaks = find_benchmark_leaks(docs, table(spark, rows, BENCHMARK), shard_bytes=shard_bytes)
+    benchmark = table(spark, rows, BENCHMARK)
+    leaks = find_benchmark_leaks(docs, benchmark, shard_bytes=shard_bytes, shards_per_scan=2)
 
     found = [(row.doc_id, row.item_id) for row in leaks.collect()]
     quotes = {(1, "twin"), *((n, str(n)) for n in range(100))}
