@@ -1,4 +1,8 @@
-"""Running NumPy code over Spark partitions in pieces of bounded size."""
+"""Running NumPy code over Spark partitions in pieces of bounded size.
+
+Spark lets a string hold any bytes, but Arrow and Python do not. So every text reaches that code
+with U+FFFD in place of what is not UTF-8, and one broken page cannot fail a job.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -40,8 +44,7 @@ def per_text(compute: Callable[[pa.Array], Columns], schema: str, text: Column |
         parts = [_record_batch(compute(texts[piece]), fields) for piece in pieces(texts)]
         return pa.Table.from_batches(parts, fields).to_struct_array().combine_chunks()
 
-    text = F.col(text) if isinstance(text, str) else text
-    return F.arrow_udf(apply, StructType.fromDDL(schema))(text.cast("string"))
+    return F.arrow_udf(apply, StructType.fromDDL(schema))(_readable(text))
 
 
 def map_pieces(
@@ -57,7 +60,7 @@ def map_pieces(
         for piece in _table_pieces(batches, max_bytes):
             yield _record_batch(compute(piece), fields)
 
-    return table.mapInArrow(apply, schema)
+    return _with_readable_text(table).mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -81,7 +84,8 @@ def map_groups(
         if results:
             yield pa.concat_batches(results)
 
-    return table.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
+    grouped = _with_readable_text(table).repartition(*keys).sortWithinPartitions(*keys)
+    return grouped.mapInArrow(apply, schema)
 
 
 def sum_over(
@@ -103,7 +107,7 @@ def sum_over(
         values = [flat[at:][:SLICE_VALUES].tobytes() for at in starts]
         yield _record_batch({"start": starts, "values": values}, fields)
 
-    sums = _add_slices(table.mapInArrow(partial_sums, schema), schema, dtype)
+    sums = _add_slices(_with_readable_text(table).mapInArrow(partial_sums, schema), schema, dtype)
     result = np.zeros(shape, dtype)
     for start, values in sums.collect():
         result.ravel()[start : start + SLICE_VALUES] = np.frombuffer(values, dtype)
@@ -125,6 +129,15 @@ def _add_slices(slices: DataFrame, schema: str, dtype: type) -> DataFrame:
     return slices.repartition("start").mapInArrow(apply, schema)
 
 
+def _readable(text: Column | str) -> Column:
+    text = F.col(text) if isinstance(text, str) else text
+    return F.make_valid_utf8(text.cast("string"))
+
+
+def _with_readable_text(table: DataFrame) -> DataFrame:
+    return table.withColumn("text", _readable("text")) if "text" in table.columns else table
+
+
 def _table_pieces(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if "text" in batch.schema.names:

@@ -112,6 +112,27 @@ def test_the_stages_take_odd_rows_and_pass_extra_columns_through(spark, small_sh
     assert {row.key for row in mix(spark, kept, small_shop).collect()} == {"extra"}
 
 
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark, small_shop, tmp_path):
+    # Deliberately corrupted text with a credential, both made up for the test.
+    page = b"caf\xe9 au lait \xff token=abcdEFGH12345678 " * 8
+    pages = [page, page + b"\xe2\x82"]
+    mended = [text.decode(errors="replace").encode() for text in pages]
+    for folder, texts in {"broken": pages, "mended": mended}.items():
+        extra = spark.createDataFrame(list(enumerate(texts, 900_000)), "doc_id long, text binary")
+        extra = extra.withColumn("text", F.col("text").cast("string"))
+        for name in ("documents", "labels", "benchmark"):
+            rows = read_table(spark, small_shop, name)
+            rows = rows.unionByName(extra, True) if name == "documents" else rows
+            rows.write.parquet(f"{tmp_path}/{folder}/{name}.parquet")
+
+    def agrees(query):
+        first, second = (query(spark, f"{tmp_path}/{folder}") for folder in ("broken", "mended"))
+        return sorted(first.collect()) == sorted(second.collect())
+
+    jobs = [*LEARNED_OR_SAMPLED, queries.near_duplicates, queries.repeated_passages]
+    assert run_together(spark, agrees, jobs) == dict.fromkeys(jobs, True)
+
+
 def test_empty_tables_give_empty_results(spark, small_shop, tmp_path):
     for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
         read_table(spark, small_shop, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
