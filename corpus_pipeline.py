@@ -22,7 +22,7 @@ from orderloom.sources.staging import release, releasing_shuffles, stage
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or lie between two languages.
 
-    The languages are learned from ``lang``, so nothing is kept if that is null throughout.
+    The languages are learned from ``lang``. If that is null throughout, no text lies between two.
     """
     return keep_identified(docs, fit_language_model(docs))
 

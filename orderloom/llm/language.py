@@ -24,6 +24,7 @@ MAX_EXHAUSTIVE_CODE = 6
 # How fast a language's share of the score falls with the distance of its codeword.
 SHARPNESS = 3.0
 
+LETTER = r"\pL"
 SPACE = ord(" ")
 # Maps every ASCII byte that is no letter to a space.
 LETTERS_ONLY = bytes(b if bytes([b]).isalpha() or b > 127 else SPACE for b in range(256))
@@ -95,7 +96,12 @@ def fit_language_model(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language is neither undetermined nor ambiguous."""
+    """The rows of ``docs``, unchanged, whose language is neither undetermined nor ambiguous.
+
+    A model that knows no language has no ground to reject a text, and keeps all that have a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     found = model.identify("text")
     return docs.where((found["lang_pred"] != UNDETERMINED) & ~found["ambiguous"])
 
@@ -114,7 +120,7 @@ def codebook(n_languages: int) -> np.ndarray:
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
-    return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+    return pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
 
 
 def _profiles(texts: pa.Array) -> tuple[Ragged, Ragged]:

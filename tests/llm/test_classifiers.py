@@ -81,6 +81,8 @@ def test_languages_of_unseen_and_odd_texts(spark):
 def test_language_model_with_no_choice(spark, rows, expected):
     model = fit_language_model(table(spark, rows, LABELLED))
     assert per_document(spark, ["word"], model.identify("text")) == [(*expected, False)]
+    kept = keep_identified(documents(spark, ["word", "ß", None, "", "42"]), model)
+    assert sorted(row.text for row in kept.collect()) == ["word", "ß"]
 
 
 def graded_for_quality(draw, n):
