@@ -7,7 +7,6 @@ stages pass every column through, and take an empty table to an empty table.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.llm.decontamination import drop_leaks, find_benchmark_leaks
 from orderloom.llm.language import fit_language_model, keep_identified
@@ -38,9 +37,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` counted anew."""
-    masked = redact_secrets(docs, fit_secret_scanner(samples_from_corpus(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every document. Where one has secrets, mask them and count ``n_chars`` anew."""
+    return redact_secrets(docs, fit_secret_scanner(samples_from_corpus(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -130,9 +130,17 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = 2000) -> DataFrame
     return map_pieces(sample_texts(docs, max_documents), label, "text string, is_random boolean")
 
 
-def redact_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """Every row of ``docs``, with the secrets in its ``text`` masked. A null text stays null."""
-    return docs.withColumn("text", F.coalesce(scanner.scan("text")["redacted"], "text"))
+def redact_secrets(docs: DataFrame, scanner: SecretScanner, length: str = "n_chars") -> DataFrame:
+    """Every row of ``docs``, with the secrets in its ``text`` masked.
+
+    If ``docs`` has a column ``length``, it is counted anew for the masked texts. Rows without a
+    secret, those with a null text included, stay as they are.
+    """
+    redacted = scanner.scan("text")["redacted"]
+    changes = {"text": redacted, length: F.length(redacted)}
+    return docs.withColumns(
+        {name: F.coalesce(new, name) for name, new in changes.items() if name in docs.columns}
+    )
 
 
 def _labelled_tokens(text: str) -> Iterator[tuple[str, bool]]:

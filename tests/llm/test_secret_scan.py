@@ -58,6 +58,13 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_every_row(spark, scann
     assert texts == ["", "None", masked, masked, "plain"]
 
 
+def test_only_masked_texts_are_counted_anew_in_one_scan(spark, scanner):
+    rows = [(0, f"é {HEX_KEY}", None), (1, "plain", 99), (2, "plain", None), (3, None, 7)]
+    redacted = redact_secrets(table(spark, rows, "doc_id long, text string, n_chars long"), scanner)
+    assert sorted(row[:3] for row in redacted.collect()) == [(0, "é [SECRET]", 10), *rows[1:]]
+    assert "pythonUDF1" not in redacted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_without_samples_only_patterns_find_secrets(spark):
     untrained = fit_secret_scanner(table(spark, [(None, True)], "text string, is_random boolean"))
     found = per_document(spark, [RANDOM_KEY, HEX_KEY], untrained.scan("text"))
