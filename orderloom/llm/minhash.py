@@ -4,15 +4,21 @@
 2. Bands of the signatures form buckets. A bucket's pivot is the id with the lowest hash, and so
    most likely one of its largest crowd. All buckets of a pivot form one group, so a text travels
    once for each pivot and not once for each band.
-3. A group is cut into blocks of bounded size. Each is checked on full sets, with the pivot.
-4. Members that this leaves apart from the pivot are checked against all the group's blocks.
-
-So every pair that shares a bucket is checked or already connected, no pairs are written out, and a
-huge group of near copies costs time in proportion to its size.
+3. A group that fits one block of bounded size is checked there, on full sets.
+4. The members of larger groups are grouped anew by their rarest shingles. That parts no similar
+   pair, but it does part pages that only share a template.
+5. Such a group is checked block by block with its pivot. Members that this leaves apart from the
+   pivot are checked against all its blocks.
+
+So every similar pair that shares a bucket ends up connected, no pairs are written out, and a huge
+group of near copies or of pages with common boilerplate costs time in proportion to its size.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +29,14 @@ from pyspark.sql import functions as F
 
 from orderloom.distributed.components import connected_components
 from orderloom.distributed.joins import spread_join
-from orderloom.llm.arrays import Ragged, bounds_of, mix, opens_run, top_bits
-from orderloom.llm.batches import Columns, map_groups, per_text
+from orderloom.llm.arrays import Ragged, bounds_of, mix, opens_run, ranges, top_bits
+from orderloom.llm.batches import Columns, map_groups, map_pieces, per_text, sum_over
 from orderloom.llm.words import Words, ngrams
 from orderloom.sources.staging import release, releasing_shuffles, stage
 
 UNIVERSE_BITS = 20
+# A coordinate ends in this many more bits of its shingle, to tell apart those that share a place.
+TAG_BITS = 12
 SHINGLES_PER_STEP = 1024
 # In a block, every document counts this many shingles more, which bounds their number as well.
 DOCUMENT_OVERHEAD = 256
@@ -37,6 +45,8 @@ SIGNATURE_SLACK = 6.0
 # Texts and bands are matched against far fewer bytes of keys, and need not be sorted for that.
 HASH_JOIN = "shuffle_hash"
 SET_KEY = ["set_sum", "set_check"]
+TILE_KEY = ["pivot", "block", "probes"]
+PLACE_SCHEMA = "pivot long, doc_id long, block long, probes long, probe boolean"
 
 
 @dataclass(frozen=True)
@@ -52,18 +62,22 @@ class CirculantMinHash:
         """Random permutations for signatures of ``length`` coordinates."""
         random = np.random.default_rng(seed)
         initial, second = (random.permutation(1 << UNIVERSE_BITS).astype(np.int32) for _ in "ab")
-        return cls(initial, np.concatenate([second, second[: length - 1]]), length)
+        circle = np.concatenate([second, second[: length - 1]]).astype(np.uint32)
+        return cls(initial, circle << TAG_BITS, length)
 
     def sign(self, sets: Ragged) -> np.ndarray:
-        """For each set and shift, the lowest byte of the least permuted shingle."""
+        """For each set and shift, the least permuted shingle and its tag."""
         shifts = sliding_window_view(self.circle, self.length)
-        places = sets.holding(self.initial[top_bits(sets.values, UNIVERSE_BITS)])
-        least = np.full((len(sets), self.length), 1 << UNIVERSE_BITS, np.int32)
-        for row, own in enumerate(least):
-            for at in range(0, len(places[row]), SHINGLES_PER_STEP):
-                step = places[row][at : at + SHINGLES_PER_STEP]
-                np.minimum(own, shifts[step].min(axis=0), out=own)
-        return least.astype(np.uint8)
+        places = self.initial[top_bits(sets.values, UNIVERSE_BITS)]
+        tags = (sets.values & ((1 << TAG_BITS) - 1)).astype(np.uint32)
+        least = np.full((len(sets), self.length), ~np.uint32(0))
+        for own, (first, last) in zip(least, pairwise(sets.bounds.tolist())):
+            for at in range(first, last, SHINGLES_PER_STEP):
+                step = slice(at, min(at + SHINGLES_PER_STEP, last))
+                permuted = shifts[places[step]]
+                permuted |= tags[step, None]
+                np.minimum(own, permuted.min(axis=0), out=own)
+        return least
 
 
 def group_near_duplicates(
@@ -87,22 +101,25 @@ def group_near_duplicates(
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = texts.where(F.col("doc_id").isNotNull())
-    judge = _Judge(CirculantMinHash.draw(bands * band_rows, seed), shingle_words, min_percent)
-    schema = "n_shingles long, set_sum long, set_check long, signature binary"
+    hasher = CirculantMinHash.draw(bands * band_rows, seed)
+    judge = _Judge(hasher, band_rows, shingle_words, min_percent)
+    schema = "n_shingles long, set_sum long, set_check long, buckets array<long>"
     with releasing_shuffles(docs.sparkSession):
         signed = texts.select("doc_id", per_text(judge.describe, schema, "text").alias("set"))
         signed = stage(signed.select("doc_id", "set.*"))
         sets = stage(
             signed.where(F.col("n_shingles") > 0)
             .groupBy(SET_KEY)
-            .agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature")))
+            .agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "buckets")))
         )
-        members = _pivot_groups(sets, bands, band_rows)
-        links = _confirmed_links(members, texts, judge, block_shingles)
+        banded = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+        members = _pivot_groups(banded.withColumn("leads", F.lit(True)))
+        found = list(_confirmed_links(members, texts, judge, block_shingles))
+        links = reduce(DataFrame.union, found)
         roots = connected_components(links, "doc_id", "root").withColumnRenamed("node", "doc_id")
         component = F.coalesce("root", "doc_id").alias("component_id")
         classes = stage(sets.join(roots, "doc_id", "left").select(*SET_KEY, component))
-        release(sets, members)
+        release(sets, members, *found)
     return (
         spread_join(signed, classes, SET_KEY, "left", scatter_by="doc_id")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -131,21 +148,68 @@ def shingle_sets(texts: pa.Array, n: int) -> Ragged:
 
 @dataclass(frozen=True)
 class _Judge:
-    """The work inside tasks: signing texts, and linking those of one block."""
+    """The work inside tasks: signing texts, finding rare shingles, and linking within a block."""
 
     hasher: CirculantMinHash
+    band_rows: int
     shingle_words: int
     min_percent: int
 
     def describe(self, texts: pa.Array) -> Columns:
         sets = shingle_sets(texts, self.shingle_words)
+        numbered = np.arange(self.hasher.length, dtype=np.uint64) << 32 | self.hasher.sign(sets)
+        buckets = mix(numbered).reshape(len(sets), -1, self.band_rows).sum(axis=2)
         return {
             "n_shingles": sets.sizes,
             "set_sum": sets.sums().view(np.int64),
             "set_check": sets.holding(mix(sets.values)).sums().view(np.int64),
-            "signature": [signature.tobytes() for signature in self.hasher.sign(sets)],
+            "buckets": Ragged.from_matrix(buckets.view(np.int64)).to_arrow(),
         }
 
+    def sketch(self, texts: pa.Array) -> Columns:
+        """A byte of each coordinate, which is enough to estimate a similarity."""
+        signatures = self.hasher.sign(shingle_sets(texts, self.shingle_words))
+        return {"signature": Ragged.from_matrix(signatures.astype(np.uint8)).to_binary()}
+
+    def count(self, counts: np.ndarray, piece: pa.RecordBatch) -> None:
+        sets = shingle_sets(piece["text"], self.shingle_words)
+        np.add.at(counts, top_bits(sets.values, UNIVERSE_BITS), 1)
+
+    def rarest(self, counts: np.ndarray, piece: pa.RecordBatch) -> Columns:
+        """The shingles of each set that can be the rarest one it shares with a similar set.
+
+        This is the prefix filter of Xiao et al. (2008): such a shingle must leave enough commoner
+        ones to reach the overlap, and even more in the smaller set, which ``leads``. It holds for
+        any fixed order, so collisions in ``counts`` cost time but no links.
+        """
+        sets = shingle_sets(piece["text"], self.shingle_words)
+        owners, percent = sets.owners, self.min_percent
+        shingles = sets.values[np.lexsort((counts[top_bits(sets.values, UNIVERSE_BITS)], owners))]
+        sizes = sets.sizes[owners]
+        remaining = sizes - ranges(0, sets.sizes)
+        kept = np.flatnonzero(100 * remaining >= percent * sizes)
+        return {
+            "doc_id": piece["doc_id"].take(owners[kept]),
+            "n_shingles": sizes[kept],
+            "bucket": shingles[kept].view(np.int64),
+            "leads": (100 + percent) * remaining[kept] >= 2 * percent * sizes[kept],
+        }
+
+    def screen(self, block: pa.Table) -> Columns:
+        """The rows that, by their signatures alone, could be linked in this block."""
+        ids, probes = (block[name].to_numpy() for name in ("doc_id", "probe"))
+        signatures = np.frombuffer(b"".join(block["signature"].to_numpy()), np.uint8)
+        signatures = signatures.reshape(len(ids), -1)
+        wanted, waiting = np.zeros(len(ids), bool), np.ones(len(ids), bool)
+        for row in np.flatnonzero(probes):
+            waiting[row] = False
+            others = np.flatnonzero(waiting & (ids != ids[row]) & ~(wanted & wanted[row]))
+            others = others[self._agree(signatures[row], signatures[others])]
+            if len(others):
+                wanted[others] = wanted[row] = True
+        kept = block.drop_columns("signature").filter(wanted)
+        return {name: kept[name].combine_chunks() for name in kept.column_names}
+
     def link(self, block: pa.Table) -> Columns:
         """Compare each probe with all that it is not yet connected to, and name the roots.
 
@@ -154,71 +218,112 @@ class _Judge:
         ids, pivots, probes = (block[name].to_numpy() for name in ("doc_id", "pivot", "probe"))
         sets = shingle_sets(block["text"].combine_chunks(), self.shingle_words)
         signatures = self.hasher.sign(sets)
-        share, length = self.min_percent / 100, self.hasher.length
-        min_agreement = share * length - SIGNATURE_SLACK * math.sqrt(share * (1 - share) * length)
         roots, waiting = ids.copy(), np.ones(len(ids), bool)
         for row in np.flatnonzero(probes):
             waiting[row] = False
             others = np.flatnonzero(waiting & (roots != roots[row]))
-            others = others[(signatures[others] == signatures[row]).sum(axis=1) >= min_agreement]
+            others = others[self._agree(signatures[row], signatures[others])]
             if len(others):
                 merged = roots[np.append(others[self._similar(sets[row], sets.take(others))], row)]
                 roots[np.isin(roots, merged)] = pivots[0] if pivots[0] in merged else merged.min()
         moved = roots != ids
         return {"pivot": pivots[moved], "doc_id": ids[moved], "root": roots[moved]}
 
+    def _agree(self, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+        share, length = self.min_percent / 100, self.hasher.length
+        min_agreement = share * length - SIGNATURE_SLACK * math.sqrt(share * (1 - share) * length)
+        return (others == own).sum(axis=1) >= min_agreement
+
     def _similar(self, own: np.ndarray, others: Ragged) -> np.ndarray:
         found = own.take(np.searchsorted(own, others.values), mode="clip") == others.values
         common = others.where(found).sizes
         return 100 * common >= self.min_percent * (len(own) + others.sizes - common)
 
 
-def _pivot_groups(sets: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """Each set that shares a bucket, once for each distinct ``pivot`` of its buckets."""
-    band = F.substring("signature", F.col("band") * band_rows + 1, band_rows)
-    banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-    banded = banded.select("doc_id", "n_shingles", F.xxhash64("band", band).alias("bucket"))
+def _pivot_groups(entries: DataFrame) -> DataFrame:
+    """Each set once for each distinct ``pivot`` of its shared buckets in which a set ``leads``."""
     pivot = F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot")
-    buckets = banded.groupBy("bucket").agg(pivot, F.count("*").alias("n"))
-    shared = stage(buckets.where(F.col("n") > 1).drop("n"))
-    members = stage(banded.join(shared.hint(HASH_JOIN), "bucket").drop("bucket").distinct())
+    is_shared = ((F.count("*") > 1) & F.bool_or("leads")).alias("shared")
+    shared = stage(entries.groupBy("bucket").agg(pivot, is_shared).where("shared").drop("shared"))
+    members = entries.join(shared.hint(HASH_JOIN), "bucket").drop("bucket", "leads")
+    members = stage(members.distinct())
     release(shared)
     return members
 
 
 def _confirmed_links(
     members: DataFrame, texts: DataFrame, judge: _Judge, block_shingles: int
-) -> DataFrame:
-    """Links from ``doc_id`` to ``root`` that connect all similar pairs of each pivot's group."""
-    texts = stage(texts.join(members.hint(HASH_JOIN), "doc_id", "left_semi").distinct())
+) -> Iterator[DataFrame]:
+    """Staged links from ``doc_id`` to ``root`` that connect all similar pairs of each group."""
+    texts = _texts_of(members, texts)
+    members = _with_blocks(members, block_shingles)
+    yield _check(_around_pivots(members.where(F.col("n_blocks") == 1)), texts, judge)
+    crowd = _texts_of(members.where(F.col("n_blocks") > 1), texts)
+    if not crowd.isEmpty():
+        yield from _crowd_links(crowd, judge, block_shingles)
+    release(texts, crowd)
 
-    def block_counts(rows: DataFrame, name: str) -> DataFrame:
-        load = F.sum(F.col("n_shingles") + DOCUMENT_OVERHEAD)
-        return rows.groupBy("pivot").agg(F.ceil(load / block_shingles).alias(name))
 
-    def place(rows: DataFrame, block: Column, probe_block: Column, probe: bool) -> DataFrame:
-        placed = rows.select("pivot", "doc_id", block.alias("block"), probe_block.alias("probes"))
-        return placed.withColumn("probe", F.lit(probe))
+def _crowd_links(texts: DataFrame, judge: _Judge, block_shingles: int) -> Iterator[DataFrame]:
+    """Staged links that connect all similar pairs of ``texts``, found by their rarest shingles.
+
+    One shared shingle says little, so a text goes only where its signature has found a partner.
+    """
+    counts = sum_over(texts, judge.count, (1 << UNIVERSE_BITS,))
+    schema = "doc_id long, n_shingles long, bucket long, leads boolean"
+    groups = _pivot_groups(map_pieces(texts, partial(judge.rarest, counts), schema))
+    signature = per_text(judge.sketch, "signature binary", "text")["signature"]
+    signatures = stage(texts.select("doc_id", signature.alias("signature")))
 
     def check(placed: DataFrame) -> DataFrame:
-        keys, schema = ["pivot", "block", "probes"], "pivot long, doc_id long, root long"
-        return stage(map_groups(placed.join(texts, "doc_id"), keys, judge.link, schema))
+        likely = map_groups(placed.join(signatures, "doc_id"), TILE_KEY, judge.screen, PLACE_SCHEMA)
+        return _check(likely, texts, judge)
 
-    members = spread_join(members, block_counts(members, "n_blocks"), "pivot", scatter_by="doc_id")
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    homes = F.when(is_pivot, _every("n_blocks")).otherwise(F.array(_one_of("n_blocks")))
-    links = check(place(members, F.explode(homes), F.lit(0), True))
+    members = _with_blocks(groups, block_shingles)
+    links = check(_around_pivots(members))
+    yield links
 
-    loose = members.where((F.col("n_blocks") > 1) & ~is_pivot)
+    loose = members.where((F.col("n_blocks") > 1) & (F.col("doc_id") != F.col("pivot")))
     loose = stage(loose.join(links.where("root = pivot"), ["pivot", "doc_id"], "left_anti"))
     if not loose.isEmpty():
-        counts = stage(block_counts(loose, "n_probe_blocks"))
-        probes, others = (rows.join(counts, "pivot") for rows in (loose, members))
-        probes = place(probes, F.explode(_every("n_blocks")), _one_of("n_probe_blocks"), True)
-        others = place(others, _one_of("n_blocks"), F.explode(_every("n_probe_blocks")), False)
-        links = links.unionByName(check(probes.unionByName(others)))
-    release(texts, loose)
-    return links
+        n_probe_blocks = stage(_block_counts(loose, block_shingles, "n_probe_blocks"))
+        probes = spread_join(loose, n_probe_blocks, "pivot", scatter_by="doc_id")
+        others = spread_join(members, n_probe_blocks, "pivot", scatter_by="doc_id")
+        probes = _place(probes, F.explode(_every("n_blocks")), _one_of("n_probe_blocks"), True)
+        others = _place(others, _one_of("n_blocks"), F.explode(_every("n_probe_blocks")), False)
+        yield check(probes.unionByName(others))
+    release(groups, signatures, loose)
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return stage(texts.join(members.hint(HASH_JOIN), "doc_id", "left_semi").distinct())
+
+
+def _block_counts(members: DataFrame, block_shingles: int, name: str) -> DataFrame:
+    load = F.sum(F.col("n_shingles") + DOCUMENT_OVERHEAD)
+    return members.groupBy("pivot").agg(F.ceil(load / block_shingles).alias(name))
+
+
+def _with_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    n_blocks = _block_counts(members, block_shingles, "n_blocks")
+    return spread_join(members, n_blocks, "pivot", scatter_by="doc_id")
+
+
+def _around_pivots(members: DataFrame) -> DataFrame:
+    """Each member in one block of its group, and the pivot in all."""
+    is_pivot = F.col("doc_id") == F.col("pivot")
+    homes = F.when(is_pivot, _every("n_blocks")).otherwise(F.array(_one_of("n_blocks")))
+    return _place(members, F.explode(homes), F.lit(0).cast("long"), True)
+
+
+def _check(placed: DataFrame, texts: DataFrame, judge: _Judge) -> DataFrame:
+    schema = "pivot long, doc_id long, root long"
+    return stage(map_groups(placed.join(texts, "doc_id"), TILE_KEY, judge.link, schema))
+
+
+def _place(rows: DataFrame, block: Column, probe_block: Column, probe: bool) -> DataFrame:
+    placed = rows.select("pivot", "doc_id", block.alias("block"), probe_block.alias("probes"))
+    return placed.withColumn("probe", F.lit(probe))
 
 
 def _one_of(n_blocks: str) -> Column:

@@ -6,6 +6,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from orderloom.llm import minhash
 from orderloom.llm.minhash import (
     CirculantMinHash,
     drop_near_duplicates,
@@ -66,6 +67,35 @@ def test_groups_equal_those_of_all_pairs(spark, n, block_shingles):
     assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in expected if row[3]]
 
 
+def test_a_crowd_keeps_links_of_exactly_the_threshold(spark):
+    # Each page of 100 words has a shortened copy, of 80 words or of 79.
+    template, texts = [f"t{at}" for at in range(60)], []
+    for page in range(30):
+        own = [f"p{page}w{at}" for at in range(40)]
+        texts += [" ".join([*template, *own[:n_own]]) for n_own in (40, 20 - page % 2)]
+    expected = brute_force(texts, 1)
+    assert sum(not row[3] for row in expected) == 15
+    groups = group_near_duplicates(documents(spark, texts), 1, block_shingles=600)
+    assert_same_rows(groups.collect(), expected)
+
+
+def test_pages_of_one_template_are_not_checked_against_each_other(spark, monkeypatch):
+    draw = random.Random(2)
+    template = prose(draw, 200)
+    pages = [[*template, *prose(draw, 50)] for _ in range(400)]
+    texts = [*map(" ".join, [*pages, *(edited(draw, page, 1) for page in pages[:40])])]
+    check, texts_moved = minhash._check, []
+
+    def counting_check(placed, *others):
+        texts_moved.append(placed.count())
+        return check(placed, *others)
+
+    monkeypatch.setattr(minhash, "_check", counting_check)
+    groups = group_near_duplicates(documents(spark, texts), block_shingles=10_000)
+    assert_same_rows(groups.collect(), brute_force(texts, 5))
+    assert sum(texts_moved) < len(texts)
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     texts = [" ".join(map(str, range(start, start + 600))) for start in (0, 200, 5000)]
     first, half, apart = CirculantMinHash.draw(2000, 0).sign(shingle_sets(pa.array(texts), 1))
