@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Ragged, bounds_of
-from orderloom.llm.batches import Columns, per_text
+from orderloom.llm.batches import PIECE_BYTES, Columns, per_text
 from orderloom.llm.training import ClassSample, fit_hinge
 from orderloom.llm.words import text_bytes
 
@@ -127,13 +127,17 @@ def _profiles(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """The hashed byte pairs and triples of each text, and their counts scaled to unit length."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
     letters = np.frombuffer(b" " + data.translate(LETTERS_ONLY) + b" ", np.uint8)
-    # Each n-gram is centred on a letter, so none reaches into a neighbouring word or text.
-    triples = letters[:-2].astype(np.uint32) << 16 | letters[1:-1].astype(np.uint32) << 8
-    triples = Ragged(triples | letters[2:], offsets).where(letters[1:-1] != SPACE)
-    rows, size = triples.owners << FEATURE_BITS, len(texts) << FEATURE_BITS
-    counts = np.zeros(size, np.int64)
-    for grams in (triples.values, triples.values >> 8):
-        np.add.at(counts, rows | (grams * SCATTER) >> (32 - FEATURE_BITS), 1)
+    counts = np.zeros(len(texts) << FEATURE_BITS, np.int64)
+    # The n-grams take far more room than their text, so a very long one is counted in steps.
+    for first in range(0, len(data), PIECE_BYTES):
+        step = letters[first : first + PIECE_BYTES + 2]
+        # Each n-gram is centred on a letter, so none reaches into a neighbouring word or text.
+        triples = step[:-2].astype(np.uint32) << 16 | step[1:-1].astype(np.uint32) << 8 | step[2:]
+        triples = Ragged(triples, (offsets - first).clip(0, len(triples)))
+        triples = triples.where(step[1:-1] != SPACE)
+        rows = triples.owners << FEATURE_BITS
+        for grams in (triples.values, triples.values >> 8):
+            np.add.at(counts, rows | (grams * SCATTER) >> (32 - FEATURE_BITS), 1)
     cells = np.flatnonzero(counts > 0)
     owners = cells >> FEATURE_BITS
     bounds = bounds_of(np.bincount(owners, minlength=len(texts)))

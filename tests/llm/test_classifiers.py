@@ -77,6 +77,13 @@ def test_languages_of_unseen_and_odd_texts(spark):
     assert keep_identified(docs, model).collect() == docs.where("doc_id = 0").collect()
 
 
+def test_a_very_long_text_is_profiled_to_its_end(spark):
+    model = fit_language_model(table(spark, [(1, "kato mi", "aa"), (2, "vorsul", "bb")], LABELLED))
+    texts = ["kato mi " * n + "vorsul " * 2 * n for n in (1, 1 << 17)]
+    short, long = per_document(spark, texts, model.identify("text"))
+    assert long.lang_pred == "bb" and long.score == pytest.approx(short.score, abs=1e-7)
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([(1, "ka", "aa")], ("aa", 1))])
 def test_language_model_with_no_choice(spark, rows, expected):
     model = fit_language_model(table(spark, rows, LABELLED))
