@@ -5,7 +5,9 @@
 2. A randomised SVD (Halko, Martinsson and Tropp, 2011), whose products Spark computes, gives a
    latent space for the benchmark's passages and the corpus passages that resemble them.
 3. Every corpus passage is searched against the benchmark by cosine in that space.
-4. A candidate is a leak if enough of the item's words occur there in order. Fewer are enough when
+4. Runs of words that a text shares with an item are also looked up exactly. The cosine can miss
+   them: passages split a short quote, and the more texts hold it, the less its words weigh.
+5. A candidate is a leak if enough of the item's words occur there in order. Fewer are enough when
    the item's answer is there too, which catches looser paraphrases.
 """
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import Ragged, bounds_of, mix, ranges, top_bits, unit_rows
 from orderloom.llm.batches import Columns, map_pieces, sum_over
 from orderloom.llm.training import sample_texts
-from orderloom.llm.words import Words
+from orderloom.llm.words import Words, ngrams
 from orderloom.sources.staging import release, releasing_shuffles, stage
 
 PASSAGE_WORDS = 16
@@ -46,7 +48,8 @@ class LeakRule:
 
     Overlap is the share of an item's words in its longest common subsequence with the stretch of
     text around a candidate. Fewer than ``min_words`` common words can be chance and never count,
-    while ``quote_words`` of them in a row always do, however long the item is.
+    while ``quote_words`` of them in a row always do, however long the item is. A run of either
+    length is a candidate whatever its cosine.
     """
 
     min_cosine: float = 0.45
@@ -55,6 +58,11 @@ class LeakRule:
     min_words: int = 8
     quote_words: int = 13
 
+    @property
+    def run_words(self) -> int:
+        """So many of an item's words in a row make a candidate. A short item may have no more."""
+        return min(self.min_words, self.quote_words)
+
 
 def find_benchmark_leaks(
     docs: DataFrame,
@@ -97,7 +105,7 @@ def find_benchmark_leaks(
         for first in range(0, n_shards, shards_per_scan):
             held = shards[first : first + shards_per_scan]
             indexes = [_build_index(shard, sample, weights, rank, rule) for shard in held]
-            found.append(stage(map_pieces(texts, partial(_search, indexes), schema)))
+            found.append(stage(map_pieces(texts, partial(_search, indexes, rule), schema)))
         release(items, sample)
     best = (F.max(name).alias(name) for name in ("overlap", "has_answer"))
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*best)
@@ -204,6 +212,38 @@ class _Vocabulary:
         }
 
 
+@dataclass(frozen=True)
+class _Quotes:
+    """The hashes of the items' runs of words, sorted, each with its item and its passage's start.
+
+    ``buckets`` marks the leading bits of those hashes, which spares most other runs the search.
+    """
+
+    hashes: np.ndarray
+    places: np.ndarray
+    buckets: np.ndarray
+
+    @classmethod
+    def of(cls, runs: Ragged) -> "_Quotes":
+        starts = ranges(0, runs.sizes) // STRIDE * STRIDE
+        rows = np.unique(np.column_stack([runs.values.view(np.int64), runs.owners, starts]), axis=0)
+        buckets = np.zeros(1 << TERM_BITS, bool)
+        buckets[top_bits(runs.values, TERM_BITS)] = True
+        return cls(rows[:, 0].copy(), rows[:, 1:].copy(), buckets)
+
+    def candidates(self, runs: Ragged) -> Iterator[tuple[int, int, int]]:
+        """A text's row, an item that shares a run with it, and where to within a stride."""
+        at = np.flatnonzero(self.buckets[top_bits(runs.values, TERM_BITS)])
+        hashes = runs.values[at].view(np.int64)
+        firsts, ends = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        rows = np.searchsorted(runs.bounds, at, "right") - 1
+        starts = (at - runs.bounds[rows]) // STRIDE * STRIDE
+        hits = np.column_stack([rows, starts, firsts, ends])[firsts < ends]
+        for row, start, first, end in np.unique(hits, axis=0).tolist():
+            for item, item_start in self.places[first:end].tolist():
+                yield row, item, start - item_start
+
+
 @dataclass(frozen=True)
 class _Index:
     """A shard of the benchmark, with its passages as unit vectors of the latent space."""
@@ -215,12 +255,15 @@ class _Index:
     vocabulary: _Vocabulary
     basis: np.ndarray
     latent: np.ndarray
+    quotes: _Quotes
     rule: LeakRule
 
-    def search(self, doc_ids: pa.Array, words: Ragged, passages: _Passages) -> pa.RecordBatch:
+    def search(
+        self, doc_ids: pa.Array, words: Ragged, passages: _Passages, runs: Ragged
+    ) -> pa.RecordBatch:
         leaks = [
             (row, item, *evidence)
-            for row, item, start in set(self._candidates(passages))
+            for row, item, start in {*self._candidates(passages), *self.quotes.candidates(runs)}
             if (evidence := self._confirm(words[row], item, start))
         ]
         rows, items, overlap, has_answer = np.array(leaks, float).reshape(-1, 4).T
@@ -258,11 +301,11 @@ class _Index:
         return None
 
 
-def _search(indexes: list[_Index], piece: pa.RecordBatch) -> Columns:
-    """The leaks of a piece's texts, which are cut into passages once for all ``indexes``."""
-    words = Words.plain(piece["text"]).hashes()
-    passages = _Passages.of(words)
-    leaks = pa.concat_batches([index.search(piece["doc_id"], words, passages) for index in indexes])
+def _search(indexes: list[_Index], rule: LeakRule, piece: pa.RecordBatch) -> Columns:
+    """The leaks of a piece's texts, cut into passages and runs once for all ``indexes``."""
+    doc_ids, words = piece["doc_id"], Words.plain(piece["text"]).hashes()
+    passages, runs = _Passages.of(words), ngrams(words, rule.run_words)
+    leaks = pa.concat_batches([index.search(doc_ids, words, passages, runs) for index in indexes])
     return dict(zip(leaks.column_names, leaks.columns))
 
 
@@ -280,7 +323,8 @@ def _build_index(
     near, *vectors = vocabulary.vectors(passages)
     latent = np.zeros((len(passages.rows), basis.shape[1]), np.float32)
     latent[near] = _fold_in(*vectors, basis)
-    return _Index(item_ids, items, answers, passages, vocabulary, basis, latent, rule)
+    quotes = _Quotes.of(ngrams(items, rule.run_words))
+    return _Index(item_ids, items, answers, passages, vocabulary, basis, latent, quotes, rule)
 
 
 def _latent_basis(

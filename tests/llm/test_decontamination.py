@@ -19,6 +19,10 @@ def paraphrased(draw, words):
     return [word.upper() for word in changed]
 
 
+def runs_of(words, length):
+    return set(zip(*(words[shift:] for shift in range(length))))
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 50_000])
 def test_recall_of_quotes_and_paraphrases(spark, shard_bytes):
     draw = random.Random(1)
@@ -44,6 +48,35 @@ def test_recall_of_quotes_and_paraphrases(spark, shard_bytes):
     assert clean.columns == docs.columns and clean.count() == docs.count() - len(found)
 
 
+@pytest.mark.parametrize(
+    "item_words, quoted, n_leaks", [(40, slice(4, 17), 619), (8, slice(0, 8), 602)]
+)
+def test_a_quote_leaks_however_many_documents_share_it(spark, item_words, quoted, n_leaks):
+    # Items and documents are made up. A third hold the quote, and a third all but its last word,
+    # which the word before it can complete to a run of the same length.
+    draw = random.Random(4)
+    items = [prose(draw, item_words) for _ in range(40)]
+    quote = items[0][quoted]
+    items[1][-len(quote) :] = quote
+    lists = [
+        [*prose(draw, draw.randrange(60)), *words, *prose(draw, draw.randrange(60))]
+        for words in [quote, [*quote[:-1], "other"], []] * 300
+    ]
+    lists += [quote, quote[:5], quote[5:]]
+    benchmark = table(spark, [(str(n), " ".join(item)) for n, item in enumerate(items)], BENCHMARK)
+    leaks = find_benchmark_leaks(documents(spark, map(" ".join, lists)), benchmark)
+
+    expected = [
+        (doc_id, str(n))
+        for doc_id, words in enumerate(lists)
+        for n, item in enumerate(items)
+        if runs_of(words, len(quote)) & runs_of(item, len(quote))
+    ]
+    found = sorted((row.doc_id, row.item_id) for row in leaks.collect())
+    assert len(found) == len(expected) == n_leaks
+    assert found == expected
+
+
 def test_half_an_item_leaks_only_with_its_answer_or_as_a_quote(spark):
     question = prose(random.Random(2), 40)
     loose = " ".join([*question[:12], "so", *question[13:21], "what"])
