@@ -70,7 +70,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, positions and a digest of the secrets in every document, without their values."""
+    """Counts, positions and a digest of the secrets in every document, without their values.
+
+    A position is that of a whole match, so an assignment starts at its name.
+    """
     docs = read_table(spark, data_dir, "documents")
     scanner = fit_secret_scanner(samples_from_corpus(docs))
 
@@ -81,7 +84,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return docs.select("doc_id", scanner.scan("text")["spans"].alias("spans")).select(
+    found = scanner.scan("text", with_names=True)
+    return docs.select("doc_id", found["spans"].alias("spans")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -64,7 +64,13 @@ class SecretScanner:
 
     log_ratios: np.ndarray
 
-    def scan(self, text: Column | str, min_ratio: float = 10.0, mask: str = "[SECRET]") -> Column:
+    def scan(
+        self,
+        text: Column | str,
+        min_ratio: float = 10.0,
+        mask: str = "[SECRET]",
+        with_names: bool = False,
+    ) -> Column:
         """A struct of ``spans`` and of ``redacted``, the text with ``mask`` in their place.
 
         A span has a ``kind``, a ``start`` and an ``end`` in code points from 0, the end exclusive.
@@ -72,16 +78,19 @@ class SecretScanner:
         and then as in ``KINDS``, and those of different kinds may overlap. A ``random`` span is a
         token of 16 or more characters, outside any other span, whose log-likelihood ratio reaches
         ``min_ratio``. Null and empty texts have no spans. Without spans, ``redacted`` is null.
+
+        If ``with_names`` is set, an ``assign`` span is the whole match, from the name (such as
+        ``token``) to the end of the secret. ``redacted`` keeps the name either way.
         """
         schema = "spans array<struct<kind: string, start: long, end: long>>, redacted string"
-        return per_text(lambda texts: self._scan(texts, min_ratio, mask), schema, text)
+        return per_text(lambda texts: self._scan(texts, min_ratio, mask, with_names), schema, text)
 
     def ratios(self, tokens: list[str]) -> np.ndarray:
         """The log-likelihood ratio of each token; above 0 it looks random."""
         steps = _transitions(tokens)
         return steps.holding(self.log_ratios[steps.values]).sums()
 
-    def _scan(self, column: pa.Array, min_ratio: float, mask: str) -> Columns:
+    def _scan(self, column: pa.Array, min_ratio: float, mask: str, with_names: bool) -> Columns:
         column = column.fill_null("")
         texts = column.to_pylist()
         found = [[] for _ in texts]
@@ -89,13 +98,15 @@ class SecretScanner:
             # Arrow's engine rules out most texts many times faster, but reports no positions.
             for row in np.flatnonzero(pc.match_substring_regex(column, pattern.pattern)):
                 matches = (m for m in pattern.finditer(texts[row]) if len(m[1]) >= min_length)
-                found[row] += [(kind, *match.span(1)) for match in matches]
+                found[row] += [(kind, match) for match in matches]
         tokens = [(row, match) for row, text in enumerate(texts) for match in TOKEN.finditer(text)]
         for index in np.flatnonzero(self.ratios([match[0] for _, match in tokens]) >= min_ratio):
             row, match = tokens[index]
-            found[row].append(("random", *match.span()))
-        spans = [_in_order(own) for own in found]
+            found[row].append(("random", match))
+        spans = [_in_order([(kind, *_secret_span(m)) for kind, m in own]) for own in found]
         redacted = [_redact(text, own, mask) if own else None for text, own in zip(texts, spans)]
+        if with_names:
+            spans = [_in_order([(kind, *m.span()) for kind, m in own]) for own in found]
         return {"spans": spans, "redacted": redacted}
 
 
@@ -187,6 +198,11 @@ def _markov_model(counts: np.ndarray) -> np.ndarray:
     return ((1 - CLASS_SHARE) * estimate + CLASS_SHARE * by_class).ravel()
 
 
+def _secret_span(match: re.Match) -> tuple[int, int]:
+    """Where the secret itself is: in the pattern's group if it has one, else in the whole match."""
+    return match.span(match.lastindex or 0)
+
+
 def _in_order(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """The spans sorted, without the random ones that add nothing to another."""
     ordered, covered = [], 0

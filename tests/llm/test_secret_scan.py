@@ -39,6 +39,13 @@ def test_spans_count_code_points(spark, scanner):
     assert [row.spans for row in found] == list(SPANS.values())
 
 
+def test_names_are_reported_on_request_but_not_masked(spark, scanner):
+    text = f"token={HEX_KEY} {RANDOM_KEY}"
+    [found] = per_document(spark, [text], scanner.scan("text", with_names=True))
+    assert found.spans == [("assign", 0, 22), ("hex", 6, 22), ("random", 23, 47)]
+    assert found.redacted == "token=[SECRET] [SECRET]"
+
+
 def test_held_out_random_strings_are_told_from_identifiers(scanner):
     draw = random.Random(2)
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=24)) for _ in range(500)]
@@ -74,8 +81,25 @@ def test_without_samples_only_patterns_find_secrets(spark):
 def test_findings_count_and_digest_the_pattern_spans(spark, tmp_path):
     texts = [f"token={HEX_KEY} {RANDOM_KEY} {' '.join(prose(random.Random(3), 500))}", None]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:6:22,hex:6:22"
+    base = "assign:0:22,hex:6:22"
     assert sorted(secret_findings(spark, str(tmp_path)).collect()) == [
         (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},random:23:47"),
         (1, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
+
+
+def test_findings_cover_an_assignment_from_its_name(spark, tmp_path):
+    expected = {
+        "\U0001f600 PassWord'  =  \"twelve.chars\"": "assign:2:29",
+        "apikey:twelve.chars my_api_key=twelve.chars": "assign:0:19,assign:23:43",
+        f"secret: {ACCESS_KEY}": "assign:0:26,access:8:26",
+        f"{ACCESS_KEY}TOKEN=twelve.chars": "access:0:23,assign:18:36",
+        "token=secret=twelve.chars": "assign:0:25",
+        "token=secret: hidden.by.first": "",
+        "passwd=eleven.char": "",
+    }
+    documents(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_findings(spark, str(tmp_path)).collect())
+    for row, base in zip(rows, expected.values(), strict=True):
+        counts = [base.count(kind) for kind in ("assign", "access", "hex")]
+        assert row[1:] == (*counts, hashlib.sha256(base.encode()).hexdigest(), base)
